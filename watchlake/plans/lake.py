@@ -1,0 +1,103 @@
+"""The tables of one lake, below one root folder."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchlake.functions.events import event_date
+from watchlake.operators.copies import with_corrupt_record
+from watchlake.schemas import BRONZE, DATE, GOLD, LONG, SILVER, TEXT, declare
+from watchlake.sources.marks import Marks
+from watchlake.sources.scratch import new_folder
+from watchlake.sources.tables import LOAD, LoadTable, Table
+
+SILVER_JOB = "silver_events"
+GOLD_JOB = "gold_user_features"
+
+STORED_BRONZE = declare(BRONZE, corrupt_record=TEXT)
+QUARANTINED = declare(STORED_BRONZE, reason=TEXT)
+DATED_SILVER = declare(SILVER, event_date=DATE)
+GENRE_DAYS = declare(user_id=TEXT, genre=TEXT, event_date=DATE, watch_seconds=LONG)
+
+# Jobs number their loads from 1.
+_ADOPTED_LOAD = 0
+
+
+@dataclass(frozen=True)
+class Lake:
+    """Bronze, silver and gold with their quarantine, marks and stream checkpoints.
+
+    Silver has one of two layouts. The appending job keeps it by run and delivery batch. The merging
+    job keeps it by event date, because all copies of an event share that date.
+    """
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """A new, empty lake in the shared checkpoint folder."""
+        return cls(spark, new_folder(spark, "lake"))
+
+    @property
+    def bronze(self) -> LoadTable:
+        """Landed lines as they came, with lineage."""
+        path = f"{self.root}/bronze/events"
+        return LoadTable(self.spark, path, STORED_BRONZE, "ingestion_batch_ts")
+
+    @property
+    def silver_by_batch(self) -> LoadTable:
+        """Silver in the appending job's layout."""
+        return LoadTable(self.spark, f"{self.root}/silver/events", SILVER, "ingestion_batch_ts")
+
+    @property
+    def silver_by_date(self) -> Table:
+        """Silver in the merging job's layout."""
+        return Table(self.spark, f"{self.root}/silver/events", DATED_SILVER, "event_date")
+
+    @property
+    def gold(self) -> Table:
+        """The daily user features."""
+        return Table(self.spark, f"{self.root}/gold/user_features", GOLD, "event_date")
+
+    @property
+    def genre_days(self) -> Table:
+        """Watch time per user, genre and day, which spares a gold refresh from rereading silver."""
+        return Table(self.spark, f"{self.root}/gold/genre_days", GENRE_DAYS, "event_date")
+
+    @property
+    def quarantine(self) -> LoadTable:
+        """Bronze rows that could not become silver events, with the reason."""
+        return LoadTable(self.spark, f"{self.root}/quarantine/bronze_rows", QUARANTINED)
+
+    @property
+    def undated(self) -> Table:
+        """Silver rows without a time that a repair set aside."""
+        return Table(self.spark, f"{self.root}/quarantine/undated_events", SILVER)
+
+    @property
+    def marks(self) -> Marks:
+        """The progress of the batch jobs."""
+        return Marks(self.spark, f"{self.root}/progress/marks")
+
+    def checkpoint(self, stream: str) -> str:
+        """The checkpoint folder of a stream. It belongs to the tables and must stay with them."""
+        return f"{self.root}/progress/{stream}"
+
+    def silver(self) -> DataFrame:
+        """The silver events with their ``event_date``, whichever layout they have."""
+        if self.silver_by_date.has_partitions():
+            return self.silver_by_date.read()
+        return self.silver_by_batch.read().drop(LOAD).select("*", event_date())
+
+    def adopt_bronze(self, rows: DataFrame) -> int:
+        """Start the lake's bronze table from existing rows."""
+        return self.bronze.append_once(with_corrupt_record(rows), _ADOPTED_LOAD)
+
+    def adopt_silver(self, events: DataFrame, *, by_date: bool) -> int:
+        """Start the lake's silver table from existing events."""
+        if self.silver_by_date.has_partitions() or self.silver_by_batch.loads():
+            raise ValueError(f"{self.root} already has silver events.")
+        if by_date:
+            return self.silver_by_date.append(events.select("*", event_date()))
+        return self.silver_by_batch.append_once(events, _ADOPTED_LOAD)
