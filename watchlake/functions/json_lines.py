@@ -94,17 +94,19 @@ def field_types(lines: DataFrame) -> DataFrame:
 def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``_object``, null unless ``text`` is exactly one JSON object, and ``_partial``.
 
-    The text is parsed inside a list, followed by a seal that holds its hash. The seal comes back
-    as the second item only if the text was one complete value.
+    The text is parsed inside a list, between two seals that hold its hash. The seals come back as
+    the first and third item only if the text was one complete value.
     """
-    seal = F.xxhash64("raw_line").cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"user_id":"'), seal, F.lit('"}]}'))
+    digest = F.xxhash64("raw_line").cast("string")
+    seal = F.concat(F.lit('{"user_id":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     wrapper = F.from_json(sealed, declare(items=ArrayType(kind), unparsed=TEXT), _OPTIONS)
-    intact = F.get("_wrapper.items", 1)["user_id"] == seal
+    opening, value, closing = (F.get("_wrapper.items", index) for index in range(3))
+    intact = (opening["user_id"] == digest) & (closing["user_id"] == digest)
     return (
         lines.where(~is_blank(F.col("raw_line")))
         .withColumn("_wrapper", _computed_once(wrapper))
-        .withColumn("_object", F.when(intact, F.get("_wrapper.items", 0)))
+        .withColumn("_object", F.when(intact, value))
         .withColumn("_partial", F.col("_wrapper.unparsed").isNotNull())
     )
 

@@ -27,8 +27,9 @@ def learn_segments(silver: DataFrame, count: int = 8, seed: int = 1) -> Segments
     if users.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=count, seed=seed, tol=0.01, predictionCol="segment").fit(points)
-        assigned = model.transform(points)
+        # The block solver fails if there are fewer different vectors than segments.
+        k_means = KMeans(k=count, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+        assigned = k_means.fit(points).transform(points)
 
     axes = range(len(GENRES))
     mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in axes])

@@ -27,10 +27,6 @@ class BlockedOrder:
         """The greatest earlier value, null if there is none."""
         return self._scan(rows, values, F.max, F.greatest, F.asc)
 
-    def min_after(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """The smallest later value, null if there is none."""
-        return self._scan(rows, values, F.min, F.least, F.desc)
-
     def sum_before(self, rows: DataFrame, **values: Column) -> DataFrame:
         """The sum of the earlier values, 0 if there is none."""
         return self._scan(rows, values, F.sum, _add, F.asc)

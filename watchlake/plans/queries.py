@@ -18,14 +18,6 @@ from watchlake.sources.outputs import publish
 from watchlake.sources.scratch import materialize, new_folder
 
 
-def working_copy(spark: SparkSession, data_dir: str, *, by_date: bool) -> Lake:
-    """A scratch lake that holds the folder's silver events and marks."""
-    lake = Lake.scratch(spark)
-    lake.adopt_silver(inputs.silver(spark, data_dir), by_date=by_date)
-    lake.marks.adopt(inputs.read(spark, data_dir, "job_watermarks"))
-    return lake
-
-
 def silver_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from all of bronze, and return it."""
     lake = Lake.scratch(spark)
@@ -35,14 +27,14 @@ def silver_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the bronze rows after the mark to silver, and return all of silver."""
-    lake = working_copy(spark, data_dir, by_date=False)
+    lake = _working_copy(spark, data_dir, by_date=False)
     silver.append_new(lake, inputs.bronze(spark, data_dir))
     return lake.silver().select(*SILVER.names)
 
 
 def silver_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bronze rows after the mark into silver, and return all of silver."""
-    lake = working_copy(spark, data_dir, by_date=True)
+    lake = _working_copy(spark, data_dir, by_date=True)
     silver.merge_new(lake, inputs.bronze(spark, data_dir))
     return lake.silver().select(*SILVER.names)
 
@@ -52,12 +44,12 @@ def silver_change_stream_task(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = warehouse.Warehouse.scratch(spark)
     bronze = inputs.stream(spark, data_dir, "bronze_events")
     warehouse.start_silver_task(tables, bronze).awaitTermination()
-    return tables.silver.read().drop("source_file", "silver_processed_at")
+    return tables.silver.read().select(*warehouse.EVENT_COLUMNS)
 
 
 def silver_recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the events that silver's mark has skipped, and return them."""
-    lake = working_copy(spark, data_dir, by_date=True)
+    lake = _working_copy(spark, data_dir, by_date=True)
     return repairs.recover_missed(lake, inputs.bronze(spark, data_dir))
 
 
@@ -131,3 +123,11 @@ def catalog_register_tables(spark: SparkSession, data_dir: str, prefix: str = ""
     layers = inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir)
     registration.register_layers(*layers, new_folder(spark, "catalog"), prefix)
     return materialize(registration.layer_totals(spark, prefix))
+
+
+def _working_copy(spark: SparkSession, data_dir: str, *, by_date: bool) -> Lake:
+    """A scratch lake that holds the folder's silver events and marks."""
+    lake = Lake.scratch(spark)
+    lake.adopt_silver(inputs.silver(spark, data_dir), by_date=by_date)
+    lake.marks.adopt(inputs.read(spark, data_dir, "job_watermarks"))
+    return lake

@@ -28,7 +28,9 @@ from watchlake.streaming import runner
 log = logging.getLogger(__name__)
 
 TYPED_BRONZE = declare(SILVER, ingestion_batch_ts=TIME)
-TYPED_SILVER = declare(TYPED_BRONZE, silver_processed_at=TIME)
+TYPED_SILVER = declare(TYPED_BRONZE, batch_as_sent=TEXT, silver_processed_at=TIME)
+# What an event consists of; silver keeps the file and the batch's spelling only to compare copies.
+EVENT_COLUMNS = [name for name in TYPED_BRONZE.names if name != "source_file"]
 
 # The files of one staged load have no order, so the copy that reports the most viewing wins.
 LONGEST: copies.Preference = {"watch_seconds": "greatest", "genre": "smallest", **copies.NEWEST}
@@ -155,6 +157,7 @@ def start_silver_task(
     warehouse.create()
 
     def consume(rows: DataFrame, load: int) -> None:
+        rows = rows.withColumn("batch_as_sent", F.col(_BATCH).cast(TEXT))
         if rows.schema["event_ts"].dataType == TEXT:
             warehouse.quarantine.append_once(copies.unfit(rows), load)
             rows = copies.clean(rows).withColumn(_BATCH, parse_time(F.col(_BATCH)))
@@ -169,6 +172,7 @@ def _insert(silver: Table, rows: DataFrame, prefer: copies.Preference) -> None:
     silver.finish_rewrites()
     earlier = silver.read().where(within(_STAMP, values_of(rows, _STAMP)))
     added = rows.withColumns({"device": filled_device(), "silver_processed_at": at(utc_now())})
+    prefer = {"batch_as_sent" if name == _BATCH else name: way for name, way in prefer.items()}
     events = copies.one_copy(
         added.select(*TYPED_SILVER.names).unionByName(earlier),
         key=[*EVENT_KEY, _STAMP],

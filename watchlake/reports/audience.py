@@ -1,5 +1,7 @@
 """Exact audience figures."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,23 @@ _WEEK, _MONTH = 7, 28
 
 def engagement_totals(silver: DataFrame) -> DataFrame:
     """Rows, viewers, watch time and outcomes by date, genre and device, with every subtotal."""
-    # The cube copies its input eight times, so shrink the events first.
+    # Each subtotal takes its own copy of the input, so shrink the events first.
     per_viewer = silver.groupBy(event_date(), "genre", "device", "user_id").agg(
         F.count("*").alias("event_rows"),
         sum_or_zero("watch_seconds").alias("watch_seconds"),
         *outcome_counts(),
     )
-    return per_viewer.cube(*DIMENSIONS).agg(
-        *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in DIMENSIONS.items()],
-        *sums("event_rows"),
+    measures = [
+        sum_or_zero("event_rows").alias("event_rows"),
         F.count_distinct("user_id").alias("viewers"),
-        *sums("watch_seconds", "completions", "abandons"),
-    )
+        *[sum_or_zero(name).alias(name) for name in ("watch_seconds", "completions", "abandons")],
+    ]
+    subsets = [list(kept) for size in (1, 2, 3) for kept in combinations(DIMENSIONS, size)]
+    left_out = [(F.grouping(dimension) == 1).alias(flag) for dimension, flag in DIMENSIONS.items()]
+    subtotals = per_viewer.groupingSets(subsets, *DIMENSIONS).agg(*left_out, *measures)
+    # Unlike the empty grouping set, a plain aggregate has a row even without events.
+    total = per_viewer.agg(*[F.lit(True).alias(flag) for flag in DIMENSIONS.values()], *measures)
+    return subtotals.unionByName(total, allowMissingColumns=True)
 
 
 def active_users(silver: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from watchlake.schemas import INT, TEXT, declare
 from watchlake.sources import files
+from watchlake.sources.catalog import quoted
 
 LOAD = "load_id"
 
@@ -51,17 +52,17 @@ class _Folder:
 
     def _scan(self, reader, schema: StructType) -> DataFrame:
         if not self._has_text_partitions:
-            return reader.schema(schema).parquet(self.path).select(*schema.names)
+            return reader.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
         rows = reader.schema(declare(schema, **{_UNFILED: TEXT})).parquet(self.path)
         restored = F.coalesce(self.partition_by, _UNFILED)
-        return rows.withColumn(self.partition_by, restored).select(*schema.names)
+        return rows.withColumn(self.partition_by, restored).select(*map(quoted, schema.names))
 
     def _nothing(self, schema: StructType) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _write(self, rows: DataFrame, path: str, mode: str, scope: str = "static") -> int:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*map(quoted, self.schema.names))
         if self._has_text_partitions:
             value = F.col(self.partition_by)
             safe = value.rlike(_FOLDER_SAFE)
@@ -114,7 +115,7 @@ class Table(_Folder):
         """
         scope = "static" if whole else "dynamic"
         with files.staging_folder(self.spark, f"{self._rewrites}/{name}.{scope}.") as staged:
-            rows.select(*self.schema.names).write.parquet(staged, mode="append")
+            rows.select(*map(quoted, self.schema.names)).write.parquet(staged, mode="append")
             return self._publish(staged)
 
     def finish_rewrites(self) -> None:
