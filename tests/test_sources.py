@@ -57,16 +57,22 @@ def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, tab
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "_publish", empty_then_stop)
-        table.rewrite(table.read().where("value > 1"), whole=True, name="purge")
-    assert not table.was_rewritten("purge")
+        table.rewrite(table.read().where("value > 1"), whole=True)
+    assert rows_of(table.read()) == []
 
     table.finish_rewrites()
     table.append(frame(spark, DATED, [(ONE, 4)]))
     table.finish_rewrites()
-    assert table.was_rewritten("purge")
     assert rows_of(table.read()) == [(ONE, 4), (TWO, 2), (None, 3)]
 
 
+def test_an_append_does_not_publish_the_finished_tasks_of_a_killed_one(spark, table):
+    left_behind = f"{table.path}/_temporary/0/task_0_0000_m_000007"
+    frame(spark, DATED, [(ONE, 4)]).write.parquet(left_behind, partitionBy="day")
+    table.append(frame(spark, DATED, [(ONE, 4)]))
+    assert rows_of(table.read()) == [(ONE, 1), (ONE, 4), (TWO, 2), (None, 3)]
+
+
 def test_a_load_is_stored_once_and_unseen_until_finished(spark, tmp_path):
     loads = LoadTable(spark, str(tmp_path / "loads"), DATED)
     assert loads.read().count() == 0

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward, rows
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import Stop, frame, land, march
-from watchlake.plans import duckdb_sql as batch_sql
 from watchlake.plans import warehouse
+from watchlake.plans import duckdb_sql as batch_sql
 from watchlake.schemas import LANDING_FILES
 from watchlake.sources import inputs, landing
 from watchlake.streaming import duckdb_sql, queries, runner
@@ -47,6 +47,11 @@ def second_load_stops(monkeypatch):
     monkeypatch.setattr(runner, "start", start_failing)
 
 
+def deliver(job, load: int, *changes: dict) -> None:
+    """Hand the job one micro-batch of silver rows."""
+    job.fold(job.prepare(rows.silver(job.spark, *changes)), load)
+
+
 def run_in_parts(run, folder: Path, table: str):
     """Add a table's rows in four random parts, with a run after each, and return the last result."""
     tables = awkward.tables(seed=1)
@@ -124,16 +129,16 @@ def test_a_running_stream_fuses_sessions_across_midnight(spark, tmp_path):
 def test_a_session_of_many_days_is_still_extended(spark, tmp_path):
     job = DeviceSessions(spark, str(tmp_path))
     hours = [{"event_ts": march(day, hour)} for day in range(1, 6) for hour in range(24)]
-    job.fold(rows.silver(spark, *hours), 1)
-    job.fold(rows.silver(spark, {"event_ts": march(6)}), 2)
+    deliver(job, 1, *hours)
+    deliver(job, 2, {"event_ts": march(6)})
     assert rows_of(job.read(), "session_start", "session_end") == [(march(1), march(6))]
 
 
 def test_a_late_event_withdraws_an_alert_and_a_pending_one_falls_due(spark, tmp_path):
     job = InactivityAlerts(spark, str(tmp_path), clock=march(20))
-    job.fold(rows.silver(spark, {"event_ts": march(1)}, {"event_ts": march(15)}), 1)
+    deliver(job, 1, {"event_ts": march(1)}, {"event_ts": march(15)})
     assert rows_of(job.read(), "alert_at", "returned_at") == [(march(8), march(15))]
-    job.fold(rows.silver(spark, {"event_ts": march(8)}), 2)
+    deliver(job, 2, {"event_ts": march(8)})
     assert job.read().count() == 0
     later = InactivityAlerts(spark, str(tmp_path), clock=march(22))
     assert rows_of(later.read(), "alert_at", "returned_at") == [(march(22), None)]
@@ -143,7 +148,7 @@ def test_a_start_keeps_its_end_when_a_later_load_reaches_only_the_start(spark, t
     job = StartOutcomes(spark, str(tmp_path))
     arrivals = [("abandon", march(3, 3)), ("play_start", march(2, 23)), ("play_start", march(1))]
     for load, (kind, time) in enumerate(arrivals, 1):
-        job.fold(rows.silver(spark, {"event_type": kind, "event_ts": time}), load)
+        deliver(job, load, {"event_type": kind, "event_ts": time})
     assert rows_of(job.read(), "started_at", "outcome", "ended_at") == [
         (march(1), "unresolved", None),
         (march(2, 23), "abandon", march(3, 3)),

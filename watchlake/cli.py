@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.features import queries as feature_queries
 from watchlake.models import queries as model_queries
-from watchlake.plans import bronze, bronze_inferred, daily_run, gold, registration, repairs, silver
+from watchlake.plans import (
+    bronze,
+    bronze_inferred,
+    daily_run,
+    gold,
+    registration,
+    repairs,
+    silver,
+    warehouse,
+)
 from watchlake.plans import queries as job_queries
-from watchlake.plans import warehouse
 from watchlake.plans.lake import Lake
 from watchlake.quality import queries as quality_queries
 from watchlake.recommend import queries as recommend_queries

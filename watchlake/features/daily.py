@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.genres import top_genre
-from watchlake.functions.events import churn_risk, event_date, is_type, sums
+from watchlake.functions.columns import sums
+from watchlake.functions.events import churn_risk, event_date, is_type
 from watchlake.schemas import ABANDON, COMPLETE, DATE, GOLD, LONG, TEXT, declare
 
 USER_DAY = ["user_id", "event_date"]

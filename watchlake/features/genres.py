@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import event_date, is_viewing, known, sum_or_zero
+from watchlake.functions.columns import known, sum_or_zero
+from watchlake.functions.events import event_date, is_viewing
 from watchlake.functions.times import at
 from watchlake.schemas import GENRES
 

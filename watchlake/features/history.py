@@ -8,15 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.events import (
-    churn_risk,
-    completion_rate,
-    event_date,
-    known,
-    outcome_counts,
-    sum_or_zero,
-    sums,
-)
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import churn_risk, completion_rate, event_date, outcome_counts
 from watchlake.schemas import UNKNOWN_DEVICE
 
 ROLLING_DAYS = (7, 28)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import DAILY_FIGURES, USER_DAY
-from watchlake.functions.events import known
+from watchlake.functions.columns import known
 from watchlake.operators.ranking import first_per_group
 
 

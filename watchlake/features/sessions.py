@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import is_type, known, outcome_counts, sum_or_zero, sums
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import is_type, outcome_counts
 from watchlake.functions.times import time_block
 from watchlake.operators.copies import newest_watch_seconds
 from watchlake.operators.running import BlockedOrder

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.functions.columns import known, sum_or_zero, sums
 from watchlake.functions.events import (
     completion_rate,
     event_date,
     is_type,
     is_viewing,
-    known,
     outcome_counts,
-    sum_or_zero,
-    sums,
 )
 from watchlake.schemas import START
 

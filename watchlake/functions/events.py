@@ -1,18 +1,11 @@
 """Predicates and measures of viewing events."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchlake.schemas import ABANDON, COMPLETE, MAX_WATCH_SECONDS, UNKNOWN_DEVICE
 
 
-def known(*names: str) -> Column:
-    """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(lambda left, right: left & right, [F.col(name).isNotNull() for name in names])
-
-
 def event_date() -> Column:
     """The calendar day of the event."""
     return F.to_date("event_ts").alias("event_date")
@@ -39,16 +32,6 @@ def plausible_seconds() -> Column:
     return F.when(seconds.between(0, MAX_WATCH_SECONDS), seconds)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, 0 if there is none."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def sums(*names: str) -> list[Column]:
-    """Aggregates that add up partial results under their own names."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def outcome_counts() -> list[Column]:
     """Aggregates ``completions`` and ``abandons``."""
     return [

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
+from watchlake.functions.columns import computed_once
 from watchlake.schemas import RAW_EVENT, TEXT, declare
 
 NOT_JSON = "not_json"
@@ -60,7 +61,7 @@ def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
         F.get("_values", F.array_position("_names", _TAG + name).cast("int") - 1).alias(name)
         for name in RAW_EVENT.names
     ]
-    matched = parsed.withColumn("_tagged", _computed_once(F.struct(*tagged)))
+    matched = parsed.withColumn("_tagged", computed_once(F.struct(*tagged)))
     seconds = F.col("_tagged.watch_seconds")
     fields = {name: _untag(F.col("_tagged")[name]) for name in RAW_EVENT.names}
     fields["watch_seconds"] = F.when(seconds.rlike(_INTEGER), seconds.try_cast("long"))
@@ -105,7 +106,7 @@ def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     intact = (opening["user_id"] == digest) & (closing["user_id"] == digest)
     return (
         lines.where(~is_blank(F.col("raw_line")))
-        .withColumn("_wrapper", _computed_once(wrapper))
+        .withColumn("_wrapper", computed_once(wrapper))
         .withColumn("_object", F.when(intact, value))
         .withColumn("_partial", F.col("_wrapper.unparsed").isNotNull())
     )
@@ -128,8 +129,3 @@ def _with_fields(
     fault = F.when(F.col("_object").isNull(), NOT_JSON).when(bad_seconds, BAD_WATCH_SECONDS)
     named = [value.alias(name) for name, value in fields.items()]
     return parsed.select(*kept, *named, fault.alias("fault"))
-
-
-def _computed_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchlake.features.daily import activity, daily_figures
 from watchlake.features.serving import figures_as_of
-from watchlake.functions.events import known
+from watchlake.functions.columns import known
 from watchlake.models import training
 from watchlake.sources.scratch import materialize
 

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import is_type, known, sums
+from watchlake.functions.columns import known, sums
+from watchlake.functions.events import is_type
 from watchlake.functions.times import at
 from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY
 from watchlake.sources.scratch import materialize, materialize_measuring

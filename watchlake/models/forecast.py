@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import sum_or_zero
+from watchlake.functions.columns import sum_or_zero
 from watchlake.models import training
 from watchlake.sources.scratch import materialize
 

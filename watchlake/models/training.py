@@ -8,13 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import (
-    event_date,
-    known,
-    outcome_counts,
-    plausible_seconds,
-    sum_or_zero,
-)
+from watchlake.functions.columns import known, sum_or_zero
+from watchlake.functions.events import event_date, outcome_counts, plausible_seconds
 
 log = logging.getLogger(__name__)
 

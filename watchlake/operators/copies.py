@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.functions.columns import computed_once, known
 from watchlake.functions.events import filled_device
 from watchlake.functions.times import parse_time
-from watchlake.operators.matching import join_on_equal, matching, without
 from watchlake.operators.ranking import first_per_group
 from watchlake.schemas import EVENT_KEY
 
@@ -32,8 +32,9 @@ def clean(bronze: DataFrame) -> DataFrame:
     return (
         with_corrupt_record(bronze)
         .where(F.col("corrupt_record").isNull())
-        .withColumns({"event_ts": parse_time(F.col("event_ts")), "device": filled_device()})
-        .where(F.col("event_ts").isNotNull())
+        .withColumn("event_ts", computed_once(parse_time(F.col("event_ts"))))
+        .where(known("event_ts"))
+        .withColumn("device", filled_device())
         .drop("corrupt_record")
     )
 
@@ -60,23 +61,6 @@ def one_copy(
     return first_per_group(events, key, [_SORTS[way](name) for name, way in prefer.items()])
 
 
-def one_copy_counted(events: DataFrame) -> DataFrame:
-    """:func:`one_copy`, with the ``copies`` column added up over each key."""
-    # A count over the window would stop Spark from thinning out a hot key before the shuffle.
-    repeated = (
-        events.groupBy(*EVENT_KEY).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
-    )
-    kept = one_copy(events.drop("copies"))
-    return join_on_equal(kept, repeated, list(EVENT_KEY), "left").fillna(1, "copies")
-
-
 def newest_watch_seconds() -> Column:
     """Aggregate: ``watch_seconds`` of the group's newest copy, null or not."""
     return F.max(F.struct("bronze_ingested_at", "source_file", "watch_seconds")).watch_seconds
-
-
-def upsert(stored: DataFrame, delivered: DataFrame, choose=one_copy) -> DataFrame:
-    """Leave one row for each delivered event, and all other stored rows as they are."""
-    keys = delivered.select(*EVENT_KEY)
-    rivals = matching(stored, keys).unionByName(delivered)
-    return without(stored, keys).unionByName(choose(rivals))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import known
+from watchlake.functions.columns import known
 from watchlake.functions.json_lines import parse_events
 from watchlake.functions.times import at, utc_now
 from watchlake.plans.lake import STORED_BRONZE, Lake

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchlake.features import daily, genres
 from watchlake.features.daily import DAILY_FIGURES, USER_DAY
-from watchlake.functions.events import sums
+from watchlake.functions.columns import sums
 from watchlake.functions.times import at
 from watchlake.operators.matching import join_on_equal, matching, without
 from watchlake.plans.lake import GOLD_JOB, Lake
@@ -36,9 +36,10 @@ class Change:
     days: list[str | None]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Change":
-        """The change that the given rows, with ``user_id`` and ``event_date``, bring."""
-        return cls(materialize(rows.select("user_id").distinct()), values_of(rows, "event_date"))
+    def of(cls, rows: DataFrame, days: list[str | None] | None = None) -> "Change":
+        """The change that rows with ``user_id`` and ``event_date`` bring; ``days`` saves a pass."""
+        users = materialize(rows.select("user_id").distinct())
+        return cls(users, values_of(rows, "event_date") if days is None else days)
 
     def on_days(self) -> Column:
         """True for rows of the changed days."""
@@ -66,7 +67,7 @@ def refresh(lake: Lake) -> GoldRun:
         lake.genre_days.replace(_genre_days(silver))
         run = rebuild(lake, silver)
     else:
-        run = refresh_for(lake, silver, Change.of(waiting.rows))
+        run = refresh_for(lake, silver, Change.of(waiting.rows, waiting.partitions))
     lake.marks.save(GOLD_JOB, waiting.next_mark)
     return run
 
@@ -86,18 +87,19 @@ def apply_change(
     top genre comes from ``genre_history``: any rows whose ``watch_seconds`` add up to the all-time
     total per ``user_id`` and ``genre``.
     """
-    gold.finish_rewrites()
-    stored = gold.read()
-    outdated = matching(stored, change.users)
-    figures = (
-        outdated.where(~change.on_days())
-        .select(*USER_DAY, *DAILY_FIGURES)
-        .unionByName(matching(daily.daily_figures(activity.where(change.on_days())), change.users))
-    )
+    figures = matching(daily.daily_figures(activity.where(change.on_days())), change.users)
     top = genres.best_genre(genres.genre_time(genre_history).join(change.users, "user_id", "semi"))
-    affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
-    bystanders = without(stored.where(affected), change.users)
-    run = GoldRun(gold.rewrite(bystanders.unionByName(daily.with_top_genre(figures, top))))
+    gold.finish_rewrites()
+    if gold.has_partitions():
+        stored = gold.read()
+        outdated = matching(stored, change.users)
+        affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
+        bystanders = without(stored.where(affected), change.users)
+        kept = outdated.where(~change.on_days()).select(*USER_DAY, *DAILY_FIGURES)
+        refreshed = daily.with_top_genre(figures.unionByName(kept), top)
+        run = GoldRun(gold.rewrite(bystanders.unionByName(refreshed)))
+    else:
+        run = GoldRun(gold.replace(daily.with_top_genre(figures, top)))
     log.info("%s", run)
     return run
 

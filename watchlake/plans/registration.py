@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchlake.features.daily import user_features
-from watchlake.functions.events import sum_or_zero
+from watchlake.functions.columns import sum_or_zero
 from watchlake.plans.views import create_masked_view
 from watchlake.schemas import BRONZE, GOLD, SILVER
 from watchlake.sources import catalog
+from watchlake.sources.tables import rebalanced
 
 _TABLES = {"bronze": "events", "silver": "events", "gold": "user_features"}
 _BATCH = "ingestion_batch_ts"
@@ -25,10 +26,10 @@ def register_layers(bronze: DataFrame, silver: DataFrame, root: str, prefix: str
     spark = silver.sparkSession
     for layer, schema, rows in (("bronze", BRONZE, bronze), ("silver", SILVER, silver)):
         name = _create(spark, root, prefix, layer, schema, f"CLUSTER BY ({_BATCH})")
-        _fill(name, rows.hint("rebalance", _BATCH).sortWithinPartitions(_BATCH))
+        _fill(name, rebalanced(rows, _BATCH).sortWithinPartitions(_BATCH))
     name = _create(spark, root, prefix, "gold", GOLD, "PARTITIONED BY (event_date)")
     features = user_features(spark.table(_name(prefix, "silver")))
-    _fill(name, features.hint("rebalance", "event_date"))
+    _fill(name, rebalanced(features, "event_date"))
     create_masked_view(spark, catalog.quoted(f"{prefix}gold", "user_features_masked"), name)
 
 

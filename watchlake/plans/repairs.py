@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import event_date, known, sum_or_zero, sums
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.operators.matching import without

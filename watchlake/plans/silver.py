@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.events import event_date
 from watchlake.operators import copies
+from watchlake.operators.matching import common, matching, without
 from watchlake.plans.lake import SILVER_JOB, Lake
+from watchlake.schemas import EVENT_KEY
 from watchlake.sources.marks import slice_after
 from watchlake.sources.scratch import materialize_measuring
-from watchlake.sources.tables import LOAD, Table, within
+from watchlake.sources.tables import LOAD, Table, values_of, within
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ def append_new(lake: Lake, bronze: DataFrame | None = None) -> SilverRun:
         raise ValueError("Silver is laid out by event date; merge into it instead of appending.")
 
     def append(events: DataFrame, run: int) -> int:
-        return lake.silver_by_batch.load(run).replace(events)
+        return lake.silver_by_batch.load(run).replace(copies.one_copy(events))
 
     return _run(lake, bronze, append)
 
@@ -59,20 +61,29 @@ def merge_new(lake: Lake, bronze: DataFrame | None = None) -> SilverRun:
 
 
 def merge(
-    silver: Table,
-    events: DataFrame,
-    choose: Callable[[DataFrame], DataFrame] = copies.one_copy,
-    name: str = "merge",
+    silver: Table, events: DataFrame, choose: Callable[[DataFrame], DataFrame] = copies.one_copy
 ) -> int:
-    """Upsert distinct events, rewriting only the days they fall on, and return their number."""
-    events, seen = materialize_measuring(
-        events.withColumn("event_date", event_date()).select(*silver.schema.names),
-        rows=F.count("*"),
-        days=F.collect_set(F.col("event_date").cast("string")),
+    """Leave one row for each delivered event in a table laid out by date, and count those events.
+
+    Most events are new and are only appended. A day is rewritten just if it holds an event that
+    came again, and then ``choose`` decides among the stored and the delivered copies.
+    """
+    silver.finish_rewrites()
+    events = events.withColumn("event_date", event_date()).select(*silver.schema.names)
+    if not silver.has_partitions():
+        return silver.append(choose(events))
+
+    stored = silver.read().where(within("event_date", values_of(events, "event_date")))
+    again, seen = materialize_measuring(
+        common(events.select(*EVENT_KEY), stored.select(*EVENT_KEY)),
+        events=F.count("*"),
+        days=F.collect_set(event_date().cast("string")),
     )
-    stored = silver.read().where(within("event_date", seen["days"]))
-    silver.rewrite(copies.upsert(stored, events, choose), name=name)
-    return seen["rows"]
+    if seen["events"]:
+        stored = stored.where(within("event_date", seen["days"]))
+        winners = choose(matching(stored.unionByName(events), again))
+        silver.rewrite(without(stored, again).unionByName(winners))
+    return seen["events"] + silver.append(choose(without(events, again)))
 
 
 def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int], int]) -> SilverRun:
@@ -85,7 +96,7 @@ def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int],
     if waiting:
         number = waiting.next_mark.run_number
         quarantined = lake.quarantine.load(number).replace(copies.unfit(waiting.rows))
-        rows = store(copies.one_copy(copies.clean(waiting.rows)), number)
+        rows = store(copies.clean(waiting.rows), number)
         lake.marks.save(SILVER_JOB, waiting.next_mark)
         run = SilverRun(rows, quarantined, waiting.next_mark.last_ingested_at)
     log.info("%s", run)

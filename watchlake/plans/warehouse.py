@@ -8,12 +8,14 @@ load, which is all rows with one ``bronze_ingested_at``.
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchlake.functions.events import filled_device, known
+from watchlake.functions.columns import known
+from watchlake.functions.events import filled_device
 from watchlake.functions.json_lines import parse_events_in_any_case
 from watchlake.functions.times import at, parse_time, utc_now
 from watchlake.operators import copies
@@ -169,16 +171,16 @@ def start_silver_task(
 
 def _insert(silver: Table, rows: DataFrame, prefer: copies.Preference) -> None:
     """Insert one copy of each event per load, also if part of that load was inserted before."""
-    silver.finish_rewrites()
-    earlier = silver.read().where(within(_STAMP, values_of(rows, _STAMP)))
-    added = rows.withColumns({"device": filled_device(), "silver_processed_at": at(utc_now())})
     prefer = {"batch_as_sent" if name == _BATCH else name: way for name, way in prefer.items()}
-    events = copies.one_copy(
-        added.select(*TYPED_SILVER.names).unionByName(earlier),
-        key=[*EVENT_KEY, _STAMP],
-        prefer={**prefer, "silver_processed_at": "smallest"},
-    )
+    prefer["silver_processed_at"] = "smallest"
+    choose = partial(copies.one_copy, key=[*EVENT_KEY, _STAMP], prefer=prefer)
+    filled = {"device": filled_device(), "silver_processed_at": at(utc_now())}
+    added = rows.withColumns(filled).select(*TYPED_SILVER.names)
+
+    silver.finish_rewrites()
+    loads = values_of(rows, _STAMP) if silver.has_partitions() else []
+    earlier = silver.read().where(within(_STAMP, loads))
     if earlier.isEmpty():
-        silver.replace_partitions(events)
+        silver.append(choose(added))
     else:
-        silver.rewrite(events)
+        silver.rewrite(choose(added.unionByName(earlier)))

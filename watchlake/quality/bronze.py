@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import known, sums
+from watchlake.functions.columns import known, sums
 from watchlake.functions.times import block_start, parse_time, time_block
 from watchlake.operators import copies
 from watchlake.operators.matching import matching
@@ -85,7 +85,7 @@ def redelivery_conflicts(bronze: DataFrame) -> DataFrame:
     version = F.struct("watch_seconds", "device", "genre", "content_title")
     return (
         matching(events, materialize(repeated))
-        .groupBy(*EVENT_KEY)
+        .groupBy("user_id", "content_id", "event_type", "event_ts")
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct(version).alias("versions"),

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.events import event_date, is_type, known, sum_or_zero, sums
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import event_date, is_type
 from watchlake.functions.times import week_start
 from watchlake.operators.copies import newest_watch_seconds
 from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import known
+from watchlake.functions.columns import known
 from watchlake.functions.json_lines import field_types, parse_events
 from watchlake.functions.times import parse_time
 from watchlake.schemas import RAW_EVENT, REJECTED_LINES

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import is_type, known, sum_or_zero, sums
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import is_type
 from watchlake.functions.times import seconds_between
 from watchlake.operators.percentiles import exact_percentiles
 from watchlake.schemas import (

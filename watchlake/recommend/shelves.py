@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.features.genres import genre_time
-from watchlake.functions.events import is_type, known
+from watchlake.functions.columns import known
+from watchlake.functions.events import is_type
 from watchlake.operators.ranking import first_per_group, first_unseen, top_per_group
 from watchlake.schemas import COMPLETE, EVENT_TYPES
 from watchlake.sources.scratch import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.titles import audiences, starts
-from watchlake.functions.events import known, sums
+from watchlake.functions.columns import known, sums
 from watchlake.functions.times import time_block
 from watchlake.operators import graph
 from watchlake.operators.overlap import Match, similar_sets

@@ -5,15 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.events import (
-    churn_risk,
-    event_date,
-    is_viewing,
-    known,
-    outcome_counts,
-    sum_or_zero,
-    sums,
-)
+from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.events import churn_risk, event_date, is_viewing, outcome_counts
 from watchlake.functions.times import week_start
 from watchlake.operators.ranking import top_per_group
 

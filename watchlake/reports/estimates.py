@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.events import event_date, known
+from watchlake.functions.columns import known
+from watchlake.functions.events import event_date
 from watchlake.functions.times import week_start
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -33,8 +33,9 @@ DEVICES = ("mobile", "smart_tv", "web", "tablet", "game_console")
 UNKNOWN_DEVICE = "unknown"
 MAX_WATCH_SECONDS = 3600
 
-# Rows that agree in these columns, nulls included, are copies of one event.
-EVENT_KEY = ("user_id", "content_id", "event_type", "event_ts")
+# Rows that agree in these columns, nulls included, are copies of one event. The time comes first
+# because it settles nearly every comparison of a sort by itself.
+EVENT_KEY = ("event_ts", "user_id", "content_id", "event_type")
 
 
 def declare(base: StructType | None = None, /, **columns: DataType) -> StructType:

@@ -20,11 +20,11 @@ def stream_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def source_file(landing_dir: str) -> Column:
     """The path of the delivery that a row scanned from ``landing_dir`` came from."""
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    whole = F.regexp_replace(path, r"/part-[^/]*\z", "")
-    is_loose = whole.endswith("/" + landing_dir.rstrip("/").rpartition("/")[2])
-    return F.when(is_loose, path).otherwise(whole).alias("source_file")
+    uri = F.col("_metadata.file_path")
+    folder = F.substring(uri, 1, F.length(uri) - F.length("_metadata.file_name") - 1)
+    is_nested = ~_decoded(folder).endswith("/" + landing_dir.rstrip("/").rpartition("/")[2])
+    is_part = F.col("_metadata.file_name").startswith("part-") & is_nested
+    return F.when(is_part, _decoded(folder)).otherwise(_decoded(uri)).alias("source_file")
 
 
 def file_name(path: Column | str) -> Column:
@@ -32,6 +32,12 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _decoded(uri: Column) -> Column:
+    # In a path, a plus sign stands for itself and not for a space.
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
 def _lines(reader, landing_dir: str) -> DataFrame:
     return (
         reader.text(landing_dir, recursiveFileLookup=True)

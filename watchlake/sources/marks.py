@@ -21,9 +21,10 @@ class Mark:
 
 @dataclass(frozen=True)
 class Slice:
-    """The rows that wait for a job, and the mark to save once they are processed."""
+    """The rows that wait for a job, their partitions, and the mark to save after them."""
 
     rows: DataFrame
+    partitions: list[str | None]
     next_mark: Mark
 
 
@@ -80,4 +81,4 @@ def slice_after(rows: DataFrame, mark: Mark, partition: str | None = None) -> Sl
     if partition:
         rows = rows.where(within(partition, newest))
     end = max(newest.values())
-    return Slice(rows.where(stamp <= at(end)), Mark(end, mark.run_number + 1))
+    return Slice(rows.where(stamp <= at(end)), list(newest), Mark(end, mark.run_number + 1))

@@ -3,6 +3,7 @@
 Every table has one writing job at a time.
 """
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ LOAD = "load_id"
 # Such partition values go to the null partition and keep their text in a column of the files.
 _FOLDER_SAFE = r"\A[0-9A-Za-z][0-9A-Za-z:.+-]{0,63}\z"
 _UNFILED = "unfiled_partition_value"
+_PARTS_PER_CORE = 4
 
 
 def values_of(rows: DataFrame, column: str) -> list[str | None]:
@@ -34,6 +36,17 @@ def within(column: str, values: Iterable[str | None]) -> Column:
     return F.coalesce(named, F.lit(False)) | (F.col(column).isNull() & F.lit(None in values))
 
 
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows with equal values together for writing, but spread a huge group over many tasks.
+
+    The shuffle has several parts per core, because a few dozen dates hash too unevenly into one.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(configured, _PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.hint("rebalance", parts, *columns)
+
+
 @dataclass(frozen=True)
 class _Folder:
     spark: SparkSession
@@ -61,7 +74,7 @@ class _Folder:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _write(self, rows: DataFrame, path: str, mode: str, scope: str = "static") -> int:
+    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
         rows = rows.select(*map(quoted, self.schema.names))
         if self._has_text_partitions:
             value = F.col(self.partition_by)
@@ -69,16 +82,17 @@ class _Folder:
             rows = rows.withColumns(
                 {self.partition_by: F.when(safe, value), _UNFILED: F.when(~safe, value)}
             )
-        # Rebalancing gives each partition few files, yet spreads a huge one over many tasks.
         layout = [name for name in (self.partition_by, self.cluster_by) if name]
         if layout:
-            rows = rows.hint("rebalance", *layout)
+            rows = rebalanced(rows, *layout)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
-        writer.parquet(path, partitionBy=self.partition_by)
+        # Under a shared attempt number, the commit would also publish what a killed job left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, partitionBy=self.partition_by)
         return written.get["rows"]
 
 
@@ -97,24 +111,24 @@ class Table(_Folder):
 
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
-        return self._write(rows, self.path, "append")
+        return self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all earlier rows, partitions and columns."""
-        return self._write(rows, self.path, "overwrite")
+        return self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall into, and keep the others."""
-        return self._write(rows, self.path, "overwrite", "dynamic")
+        return self._write(rows, "overwrite", "dynamic")
 
-    def rewrite(self, rows: DataFrame, *, whole: bool = False, name: str = "rewrite") -> int:
+    def rewrite(self, rows: DataFrame, *, whole: bool = False) -> int:
         """Replace partitions, or the ``whole`` table, by rows that were derived from them.
 
         Swapping folders is not atomic, so the new rows are first stored beside the table. If the
         job stops during the swap, :meth:`finish_rewrites` completes it from that copy.
         """
         scope = "static" if whole else "dynamic"
-        with files.staging_folder(self.spark, f"{self._rewrites}/{name}.{scope}.") as staged:
+        with files.staging_folder(self.spark, f"{self._rewrites}/{scope}-") as staged:
             rows.select(*map(quoted, self.schema.names)).write.parquet(staged, mode="append")
             return self._publish(staged)
 
@@ -126,17 +140,14 @@ class Table(_Folder):
             if waiting and files.is_committed(self.spark, f"{self._rewrites}/{name}"):
                 self._publish(f"{self._rewrites}/{name}")
 
-    def was_rewritten(self, name: str) -> bool:
-        """Whether a rewrite of that name has taken effect."""
-        return files.any_match(self.spark, f"{self._rewrites}/{name}.*.done")
-
     @property
     def _rewrites(self) -> str:
         return f"{self.path}.rewrites"
 
     def _publish(self, staged: str) -> int:
         rows = self.spark.read.schema(self.schema).parquet(staged)
-        count = self._write(rows, self.path, "overwrite", scope=staged.split(".")[-2])
+        scope = staged.rpartition("/")[2].partition("-")[0]
+        count = self._write(rows, "overwrite", scope)
         files.touch(self.spark, f"{staged}.done")
         return count
 

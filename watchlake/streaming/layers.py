@@ -9,9 +9,10 @@ from watchlake.features import daily
 from watchlake.functions.events import event_date
 from watchlake.functions.times import EPOCH, at
 from watchlake.operators import copies
+from watchlake.operators.matching import join_on_equal
 from watchlake.plans import bronze, gold, silver
 from watchlake.plans.lake import DATED_SILVER, Lake
-from watchlake.schemas import LANDING_FILES, LONG, declare
+from watchlake.schemas import EVENT_KEY, INT, LANDING_FILES, LONG, declare
 from watchlake.sources.tables import LOAD, LoadTable, Table
 from watchlake.streaming.runner import StreamJob
 
@@ -22,19 +23,29 @@ class SilverUpsert(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.lake = Lake(spark, root)
-        schema = declare(DATED_SILVER, copies=LONG)
+        schema = declare(DATED_SILVER, copies=LONG, counted_to_load=INT)
         self.silver = Table(spark, self.lake.silver_by_date.path, schema, "event_date")
 
     def fold(self, rows: DataFrame, load: int) -> None:
         self.lake.quarantine.append_once(copies.unfit(rows), load)
-        self.silver.finish_rewrites()
-        # Merging a load twice would keep the right copies but count them twice.
-        if not self.silver.was_rewritten(f"load-{load}"):
-            events = copies.one_copy_counted(copies.clean(rows).withColumn("copies", F.lit(1)))
-            silver.merge(self.silver, events, copies.one_copy_counted, name=f"load-{load}")
+        uncounted = {"copies": F.lit(1), "counted_to_load": F.lit(0)}
+        events = copies.clean(rows).withColumns(uncounted)
+        silver.merge(self.silver, events, lambda rivals: self._counted(rivals, load))
 
     def read(self) -> DataFrame:
-        return self.silver.read().drop("event_date")
+        return self.silver.read().drop("event_date", "counted_to_load")
+
+    @staticmethod
+    def _counted(events: DataFrame, load: int) -> DataFrame:
+        """One copy of each event with the sum of its ``copies``, unless this load is in it already.
+
+        A sum over the window would stop Spark from thinning out a hot key before the shuffle.
+        """
+        settled = F.max(F.when(F.col("counted_to_load") == load, F.col("copies")))
+        totals = events.groupBy(*EVENT_KEY).agg(F.coalesce(settled, F.sum("copies")).alias("copies"))
+        kept = copies.one_copy(events.drop("copies")).withColumn("counted_to_load", F.lit(load))
+        repeated = totals.where(F.col("copies") > 1)
+        return join_on_equal(kept, repeated, list(EVENT_KEY), "left").fillna(1, "copies")
 
 
 class GoldFeatures(StreamJob):
@@ -45,8 +56,11 @@ class GoldFeatures(StreamJob):
         self.gold = Lake(spark, root).gold
         self.activity = LoadTable(spark, f"{root}/gold/activity", daily.ACTIVITY, "event_date")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return daily.activity(stream)
+
     def fold(self, rows: DataFrame, load: int) -> None:
-        self.activity.append_once(daily.rolled_up(daily.activity(rows)), load)
+        self.activity.append_once(daily.rolled_up(rows), load)
         history = self.activity.read()
         change = gold.Change.of(history.where(F.col(LOAD) == load))
         gold.apply_change(self.gold, change, history, history)
@@ -75,9 +89,8 @@ class LandingToGold(StreamJob):
 
         landed = lake.bronze.load(load).read()
         lake.quarantine.append_once(copies.unfit(landed), load)
-        lake.silver_by_date.finish_rewrites()
         events = copies.clean(landed)
-        silver.merge(lake.silver_by_date, copies.one_copy(events))
+        silver.merge(lake.silver_by_date, events)
 
         change = gold.Change.of(events.select("user_id", event_date()))
         gold.refresh_for(lake, lake.silver(), change)

@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from watchlake.functions.events import is_type, known
+from watchlake.functions.columns import known
+from watchlake.functions.events import is_type
 from watchlake.functions.times import parse_time
 from watchlake.operators.copies import clean
 from watchlake.operators.matching import without
@@ -25,6 +25,8 @@ class FeedHealth(runner.StreamJob):
     Spark's state store holds the counts: four numbers per batch, however many rows it has.
     """
 
+    output_mode = "complete"
+
     MAX_NULL_DEVICE_PERCENT = 10
     MAX_UNREADABLE_TIME_PERCENT = 5
     SCHEMA = declare(
@@ -40,14 +42,13 @@ class FeedHealth(runner.StreamJob):
         super().__init__(spark, root)
         self.table = Table(spark, f"{root}/feed_health", self.SCHEMA)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        counts = stream.groupBy("ingestion_batch_ts").agg(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("ingestion_batch_ts").agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("user_id")).alias("null_users"),
             F.count_if(F.isnull("device")).alias("null_devices"),
             F.count_if(parse_time(F.col("event_ts")).isNull()).alias("unreadable_times"),
         )
-        return runner.start(counts, self.checkpoint, self.fold, every, output_mode="complete")
 
     def fold(self, rows: DataFrame, load: int) -> None:
         size = F.col("row_count")
@@ -77,13 +78,12 @@ class TrendingTitles(runner.StreamJob):
         self.starts = LoadTable(spark, f"{root}/starts", self.STARTS, cluster_by="day")
         self.charts = RevisedTable(spark, f"{root}/charts", self.SCHEMA, day_of("window_start"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        starts = clean(stream.where(is_type(START) & known("content_id")))
+        return starts.select("user_id", "content_id", "event_ts", day_of("event_ts").alias("day"))
+
     def fold(self, rows: DataFrame, load: int) -> None:
-        delivered, days = with_days(
-            clean(rows.where(is_type(START) & known("content_id")))
-            .select("user_id", "content_id", "event_ts", day_of("event_ts").alias("day"))
-            .distinct(),
-            "event_ts",
-        )
+        delivered, days = with_days(rows.distinct(), "event_ts")
         self.starts.append_once(without(delivered, self._starts_on(around(days, 0, 0))), load)
 
         chart_days = around(days, before=1, after=0)

@@ -46,7 +46,10 @@ class RevisedTable:
 
     def read(self) -> DataFrame:
         """The rows that stand after the last finished load."""
-        return self._standing(self._since_snapshot())
+        changes = self._since_snapshot()
+        if self._is_snapshot(max(self.log.loads(), default=1)):
+            return changes.select(*self._columns)
+        return self._standing(changes)
 
     def revise(
         self,
@@ -65,14 +68,13 @@ class RevisedTable:
         history = self._since_snapshot()
         in_reach = history.where(F.col("day").isin(list(days)) | F.col("day").isNull())
         before = self._standing(in_reach if owners is None else matching(in_reach, owners))
-        changes = (
-            update(before)
-            .select(*self._columns, F.lit(1).alias("change"))
-            .unionByName(before.withColumn("change", F.lit(-1)))
-        )
-        if self._is_snapshot(load):
-            changes = changes.unionByName(history.select(*self._columns, "change"))
-        self.log.append_once(self._net(changes).withColumn("day", self._day), load)
+        changes = update(before).select(*self._columns, F.lit(1).cast(LONG).alias("change"))
+        if self.log.loads():
+            changes = changes.unionByName(before.withColumn("change", F.lit(-1)))
+            if self._is_snapshot(load):
+                changes = changes.unionByName(history.select(*self._columns, "change"))
+            changes = self._net(changes)
+        self.log.append_once(changes.withColumn("day", self._day), load)
 
     def _is_snapshot(self, load: int) -> bool:
         return (load - 1) % self.snapshot_every == 0

@@ -33,10 +33,16 @@ def start(
 class StreamJob(ABC):
     """A job that keeps a result current, with all its state and progress below ``root``."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What :meth:`fold` needs of the stream. Filters reach the files only from here."""
+        return stream
+
     @abstractmethod
     def fold(self, rows: DataFrame, load: int) -> None:
         """Take one micro-batch into the result."""
@@ -47,7 +53,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming the stream where the job last stopped."""
-        return start(stream, self.checkpoint, self.fold, every)
+        return start(self.prepare(stream), self.checkpoint, self.fold, every, self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume what is waiting and return the result."""

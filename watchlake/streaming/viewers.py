@@ -17,10 +17,11 @@ from watchlake.features.sessions import (
     outcome,
     session_measures,
 )
-from watchlake.functions.events import is_type, known, sums
+from watchlake.functions.columns import known, sums
+from watchlake.functions.events import is_type
 from watchlake.functions.times import at, span, utc_now
 from watchlake.operators.spans import extent, gap_block, number_spans
-from watchlake.schemas import ABANDON, COMPLETE, FLAG, LONG, START, TEXT, TIME, declare
+from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY, FLAG, LONG, START, TEXT, TIME, declare
 from watchlake.sources.scratch import materialize
 from watchlake.streaming.revisions import RevisedTable, around, day_of, with_days
 from watchlake.streaming.runner import StreamJob
@@ -41,14 +42,13 @@ class DeviceSessions(StreamJob):
         filed = F.when(is_short, day_of("first_ts"))
         self.sessions = RevisedTable(spark, f"{root}/sessions", self.SCHEMA, filed)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = stream.where(known("user_id", "event_ts"))
+        return events.select(*self.OWNER, "event_ts", "event_type", "watch_seconds")
+
     def fold(self, rows: DataFrame, load: int) -> None:
-        pieces, days = with_days(
-            rows.where(known("user_id", "event_ts"))
-            .groupBy(*self.OWNER, gap_block(SESSION_GAP))
-            .agg(*session_measures())
-            .drop("block"),
-            "first_ts",
-        )
+        blocks = rows.groupBy(*self.OWNER, gap_block(SESSION_GAP)).agg(*session_measures())
+        pieces, days = with_days(blocks.drop("block"), "first_ts")
 
         def fuse(stored: DataFrame) -> DataFrame:
             spans = number_spans(pieces.unionByName(stored), self.OWNER, SESSION_GAP)
@@ -79,12 +79,15 @@ class InactivityAlerts(StreamJob):
         self.clock = clock
         self.spells = RevisedTable(spark, f"{root}/spells", self.SCHEMA, day=F.lit(None))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        abandoned_at = F.when(is_type(ABANDON), F.col("event_ts")).alias("last_abandon_ts")
+        events = stream.where(known("user_id", "event_ts"))
+        return events.select("user_id", "event_ts", abandoned_at)
+
     def fold(self, rows: DataFrame, load: int) -> None:
         last_abandon = F.max("last_abandon_ts").alias("last_abandon_ts")
         pieces = materialize(
-            rows.where(known("user_id", "event_ts"))
-            .withColumn("last_abandon_ts", F.when(is_type(ABANDON), F.col("event_ts")))
-            .groupBy("user_id", gap_block(self.SILENCE))
+            rows.groupBy("user_id", gap_block(self.SILENCE))
             .agg(*extent("event_ts", "event_ts"), last_abandon)
             .drop("block")
         )
@@ -133,13 +136,13 @@ class StartOutcomes(StreamJob):
         super().__init__(spark, root)
         self.moments = RevisedTable(spark, f"{root}/moments", self.SCHEMA, day_of("event_ts"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = stream.where(known(*VIEWING, "event_ts") & is_type(START, COMPLETE, ABANDON))
+        return events.select(*EVENT_KEY)
+
     def fold(self, rows: DataFrame, load: int) -> None:
-        delivered, days = with_days(
-            rows.where(known(*VIEWING, "event_ts") & is_type(START, COMPLETE, ABANDON))
-            .groupBy(*VIEWING, "event_ts")
-            .agg(*moment_flags()),
-            "event_ts",
-        )
+        flagged = rows.groupBy("event_ts", *VIEWING).agg(*moment_flags())
+        delivered, days = with_days(flagged, "event_ts")
 
         def match(stored: DataFrame) -> DataFrame:
             merged = [F.bool_or("started"), F.bool_and("abandoned"), F.min("end")]
