@@ -1,4 +1,4 @@
-"""Sessions and single plays, rebuilt from the order of a user's events."""
+"""Viewing sessions, rebuilt from the order of a user's events."""
 
 from datetime import timedelta
 
@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.columns import known, sum_or_zero, sums
-from watchlake.functions.events import is_type, outcome_counts
-from watchlake.functions.times import time_block
-from watchlake.operators.copies import newest_watch_seconds
-from watchlake.operators.running import BlockedOrder
+from watchlake.functions.events import outcome_counts
 from watchlake.operators.spans import extent, gap_block, number_spans
-from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY, PAUSE, START
 from watchlake.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=60)
 SESSION_TOTALS = ("event_rows", "watch_seconds", "completions", "abandons")
-VIEWING = ["user_id", "content_id"]
 
 
 def session_measures() -> list[Column]:
@@ -49,60 +44,3 @@ def sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
             *sums("completions", "abandons"),
         )
     )
-
-
-def timeline() -> BlockedOrder:
-    """The order of a user's moments with one title."""
-    return BlockedOrder(VIEWING, ["event_ts"], time_block("event_ts", timedelta(hours=1)))
-
-
-def moment_flags() -> list[Column]:
-    """Aggregates over the events of one user, title and instant.
-
-    ``started`` says whether a play began. ``abandoned`` is null unless one ended, and false if a
-    completion is among the events.
-    """
-    return [
-        F.bool_or(F.col("event_type").eqNullSafe(START)).alias("started"),
-        F.bool_and(F.when(is_type(COMPLETE, ABANDON), is_type(ABANDON))).alias("abandoned"),
-    ]
-
-
-def ending() -> Column:
-    """For a moment that ends a play, a value that sorts by time and then puts completion first."""
-    return F.when(known("abandoned"), F.struct(F.col("event_ts").alias("at"), "abandoned"))
-
-
-def outcome(abandoned: Column, unfinished: str) -> Column:
-    """The type of the event that ended a play, or ``unfinished`` if none did."""
-    ended = F.when(abandoned, ABANDON).when(~abandoned, COMPLETE)
-    return ended.otherwise(unfinished).alias("outcome")
-
-
-def plays(silver: DataFrame) -> DataFrame:
-    """One row per start of a title, with how it ended and the pauses and watch time until then.
-
-    A play ends at its first completion or abandonment. It stays ``open`` if the user starts the
-    title again before that, or never ends it.
-    """
-    moments = materialize(
-        silver.where(known(*VIEWING, "event_ts"))
-        .groupBy(*EVENT_KEY)
-        .agg(newest_watch_seconds().alias("watch_seconds"))
-        .groupBy(*VIEWING, "event_ts")
-        .agg(*moment_flags(), F.count_if(is_type(PAUSE)).alias("pauses"), *sums("watch_seconds"))
-    )
-    own_start = F.when(F.col("started"), F.col("event_ts"))
-    placed = timeline().max_before(moments, last_start=own_start, last_end=ending().at)
-    still_playing = F.col("last_end").isNull() | (F.col("last_end") < F.col("started_at"))
-    return (
-        placed.withColumn("started_at", F.greatest(own_start, "last_start"))
-        .where(known("started_at") & still_playing)
-        .groupBy(*VIEWING, "started_at")
-        .agg(
-            F.max(ending().at).alias("ended_at"),
-            outcome(F.max("abandoned"), unfinished="open"),
-            *sums("pauses"),
-            sum_or_zero("watch_seconds").alias("watch_seconds"),
-        )
-    )

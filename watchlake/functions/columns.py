@@ -1,5 +1,6 @@
 """Column expressions that know nothing about events."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def named(values: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its key."""
+    return [value.alias(name) for name, value in values.items()]
+
+
 def computed_once(value: Column) -> Column:
     """The same value, which the optimizer will not compute again for each filter that uses it."""
     return F.explode(F.array(value))

@@ -4,8 +4,6 @@ Spark's JSON reader is too forgiving for a landing zone: it spreads a top-level
 rows and ignores whatever follows the first value on a line. Here a line is one object or a fault.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
@@ -21,12 +19,14 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_TEXT_MAP = MapType(TEXT, TEXT)
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"\A-?\d+\z"
+# Finds at least every string that spells an integer, with or without Unicode escapes.
+_QUOTED_INTEGER = r'"[-\d\\udD]++"'
 
 # Read into a map of text, 12 and "12" look alike. A tag in front of every string tells them apart.
 _TAG = "s"
-_TAGGED_STRING = f'"{_TAG}{_JSON_STRING[1:]}'
 
 
 def is_blank(line: Column) -> Column:
@@ -51,28 +51,28 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_events`, but names match in any ASCII case and the last match counts."""
-    names = F.transform(
-        F.map_keys("_object"), lambda name: F.translate(name, ascii_uppercase, ascii_lowercase)
-    )
-    parsed = _with_tagged_object(lines).withColumns(
-        {"_names": F.reverse(names), "_values": F.reverse(F.map_values("_object"))}
-    )
-    tagged = [
-        F.get("_values", F.array_position("_names", _TAG + name).cast("int") - 1).alias(name)
-        for name in RAW_EVENT.names
-    ]
-    matched = parsed.withColumn("_tagged", computed_once(F.struct(*tagged)))
-    seconds = F.col("_tagged.watch_seconds")
-    fields = {name: _untag(F.col("_tagged")[name]) for name in RAW_EVENT.names}
-    fields["watch_seconds"] = F.when(seconds.rlike(_INTEGER), seconds.try_cast("long"))
-    bad_seconds = seconds.isNotNull() & fields["watch_seconds"].isNull()
-    return _with_fields(matched, lines.columns, fields, bad_seconds)
+    names = F.transform(F.map_keys("_object"), F.lower)
+    parsed = _with_object(lines, F.col("raw_line"), _TEXT_MAP).withColumn("_names", F.reverse(names))
+
+    def last(name: str, entries: Column | str = "_object") -> Column:
+        from_end = F.array_position("_names", name).cast("int")
+        return F.get(F.map_values(entries), F.size("_names") - from_end)
+
+    fields = {name: last(name) for name in RAW_EVENT.names}
+    seconds = fields["watch_seconds"]
+    tagged_seconds = last("watch_seconds", F.from_json(_tagged_line(), _TEXT_MAP, _OPTIONS))
+    spelling = F.when(F.col("raw_line").rlike(_QUOTED_INTEGER), tagged_seconds).otherwise(seconds)
+    number = F.regexp_extract(spelling, _INTEGER, 0).try_cast("long")
+    fields["watch_seconds"] = F.col("_number")
+    bad_seconds = seconds.isNotNull() & F.isnull("_number")
+    numbered = parsed.withColumn("_number", computed_once(number))
+    return _with_fields(numbered, lines.columns, fields, bad_seconds)
 
 
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per JSON object and top-level ``field_name``, with its last value's ``json_type``."""
     fields = (
-        _with_tagged_object(lines)
+        _with_object(lines, _tagged_line(), _TEXT_MAP)
         .withColumn("_names", F.reverse(F.map_keys("_object")))
         .select("*", F.posexplode("_object").alias("_place", "_name", "_value"))
     )
@@ -87,9 +87,8 @@ def field_types(lines: DataFrame) -> DataFrame:
         .when(value.rlike(_INTEGER), "integer")
         .otherwise("decimal")
     )
-    return fields.where(is_last).select(
-        *lines.columns, _untag(F.col("_name")).alias("field_name"), json_type.alias("json_type")
-    )
+    name = F.substr("_name", F.lit(len(_TAG) + 1)).alias("field_name")
+    return fields.where(is_last).select(*lines.columns, name, json_type.alias("json_type"))
 
 
 def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
@@ -112,15 +111,8 @@ def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     )
 
 
-def _with_tagged_object(lines: DataFrame) -> DataFrame:
-    tagged = F.regexp_replace("raw_line", _JSON_STRING, f'"{_TAG}$1"')
-    return _with_object(lines, tagged, MapType(TEXT, TEXT))
-
-
-def _untag(value: Column) -> Column:
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).otherwise(
-        F.regexp_replace(value, _TAGGED_STRING, '"$1"')
-    )
+def _tagged_line() -> Column:
+    return F.regexp_replace("raw_line", _JSON_STRING, f'"{_TAG}$1"')
 
 
 def _with_fields(

@@ -65,7 +65,8 @@ def fit_biases(silver: DataFrame, iterations: int = 10) -> Biases:
         .select(*EVENT_KEY)
         .distinct()
         .groupBy("user_id", "content_id")
-        .agg(F.count("*").alias("outcomes"), F.count_if(is_type(COMPLETE)).alias("completions")),
+        .agg(F.count("*").alias("outcomes"), F.count_if(is_type(COMPLETE)).alias("completions"))
+        .repartitionByRange("user_id", "content_id"),
         mean=F.coalesce(F.sum("completions") / F.sum("outcomes"), F.lit(0.5)),
     )
     surplus = F.col("completions") - F.col("outcomes") * (totals["mean"] + F.col("bias"))

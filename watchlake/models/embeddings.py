@@ -17,7 +17,7 @@ def title_vectors(
     silver: DataFrame, dimensions: int = 16, min_starts: int = 5, passes: int = 3
 ) -> DataFrame:
     """Each title with enough ``starts``, and its ``embedding`` of length 1."""
-    links = materialize(starts(silver).groupBy("user_id", "content_id").count())
+    links = materialize(starts(silver).groupBy("user_id", "content_id").count().repartitionByRange("user_id", "content_id"))
     axes = [f"x{axis}" for axis in range(dimensions)]
     # Starting a title again says a little more about a user's taste, but not as much again.
     means = [F.expr(f"sum(log1p(count) * {x}) / sum(log1p(count)) AS {x}") for x in axes]

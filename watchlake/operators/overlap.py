@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.tasks import ship_by_value
+from watchlake.sources.scratch import materialize_measuring
 
 ship_by_value(__name__)
 
@@ -58,11 +59,15 @@ class Match:
 def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_000_000) -> DataFrame:
     """Each set's matches: ``set_id``, ``position``, ``other_id``, ``shared`` and ``similarity``.
 
-    ``entries`` has one row per ``member`` and numeric ``set_id``, with the ``set_size``. It is
-    read twice.
+    ``entries`` has one row per ``member`` and numeric ``set_id``, with the ``set_size``. No list
+    and no stripe is longer than the number of sets, which must fit in a task's memory.
     """
-    widths = entries.groupBy("member").count()
-    total, widest = widths.agg(F.sum("count"), F.max("count")).fillna(1).first()
+    members, seen = materialize_measuring(
+        entries.groupBy("member").agg(F.collect_list(F.struct("set_id", "set_size")).alias("sets")),
+        total=F.sum(F.size("sets")),
+        widest=F.max(F.size("sets")),
+    )
+    total, widest = seen["total"] or 1, seen["widest"] or 1
     shards = math.ceil(total / entries_per_shard)
     cores = entries.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores // shards, math.ceil(widest**2 / _CELLS_PER_TILE))
@@ -78,8 +83,9 @@ def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_00
         return _encode(match._select(_add_up(parts)) for _, parts in by_set)
 
     first_tile = (F.pmod(F.xxhash64("member"), F.lit(shards)) * blocks).cast("int")
+    tiles = F.explode(F.sequence(first_tile, first_tile + blocks - 1))
     stripes = (
-        entries.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + blocks - 1)))
+        members.select("sets", tiles.alias("tile"))
         .repartitionById(shards * blocks, "tile")
         .groupBy("tile")
         .applyInArrow(tile_stripes, _STRIPE)
@@ -99,15 +105,14 @@ def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_00
 
 def _multiply(shard: pa.Table, block: int, blocks: int) -> Iterator[_Stripe]:
     """One shard's stripe for each set of the block."""
-    member = shard["member"].combine_chunks().dictionary_encode().indices.to_numpy()
-    ids, first, column = np.unique(
-        shard["set_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    sizes = shard["set_size"].to_numpy()[first]
-    sets_by_member = column[np.argsort(member)]
-    width = np.bincount(member)
+    lists = shard["sets"].combine_chunks()
+    width = lists.value_lengths().to_numpy()
+    set_ids, set_sizes = (field.to_numpy() for field in lists.flatten().flatten())
+    ids, first, sets_by_member = np.unique(set_ids, return_index=True, return_inverse=True)
+    sizes = set_sizes[first]
     start = np.cumsum(width) - width
-    members_by_set = np.split(member[np.argsort(column)], np.cumsum(np.bincount(column))[:-1])
+    members = np.repeat(np.arange(len(width)), width)[np.argsort(sets_by_member)]
+    members_by_set = np.split(members, np.cumsum(np.bincount(sets_by_member))[:-1])
     for own in np.flatnonzero(ids % blocks == block):
         lengths = width[members_by_set[own]]
         shifts = start[members_by_set[own]] - (np.cumsum(lengths) - lengths)

@@ -1,10 +1,10 @@
 """Audits of the daily features: where they came from, what inflates them and how they shift."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, named, sum_or_zero, sums
 from watchlake.functions.events import event_date, is_type
 from watchlake.functions.times import week_start
 from watchlake.operators.copies import newest_watch_seconds
@@ -69,27 +69,26 @@ def double_counts(silver: DataFrame) -> DataFrame:
 
 def weekly_drift(daily: DataFrame) -> DataFrame:
     """Per week and feature, the total variation distance to the histogram of the week before."""
-    value = F.col("value")
-    width = F.create_map(*[F.lit(x) for entry in BIN_WIDTHS.items() for x in entry])
-    level = F.floor(value / width[F.col("feature_name")])
-    bins = [value.isNull(), level < 1, *[level == n for n in range(1, _TOP_BIN)], level >= _TOP_BIN]
-    weeks = Window.partitionBy("feature_name").orderBy("week_start")
-
-    def moved(index: int) -> Column:
-        return F.abs(F.col("shares")[index] - F.lag("shares").over(weeks)[index])
+    readings = [
+        F.struct(
+            F.lit(name).alias("feature_name"),
+            F.col(name).alias("value"),
+            F.floor(F.col(name) / width).alias("level"),
+        )
+        for name, width in BIN_WIDTHS.items()
+    ]
+    level = F.col("level")
+    bins = [level.isNull(), level < 1, *[level == n for n in range(1, _TOP_BIN)], level >= _TOP_BIN]
+    shares = {f"share_{n}": F.count_if(inside) / F.count("*") for n, inside in enumerate(bins)}
 
+    weeks = Window.partitionBy("feature_name").orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
-    distance = F.least(sum(map(moved, range(len(bins)))) / 2, F.lit(1.0))
+    distance = sum(F.abs(F.col(share) - F.lag(share).over(weeks)) for share in shares) / 2
     return (
         daily.where(known(*USER_DAY))
-        .withColumn("week_start", week_start("event_date"))
-        .unpivot("week_start", list(BIN_WIDTHS), "feature_name", "value")
+        .select(week_start("event_date").alias("week_start"), F.inline(F.array(*readings)))
         .groupBy("week_start", "feature_name")
-        .agg(
-            F.count("*").alias("feature_rows"),
-            F.avg(value).alias("mean_value"),
-            F.array(*[F.count_if(inside) / F.count("*") for inside in bins]).alias("shares"),
-        )
-        .withColumn("drift", F.when(follows_on, distance))
-        .drop("shares")
+        .agg(F.count("*").alias("feature_rows"), F.avg("value").alias("mean_value"), *named(shares))
+        .withColumn("drift", F.when(follows_on, F.least(distance, F.lit(1.0))))
+        .drop(*shares)
     )

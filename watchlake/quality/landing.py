@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known
+from watchlake.functions.columns import computed_once, known
 from watchlake.functions.json_lines import field_types, parse_events
 from watchlake.functions.times import parse_time
 from watchlake.schemas import RAW_EVENT, REJECTED_LINES
@@ -20,7 +20,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     bad_time = F.when(time.isNull(), "missing_event_ts").when(
         parse_time(time).isNull(), "unreadable_event_ts"
     )
-    checked = parse_events(lines).withColumn("reason", F.coalesce("fault", bad_time))
+    checked = parse_events(lines).withColumn("reason", computed_once(F.coalesce("fault", bad_time)))
     return checked.where(known("reason")).select(*REJECTED_LINES.names)
 
 

@@ -8,15 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchlake.features.sessions import (
-    SESSION_GAP,
-    SESSION_TOTALS,
-    VIEWING,
-    ending,
-    moment_flags,
-    outcome,
-    session_measures,
-)
+from watchlake.features.plays import VIEWING, abandoned, outcome
+from watchlake.features.sessions import SESSION_GAP, SESSION_TOTALS, session_measures
 from watchlake.functions.columns import known, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at, span, utc_now
@@ -141,7 +134,9 @@ class StartOutcomes(StreamJob):
         return events.select(*EVENT_KEY)
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        flagged = rows.groupBy("event_ts", *VIEWING).agg(*moment_flags())
+        flagged = rows.groupBy("event_ts", *VIEWING).agg(
+            F.bool_or(is_type(START)).alias("started"), F.bool_and(abandoned()).alias("abandoned")
+        )
         delivered, days = with_days(flagged, "event_ts")
 
         def match(stored: DataFrame) -> DataFrame:
@@ -171,11 +166,12 @@ class StartOutcomes(StreamJob):
         own = F.col("block")
         reached = F.sequence(own - known("abandoned").cast("long"), own)
         backwards = Window.partitionBy(*VIEWING, "reached").orderBy(F.desc("event_ts"))
+        ending = F.when(known("abandoned"), F.struct(F.col("event_ts").alias("at"), "abandoned"))
         in_time = F.col("next_end.at") <= F.col("event_ts") + span(self.HORIZON)
         return (
             moments.select("*", gap_block(self.HORIZON))
             .withColumn("reached", F.explode(reached))
-            .withColumn("next_end", F.min(ending()).over(backwards))
+            .withColumn("next_end", F.min(ending).over(backwards))
             .where(F.col("reached") == own)
             .withColumn("end", F.least("end", F.when(F.col("started") & in_time, F.col("next_end"))))
         )
