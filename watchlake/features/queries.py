@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.features import daily, genres, history, serving, sessions, titles
+from watchlake.features import daily, genres, history, plays, serving, sessions, titles
 from watchlake.sources import inputs
 from watchlake.sources.outputs import publish
 
@@ -75,7 +75,7 @@ def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playback_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single plays with their outcome, pauses and watch time."""
-    return sessions.plays(inputs.silver(spark, data_dir))
+    return plays.plays(inputs.silver(spark, data_dir))
 
 
 def serving_latest_features(
