@@ -31,9 +31,10 @@ ACTIVITY = declare(
 )
 
 
-def activity(silver: DataFrame) -> DataFrame:
+def activity(silver: DataFrame, *kept: str) -> DataFrame:
     """All that gold needs to know of each event, in a form that can be summed up in parts."""
     return silver.select(
+        *kept,
         "user_id",
         # A stored date is a partition column, by which Spark can skip whole days.
         "event_date" if "event_date" in silver.columns else event_date(),
@@ -47,9 +48,8 @@ def activity(silver: DataFrame) -> DataFrame:
 
 def rolled_up(rows: DataFrame) -> DataFrame:
     """Shrink :func:`activity` rows without changing any feature that follows from them."""
-    return rows.groupBy(*USER_DAY, "content_id", "genre").agg(
-        *sums("watch_seconds", "completions", "abandons")
-    )
+    measures = ("watch_seconds", "completions", "abandons")
+    return rows.groupBy(rows.drop(*measures).columns).agg(*sums(*measures))
 
 
 def daily_figures(rows: DataFrame) -> DataFrame:
@@ -70,6 +70,11 @@ def with_top_genre(daily: DataFrame, top: DataFrame) -> DataFrame:
     return daily.join(top, "user_id", "left").select(*GOLD.names)
 
 
+def features_of(rows: DataFrame) -> DataFrame:
+    """:func:`user_features` from :func:`activity` rows, rolled up or not."""
+    return with_top_genre(daily_figures(rows), top_genre(rows))
+
+
 def user_features(silver: DataFrame) -> DataFrame:
     """Gold: the daily figures, with the user's all-time top genre and its share on every day."""
-    return with_top_genre(daily_figures(activity(silver)), top_genre(silver))
+    return features_of(activity(silver))

@@ -1,5 +1,7 @@
 """Joins in which a null key matches a null key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,7 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on_equal(rows, keys, keys.columns, "left_anti")
 
 
-def common(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The different rows that both sides have.
-
-    Unlike ``intersect``, this thins out the repeats of both sides before the shuffle.
-    """
-    sides = left.withColumn("_side", F.lit(0)).unionByName(right.withColumn("_side", F.lit(1)))
-    on_both = F.min("_side") < F.max("_side")
-    return sides.groupBy(left.columns).agg(on_both.alias("_both")).where("_both").drop("_both")
-
-
-def join_on_equal(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+def join_on_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same names, keeping the left side's copy of them."""
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]

@@ -11,11 +11,12 @@ from watchlake.features import daily, genres
 from watchlake.features.daily import DAILY_FIGURES, USER_DAY
 from watchlake.functions.columns import sums
 from watchlake.functions.times import at
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import join_on_equal, matching, without
 from watchlake.plans.lake import GOLD_JOB, Lake
 from watchlake.schemas import GOLD
 from watchlake.sources.marks import slice_after
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import materialize, workspace
 from watchlake.sources.tables import Table, values_of, within
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ class Change:
     @classmethod
     def of(cls, rows: DataFrame, days: list[str | None] | None = None) -> "Change":
         """The change that rows with ``user_id`` and ``event_date`` bring; ``days`` saves a pass."""
-        users = materialize(rows.select("user_id").distinct())
+        users = lookup_table(rows.select("user_id").distinct())
         return cls(users, values_of(rows, "event_date") if days is None else days)
 
     def on_days(self) -> Column:
@@ -64,14 +65,20 @@ def refresh(lake: Lake) -> GoldRun:
     if not waiting:
         return GoldRun(0)
     if mark.last_ingested_at is None:
-        lake.genre_days.replace(_genre_days(silver))
-        run = rebuild(lake, silver)
+        run = start_refreshing(lake, silver)
     else:
-        run = refresh_for(lake, silver, Change.of(waiting.rows, waiting.partitions))
+        with workspace(lake.spark):
+            run = refresh_for(lake, silver, Change.of(waiting.rows, waiting.partitions))
     lake.marks.save(GOLD_JOB, waiting.next_mark)
     return run
 
 
+def start_refreshing(lake: Lake, silver: DataFrame) -> GoldRun:
+    """Rebuild gold together with the summary that :func:`refresh_for` relies on."""
+    lake.genre_days.replace(_genre_days(silver))
+    return rebuild(lake, silver)
+
+
 def refresh_for(lake: Lake, silver: DataFrame, change: Change) -> GoldRun:
     """Carry a known change of silver over into gold."""
     lake.genre_days.replace_partitions(_genre_days(silver.where(change.on_days())))
@@ -87,19 +94,17 @@ def apply_change(
     top genre comes from ``genre_history``: any rows whose ``watch_seconds`` add up to the all-time
     total per ``user_id`` and ``genre``.
     """
-    figures = matching(daily.daily_figures(activity.where(change.on_days())), change.users)
-    top = genres.best_genre(genres.genre_time(genre_history).join(change.users, "user_id", "semi"))
     gold.finish_rewrites()
-    if gold.has_partitions():
-        stored = gold.read()
-        outdated = matching(stored, change.users)
-        affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
-        bystanders = without(stored.where(affected), change.users)
-        kept = outdated.where(~change.on_days()).select(*USER_DAY, *DAILY_FIGURES)
-        refreshed = daily.with_top_genre(figures.unionByName(kept), top)
-        run = GoldRun(gold.rewrite(bystanders.unionByName(refreshed)))
-    else:
-        run = GoldRun(gold.replace(daily.with_top_genre(figures, top)))
+    stored = gold.read()
+    outdated = matching(stored, change.users)
+    kept = outdated.where(~change.on_days()).select(*USER_DAY, *DAILY_FIGURES)
+    recomputed = matching(daily.daily_figures(activity.where(change.on_days())), change.users)
+    top = genres.best_genre(matching(genres.genre_time(genre_history), change.users))
+    refreshed = daily.with_top_genre(recomputed.unionByName(kept), top)
+
+    affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
+    bystanders = without(stored.where(affected), change.users)
+    run = GoldRun(gold.rewrite(bystanders.unionByName(refreshed)))
     log.info("%s", run)
     return run
 
@@ -109,6 +114,17 @@ def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
     return daily.user_features(silver.where(F.col("bronze_ingested_at") <= at(moment)))
 
 
+def changes_since(silver: DataFrame, moment: datetime) -> DataFrame:
+    """The :func:`changes` that the rows ingested at or after ``moment`` made to gold.
+
+    Only users with such a row can differ, so both versions are built from one summary of theirs.
+    """
+    events = silver.withColumn("is_new", F.col("bronze_ingested_at") >= at(moment))
+    users = lookup_table(events.where("is_new").select("user_id").distinct())
+    summary = materialize(matching(daily.rolled_up(daily.activity(events, "is_new")), users))
+    return changes(daily.features_of(summary.where(~F.col("is_new"))), daily.features_of(summary))
+
+
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of ``new`` gold that ``old`` gold lacks or has otherwise, with a ``change_type``."""
     features = F.struct(*[name for name in GOLD.names if name not in USER_DAY])

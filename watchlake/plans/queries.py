@@ -6,10 +6,8 @@ The folder is only read. A job that changes tables works on a scratch lake that
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchlake.features.daily import user_features
-from watchlake.functions.times import at
 from watchlake.plans import gold, registration, repairs, silver, views, warehouse
 from watchlake.plans.lake import Lake
 from watchlake.schemas import SILVER
@@ -44,7 +42,7 @@ def silver_change_stream_task(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = warehouse.Warehouse.scratch(spark)
     bronze = inputs.stream(spark, data_dir, "bronze_events")
     warehouse.start_silver_task(tables, bronze).awaitTermination()
-    return tables.silver.read().select(*warehouse.EVENT_COLUMNS)
+    return spark.table(tables.name("silver")).select(*warehouse.EVENT_COLUMNS)
 
 
 def silver_recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +111,7 @@ def gold_change_feed(
     out: str | None = None,
 ) -> DataFrame:
     """Store the gold rows that the loads from ``since`` onward inserted or changed."""
-    events = inputs.silver(spark, data_dir)
-    earlier = events.where(F.col("bronze_ingested_at") < at(since))
-    return publish(gold.changes(user_features(earlier), user_features(events)), out)
+    return publish(gold.changes_since(inputs.silver(spark, data_dir), since), out)
 
 
 def catalog_register_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:

@@ -5,7 +5,6 @@ incremental gold refresh, whose next run then starts over.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,15 +15,18 @@ from watchlake.functions.columns import known, sum_or_zero, sums
 from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import without
 from watchlake.plans import gold
 from watchlake.plans.lake import GOLD_JOB, SILVER_JOB, Lake
 from watchlake.schemas import EVENT_KEY, SILVER
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import materialize, materialize_measuring
 from watchlake.sources.tables import values_of, within
 
 log = logging.getLogger(__name__)
 
+_RUN = "ingestion_run_id"
+
 
 @dataclass(frozen=True)
 class RepeatsRemoved:
@@ -62,9 +64,8 @@ def remove_repeats(lake: Lake) -> RepeatsRemoved:
     lake.silver_by_date.finish_rewrites()
     stored = lake.silver()
     total, dated = stored.agg(F.count("*"), F.count("event_ts")).first()
-    undated = stored.where(~known("event_ts")).select(*SILVER.names)
     # An earlier attempt may have set these rows aside before it stopped.
-    lake.undated.append(undated.exceptAll(lake.undated.read()))
+    lake.undated.append_missing(stored.where(~known("event_ts")))
     lake.marks.reset(GOLD_JOB)
     kept = lake.silver_by_date.rewrite(copies.one_copy(stored.where(known("event_ts"))), whole=True)
     result = RepeatsRemoved(kept, dated - kept, total - dated)
@@ -72,14 +73,14 @@ def remove_repeats(lake: Lake) -> RepeatsRemoved:
     return result
 
 
-def runs_on(lake: Lake, day: date) -> list[str]:
-    """The ids of the ingestion runs that stamped any silver row on that day."""
+def runs_on(lake: Lake, day: date) -> DataFrame:
+    """The ``ingestion_run_id`` of each run that stamped any silver row on that day."""
     lake.silver_by_date.finish_rewrites()
     stamped = lake.silver().where(F.to_date("bronze_ingested_at") == F.lit(day))
-    return values_of(stamped, "ingestion_run_id")
+    return stamped.select(_RUN).distinct()
 
 
-def roll_back(lake: Lake, run_ids: Sequence[str]) -> DataFrame:
+def roll_back(lake: Lake, runs: DataFrame) -> DataFrame:
     """Take the rows of the given runs out of silver, rebuild gold, and return the loss per day.
 
     Only the days that lose rows are rewritten, unless one of them loses all: Spark cannot overwrite
@@ -89,14 +90,14 @@ def roll_back(lake: Lake, run_ids: Sequence[str]) -> DataFrame:
     silver.finish_rewrites()
     if lake.silver_by_batch.loads():
         raise ValueError("Silver is laid out by batch; remove its repeats before rolling back.")
-    faulty = F.col("ingestion_run_id").isin(list(run_ids))
-    stored = silver.read()
-    touched = stored.where(within("event_date", values_of(stored.where(faulty), "event_date")))
-    losses = materialize(_losses(touched.withColumn("removed", faulty)))
-    fewest_left = losses.agg(F.min("rows_left")).first()[0]
-    if fewest_left is not None:
+    faulty = lookup_table(runs.select(_RUN, F.lit(True).alias("removed")).distinct())
+    stored = silver.read().join(faulty, _RUN, "left").fillna(False, "removed")
+    touched = stored.where(within("event_date", values_of(stored.where("removed"), "event_date")))
+    losses, seen = materialize_measuring(_losses(touched), fewest_left=F.min("rows_left"))
+    if seen["fewest_left"] is not None:
+        whole = seen["fewest_left"] == 0
         lake.marks.reset(GOLD_JOB)
-        silver.rewrite((touched if fewest_left else stored).where(~faulty), whole=not fewest_left)
+        silver.rewrite((stored if whole else touched).where(~F.col("removed")), whole=whole)
     gold.rebuild(lake)
     return losses
 

@@ -6,20 +6,18 @@ any point is simply started again.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from watchlake.functions.events import event_date
 from watchlake.operators import copies
-from watchlake.operators.matching import common, matching, without
 from watchlake.plans.lake import SILVER_JOB, Lake
+from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY
-from watchlake.sources.marks import slice_after
-from watchlake.sources.scratch import materialize_measuring
-from watchlake.sources.tables import LOAD, Table, values_of, within
+from watchlake.sources.marks import Mark, Slice, slice_after
+from watchlake.sources.tables import LOAD
 
 log = logging.getLogger(__name__)
 
@@ -57,41 +55,18 @@ def merge_new(lake: Lake, bronze: DataFrame | None = None) -> SilverRun:
     lake.silver_by_date.finish_rewrites()
     if lake.silver_by_batch.loads():
         raise ValueError("Silver is laid out by batch; remove its repeats before merging into it.")
-    return _run(lake, bronze, lambda events, _: merge(lake.silver_by_date, events))
+    return _run(lake, bronze, lambda events, _: merge_events(lake, events))
 
 
-def merge(
-    silver: Table, events: DataFrame, choose: Callable[[DataFrame], DataFrame] = copies.one_copy
-) -> int:
-    """Leave one row for each delivered event in a table laid out by date, and count those events.
-
-    Most events are new and are only appended. A day is rewritten just if it holds an event that
-    came again, and then ``choose`` decides among the stored and the delivered copies.
-    """
-    silver.finish_rewrites()
-    events = events.withColumn("event_date", event_date()).select(*silver.schema.names)
-    if not silver.has_partitions():
-        return silver.append(choose(events))
-
-    stored = silver.read().where(within("event_date", values_of(events, "event_date")))
-    again, seen = materialize_measuring(
-        common(events.select(*EVENT_KEY), stored.select(*EVENT_KEY)),
-        events=F.count("*"),
-        days=F.collect_set(event_date().cast("string")),
-    )
-    if seen["events"]:
-        stored = stored.where(within("event_date", seen["days"]))
-        winners = choose(matching(stored.unionByName(events), again))
-        silver.rewrite(without(stored, again).unionByName(winners))
-    return seen["events"] + silver.append(choose(without(events, again)))
+def merge_events(lake: Lake, events: DataFrame) -> int:
+    """Leave the newest copy of each of the cleaned events in silver, and count those events."""
+    delivered = copies.one_copy(events).select("*", event_date())
+    return merge(lake.silver_by_date, delivered, EVENT_KEY, copies.one_copy)
 
 
 def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int], int]) -> SilverRun:
     mark = lake.marks.get(SILVER_JOB)
-    if bronze is None:
-        waiting = slice_after(lake.bronze.read(), mark, LOAD)
-    else:
-        waiting = slice_after(bronze, mark)
+    waiting = _unread_loads(lake, mark) if bronze is None else slice_after(bronze, mark)
     run = SilverRun(0, 0, mark.last_ingested_at)
     if waiting:
         number = waiting.next_mark.run_number
@@ -101,3 +76,12 @@ def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int],
         run = SilverRun(rows, quarantined, waiting.next_mark.last_ingested_at)
     log.info("%s", run)
     return run
+
+
+def _unread_loads(lake: Lake, mark: Mark) -> Slice | None:
+    """The slice of the lake's own bronze table, at a cost that does not grow with its history."""
+    loads = [load for load in lake.bronze.loads() if load >= mark.next_load]
+    waiting = slice_after(lake.bronze.read(loads), mark, LOAD)
+    if waiting is None:
+        return None
+    return replace(waiting, next_mark=replace(waiting.next_mark, next_load=loads[-1] + 1))

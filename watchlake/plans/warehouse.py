@@ -8,31 +8,37 @@ load, which is all rows with one ``bronze_ingested_at``.
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from watchlake.functions.columns import known
+from watchlake.functions.columns import computed_once, known
 from watchlake.functions.events import filled_device
 from watchlake.functions.json_lines import parse_events_in_any_case
-from watchlake.functions.times import at, parse_time, utc_now
+from watchlake.functions.times import at, block_start, parse_time, time_block, utc_now
 from watchlake.operators import copies
 from watchlake.plans.lake import QUARANTINED
+from watchlake.plans.merging import merge
 from watchlake.plans.views import create_feature_view
-from watchlake.schemas import EVENT_KEY, INT, REJECTED_LINES, SILVER, TEXT, TIME, declare
+from watchlake.schemas import EVENT_KEY, REJECTED_LINES, SILVER, TEXT, TIME, declare
 from watchlake.sources import catalog, files, landing
-from watchlake.sources.scratch import new_folder
-from watchlake.sources.tables import LOAD, LoadTable, Table, values_of, within
+from watchlake.sources.scratch import materialize, new_folder
+from watchlake.sources.tables import LoadTable, Table
 from watchlake.streaming import runner
 
 log = logging.getLogger(__name__)
 
 TYPED_BRONZE = declare(SILVER, ingestion_batch_ts=TIME)
-TYPED_SILVER = declare(TYPED_BRONZE, batch_as_sent=TEXT, silver_processed_at=TIME)
-# What an event consists of; silver keeps the file and the batch's spelling only to compare copies.
-EVENT_COLUMNS = [name for name in TYPED_BRONZE.names if name != "source_file"]
+_EVENT = StructType([field for field in TYPED_BRONZE if field.name != "source_file"])
+EVENT_COLUMNS = _EVENT.names
+TYPED_SILVER = declare(_EVENT, silver_processed_at=TIME)
+# A stream can cut a load in two. So that the second part can be merged with the first, silver's
+# files lie in one folder per hour of ingestion and keep all that decides between copies.
+_SILVER_FILES = declare(TYPED_SILVER, source_file=TEXT, batch_as_sent=TEXT, ingestion_hour=TIME)
 
 # The files of one staged load have no order, so the copy that reports the most viewing wins.
 LONGEST: copies.Preference = {"watch_seconds": "greatest", "genre": "smallest", **copies.NEWEST}
@@ -40,6 +46,7 @@ LONGEST: copies.Preference = {"watch_seconds": "greatest", "genre": "smallest",
 _TIMES = ("event_ts", "ingestion_batch_ts")
 _BATCH = "ingestion_batch_ts"
 _STAMP = "bronze_ingested_at"
+_HOUR = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -76,8 +83,9 @@ class Warehouse:
 
     @property
     def silver(self) -> Table:
-        """The cleaned events, one partition per load."""
-        return Table(self.spark, f"{self.root}/silver/events", TYPED_SILVER, _STAMP, _BATCH)
+        """The files of the cleaned events."""
+        path = f"{self.root}/silver/events"
+        return Table(self.spark, path, _SILVER_FILES, "ingestion_hour", _BATCH)
 
     @property
     def quarantine(self) -> LoadTable:
@@ -92,17 +100,17 @@ class Warehouse:
         """Create the namespaces and the typed event tables if they are missing."""
         for layer in ("bronze", "silver", "gold"):
             catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-        for layer, path, schema, partition in (
-            ("bronze", self.bronze.path, declare(TYPED_BRONZE, **{LOAD: INT}), LOAD),
-            ("silver", self.silver.path, TYPED_SILVER, _STAMP),
+        layout = f"CLUSTER BY ({_BATCH})"
+        for name, path, schema in (
+            (self.name("bronze"), self.bronze.path, TYPED_BRONZE),
+            (self.name("silver"), self.silver.path, TYPED_SILVER),
         ):
             files.make_folder(self.spark, path)
-            layout = f"PARTITIONED BY ({partition})"
-            catalog.create_table(self.spark, self.name(layer), schema, path, layout)
+            catalog.create_table(self.spark, name, schema, path, layout, recursiveFileLookup="true")
 
     def announce(self, layer: str) -> None:
-        """Show newly written partitions to those who read a layer by name."""
-        self.spark.catalog.recoverPartitions(self.name(layer))
+        """Show newly written files to those who read a layer by name."""
+        self.spark.catalog.refreshTable(self.name(layer))
 
 
 def run_all(warehouse: Warehouse, stage_dir: str) -> DataFrame:
@@ -115,10 +123,11 @@ def run_all(warehouse: Warehouse, stage_dir: str) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """The typed fields of each non-blank line, with a ``reason`` if it must be rejected."""
-    times = {name: parse_time(F.col(name)) for name in _TIMES}
+    parsed = F.struct(*[parse_time(F.col(name)).alias(name) for name in _TIMES])
+    fields = parse_events_in_any_case(lines).withColumn("times", computed_once(parsed))
+    times = {name: F.col("times")[name] for name in _TIMES}
     unreadable = [F.when(known(n) & time.isNull(), f"unreadable_{n}") for n, time in times.items()]
-    reason = F.coalesce("fault", *unreadable)
-    return parse_events_in_any_case(lines).withColumns({"reason": reason, **times})
+    return fields.withColumns({"reason": F.coalesce("fault", *unreadable), **times}).drop("times")
 
 
 def load_staged(warehouse: Warehouse, stage_dir: str) -> StagedLoad:
@@ -129,13 +138,11 @@ def load_staged(warehouse: Warehouse, stage_dir: str) -> StagedLoad:
 
     def store(lines: DataFrame, load: int) -> None:
         bad = known("reason")
-        rows = typed_lines(lines).withColumns({"raw_line": F.when(bad, F.col("raw_line"))} | lineage)
-        rows.persist()
-        try:
-            rejected.append(warehouse.rejected.append_once(rows.where(bad), load))
-            loaded.append(warehouse.bronze.append_once(rows.where(~bad), load))
-        finally:
-            rows.unpersist()
+        # Parsing costs more than storing its result, so do it once for both tables.
+        rows = typed_lines(lines).withColumn("raw_line", F.when(bad, F.col("raw_line")))
+        rows = materialize(rows).withColumns(lineage)
+        rejected.append(warehouse.rejected.append_once(rows.where(bad), load))
+        loaded.append(warehouse.bronze.append_once(rows.where(~bad), load))
         warehouse.announce("bronze")
 
     lines = landing.stream_lines(warehouse.spark, stage_dir)
@@ -173,14 +180,8 @@ def _insert(silver: Table, rows: DataFrame, prefer: copies.Preference) -> None:
     """Insert one copy of each event per load, also if part of that load was inserted before."""
     prefer = {"batch_as_sent" if name == _BATCH else name: way for name, way in prefer.items()}
     prefer["silver_processed_at"] = "smallest"
-    choose = partial(copies.one_copy, key=[*EVENT_KEY, _STAMP], prefer=prefer)
-    filled = {"device": filled_device(), "silver_processed_at": at(utc_now())}
-    added = rows.withColumns(filled).select(*TYPED_SILVER.names)
-
-    silver.finish_rewrites()
-    loads = values_of(rows, _STAMP) if silver.has_partitions() else []
-    earlier = silver.read().where(within(_STAMP, loads))
-    if earlier.isEmpty():
-        silver.append(choose(added))
-    else:
-        silver.rewrite(choose(added.unionByName(earlier)))
+    key = [*EVENT_KEY, _STAMP]
+    choose = partial(copies.one_copy, key=key, prefer=prefer)
+    events = rows.withColumns({"device": filled_device(), "silver_processed_at": at(utc_now())})
+    hour = block_start(time_block(_STAMP, _HOUR), _HOUR)
+    merge(silver, choose(events).withColumn("ingestion_hour", hour), key, choose)

@@ -26,7 +26,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame, table: Table) -> dict[str, int]:
     """Add the rejected lines that the table lacks, and return its number of lines per reason."""
-    table.append(rejected_lines(lines).exceptAll(table.read()))
+    table.append_missing(rejected_lines(lines))
     counts = dict(table.read().groupBy("reason").count().collect())
     log.info("Quarantined lines by reason: %s", counts)
     return counts

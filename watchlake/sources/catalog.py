@@ -15,15 +15,17 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 
 
 def create_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, layout: str
+    spark: SparkSession, name: str, schema: StructType, location: str, layout: str, **options: str
 ) -> None:
     """Create a typed Parquet table if it is missing. ``layout`` is its partition or cluster clause.
 
     An overwrite replaces the whole table, whatever the session's default is.
     """
+    options = {"partitionOverwriteMode": "static", **options}
+    spelled = ", ".join(f"{option} {_text(value)}" for option, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {_text(location)}"
+        f"OPTIONS ({spelled}) {layout} LOCATION {_text(location)}"
     )
 
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_COMMITTED = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,12 +28,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are missing."""
     system, location = _locate(spark, path)
@@ -46,14 +42,16 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing ``folder``."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return exists(spark, f"{folder}/{_COMMITTED}")
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Create a folder with a fresh name, and remove it again unless the block fails."""
     folder = f"{prefix}{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    make_folder(spark, folder)
     yield folder
-    system.delete(location, True)
+    # The marker goes first, or a stop could leave half a folder that counts as committed.
+    for path in (f"{folder}/{_COMMITTED}", folder):
+        system, location = _locate(spark, path)
+        system.delete(location, True)

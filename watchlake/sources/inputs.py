@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake import schemas
+from watchlake.sources.tables import file_stream
 
 SCHEMAS = {
     "landing_lines": schemas.LANDING_LINES,
@@ -42,7 +43,8 @@ def stream(
     """Read a table as a stream, in micro-batches of about ``batch_bytes`` of files."""
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        file_stream(spark)
+        .schema(SCHEMAS[table])
         .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{data_dir}/{{{table}.parquet}}")
     )

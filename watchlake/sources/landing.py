@@ -7,6 +7,8 @@ that begin with ``_`` or ``.`` are uploads in progress and are not read.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.sources.tables import file_stream
+
 
 def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every line in the folder as ``source_file``, ``file_name`` and ``raw_line``."""
@@ -15,7 +17,7 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """:func:`read_lines` as a stream, which yields each file once however old it is."""
-    return _lines(spark.readStream.option("maxFileAge", "36500d"), landing_dir)
+    return _lines(file_stream(spark), landing_dir)
 
 
 def source_file(landing_dir: str) -> Column:

@@ -13,10 +13,14 @@ from watchlake.sources.tables import Table, within
 
 @dataclass(frozen=True)
 class Mark:
-    """A job has taken all rows ingested up to ``last_ingested_at``, in ``run_number`` runs."""
+    """A job has taken all rows ingested up to ``last_ingested_at``, in ``run_number`` runs.
+
+    If its input is kept in numbered loads, those before ``next_load`` hold no later row.
+    """
 
     last_ingested_at: datetime | None = None
     run_number: int = 0
+    next_load: int = 0
 
 
 @dataclass(frozen=True)
@@ -32,13 +36,13 @@ class Marks:
     """An append-only table of marks, so that saving one can never damage an earlier one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, declare(JOB_WATERMARKS, run_number=INT))
+        self._table = Table(spark, path, declare(JOB_WATERMARKS, run_number=INT, next_load=INT))
 
     def get(self, job: str) -> Mark:
         """The job's latest mark; an empty one if it never ran."""
         saved = self._table.read().where(F.col("job_name") == job)
-        latest = saved.orderBy(F.desc("run_number")).first()
-        return Mark(latest.last_ingested_at, latest.run_number) if latest else Mark()
+        latest = saved.drop("job_name").orderBy(F.desc("run_number")).first()
+        return Mark(**latest.asDict()) if latest else Mark()
 
     def save(self, job: str, mark: Mark) -> None:
         """Record that a run of the job has finished."""
@@ -46,6 +50,7 @@ class Marks:
             F.lit(job).alias("job_name"),
             at(mark.last_ingested_at).alias("last_ingested_at"),
             F.lit(mark.run_number).alias("run_number"),
+            F.lit(mark.next_load).alias("next_load"),
         )
         self._table.append(row)
 
@@ -57,7 +62,7 @@ class Marks:
 
     def adopt(self, watermarks: DataFrame) -> None:
         """Start from marks that were kept elsewhere."""
-        self._table.append(watermarks.withColumn("run_number", F.lit(0)))
+        self._table.append(watermarks.withColumns({"run_number": F.lit(0), "next_load": F.lit(0)}))
 
     def history(self) -> DataFrame:
         """Every mark ever saved."""

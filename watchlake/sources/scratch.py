@@ -1,23 +1,42 @@
-"""Working storage in the cluster's shared checkpoint folder, so that no executor is needed twice."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from watchlake.functions.columns import named
+from watchlake.sources import files
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below ``spark.checkpoint.dir``, within the current :func:`workspace`."""
+    return f"{_workspace.get() or _shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results once it has succeeded.
 
-    That cuts their lineage and gives the optimizer their real size, so Spark broadcasts them only
-    when they are small and can split a hot key of the other join side when they are not.
+    A job that runs every hour would otherwise fill the checkpoint folder. No DataFrame that reads
+    such a result may leave the block.
     """
+    with files.staging_folder(spark, f"{_shared_root(spark)}/workspace-") as folder:
+        token = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
@@ -29,15 +48,14 @@ def materialize_measuring(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize` the rows and compute aggregates over them in the same pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, *[m.alias(name) for name, m in measures.items()]))
-    return stored, seen.get
+    return materialize(rows.observe(seen, *named(measures))), seen.get
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="watchlake-"))

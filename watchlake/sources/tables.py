@@ -6,9 +6,11 @@ Every table has one writing job at a time.
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from watchlake.schemas import INT, TEXT, declare
@@ -21,9 +23,16 @@ LOAD = "load_id"
 # Such partition values go to the null partition and keep their text in a column of the files.
 _FOLDER_SAFE = r"\A[0-9A-Za-z][0-9A-Za-z:.+-]{0,63}\z"
 _UNFILED = "unfiled_partition_value"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PUBLISHED = "_PUBLISHED"
 _PARTS_PER_CORE = 4
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that yields every file once. By default, Spark skips those over a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def values_of(rows: DataFrame, column: str) -> list[str | None]:
     """The different values of a partition column, as text."""
     return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
@@ -63,10 +72,10 @@ class _Folder:
     def _has_text_partitions(self) -> bool:
         return self.partition_by is not None and self.schema[self.partition_by].dataType == TEXT
 
-    def _scan(self, reader, schema: StructType) -> DataFrame:
+    def _scan(self, reader, schema: StructType, *folders: str) -> DataFrame:
         if not self._has_text_partitions:
-            return reader.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
-        rows = reader.schema(declare(schema, **{_UNFILED: TEXT})).parquet(self.path)
+            return reader.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
+        rows = reader.schema(declare(schema, **{_UNFILED: TEXT})).parquet(*folders)
         restored = F.coalesce(self.partition_by, _UNFILED)
         return rows.withColumn(self.partition_by, restored).select(*map(quoted, schema.names))
 
@@ -103,16 +112,28 @@ class Table(_Folder):
         """All rows; none if the table was never written."""
         if not self.exists():
             return self._nothing(self.schema)
-        return self._scan(self.spark.read, self.schema)
+        return self._scan(self.spark.read, self.schema, self.path)
+
+    def partitions(self) -> list[str | None]:
+        """The values of the partition column that have a folder, as text."""
+        prefix = f"{self.partition_by}="
+        names = files.children(self.spark, self.path)
+        values = [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return [None if value == _NULL_PARTITION else value for value in values]
 
     def has_partitions(self) -> bool:
         """Whether any partition has been written."""
-        return files.any_match(self.spark, f"{self.path}/{self.partition_by}=*")
+        return bool(self.partitions())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
         return self._write(rows, "append")
 
+    def append_missing(self, rows: DataFrame) -> int:
+        """Add what the table lacks to hold each row as often as ``rows`` do."""
+        rows = rows.select(*map(quoted, self.schema.names))
+        return self.append(rows.exceptAll(self.read()) if self.exists() else rows)
+
     def replace(self, rows: DataFrame) -> int:
         """Replace all earlier rows, partitions and columns."""
         return self._write(rows, "overwrite")
@@ -134,11 +155,11 @@ class Table(_Folder):
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that a stop interrupted. Call it before deriving new rows."""
-        names = set(files.children(self.spark, self._rewrites))
-        for name in names:
-            waiting = not name.endswith(".done") and f"{name}.done" not in names
-            if waiting and files.is_committed(self.spark, f"{self._rewrites}/{name}"):
-                self._publish(f"{self._rewrites}/{name}")
+        for name in files.children(self.spark, self._rewrites):
+            staged = f"{self._rewrites}/{name}"
+            is_published = files.exists(self.spark, f"{staged}/{_PUBLISHED}")
+            if files.is_committed(self.spark, staged) and not is_published:
+                self._publish(staged)
 
     @property
     def _rewrites(self) -> str:
@@ -148,7 +169,7 @@ class Table(_Folder):
         rows = self.spark.read.schema(self.schema).parquet(staged)
         scope = staged.rpartition("/")[2].partition("-")[0]
         count = self._write(rows, "overwrite", scope)
-        files.touch(self.spark, f"{staged}.done")
+        files.touch(self.spark, f"{staged}/{_PUBLISHED}")
         return count
 
 
@@ -176,14 +197,19 @@ class LoadTable(_Folder):
         table = self.load(load)
         return table.read().count() if self.has_load(load) else table.replace(rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished loads, with their ``load_id``."""
-        schema, loads = declare(self.schema, **{LOAD: INT}), self.loads()
-        if not loads:
+    def read(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given loads, or of all finished ones, with their ``load_id``.
+
+        The files of other loads are not even listed.
+        """
+        schema = declare(self.schema, **{LOAD: INT})
+        folders = [self.load(load).path for load in (self.loads() if loads is None else loads)]
+        if not folders:
             return self._nothing(schema)
-        return self._scan(self.spark.read, schema).where(F.col(LOAD) <= loads[-1])
+        return self._scan(self.spark.read.option("basePath", self.path), schema, *folders)
 
     def stream(self) -> DataFrame:
         """The table as a change stream, which yields each appended row once."""
         files.make_folder(self.spark, self.path)
-        return self._scan(self.spark.readStream, declare(self.schema, **{LOAD: INT})).drop(LOAD)
+        schema = declare(self.schema, **{LOAD: INT})
+        return self._scan(file_stream(self.spark), schema, self.path).drop(LOAD)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchlake.features import daily
@@ -12,8 +12,9 @@ from watchlake.operators import copies
 from watchlake.operators.matching import join_on_equal
 from watchlake.plans import bronze, gold, silver
 from watchlake.plans.lake import DATED_SILVER, Lake
+from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY, INT, LANDING_FILES, LONG, declare
-from watchlake.sources.tables import LOAD, LoadTable, Table
+from watchlake.sources.tables import LoadTable, Table
 from watchlake.streaming.runner import StreamJob
 
 
@@ -28,24 +29,28 @@ class SilverUpsert(StreamJob):
 
     def fold(self, rows: DataFrame, load: int) -> None:
         self.lake.quarantine.append_once(copies.unfit(rows), load)
-        uncounted = {"copies": F.lit(1), "counted_to_load": F.lit(0)}
-        events = copies.clean(rows).withColumns(uncounted)
-        silver.merge(self.silver, events, lambda rivals: self._counted(rivals, load))
+        events = copies.clean(rows)
+        # A count over the window would stop Spark from thinning out a hot key before the shuffle.
+        counts = events.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))
+        delivered = (
+            join_on_equal(copies.one_copy(events), counts.where("copies > 1"), EVENT_KEY, "left")
+            .fillna(1, "copies")
+            .select("*", event_date(), F.lit(load).alias("counted_to_load"))
+        )
+        merge(self.silver, delivered, EVENT_KEY, self._add_up)
 
     def read(self) -> DataFrame:
         return self.silver.read().drop("event_date", "counted_to_load")
 
     @staticmethod
-    def _counted(events: DataFrame, load: int) -> DataFrame:
-        """One copy of each event with the sum of its ``copies``, unless this load is in it already.
-
-        A sum over the window would stop Spark from thinning out a hot key before the shuffle.
-        """
-        settled = F.max(F.when(F.col("counted_to_load") == load, F.col("copies")))
-        totals = events.groupBy(*EVENT_KEY).agg(F.coalesce(settled, F.sum("copies")).alias("copies"))
-        kept = copies.one_copy(events.drop("copies")).withColumn("counted_to_load", F.lit(load))
-        repeated = totals.where(F.col("copies") > 1)
-        return join_on_equal(kept, repeated, list(EVENT_KEY), "left").fillna(1, "copies")
+    def _add_up(rivals: DataFrame) -> DataFrame:
+        """Combine an event's stored and delivered row. After a restart, the first counts both."""
+        event = Window.partitionBy(*EVENT_KEY)
+        load = F.max("counted_to_load").over(event)
+        is_counted = F.min("counted_to_load").over(event) == load
+        total = F.when(is_counted, F.max("copies").over(event))
+        total = total.otherwise(F.sum("copies").over(event))
+        return copies.one_copy(rivals.withColumns({"copies": total, "counted_to_load": load}))
 
 
 class GoldFeatures(StreamJob):
@@ -62,8 +67,11 @@ class GoldFeatures(StreamJob):
     def fold(self, rows: DataFrame, load: int) -> None:
         self.activity.append_once(daily.rolled_up(rows), load)
         history = self.activity.read()
-        change = gold.Change.of(history.where(F.col(LOAD) == load))
-        gold.apply_change(self.gold, change, history, history)
+        if load == 1:
+            self.gold.replace(daily.features_of(history))
+        else:
+            change = gold.Change.of(self.activity.read([load]))
+            gold.apply_change(self.gold, change, history, history)
 
     def read(self) -> DataFrame:
         return self.gold.read()
@@ -90,10 +98,13 @@ class LandingToGold(StreamJob):
         landed = lake.bronze.load(load).read()
         lake.quarantine.append_once(copies.unfit(landed), load)
         events = copies.clean(landed)
-        silver.merge(lake.silver_by_date, events)
+        silver.merge_events(lake, events)
 
-        change = gold.Change.of(events.select("user_id", event_date()))
-        gold.refresh_for(lake, lake.silver(), change)
+        if load == 1:
+            gold.start_refreshing(lake, lake.silver())
+        else:
+            change = gold.Change.of(events.select("user_id", event_date()))
+            gold.refresh_for(lake, lake.silver(), change)
 
     def read(self) -> DataFrame:
         return self.lake.gold.read()

@@ -83,8 +83,8 @@ class TrendingTitles(runner.StreamJob):
         return starts.select("user_id", "content_id", "event_ts", day_of("event_ts").alias("day"))
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        delivered, days = with_days(rows.distinct(), "event_ts")
-        self.starts.append_once(without(delivered, self._starts_on(around(days, 0, 0))), load)
+        delivered, days = with_days(rows.distinct(), "day")
+        self.starts.append_once(without(delivered, self._starts_on(sorted(days))), load)
 
         chart_days = around(days, before=1, after=0)
         counts = (

@@ -1,6 +1,6 @@
 """A stream's result table, in which a late event can change or withdraw earlier rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from watchlake.operators.matching import matching
 from watchlake.schemas import INT, LONG, declare
 from watchlake.sources.scratch import materialize_measuring
-from watchlake.sources.tables import LOAD, LoadTable
+from watchlake.sources.tables import LoadTable
 
 
 def day_of(time: Column | str) -> Column:
@@ -17,9 +17,9 @@ def day_of(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
-def with_days(rows: DataFrame, time: str) -> tuple[DataFrame, set[int]]:
+def with_days(rows: DataFrame, day: Column | str) -> tuple[DataFrame, set[int]]:
     """Materialize a micro-batch's summary and find the days it touches."""
-    rows, seen = materialize_measuring(rows, days=F.collect_set(day_of(time)))
+    rows, seen = materialize_measuring(rows, days=F.collect_set(day))
     return rows, set(seen["days"])
 
 
@@ -51,6 +51,23 @@ class RevisedTable:
             return changes.select(*self._columns)
         return self._standing(changes)
 
+    def absorb(
+        self,
+        load: int,
+        pieces: DataFrame,
+        fuse: Callable[[DataFrame], DataFrame],
+        owner: Sequence[str],
+        days_before: int = 0,
+        days_after: int = 0,
+    ) -> None:
+        """``fuse`` new pieces with the stored rows of the same ``owner`` from the days around."""
+        if not self.log.loads():
+            self.revise(load, lambda _: fuse(pieces))
+            return
+        pieces, days = with_days(pieces, self._day)
+        reach, owners = around(days, days_before, days_after), pieces.select(*owner).distinct()
+        self.revise(load, lambda stored: fuse(pieces.unionByName(stored)), reach, owners)
+
     def revise(
         self,
         load: int,
@@ -80,8 +97,9 @@ class RevisedTable:
         return (load - 1) % self.snapshot_every == 0
 
     def _since_snapshot(self) -> DataFrame:
-        snapshot = max(filter(self._is_snapshot, self.log.loads()), default=0)
-        return self.log.read().where(F.col(LOAD) >= snapshot)
+        loads = self.log.loads()
+        snapshot = max(filter(self._is_snapshot, loads), default=0)
+        return self.log.read(load for load in loads if load >= snapshot)
 
     def _net(self, changes: DataFrame) -> DataFrame:
         summed = changes.groupBy(*self._columns).agg(F.sum("change").alias("change"))

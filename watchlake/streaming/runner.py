@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from watchlake.sources.scratch import workspace
+
 
 def start(
     stream: DataFrame,
@@ -18,12 +20,17 @@ def start(
 
     The stream polls at the interval ``every``, such as ``"1 hour"``. Without one it takes what is
     waiting and stops. After a failure the last load comes again with the same rows and number, so
-    ``handle`` must be safe to repeat.
+    ``handle`` must be safe to repeat. What it materializes is removed after each load.
     """
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with workspace(stream.sparkSession):
+            handle(rows, batch + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch: handle(rows, batch + 1))
+        .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

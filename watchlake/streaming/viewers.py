@@ -8,15 +8,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchlake.features.plays import VIEWING, abandoned, outcome
+from watchlake.features.plays import VIEWING, outcome
 from watchlake.features.sessions import SESSION_GAP, SESSION_TOTALS, session_measures
-from watchlake.functions.columns import known, sums
+from watchlake.functions.columns import known, named, sums
 from watchlake.functions.events import is_type
-from watchlake.functions.times import at, span, utc_now
+from watchlake.functions.times import at, span, time_block, utc_now
 from watchlake.operators.spans import extent, gap_block, number_spans
-from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY, FLAG, LONG, START, TEXT, TIME, declare
-from watchlake.sources.scratch import materialize
-from watchlake.streaming.revisions import RevisedTable, around, day_of, with_days
+from watchlake.schemas import ABANDON, COMPLETE, FLAG, LONG, START, TEXT, TIME, declare
+from watchlake.streaming.revisions import RevisedTable, day_of
 from watchlake.streaming.runner import StreamJob
 
 
@@ -25,7 +24,11 @@ class DeviceSessions(StreamJob):
 
     OWNER = ["user_id", "device"]
     SCHEMA = declare(
-        user_id=TEXT, device=TEXT, first_ts=TIME, last_ts=TIME, **dict.fromkeys(SESSION_TOTALS, LONG)
+        user_id=TEXT,
+        device=TEXT,
+        first_ts=TIME,
+        last_ts=TIME,
+        **dict.fromkeys(SESSION_TOTALS, LONG),
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,19 +44,17 @@ class DeviceSessions(StreamJob):
 
     def fold(self, rows: DataFrame, load: int) -> None:
         blocks = rows.groupBy(*self.OWNER, gap_block(SESSION_GAP)).agg(*session_measures())
-        pieces, days = with_days(blocks.drop("block"), "first_ts")
-
-        def fuse(stored: DataFrame) -> DataFrame:
-            spans = number_spans(pieces.unionByName(stored), self.OWNER, SESSION_GAP)
-            return spans.groupBy(*self.OWNER, "span_number").agg(*extent(), *sums(*SESSION_TOTALS))
-
-        owners = pieces.select(self.OWNER).distinct()
-        self.sessions.revise(load, fuse, around(days, before=2, after=1), owners)
+        pieces = blocks.drop("block")
+        self.sessions.absorb(load, pieces, self._fuse, self.OWNER, days_before=2, days_after=1)
 
     def read(self) -> DataFrame:
         names = {"first_ts": "session_start", "last_ts": "session_end"}
         return self.sessions.read().withColumnsRenamed(names)
 
+    def _fuse(self, pieces: DataFrame) -> DataFrame:
+        spans = number_spans(pieces, self.OWNER, SESSION_GAP)
+        return spans.groupBy(*self.OWNER, "span_number").agg(*extent(), *sums(*SESSION_TOTALS))
+
 
 class InactivityAlerts(StreamJob):
     """An alert for each time a user has been silent for a week, by ``clock`` or else by now.
@@ -78,24 +79,13 @@ class InactivityAlerts(StreamJob):
         return events.select("user_id", "event_ts", abandoned_at)
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        last_abandon = F.max("last_abandon_ts").alias("last_abandon_ts")
-        pieces = materialize(
+        pieces = (
             rows.groupBy("user_id", gap_block(self.SILENCE))
-            .agg(*extent("event_ts", "event_ts"), last_abandon)
+            .agg(*extent("event_ts", "event_ts"), F.max("last_abandon_ts").alias("last_abandon_ts"))
+            .withColumn("returned_at", at(None))
             .drop("block")
         )
-
-        def fuse(stored: DataFrame) -> DataFrame:
-            next_spell = F.lead("first_ts").over(Window.partitionBy("user_id").orderBy("first_ts"))
-            together = pieces.unionByName(stored.drop("returned_at"))
-            return (
-                number_spans(together, ["user_id"], self.SILENCE)
-                .groupBy("user_id", "span_number")
-                .agg(*extent(), last_abandon)
-                .withColumn("returned_at", next_spell)
-            )
-
-        self.spells.revise(load, fuse, owners=pieces.select("user_id").distinct())
+        self.spells.absorb(load, pieces, self._fuse, ["user_id"])
 
     def read(self) -> DataFrame:
         alerts = self.spells.read().select(
@@ -107,22 +97,28 @@ class InactivityAlerts(StreamJob):
         )
         return alerts.where(F.col("alert_at") <= at(self.clock or utc_now()))
 
+    def _fuse(self, pieces: DataFrame) -> DataFrame:
+        next_spell = F.lead("first_ts").over(Window.partitionBy("user_id").orderBy("first_ts"))
+        return (
+            number_spans(pieces, ["user_id"], self.SILENCE)
+            .groupBy("user_id", "span_number")
+            .agg(*extent(), F.max("last_abandon_ts").alias("last_abandon_ts"))
+            .withColumn("returned_at", next_spell)
+        )
+
 
 class StartOutcomes(StreamJob):
     """Each start with the first completion or abandonment that follows within four hours.
 
-    The state is one row per moment at which a user started or ended a title. A start carries the
-    earliest ``end`` found so far, which a later delivery can only make earlier.
+    The state is one row per moment at which a user started or ended a title, with the first
+    completion and the first abandonment known from that moment on. A later delivery can only make
+    those earlier.
     """
 
     HORIZON = timedelta(hours=4)
+    ENDS = {"completed_at": COMPLETE, "abandoned_at": ABANDON}
     SCHEMA = declare(
-        user_id=TEXT,
-        content_id=TEXT,
-        event_ts=TIME,
-        started=FLAG,
-        abandoned=FLAG,
-        end=declare(at=TIME, abandoned=FLAG),
+        user_id=TEXT, content_id=TEXT, event_ts=TIME, started=FLAG, **dict.fromkeys(ENDS, TIME)
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -131,47 +127,41 @@ class StartOutcomes(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = stream.where(known(*VIEWING, "event_ts") & is_type(START, COMPLETE, ABANDON))
-        return events.select(*EVENT_KEY)
+        ends = {name: F.when(is_type(kind), F.col("event_ts")) for name, kind in self.ENDS.items()}
+        return events.select(*VIEWING, "event_ts", is_type(START).alias("started"), *named(ends))
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        flagged = rows.groupBy("event_ts", *VIEWING).agg(
-            F.bool_or(is_type(START)).alias("started"), F.bool_and(abandoned()).alias("abandoned")
-        )
-        delivered, days = with_days(flagged, "event_ts")
-
-        def match(stored: DataFrame) -> DataFrame:
-            merged = [F.bool_or("started"), F.bool_and("abandoned"), F.min("end")]
-            together = delivered.unionByName(stored, allowMissingColumns=True)
-            moments = together.groupBy(*VIEWING, "event_ts").agg(*merged)
-            return self._with_first_end(moments.toDF(*self.SCHEMA.names))
-
-        near = F.explode(F.sequence(day_of("event_ts") - 1, day_of("event_ts") + 1))
-        owners = delivered.select(*VIEWING, near.alias("day")).distinct()
-        self.moments.revise(load, match, around(days, before=1, after=1), owners)
+        pieces = self._per_moment(rows)
+        self.moments.absorb(load, pieces, self._match, VIEWING, days_before=1, days_after=1)
 
     def read(self) -> DataFrame:
-        return (
-            self.moments.read()
-            .where("started")
-            .select(
-                *VIEWING,
-                F.col("event_ts").alias("started_at"),
-                outcome(F.col("end.abandoned"), unfinished="unresolved"),
-                F.col("end.at").alias("ended_at"),
-            )
+        ended_at = F.least(*self.ENDS)
+        was_abandoned = F.when(ended_at.isNotNull(), ~ended_at.eqNullSafe(F.col("completed_at")))
+        starts = self.moments.read().where("started")
+        return starts.select(
+            *VIEWING,
+            F.col("event_ts").alias("started_at"),
+            outcome(was_abandoned, unfinished="unresolved"),
+            ended_at.alias("ended_at"),
         )
 
-    def _with_first_end(self, moments: DataFrame) -> DataFrame:
-        """Search in blocks as long as the horizon; an end is also lent to the block before."""
-        own = F.col("block")
-        reached = F.sequence(own - known("abandoned").cast("long"), own)
-        backwards = Window.partitionBy(*VIEWING, "reached").orderBy(F.desc("event_ts"))
-        ending = F.when(known("abandoned"), F.struct(F.col("event_ts").alias("at"), "abandoned"))
-        in_time = F.col("next_end.at") <= F.col("event_ts") + span(self.HORIZON)
+    def _per_moment(self, rows: DataFrame) -> DataFrame:
+        earliest = {name: F.min(name) for name in self.ENDS}
+        started = F.bool_or("started").alias("started")
+        return rows.groupBy("event_ts", *VIEWING).agg(started, *named(earliest))
+
+    def _match(self, moments: DataFrame) -> DataFrame:
+        """Search in blocks of time; an end early in a block is also lent to the block before."""
+        time, horizon = F.col("event_ts"), span(self.HORIZON)
+        earliest_use = F.when(F.least(*self.ENDS).isNull(), time).otherwise(time - horizon)
+        first_block, own_block = (time_block(t, 2 * self.HORIZON) for t in (earliest_use, time))
+        backwards = Window.partitionBy("searched", *VIEWING).orderBy(time.desc())
+        following = {name: F.min(name).over(backwards) for name in self.ENDS}
+        in_time = {name: F.when(F.col(name) <= time + horizon, F.col(name)) for name in self.ENDS}
         return (
-            moments.select("*", gap_block(self.HORIZON))
-            .withColumn("reached", F.explode(reached))
-            .withColumn("next_end", F.min(ending).over(backwards))
-            .where(F.col("reached") == own)
-            .withColumn("end", F.least("end", F.when(F.col("started") & in_time, F.col("next_end"))))
+            self._per_moment(moments)
+            .withColumn("searched", F.explode(F.sequence(first_block, own_block)))
+            .withColumns(following)
+            .where(F.col("searched") == own_block)
+            .withColumns(in_time)
         )
