@@ -53,7 +53,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward.tables(), []))
+    no_rows = {table: [] for table in awkward.tables()}
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture

@@ -1,10 +1,12 @@
 """The JSON parsing agrees with Python's own parser. All lines are made up for these tests."""
 
 import json
+import re
 from collections import Counter
 
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tests.compare import rows_of
 from tests.rows import frame
@@ -26,6 +28,9 @@ TRICKY = [
     '{"user_id": "a"},{"user_id": "b"}',
     '{"user_id": "a"},{}]}',
     '{"user_id": "a"}],"items":[{}',
+    '{"user_id": "a"},{"user_id": "b"}]}',
+    '{"user_id": "a", "other": [{}',
+    "null,{}",
     '{"user_id": "a",}',
     "{'user_id': 'a'}",
     '{user_id: "a"}',
@@ -42,6 +47,9 @@ TRICKY = [
     '{"content_id": 12, "genre": true, "device": {"z": [1, "s"], "a": null}, "user_id": 1.5}',
     '{"user_id": "12", "genre": "true", "device": "{}", "content_id": "s", "": ""}',
     '{"watch_seconds": "12", "user_id": "kept"}',
+    '{"watch_seconds": "\\u00312"}',
+    '{"Watch_Seconds": "\\u002d1"}',
+    '{"watch_seconds": 7, "content_title": "7"}',
     '{"watch_seconds": ""}',
     '{"watch_seconds": "x", "watch_seconds": 3}',
     '{"watch_seconds": 12.0}',
@@ -72,7 +80,9 @@ names = st.sampled_from([*RAW_EVENT.names, "Watch_Seconds", "GENRE", "other"])
 objects = st.lists(st.tuples(names, values), max_size=5).map(
     lambda pairs: "{" + ", ".join(f'"{name}": {json.dumps(value)}' for name, value in pairs) + "}"
 )
-damaged = st.builds(lambda line, n, x: line[:n] + x + line[n + 1 :], objects, st.integers(0, 60), texts)
+damaged = st.builds(
+    lambda line, n, x: line[:n] + x + line[n + 1 :], objects, st.integers(0, 60), texts
+)
 
 
 def top_level_pairs(line: str) -> list[tuple] | None:
@@ -91,11 +101,16 @@ def top_level_pairs(line: str) -> list[tuple] | None:
     return seen[-1] if isinstance(value, dict) else None
 
 
+def escaped(character: re.Match) -> str:
+    return json.dumps(character[0]).strip('"').upper().replace("U", "u")
+
+
 def as_text(value) -> str | None:
     if value is None:
         return None
     if not isinstance(value, str):
-        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        value = re.sub("[\ud800-\udfff\U00010000-\U0010ffff]", escaped, compact)
     return value.encode(errors="replace").decode()
 
 
@@ -110,27 +125,37 @@ def expected_row(line: str, spell) -> tuple:
     return line, *row.values(), fault
 
 
-@settings(
-    max_examples=4,
-    deadline=None,
-    derandomize=True,
-    suppress_health_check=list(HealthCheck),
-    phases=["explicit", "generate"],
-)
-@given(lines=st.lists(objects | damaged, min_size=100, max_size=100))
-@example(lines=TRICKY)
-def test_parsing_agrees_with_python(spark, lines):
+def generated_lines() -> list[str]:
+    lines = []
+
+    @settings(max_examples=1200, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+    @given(objects | damaged)
+    def draw(line):
+        lines.append(line)
+
+    draw()
+    return lines
+
+
+def assert_same_rows(found: DataFrame, expected: list[tuple]) -> None:
+    found, expected = Counter(rows_of(found)), Counter(expected)
+    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
+
+
+def test_parsing_agrees_with_python(spark):
+    lines = TRICKY + generated_lines()
     landed = frame(spark, "raw_line string", [(line,) for line in lines])
     filled = [line for line in lines if line.strip(" \t")]
 
-    exact = Counter(expected_row(line, str) for line in filled)
-    assert Counter(rows_of(parse_events(landed))) == exact
+    exact = [expected_row(line, str) for line in filled]
+    assert_same_rows(parse_events(landed), exact)
 
-    any_case = Counter(expected_row(line, str.lower) for line in filled)
-    assert Counter(rows_of(parse_events_in_any_case(landed))) == any_case
+    any_case = [expected_row(line, str.lower) for line in filled]
+    assert_same_rows(parse_events_in_any_case(landed), any_case)
 
-    assert Counter(rows_of(field_types(landed))) == Counter(
+    types = [
         (line, name, JSON_TYPES[type(value)])
         for line in lines
         for name, value in dict(top_level_pairs(line) or []).items()
-    )
+    ]
+    assert_same_rows(field_types(landed), types)

@@ -54,7 +54,8 @@ def test_unseen_titles_are_found_below_everything_a_viewer_has_seen(spark):
     chart = frame(spark, "content_id string, chart_rank long", [(f"C{n}", n) for n in range(9)])
     seen = [("avid", f"C{n}") for n in range(8)] + [("picky", "C0"), ("picky", "C2")]
     viewers = frame(spark, "user_id string", [("avid",), ("new",), ("picky",)])
-    found = first_unseen(viewers, chart, frame(spark, "user_id string, content_id string", seen), [], 2)
+    history = frame(spark, "user_id string, content_id string", seen)
+    found = first_unseen(viewers, chart, history, [], 2)
     assert rows_of(found, "user_id", "position", "content_id") == [
         ("avid", 1, "C8"),
         ("new", 1, "C0"),
@@ -88,29 +89,30 @@ def test_running_aggregates_carry_over_between_blocks(spark, method, expect):
 
 def test_percentiles_are_exact(spark):
     values = np.random.default_rng(0).integers(-300, 300, 2001) ** 3
-    histogram = frame(spark, "g int, v long", [(0, int(v)) for v in values]).groupBy("g", "v").count()
+    table = frame(spark, "g int, v long", [(0, int(v)) for v in values])
+    histogram = table.groupBy("g", "v").count()
     percents = {"p1": 1, "p50": 50, "p100": 100}
     expected = np.percentile(values, list(percents.values()), method="inverted_cdf")
     assert rows_of(exact_percentiles(histogram, "g", "v", percents)) == [(0, *expected)]
 
 
 @pytest.mark.parametrize("entries_per_shard", [10**6, 40])
-@pytest.mark.parametrize("match", [Match(2, top=3), Match(3, min_similarity=0.25)])
+@pytest.mark.parametrize("match", [Match(top=2), Match(2, top=3), Match(3, min_similarity=0.25)])
 def test_similar_sets_are_exact_however_the_product_is_cut(spark, match, entries_per_shard):
     draw = random.Random(2)
     sets = {
         number * 3: {"in all", *map(str, draw.sample(range(25), draw.choice([0, 2, 5, 25])))}
         for number in range(40)
     }
-    entries = [(member, n, len(members)) for n, members in sets.items() for member in members]
+    entries = [(member, n) for n, members in sets.items() for member in members]
     expected = []
     for n, own in sets.items():
         scored = [(len(own & x) / len(own | x), m, len(own & x)) for m, x in sets.items() if m != n]
         close = [s for s in scored if s[2] >= match.min_shared and s[0] >= match.min_similarity]
         best = sorted(close, key=lambda s: (-s[0], s[1]))[: match.top]
-        expected += [(n, place, m, shared, s) for place, (s, m, shared) in enumerate(best, 1)]
+        expected += [(n, len(own), rank, m, both, s) for rank, (s, m, both) in enumerate(best, 1)]
 
-    table = frame(spark, "member string, set_id long, set_size long", entries)
+    table = frame(spark, "member string, set_id long", entries)
     assert rows_of(similar_sets(table, match, entries_per_shard)) == expected
 
 
@@ -124,7 +126,8 @@ def test_components_span_long_shuffled_chains(spark):
 
 @pytest.mark.parametrize("size", [3, 5], ids=["without dead ends", "with dead ends"])
 def test_page_rank_equals_the_power_iteration(spark, size):
-    links = [link for link in [(0, 1, 3), (0, 2, 1), (1, 0, 1), (2, 1, 2), (2, 3, 5)] if link[1] < size]
+    all_links = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (2, 1, 2), (2, 3, 5)]
+    links = [link for link in all_links if link[1] < size]
     weights = np.zeros((size, size))
     for source, target, weight in links:
         weights[source, target] = weight

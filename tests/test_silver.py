@@ -37,7 +37,8 @@ def test_only_merging_replaces_a_copy_from_an_earlier_run(spark, lake, job, seco
 
 
 def test_merging_rewrites_only_the_days_it_touches(spark, lake):
-    lake.adopt_silver(rows.silver(spark, {}, {"event_ts": march(5)}, {"event_ts": None}), by_date=True)
+    events = rows.silver(spark, {}, {"event_ts": march(5)}, {"event_ts": None})
+    lake.adopt_silver(events, by_date=True)
     before = stored_files(lake)
     silver.merge_new(lake, rows.bronze(spark, REDELIVERED))
     assert [path.parent.name for path in before - stored_files(lake)] == ["event_date=2025-03-01"]

@@ -53,7 +53,7 @@ def deliver(job, load: int, *changes: dict) -> None:
 
 
 def run_in_parts(run, folder: Path, table: str):
-    """Add a table's rows in four random parts, with a run after each, and return the last result."""
+    """Add a table's rows in four random parts, run after each, and return the last result."""
     tables = awkward.tables(seed=1)
     shuffled = random.Random(0).sample(tables[table], len(tables[table]))
     awkward.write_tables(folder, tables | {table: []})
@@ -71,7 +71,8 @@ def run_in_parts(run, folder: Path, table: str):
 def test_cuts_and_a_restart_change_nothing(spark, tmp_path, monkeypatch, second_load_stops, name):
     monkeypatch.setattr(RevisedTable, "snapshot_every", 2)
     data, root = tmp_path / "data", str(tmp_path / "state")
-    result = run_in_parts(lambda: getattr(queries, name)(spark, str(data), root), data, SOURCES[name])
+    query = getattr(queries, name)
+    result = run_in_parts(lambda: query(spark, str(data), root), data, SOURCES[name])
     assert_matches_sql(result, getattr(duckdb_sql, name.upper()), str(data))
 
 

@@ -22,7 +22,8 @@ def test_the_staged_load_types_or_rejects_every_line_once(spark, tables, landing
 
     loads = [warehouse.load_staged(tables, str(landing_dir)) for _ in range(2)]
     assert [(load.loaded, load.rejected) for load in loads] == [(2, 4), (0, 0)]
-    assert rows_of(spark.table(tables.name("bronze")), "user_id", "event_ts", "ingestion_run_id") == [
+    bronze = spark.table(tables.name("bronze"))
+    assert rows_of(bronze, "user_id", "event_ts", "ingestion_run_id") == [
         ("U1", None, loads[0].run_id),
         ("U9", march(9, 2, 30), loads[0].run_id),
     ]

@@ -11,6 +11,7 @@ from watchlake.functions.events import (
     is_viewing,
     outcome_counts,
 )
+from watchlake.operators.lookups import lookup_table
 from watchlake.schemas import START
 
 
@@ -51,16 +52,18 @@ def title_days(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def interactions(silver: DataFrame) -> DataFrame:
     """Implicit feedback: what each user did with each title, and its share of their watch time."""
-    user_total = F.sum("watch_seconds").over(Window.partitionBy("user_id"))
+    events = silver.where(known("user_id", "content_id"))
+    viewed = sum_or_zero(F.when(is_viewing(), F.col("watch_seconds")))
+    totals = lookup_table(events.groupBy("user_id").agg(viewed.alias("user_total")))
     return (
-        silver.where(known("user_id", "content_id"))
-        .groupBy("user_id", "content_id")
+        events.groupBy("user_id", "content_id")
         .agg(
             F.count_if(is_type(START)).alias("starts"),
             *outcome_counts(),
-            sum_or_zero(F.when(is_viewing(), F.col("watch_seconds"))).alias("watch_seconds"),
+            viewed.alias("watch_seconds"),
             F.max("event_ts").alias("last_event_ts"),
         )
+        .join(totals, "user_id")
         .select(
             "user_id",
             "content_id",
@@ -68,7 +71,7 @@ def interactions(silver: DataFrame) -> DataFrame:
             "completions",
             "abandons",
             "watch_seconds",
-            (F.col("watch_seconds") / F.greatest(user_total, F.lit(1))).alias("watch_share"),
+            (F.col("watch_seconds") / F.greatest("user_total", F.lit(1))).alias("watch_share"),
             "last_event_ts",
         )
     )

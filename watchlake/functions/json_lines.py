@@ -4,6 +4,8 @@ Spark's JSON reader is too forgiving for a landing zone: it spreads a top-level
 rows and ignores whatever follows the first value on a line. Here a line is one object or a fault.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
@@ -22,11 +24,10 @@ _OPTIONS = {
 _TEXT_MAP = MapType(TEXT, TEXT)
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"\A-?\d+\z"
-# Finds at least every string that spells an integer, with or without Unicode escapes.
-_QUOTED_INTEGER = r'"[-\d\\udD]++"'
 
 # Read into a map of text, 12 and "12" look alike. A tag in front of every string tells them apart.
 _TAG = "s"
+_SEAL = secrets.token_hex(8)
 
 
 def is_blank(line: Column) -> Column:
@@ -38,7 +39,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     """Add the declared event fields of each non-blank ``raw_line``, matched by exact name.
 
     ``fault`` says why a line is corrupt. A line that is no JSON object has only null fields; one
-    whose ``watch_seconds`` is not a 64-bit integer keeps its other fields.
+    whose ``watch_seconds`` is not a 64-bit integer keeps its other fields. Another value in a text
+    field becomes its compact JSON text, in which Spark escapes the characters beyond U+FFFF.
     """
     parsed = _with_object(lines, F.col("raw_line"), declare(RAW_EVENT, watch_seconds=VariantType()))
     seconds = F.col("_object.watch_seconds")
@@ -51,8 +53,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_events`, but names match in any ASCII case and the last match counts."""
+    line = F.col("raw_line")
     names = F.transform(F.map_keys("_object"), F.lower)
-    parsed = _with_object(lines, F.col("raw_line"), _TEXT_MAP).withColumn("_names", F.reverse(names))
+    parsed = _with_object(lines, line, _TEXT_MAP).withColumn("_names", F.reverse(names))
 
     def last(name: str, entries: Column | str = "_object") -> Column:
         from_end = F.array_position("_names", name).cast("int")
@@ -61,7 +64,10 @@ def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     fields = {name: last(name) for name in RAW_EVENT.names}
     seconds = fields["watch_seconds"]
     tagged_seconds = last("watch_seconds", F.from_json(_tagged_line(), _TEXT_MAP, _OPTIONS))
-    spelling = F.when(F.col("raw_line").rlike(_QUOTED_INTEGER), tagged_seconds).otherwise(seconds)
+    # The tagged parse is slow, so spare it unless the line has this number quoted or escaped.
+    quoted = F.concat(F.lit('"'), seconds, F.lit('"'))
+    may_be_text = line.contains(quoted) | line.contains(r"\u002") | line.contains(r"\u003")
+    spelling = F.when(may_be_text, tagged_seconds).otherwise(seconds)
     number = F.regexp_extract(spelling, _INTEGER, 0).try_cast("long")
     fields["watch_seconds"] = F.col("_number")
     bad_seconds = seconds.isNotNull() & F.isnull("_number")
@@ -94,15 +100,13 @@ def field_types(lines: DataFrame) -> DataFrame:
 def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``_object``, null unless ``text`` is exactly one JSON object, and ``_partial``.
 
-    The text is parsed inside a list, between two seals that hold its hash. The seals come back as
-    the first and third item only if the text was one complete value.
+    The text is parsed as the first item of a list, followed by a seal that no sender can know. The
+    seal comes back as the second item only if the text was one complete value.
     """
-    digest = F.xxhash64("raw_line").cast("string")
-    seal = F.concat(F.lit('{"user_id":"'), digest, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    wrapper = F.from_json(sealed, declare(items=ArrayType(kind), unparsed=TEXT), _OPTIONS)
-    opening, value, closing = (F.get("_wrapper.items", index) for index in range(3))
-    intact = (opening["user_id"] == digest) & (closing["user_id"] == digest)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"user_id":"{_SEAL}"}}]}}'))
+    wrapper = F.from_json(sealed, declare(**{_SEAL: ArrayType(kind)}, unparsed=TEXT), _OPTIONS)
+    value, seal = (F.get(F.col("_wrapper")[_SEAL], index) for index in range(2))
+    intact = seal["user_id"] == _SEAL
     return (
         lines.where(~is_blank(F.col("raw_line")))
         .withColumn("_wrapper", computed_once(wrapper))

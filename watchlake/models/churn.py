@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchlake.features.daily import activity, daily_figures
 from watchlake.features.serving import figures_as_of
-from watchlake.functions.columns import known
+from watchlake.functions.columns import known, named
 from watchlake.models import training
 from watchlake.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def backtest_flag(silver: DataFrame, labels: DataFrame) -> DataFrame:
 
 def cases(silver: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per user and label date, with ``churned`` and features from before that date only."""
-    features = [value.alias(name) for name, value in training.viewing_features().items()]
+    features = named(training.viewing_features())
     return (
         outcomes(labels)
         .join(training.user_days(silver), "user_id", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.columns import known, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at
+from watchlake.operators.lookups import lookup_table, lookups_like
 from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY
 from watchlake.sources.scratch import materialize, materialize_measuring
 
@@ -52,8 +53,8 @@ class Biases:
         bias = F.zeroifnull("user_bias") + F.zeroifnull("title_bias")
         log_odds = math.log(mean / (1 - mean)) + bias / (mean * (1 - mean))
         return (
-            cases.join(users, "user_id", "left")
-            .join(titles, "content_id", "left")
+            cases.join(lookup_table(users), "user_id", "left")
+            .join(lookup_table(titles), "content_id", "left")
             .select(*cases.columns, (1 / (1 + F.exp(-log_odds))).alias("completion_probability"))
         )
 
@@ -66,7 +67,8 @@ def fit_biases(silver: DataFrame, iterations: int = 10) -> Biases:
         .distinct()
         .groupBy("user_id", "content_id")
         .agg(F.count("*").alias("outcomes"), F.count_if(is_type(COMPLETE)).alias("completions"))
-        .repartitionByRange("user_id", "content_id"),
+        # With each user's rows together, their sums are nearly final before any shuffle.
+        .hint("rebalance", "user_id"),
         mean=F.coalesce(F.sum("completions") / F.sum("outcomes"), F.lit(0.5)),
     )
     surplus = F.col("completions") - F.col("outcomes") * (totals["mean"] + F.col("bias"))
@@ -76,12 +78,15 @@ def fit_biases(silver: DataFrame, iterations: int = 10) -> Biases:
         return with_other_bias.groupBy(for_key).agg(*sums("outcomes"), bias.alias("bias"))
 
     with_user_bias = pairs.withColumn("bias", F.lit(0.0))
+    by_user = lookups_like(with_user_bias.select("user_id", "bias").distinct())
+    by_title = lookups_like(with_user_bias.select("content_id", "bias").distinct())
     for remaining in reversed(range(iterations)):
         titles = solve("content_id", with_user_bias)
         if remaining % _ITERATIONS_PER_PLAN == 0:
             titles = materialize(titles)
-        users = solve("user_id", pairs.join(titles.drop("outcomes"), "content_id"))
-        with_user_bias = pairs.join(users.drop("outcomes"), "user_id")
+        users = solve("user_id", pairs.join(by_title(titles.drop("outcomes")), "content_id"))
+        if remaining:
+            with_user_bias = pairs.join(by_user(users.drop("outcomes")), "user_id")
     return Biases(totals["mean"], users, titles)
 
 

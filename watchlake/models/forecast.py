@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import sum_or_zero
+from watchlake.functions.columns import named, sum_or_zero
 from watchlake.models import training
 from watchlake.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean square log error of the model, of repeating last week and of the best mean."""
     truth = F.log1p("true_hours")
     rivals = {"model": "predicted_hours", "last_week": "last_week_hours"}
-    measures = [F.sqrt(F.avg((F.log1p(hours) - truth) ** 2)).alias(n) for n, hours in rivals.items()]
-    return forecasts.agg(*measures, F.stddev_pop(truth).alias("constant")).first().asDict()
+    found = {name: F.sqrt(F.avg((F.log1p(hours) - truth) ** 2)) for name, hours in rivals.items()}
+    return forecasts.agg(*named(found), F.stddev_pop(truth).alias("constant")).first().asDict()
 
 
 def _user_weeks(silver: DataFrame, week_start: date) -> DataFrame:
@@ -55,7 +55,7 @@ def _user_weeks(silver: DataFrame, week_start: date) -> DataFrame:
             training.past("events").alias("prior_events"),
             (training.past("seconds", 7) / 3600).alias("last_week_hours"),
             (sum_or_zero(in_week) / 3600).alias("true_hours"),
-            *[value.alias(name) for name, value in training.viewing_features().items()],
+            *named(training.viewing_features()),
         )
         .where(F.col("prior_events") > 0)
     )

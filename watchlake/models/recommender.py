@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.lookups import is_small, lookup_table
 from watchlake.operators.overlap import Match, similar_sets
 from watchlake.operators.ranking import first_unseen, numbered, top_per_group
-from watchlake.recommend.titles import set_entries
 from watchlake.sources.scratch import materialize
 
 NEIGHBOURHOOD = Match(min_shared=3, top=20)
@@ -22,41 +22,54 @@ def recommend(views: DataFrame, count: int = 10) -> DataFrame:
     titles. A candidate's ``score`` sums these shares over the user's titles. A small bonus for
     popularity breaks ties and orders the titles that nothing points to.
     """
-    sizes = views.groupBy("content_id").agg(F.count("*").alias("set_size"))
-    titles = materialize(numbered(sizes, [F.desc("set_size"), "content_id"], "set_id"))
-    chart = titles.select("content_id", F.col("set_id").alias("chart_rank"))
-    model = materialize(
-        similar_sets(set_entries(views, titles), NEIGHBOURHOOD)
-        .join(titles, "set_id")
-        .select(
-            "content_id",
-            F.col("other_id").alias("chart_rank"),
-            (F.col("shared") / (F.col("set_size") + _DAMPING)).alias("vote"),
-        )
+    viewers = views.groupBy("content_id").count()
+    chart = numbered(viewers, [F.desc("count"), "content_id"], "chart_rank")
+    chart = lookup_table(chart.drop("count"))
+    ranks = views.join(chart, "content_id").select("user_id", "chart_rank")
+    model = similar_sets(ranks.toDF("member", "set_id"), NEIGHBOURHOOD).select(
+        F.col("set_id").alias("watched"),
+        F.col("other_id").alias("chart_rank"),
+        (F.col("shared") / (F.col("set_size") + _DAMPING)).alias("vote"),
     )
-    voted = views.join(model, "content_id").select("user_id", "chart_rank", "vote")
-    users = views.select("user_id").distinct()
-    popular = first_unseen(users, chart, views, [], count).select("user_id", "chart_rank")
-    seen = views.join(chart, "content_id").select("user_id", "chart_rank", F.lit(1).alias("seen"))
-
-    score = F.zeroifnull(F.sum("vote")) + 1e-6 / (1 + F.col("chart_rank"))
-    candidates = (
-        voted.unionByName(popular, allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy("user_id", "chart_rank")
-        .agg(score.alias("score"), F.count("seen").alias("seen"))
-        .where(F.col("seen") == 0)
-    )
-    top = top_per_group(candidates, ["user_id"], [F.desc("score"), "chart_rank"], count)
-    return top.join(chart, "chart_rank").select("user_id", "position", "content_id", "score")
+    # A title vetoes itself, which removes what a user has seen without another join.
+    vetoes = chart.select("chart_rank", "chart_rank", F.lit(float("-inf")))
+    voted = _best(_votes(ranks.toDF("user_id", "watched"), model.union(vetoes)), count)
+
+    popular = first_unseen(views.select("user_id").distinct(), chart, views, [], count)
+    candidates = voted.unionByName(popular, allowMissingColumns=True)
+    top = _best(candidates, count).join(chart, "chart_rank")
+    return top.select("user_id", "position", "content_id", "score")
 
 
 def hit_rate(recommended: DataFrame, views: DataFrame, later_views: DataFrame) -> float | None:
     """Among the users who later viewed a candidate, the share who viewed a recommended one."""
     discoveries = (
         later_views.join(views, _PAIR, "left_anti")
-        .join(views.select("user_id").distinct(), "user_id")
-        .join(views.select("content_id").distinct(), "content_id")
+        .join(lookup_table(views.select("user_id").distinct()), "user_id")
+        .join(lookup_table(views.select("content_id").distinct()), "content_id")
     )
     hits = discoveries.join(recommended, _PAIR, "left").groupBy("user_id").agg(F.count("position"))
     return hits.toDF("user_id", "hits").agg(F.avg((F.col("hits") > 0).cast("double"))).first()[0]
+
+
+def _votes(watched: DataFrame, model: DataFrame) -> DataFrame:
+    """What each watched title says about other titles."""
+    model = materialize(model)
+    if not is_small(model):
+        return watched.join(model.hint("merge"), "watched")
+    # Votes outnumber views twenty to one, so bring a user's views together and not their votes.
+    # No user has more of either than the model has rows.
+    cores = watched.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, int(watched.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return watched.repartition(parts, "user_id").join(F.broadcast(model), "watched")
+
+
+def _best(votes: DataFrame, count: int) -> DataFrame:
+    """Each user's titles with the highest sum of votes."""
+    scored = (
+        votes.groupBy("user_id", "chart_rank")
+        .agg(F.zeroifnull(F.sum("vote")).alias("vote"))
+        .where(F.col("vote") >= 0)
+        .withColumn("score", F.col("vote") + 1e-6 / (1 + F.col("chart_rank")))
+    )
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "chart_rank"], count)

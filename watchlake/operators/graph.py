@@ -1,8 +1,11 @@
 """Iterative graph algorithms as joins and aggregations over an edge table."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.lookups import lookups_like
 from watchlake.operators.matching import join_on_equal
 from watchlake.sources.scratch import materialize, materialize_measuring
 
@@ -20,8 +23,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     flows = materialize(_flows(nodes, links, damping))
     inflow = F.sum(F.col("base") + F.col("share") * F.col("rank"))
     ranks = flows.groupBy("target").agg(F.sum("initial")).toDF("source", "rank")
+    as_lookup = lookups_like(ranks)
     for step in range(1, iterations + 1):
-        sent = join_on_equal(flows, ranks, ["source"], "inner")
+        sent = join_on_equal(flows, as_lookup(ranks), ["source"], "inner")
         ranks = sent.groupBy("target").agg(inflow).toDF("source", "rank")
         if step % _STEPS_PER_PLAN == 0:
             ranks = materialize(ranks)
@@ -38,9 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
     )
+    as_lookup = lookups_like(_least_neighbours(_both_ways(edges)))
     moved = True
     while moved:
-        edges, seen = materialize_measuring(_small_star(_large_star(edges)), moved=F.max("moved"))
+        edges = _small_star(_large_star(edges, as_lookup), as_lookup)
+        edges, seen = materialize_measuring(edges, moved=F.max("moved"))
         moved = seen["moved"]
     members = F.explode(F.array("node", "other")).alias("node")
     return edges.select(members, F.col("other").alias("component")).distinct()
@@ -73,29 +79,37 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     return direct.unionByName(copied).fillna(0.0, amounts)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("node", "other").union(edges.select("other", "node"))
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """An aggregate and not a window, because one node ends up next to all of its component."""
+    return edges.groupBy("node").agg(F.min("other").alias("least"))
+
+
+def _large_star(edges: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Tie each node's greater neighbours to the smallest node around it."""
-    around = Window.partitionBy("node")
-    both_ways = edges.select("node", "other").union(edges.select("other", "node"))
+    around = _both_ways(edges)
     return (
-        both_ways.withColumn("_least", F.least("node", F.min("other").over(around)))
-        .where(F.col("other") > F.col("node"))
+        around.where(F.col("other") > F.col("node"))
+        .join(as_lookup(_least_neighbours(around)), "node")
         .select(
             F.col("other").alias("node"),
-            F.col("_least").alias("other"),
-            (F.col("_least") != F.col("node")).alias("moved"),
+            F.least("node", "least").alias("other"),
+            (F.col("least") < F.col("node")).alias("moved"),
         )
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    is_least = F.col("other") == F.col("_least")
+    is_least = F.col("other") == F.col("least")
     return (
-        edges.withColumn("_least", F.min("other").over(Window.partitionBy("node")))
+        edges.join(as_lookup(_least_neighbours(edges)), "node")
         .groupBy(
             F.when(is_least, F.col("node")).otherwise(F.col("other")).alias("node"),
-            F.col("_least").alias("other"),
+            F.col("least").alias("other"),
         )
         .agg(F.max(F.col("moved") | ~is_least).alias("moved"))
     )

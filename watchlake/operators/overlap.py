@@ -3,38 +3,39 @@
 The overlaps are the product of the sparse member-by-set matrix with its transpose. Spark cuts that
 product into tiles, by a shard of the members and a block of the sets. A task adds up each of its
 sets' overlaps in one array, a stripe (Lin and Dyer, "Data-Intensive Text Processing with
-MapReduce", 2010). A set that holds most members is spread over all shards, and a member of most
-sets over all blocks. Only the matches that are asked for ever become rows.
+MapReduce", 2010). Only the matches that are asked for ever become rows.
+
+A set that holds most members is spread over all shards. A member of most sets, such as a shared
+account, would make every set meet every other. But sets that must share n members also share one
+besides any n - 1. So the n - 1 widest members stay out of the product, each set carries a bit for
+each of them, and the common bits are added to the overlaps that the product finds.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.lookups import lookup_table
+from watchlake.operators.ranking import numbered
 from watchlake.operators.tasks import ship_by_value
-from watchlake.sources.scratch import materialize_measuring
 
 ship_by_value(__name__)
 
-_STRIPE = "set_id long, others array<long>, sizes array<long>, shared array<long>"
+# A stripe has one cell for each set that its own set meets, itself included, in ascending order.
+_CELL = np.dtype([(name, np.int64) for name in ("number", "size", "bits", "shared")])
+_STRIPES = "number long, cells binary"
+_MATCHES = "number long, position int, other long, shared long, similarity double"
 _CELLS_PER_TILE = 500_000_000
-_CELLS_PER_BATCH = 500_000
-
-
-class _Stripe(NamedTuple):
-    """A set, the sets it meets (itself too) in ascending order, their sizes and the overlaps."""
+_BYTES_PER_BATCH = 2**23
 
-    set_id: int
-    others: np.ndarray
-    sizes: np.ndarray
-    shared: np.ndarray
+_Stripe = tuple[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,111 +46,140 @@ class Match:
     min_similarity: float = 0.0
     top: int | None = None
 
-    def _select(self, stripe: _Stripe) -> _Stripe:
-        """The matches in a finished stripe, best first, with each union's size in ``sizes``."""
-        is_self = stripe.others == stripe.set_id
-        union = stripe.sizes + stripe.sizes[is_self][0] - stripe.shared
-        similarity = stripe.shared / union
-        close = (stripe.shared >= self.min_shared) & (similarity >= self.min_similarity)
-        kept = np.flatnonzero(close & ~is_self)
-        kept = kept[np.argsort(-similarity[kept], kind="stable")][: self.top]
-        return _Stripe(stripe.set_id, stripe.others[kept], union[kept], stripe.shared[kept])
-
 
 def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_000_000) -> DataFrame:
-    """Each set's matches: ``set_id``, ``position``, ``other_id``, ``shared`` and ``similarity``.
+    """Each set's matches, from ``entries`` that list every text ``member`` of a ``set_id`` once.
 
-    ``entries`` has one row per ``member`` and numeric ``set_id``, with the ``set_size``. No list
-    and no stripe is longer than the number of sets, which must fit in a task's memory.
+    The result has ``set_id``, ``set_size``, ``position``, ``other_id``, ``shared`` and
+    ``similarity``. ``entries`` are read several times. No stripe is longer than the number of sets.
     """
-    members, seen = materialize_measuring(
-        entries.groupBy("member").agg(F.collect_list(F.struct("set_id", "set_size")).alias("sets")),
-        total=F.sum(F.size("sets")),
-        widest=F.max(F.size("sets")),
+    widths = entries.groupBy("member").count().orderBy(F.desc("count"), "member")
+    *aside, (_, widest) = widths.take(min(match.min_shared, 64)) or [(None, 1)]
+    names = F.lit([row.member for row in aside]).cast("array<string>")
+    placed = entries.withColumn("place", F.array_position(names, F.col("member")))
+    bit = F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)")
+
+    sets = placed.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
+    sets = lookup_table(numbered(sets, ["set_id"], "number"))
+    members = (
+        placed.where("place = 0")
+        .join(sets, "set_id")
+        .groupBy("member")
+        .agg(F.collect_list(F.struct("number", "size", "bits")).alias("sets"))
     )
-    total, widest = seen["total"] or 1, seen["widest"] or 1
-    shards = math.ceil(total / entries_per_shard)
+    shards = max(math.ceil(entries.count() / entries_per_shard), 1)
     cores = entries.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores // shards, math.ceil(widest**2 / _CELLS_PER_TILE))
+    others = sets.select(F.col("number").alias("other"), F.col("set_id").alias("other_id"))
+    return (
+        _tiled_matches(members, match, shards, blocks)
+        .join(sets.withColumnRenamed("size", "set_size"), "number")
+        .join(others, "other")
+        .select("set_id", "set_size", "position", "other_id", "shared", "similarity")
+    )
 
-    def tile_stripes(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+
+def _tiled_matches(members: DataFrame, match: Match, shards: int, blocks: int) -> DataFrame:
+    """Multiply each tile; with several shards, bring each set's stripes together and add them."""
+
+    def multiply(
+        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        stripes = _multiply(pa.Table.from_batches(batches), key[0].as_py() % blocks, blocks)
-        return _encode(map(match._select, stripes) if shards == 1 else stripes)
+        stripes = _stripes(pa.Table.from_batches(batches), tile[0].as_py() % blocks, blocks)
+        return _batched(_matches(*x, match) if shards == 1 else _encoded(*x) for x in stripes)
 
-    def summed_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_set = groupby(_decode(batches), key=lambda stripe: stripe.set_id)
-        return _encode(match._select(_add_up(parts)) for _, parts in by_set)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(
+            _matches(number, reduce(_added, (cells for _, cells in parts)), match)
+            for number, parts in groupby(_decoded(batches), key=lambda stripe: stripe[0])
+        )
 
     first_tile = (F.pmod(F.xxhash64("member"), F.lit(shards)) * blocks).cast("int")
-    tiles = F.explode(F.sequence(first_tile, first_tile + blocks - 1))
-    stripes = (
-        members.select("sets", tiles.alias("tile"))
-        .repartitionById(shards * blocks, "tile")
-        .groupBy("tile")
-        .applyInArrow(tile_stripes, _STRIPE)
-    )
-    if shards > 1:
-        by_set = stripes.repartition("set_id").sortWithinPartitions("set_id")
-        stripes = by_set.mapInArrow(summed_stripes, _STRIPE)
-    matches = F.posexplode(F.arrays_zip("others", "shared", "sizes"))
-    return stripes.select("set_id", matches).select(
-        "set_id",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.others").alias("other_id"),
-        F.col("col.shared").alias("shared"),
-        (F.col("col.shared") / F.col("col.sizes")).alias("similarity"),
-    )
+    tile = F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile")
+    tiles = members.select("sets", tile).repartitionById(shards * blocks, "tile").groupBy("tile")
+    if shards == 1:
+        return tiles.applyInArrow(multiply, _MATCHES)
+    by_set = tiles.applyInArrow(multiply, _STRIPES).repartition("number")
+    return by_set.sortWithinPartitions("number").mapInArrow(add_up, _MATCHES)
 
 
-def _multiply(shard: pa.Table, block: int, blocks: int) -> Iterator[_Stripe]:
+def _stripes(shard: pa.Table, block: int, blocks: int) -> Iterator[_Stripe]:
     """One shard's stripe for each set of the block."""
     lists = shard["sets"].combine_chunks()
     width = lists.value_lengths().to_numpy()
-    set_ids, set_sizes = (field.to_numpy() for field in lists.flatten().flatten())
-    ids, first, sets_by_member = np.unique(set_ids, return_index=True, return_inverse=True)
-    sizes = set_sizes[first]
     start = np.cumsum(width) - width
+    columns = [field.to_numpy() for field in lists.flatten().flatten()]
+    numbers, first, sets_by_member = np.unique(columns[0], return_index=True, return_inverse=True)
+    sets = np.zeros(len(numbers), _CELL)
+    for name, column in zip(_CELL.names, columns):
+        sets[name] = column[first]
+
     members = np.repeat(np.arange(len(width)), width)[np.argsort(sets_by_member)]
     members_by_set = np.split(members, np.cumsum(np.bincount(sets_by_member))[:-1])
-    for own in np.flatnonzero(ids % blocks == block):
+    for own in np.flatnonzero(numbers % blocks == block):
         lengths = width[members_by_set[own]]
         shifts = start[members_by_set[own]] - (np.cumsum(lengths) - lengths)
-        shared = np.bincount(sets_by_member[np.repeat(shifts, lengths) + np.arange(lengths.sum())])
-        met = np.flatnonzero(shared)
-        yield _Stripe(int(ids[own]), ids[met], sizes[met], shared[met])
-
-
-def _add_up(parts: Iterator[_Stripe]) -> _Stripe:
-    """Sum one set's stripes from all shards, holding only two at a time."""
-    total = next(parts)
-    for part in parts:
-        others, sizes, shared = (np.concatenate(pair) for pair in zip(total[1:], part[1:]))
-        others, first, place = np.unique(others, return_index=True, return_inverse=True)
-        total = _Stripe(part.set_id, others, sizes[first], np.bincount(place, shared).astype(int))
-    return total
+        met, shared = _tally(sets_by_member[np.repeat(shifts, lengths) + np.arange(lengths.sum())])
+        cells = sets.take(met)
+        cells["shared"] = shared
+        yield int(numbers[own]), cells
+
+
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values and their counts, in a time that does not depend on their range."""
+    if values.max() > 8 * len(values):
+        return np.unique(values, return_counts=True)
+    counts = np.bincount(values)
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def _added(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of two stripes of one set."""
+    both = np.concatenate([left, right])
+    _, first, place = np.unique(both["number"], return_index=True, return_inverse=True)
+    cells = both.take(first)
+    cells["shared"] = np.bincount(place, both["shared"])
+    return cells
+
+
+def _matches(number: int, cells: np.ndarray, match: Match) -> pa.RecordBatch:
+    """The matches in a finished stripe, best first."""
+    is_self = cells["number"] == number
+    own = cells[is_self.argmax()]
+    shared = cells["shared"] + np.bitwise_count(cells["bits"] & own["bits"])
+    similarity = shared / (cells["size"] + own["size"] - shared)
+    is_close = (shared >= match.min_shared) & (similarity >= match.min_similarity)
+    kept = np.flatnonzero(is_close & ~is_self)
+    kept = kept[np.argsort(-similarity[kept], kind="stable")][: match.top]
+    return pa.record_batch(
+        {
+            "number": np.full(len(kept), number),
+            "position": np.arange(1, len(kept) + 1, dtype=np.int32),
+            "other": cells["number"][kept],
+            "shared": shared[kept],
+            "similarity": similarity[kept],
+        }
+    )
 
 
-def _encode(stripes: Iterable[_Stripe]) -> Iterator[pa.RecordBatch]:
-    batch, cells = [], 0
-    for stripe in stripes:
-        batch.append(stripe)
-        cells += len(stripe.others) + 1
-        if cells >= _CELLS_PER_BATCH:
-            yield _record_batch(batch)
-            batch, cells = [], 0
-    if batch:
-        yield _record_batch(batch)
+def _encoded(number: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "cells": [cells.tobytes()]})
 
 
-def _record_batch(stripes: list[_Stripe]) -> pa.RecordBatch:
-    ids, *lists = zip(*stripes)
-    arrays = [pa.array(ids, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)]
-    return pa.RecordBatch.from_arrays(arrays, list(_Stripe._fields))
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stripe]:
+    for batch in batches:
+        for number, cells in zip(*batch.columns):
+            yield number.as_py(), np.frombuffer(cells.as_py(), _CELL)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stripe]:
-    for batch in batches:
-        for set_id, *lists in zip(*batch.columns):
-            yield _Stripe(set_id.as_py(), *(cell.values.to_numpy() for cell in lists))
+def _batched(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones that are worth sending."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += part.get_total_buffer_size() + 1024
+        if size >= _BYTES_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, sum_or_zero
 from watchlake.functions.events import is_type
 from watchlake.functions.times import seconds_between
 from watchlake.operators.percentiles import exact_percentiles
@@ -67,9 +67,6 @@ def quality_checks(silver: DataFrame) -> DataFrame:
 
 def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per title and ``problem``, the events that disagree with the content catalog."""
-    claims = silver.groupBy("content_id", "content_title", "genre", "user_id").agg(
-        F.count("*").alias("event_rows"), sum_or_zero("watch_seconds").alias("watch_seconds")
-    )
     entries = catalog.select("content_id", F.struct("content_title", "genre").alias("entry"))
 
     def differs(column: str) -> Column:
@@ -81,14 +78,14 @@ def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(differs("content_title"), "title_differs"),
     )
     return (
-        claims.join(entries, "content_id", "left")
+        silver.join(entries, "content_id", "left")
         .withColumn("problem", F.explode(problems))
         .where(known("problem"))
         .groupBy("content_id", "problem")
         .agg(
-            *sums("event_rows"),
+            F.count("*").alias("event_rows"),
             F.count_distinct("user_id").alias("affected_users"),
-            *sums("watch_seconds"),
+            sum_or_zero("watch_seconds").alias("watch_seconds"),
         )
     )
 

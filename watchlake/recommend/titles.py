@@ -9,8 +9,8 @@ from watchlake.features.titles import audiences, starts
 from watchlake.functions.columns import known, sums
 from watchlake.functions.times import time_block
 from watchlake.operators import graph
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.overlap import Match, similar_sets
-from watchlake.operators.ranking import numbered
 from watchlake.operators.running import BlockedOrder
 from watchlake.sources.scratch import materialize
 
@@ -18,40 +18,33 @@ NEIGHBOURS = Match(min_shared=2, top=10)
 LINKS = Match(min_shared=3, min_similarity=0.2)
 
 
-def set_entries(views: DataFrame, titles: DataFrame) -> DataFrame:
-    """The audiences of titles that have a ``set_id`` and ``set_size``, ready to be compared."""
-    entries = views.join(titles, "content_id")
-    return entries.select(F.col("user_id").alias("member"), "set_id", "set_size")
-
-
 def coview_neighbours(silver: DataFrame, match: Match = NEIGHBOURS) -> DataFrame:
     """For each title, the titles whose audiences are most like its own, by Jaccard similarity."""
-    names, similar = _similar_titles(silver, match)
-    return (
-        similar.join(names, "set_id")
-        .join(names.toDF("other_id", "neighbour_id"), "other_id")
-        .withColumnRenamed("shared", "shared_viewers")
-        .select("content_id", "position", "neighbour_id", "shared_viewers", "similarity")
+    return similar_sets(_audience_sets(silver), match).select(
+        F.col("set_id").alias("content_id"),
+        "position",
+        F.col("other_id").alias("neighbour_id"),
+        F.col("shared").alias("shared_viewers"),
+        "similarity",
     )
 
 
 def coview_clusters(silver: DataFrame, match: Match = LINKS) -> DataFrame:
     """Group the titles that chains of strongly overlapping audiences connect."""
-    names, similar = _similar_titles(silver, match)
-    links = materialize(similar.select("set_id", "other_id").toDF("source", "target"))
+    sets = _audience_sets(silver)
+    links = similar_sets(sets, match).select("set_id", "other_id").toDF("source", "target")
+    links = materialize(links)
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("links"))
-    members = (
-        names.toDF("node", "content_id")
-        .join(graph.connected_components(links), "node", "left")
-        .join(degrees, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .fillna(0, "links")
-    )
-    clusters = members.groupBy("component").agg(
-        F.min("content_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    components = graph.connected_components(links)
+    sizes = lookup_table(components.groupBy("component").count())
+    linked = components.join(sizes, "component").join(degrees, "node")
+    titles = sets.select(F.col("set_id").alias("node")).distinct()
+    return titles.join(linked, "node", "left").select(
+        F.col("node").alias("content_id"),
+        F.coalesce("component", "node").alias("cluster_id"),
+        F.coalesce("count", F.lit(1)).alias("cluster_size"),
+        F.zeroifnull("links").alias("links"),
     )
-    placed = members.join(clusters, "component")
-    return placed.select("content_id", "cluster_id", "cluster_size", "links")
 
 
 def flow_rank(silver: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -79,9 +72,6 @@ def flow_rank(silver: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
 
 
-def _similar_titles(silver: DataFrame, match: Match) -> tuple[DataFrame, DataFrame]:
-    """The titles, numbered in the order of their ids, and the matches between those numbers."""
-    views = materialize(audiences(silver))
-    sizes = views.groupBy("content_id").agg(F.count("*").alias("set_size"))
-    titles = numbered(sizes, ["content_id"], "set_id")
-    return titles.select("set_id", "content_id"), similar_sets(set_entries(views, titles), match)
+def _audience_sets(silver: DataFrame) -> DataFrame:
+    names = {"user_id": "member", "content_id": "set_id"}
+    return materialize(audiences(silver).withColumnsRenamed(names))
