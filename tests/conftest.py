@@ -31,6 +31,21 @@ def foreign_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
 
 
+@pytest.fixture
+def configure(spark):
+    """Change ``spark.sql`` settings for one test."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(f"spark.sql.{name}")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -58,6 +58,13 @@ def test_commands_report_their_rows_and_only_bronze_fails_without_any(lake, land
         assert report in printed
 
 
+def test_the_stream_command_lets_a_file_that_is_read_later_win(lake, landing_dir):
+    for name, seconds in [("b.json", 50), ("a.json", 3)]:
+        land(landing_dir / name, {"watch_seconds": seconds})
+        assert cli.main(["stream", "--landing", str(landing_dir), "--lake", lake.root]) == 0
+    assert rows_of(lake.gold.read(), "total_watch_seconds") == [(3,)]
+
+
 def test_a_query_takes_its_parameters_from_options(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--published-on", "1970-01-01", "--save", result]

@@ -39,6 +39,8 @@ TRICKY = [
     '{"other": NaN}',
     '{"other": 01}',
     '{"other": [',
+    '{"genre": "lost", "user_id": [nul, null]}',
+    '{"watch_seconds": [tre], "unparsed": "x"}',
     '{"user_id": "cut \\u00',
     '{"user_id": "first", "user_id": "last", "USER_ID": "upper"}',
     '{"user_id": "first", "user_id": null}',

@@ -19,15 +19,6 @@ from watchlake.operators.ranking import first_unseen, numbered
 from watchlake.operators.running import BlockedOrder
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def test_identical_deliveries_become_one_event(spark):
     assert copies.one_copy(copies.clean(rows.bronze(spark, {}, {}))).count() == 1
 
@@ -44,7 +35,8 @@ def test_the_latest_load_wins_whole_even_with_less_to_say(spark):
     assert rows_of(kept, "watch_seconds", "genre") == [(None, None)]
 
 
-def test_rows_are_numbered_across_partitions(spark, many_partitions):
+def test_rows_are_numbered_across_partitions(spark, configure):
+    configure({"adaptive.coalescePartitions.enabled": "false"})
     values = random.Random(0).sample(range(10_000), 500)
     result = numbered(frame(spark, "value int", [(v,) for v in values]), ["value"], "number")
     assert rows_of(result) == [(value, number) for number, value in enumerate(sorted(values))]

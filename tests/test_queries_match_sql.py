@@ -24,6 +24,21 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "completion_bias_fit",
+        "gold_change_feed",
+        "silver_upsert_events",
+        "title_coview_clusters",
+        "title_flow_rank",
+    ],
+)
+def test_query_matches_its_sql_when_nothing_fits_a_broadcast(spark, awkward_dir, configure, name):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_handles_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -5,6 +5,7 @@ import pytest
 from tests import rows
 from tests.compare import rows_of
 from tests.rows import Stop, march, stop
+from watchlake.operators.copies import with_corrupt_record
 from watchlake.plans import silver
 from watchlake.plans.lake import SILVER_JOB
 from watchlake.plans.silver import SilverRun
@@ -44,6 +45,25 @@ def test_merging_rewrites_only_the_days_it_touches(spark, lake):
     assert [path.parent.name for path in before - stored_files(lake)] == ["event_date=2025-03-01"]
 
 
+def test_a_late_event_that_is_no_redelivery_is_only_appended(spark, lake):
+    lake.adopt_silver(rows.silver(spark, {}, {"event_ts": march(2)}), by_date=True)
+    before = stored_files(lake)
+    late = [{"event_ts": time.isoformat()} for time in (march(1), march(2), march(2, 1))]
+    assert silver.merge_new(lake, rows.bronze(spark, *late)).rows == 3
+    assert [path.parent.name for path in before - stored_files(lake)] == ["event_date=2025-03-02"]
+    assert lake.silver().count() == 4
+
+
+def test_a_run_does_not_open_the_bronze_loads_that_it_has_consumed(spark, lake):
+    lake.adopt_bronze(rows.bronze(spark, {}))
+    silver.merge_new(lake)
+    for consumed in Path(lake.bronze.path).rglob("*.parquet"):
+        consumed.write_text("made unreadable for the test")
+    lake.bronze.append_once(with_corrupt_record(rows.bronze(spark, REDELIVERED)), 1)
+    silver.merge_new(lake)
+    assert rows_of(lake.silver(), "watch_seconds") == [(99,)]
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stop_before_the_mark_leaves_no_trace_even_if_bronze_grew(spark, lake, job, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):

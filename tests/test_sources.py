@@ -32,13 +32,9 @@ def test_any_text_survives_as_a_partition_value(spark, tmp_path):
     assert rows_of(table.read()) == written
 
 
-def test_replacing_drops_earlier_partitions_whatever_the_session_default(spark, table):
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    spark.conf.set(setting, "dynamic")
-    try:
-        table.replace(frame(spark, DATED, [(ONE, 9)]))
-    finally:
-        spark.conf.unset(setting)
+def test_replacing_drops_earlier_partitions_whatever_the_session_default(spark, table, configure):
+    configure({"sources.partitionOverwriteMode": "dynamic"})
+    table.replace(frame(spark, DATED, [(ONE, 9)]))
     assert rows_of(table.read()) == [(ONE, 9)]
 
 
@@ -47,7 +43,7 @@ def test_a_rewrite_leaves_other_partitions_and_no_staged_copy(table):
     table.rewrite(table.read().where(F.col("day") == ONE).withColumn("value", F.lit(9)))
     assert rows_of(table.read()) == [(ONE, 9), (TWO, 2), (None, 3)]
     assert set(Path(table.path).glob(f"day={TWO}/*")) == untouched
-    assert not list(Path(f"{table.path}.rewrites").rglob("*.parquet"))
+    assert not list(Path(f"{table.path}.rewrites").iterdir())
 
 
 def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, table, monkeypatch):
@@ -103,6 +99,27 @@ def test_a_delivery_is_a_file_or_a_folder_of_parts(spark, landing_dir):
     assert names == [("a b+c%.json",), ("big.json",), ("big.json",), ("part-0.json",)]
 
 
+def test_a_workspace_removes_what_was_made_in_it_and_nothing_else(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = folder_of(scratch.materialize(spark.range(3)))
+    with scratch.workspace(spark):
+        outer = folder_of(scratch.materialize(spark.range(3)))
+        with scratch.workspace(spark):
+            inner = folder_of(scratch.materialize(spark.range(3)))
+        assert outer.exists() and not inner.exists()
+    later = folder_of(scratch.materialize(spark.range(3)))
+    assert earlier.exists() and later.exists() and not outer.exists()
+
+
+def test_appending_what_is_missing_keeps_repeats_but_adds_none(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), DATED)
+    assert table.append_missing(frame(spark, DATED, [(ONE, 1), (ONE, 1)])) == 2
+    assert table.append_missing(frame(spark, DATED, [(ONE, 1), (ONE, 1), (None, 2)])) == 1
+    assert rows_of(table.read()) == [(ONE, 1), (ONE, 1), (None, 2)]
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster():
     cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:/shared/"})
     assert scratch.new_folder(cluster, "rows").startswith("hdfs:/shared/rows-")

@@ -35,6 +35,14 @@ def test_the_staged_load_types_or_rejects_every_line_once(spark, tables, landing
     ]
 
 
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_the_tables_are_typed_and_clustered_by_batch(spark, tables, layer):
+    tables.create()
+    columns = spark.catalog.listColumns(tables.name(layer))
+    clustering = [(column.name, column.dataType) for column in columns if column.isCluster]
+    assert clustering == [("ingestion_batch_ts", "timestamp_ntz")]
+
+
 def test_each_load_is_deduplicated_by_itself_and_shows_in_the_view(spark, tables, landing_dir):
     def run():
         return rows_of(warehouse.run_all(tables, str(landing_dir)), "total_watch_seconds")

@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     option = job("warehouse", _warehouse, reads_files=True)
     option("--prefix", **prefix)
     option = job("stream", _stream, reads_files=True)
-    option("--listing", required=True, help="Parquet table of file_name and arrived_at")
+    option("--listing", help="Parquet table of file_name and arrived_at, to order files by arrival")
     option("--every", help='polling interval such as "1 hour"; without it, catch up and stop')
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

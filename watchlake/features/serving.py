@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.features.daily import DAILY_FIGURES, USER_DAY
+from watchlake.features.daily import USER_DAY
 from watchlake.functions.columns import known
 from watchlake.operators.ranking import first_per_group
 
@@ -23,17 +23,18 @@ def latest_features(gold: DataFrame, published_on: date) -> DataFrame:
 
 
 def figures_as_of(rows: DataFrame, daily: DataFrame, time: str) -> DataFrame:
-    """Add the ``feature_date`` and figures of each user's last active day before that of ``time``.
+    """Add the ``feature_date`` and ``daily`` figures of the last active day before ``time``'s.
 
     The search runs once per user and asking day, in a window that the calendar bounds. ``rows``
     themselves only take part in an equi-join, which Spark can split however many one user has.
     """
+    figures = daily.drop(*USER_DAY).columns
     rows = rows.withColumn("_day", F.to_date(time))
     user_day = ["user_id", "_day"]
     offered = daily.where(known(*USER_DAY)).select(
         "user_id",
         F.date_add("event_date", 1).alias("_day"),
-        F.struct(F.col("event_date").alias("feature_date"), *DAILY_FIGURES).alias("_offer"),
+        F.struct(F.col("event_date").alias("feature_date"), *figures).alias("_offer"),
     )
     asked = rows.where(known(*user_day)).select(user_day).distinct()
     latest = F.max("_offer").over(Window.partitionBy("user_id").orderBy("_day"))
@@ -44,4 +45,4 @@ def figures_as_of(rows: DataFrame, daily: DataFrame, time: str) -> DataFrame:
         .select(*user_day, "_found.*")
     )
     joined = rows.join(found, user_day, "left")
-    return joined.select(*rows.columns, "feature_date", *DAILY_FIGURES).drop("_day")
+    return joined.select(*rows.columns, "feature_date", *figures).drop("_day")

@@ -8,9 +8,9 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from watchlake.functions.columns import computed_once
+from watchlake.functions.columns import computed_once, known, named
 from watchlake.schemas import RAW_EVENT, TEXT, declare
 
 NOT_JSON = "not_json"
@@ -35,6 +35,13 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
+def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the ``fields`` of each non-blank ``raw_line``, or null if it is not one JSON object."""
+    parsed = _with_object(lines, F.col("raw_line"), schema)
+    fields = F.struct(*[F.col("_object")[name].alias(name) for name in schema.names])
+    return parsed.select(*lines.columns, F.when(known("_object"), fields).alias("fields"))
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """Add the declared event fields of each non-blank ``raw_line``, matched by exact name.
 
@@ -97,21 +104,24 @@ def field_types(lines: DataFrame) -> DataFrame:
     return fields.where(is_last).select(*lines.columns, name, json_type.alias("json_type"))
 
 
-def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
+def _with_object(lines: DataFrame, text: Column, kind: StructType | MapType) -> DataFrame:
     """Add ``_object``, null unless ``text`` is exactly one JSON object, and ``_partial``.
 
     The text is parsed as the first item of a list, followed by a seal that no sender can know. The
     seal comes back as the second item only if the text was one complete value.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"user_id":"{_SEAL}"}}]}}'))
+    kind = declare(kind, **{_SEAL: TEXT}) if isinstance(kind, StructType) else kind
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     wrapper = F.from_json(sealed, declare(**{_SEAL: ArrayType(kind)}, unparsed=TEXT), _OPTIONS)
     value, seal = (F.get(F.col("_wrapper")[_SEAL], index) for index in range(2))
-    intact = seal["user_id"] == _SEAL
+    # Spark goes on after a value that it cannot convert, even if the cause is broken syntax.
+    skimmed = F.from_json(text, declare(**{_SEAL: TEXT}, unparsed=TEXT), _OPTIONS)
+    is_sound = seal[_SEAL].isNotNull() & (~F.col("_partial") | skimmed.unparsed.isNull())
     return (
         lines.where(~is_blank(F.col("raw_line")))
         .withColumn("_wrapper", computed_once(wrapper))
-        .withColumn("_object", F.when(intact, value))
         .withColumn("_partial", F.col("_wrapper.unparsed").isNotNull())
+        .withColumn("_object", F.when(is_sound, value))
     )
 
 
@@ -123,5 +133,4 @@ def _with_fields(
     parsed: DataFrame, kept: list[str], fields: dict[str, Column], bad_seconds: Column
 ) -> DataFrame:
     fault = F.when(F.col("_object").isNull(), NOT_JSON).when(bad_seconds, BAD_WATCH_SECONDS)
-    named = [value.alias(name) for name, value in fields.items()]
-    return parsed.select(*kept, *named, fault.alias("fault"))
+    return parsed.select(*kept, *named(fields), fault.alias("fault"))

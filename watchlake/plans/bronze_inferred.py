@@ -8,6 +8,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StructType
 
+from watchlake.functions.columns import named
+from watchlake.functions.json_lines import parse_objects
 from watchlake.functions.times import at, utc_now
 from watchlake.plans.bronze import BronzeRun
 from watchlake.sources import landing
@@ -23,29 +25,26 @@ def ingest_inferred(spark: SparkSession, landing_dir: str, path: str) -> Table:
     """Load the whole landing folder into a new table whose schema Spark infers from all lines.
 
     Objects become struct columns and lists array columns. Names that differ only in case share one
-    lower-case column, and a field whose type varies becomes text. A line that is no JSON is kept
-    in ``corrupt_record``. A field named like a lineage column gets the prefix ``raw_``.
+    lower-case column, and a field whose type varies becomes text. A line that is no JSON object is
+    kept in ``corrupt_record``. A field named like an added column gets the prefix ``raw_``.
     """
     # Only a case-sensitive session can hold both ``user_id`` and ``USER_ID`` in one schema.
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
-    raw = exact.read.json(
-        landing_dir,
-        columnNameOfCorruptRecord="corrupt_record",
-        allowSingleQuotes=False,
-        recursiveFileLookup=True,
-    )
+    schema = _inferred_schema(exact, landing_dir)
+    lines = parse_objects(landing.read_lines(exact, landing_dir), schema)
+
     run_id, ingested_at = str(uuid.uuid4()), utc_now()
-    lineage = {
+    added = {
         "ingestion_run_id": F.lit(run_id),
         "bronze_ingested_at": at(ingested_at),
-        "source_file": landing.source_file(landing_dir),
+        "source_file": F.col("source_file"),
+        "corrupt_record": F.when(F.isnull("fields"), F.col("raw_line")),
     }
-    found = _merge_fields([(F.struct("*"), raw.schema)])
-    columns = {f"raw_{name}" if name in lineage else name: value for name, value in found.items()}
-    for name in (_BATCH, "corrupt_record"):
-        columns[name] = columns.get(name, F.lit(None)).cast("string")
-    rows = raw.select(*[value.alias(name) for name, value in (columns | lineage).items()])
+    found = _merge_fields([(F.col("fields"), schema)])
+    columns = {f"raw_{name}" if name in added else name: value for name, value in found.items()}
+    columns[_BATCH] = columns.get(_BATCH, F.lit(None)).cast("string")
+    rows = lines.select(*named(columns | added))
 
     table = Table(spark, path, rows.schema, _BATCH)
     run = BronzeRun(run_id, ingested_at, table.replace(rows))
@@ -53,6 +52,19 @@ def ingest_inferred(spark: SparkSession, landing_dir: str, path: str) -> Table:
     return table
 
 
+def _inferred_schema(spark: SparkSession, landing_dir: str) -> StructType:
+    if landing.read_lines(spark, landing_dir).isEmpty():
+        return StructType()
+    unparsed = uuid.uuid4().hex
+    found = spark.read.json(
+        landing_dir,
+        columnNameOfCorruptRecord=unparsed,
+        allowSingleQuotes=False,
+        recursiveFileLookup=True,
+    )
+    return StructType([field for field in found.schema if field.name != unparsed])
+
+
 def _merge_fields(objects: list[_Spelling]) -> dict[str, Column]:
     """The fields of the given objects by lower-case name, the lower-case spelling first."""
     spellings = defaultdict(list)

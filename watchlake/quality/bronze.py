@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.columns import known, sums
 from watchlake.functions.times import block_start, parse_time, time_block
 from watchlake.operators import copies
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import matching
 from watchlake.operators.running import BlockedOrder
 from watchlake.schemas import EVENT_KEY
@@ -84,7 +85,7 @@ def redelivery_conflicts(bronze: DataFrame) -> DataFrame:
     repeated = events.groupBy(*EVENT_KEY).count().where(F.col("count") > 1).drop("count")
     version = F.struct("watch_seconds", "device", "genre", "content_title")
     return (
-        matching(events, materialize(repeated))
+        matching(events, lookup_table(repeated))
         .groupBy("user_id", "content_id", "event_type", "event_ts")
         .agg(
             F.count("*").alias("copies"),

@@ -4,7 +4,12 @@ DuckDB reads JSON more leniently than the library, so the two landing queries ho
 without repeated names, trailing commas or ``NaN``.
 """
 
-from watchlake.features.duckdb_sql import daily
+from watchlake.features.duckdb_sql import (
+    SERVING_LOOKUP_AS_OF,
+    USER_TOP_GENRE_POINT_IN_TIME,
+    daily,
+    gold,
+)
 from watchlake.functions.duckdb_sql import (
     ABANDONS,
     COMPLETIONS,
@@ -13,8 +18,10 @@ from watchlake.functions.duckdb_sql import (
     NEWEST_FIRST,
     cleaned,
     newest,
+    same,
     utc_time,
 )
+from watchlake.plans.duckdb_sql import AFTER_MARK
 
 OBJECTS = r"""(
     SELECT *, CASE WHEN json_valid(raw_line) THEN
@@ -117,6 +124,20 @@ SELECT ingestion_run_id, check_name, count(*) AS total_rows,
 FROM checked UNPIVOT INCLUDE NULLS (failed FOR check_name IN (COLUMNS(* EXCLUDE ingestion_run_id)))
 GROUP BY ingestion_run_id, check_name"""
 
+SILVER_RECONCILIATION = f"""
+WITH fates AS (
+    SELECT ingestion_run_id,
+           CASE WHEN {AFTER_MARK} THEN 'pending' WHEN event_ts IS NULL THEN 'unfit'
+                WHEN EXISTS (FROM silver_events s WHERE {same(EVENT_KEY, "b", "s")}) THEN 'arrived'
+                ELSE 'missed' END AS fate
+    FROM (SELECT * REPLACE ({utc_time("event_ts")} AS event_ts) FROM bronze_events) b)
+SELECT ingestion_run_id, count(*) AS bronze_rows,
+       count(*) FILTER (fate = 'pending') AS pending_rows,
+       count(*) FILTER (fate = 'arrived') AS arrived_rows,
+       count(*) FILTER (fate = 'missed') AS missed_rows,
+       count(*) FILTER (fate = 'unfit') AS unfit_rows
+FROM fates GROUP BY ingestion_run_id"""
+
 SILVER_CATALOG_MISMATCHES = """
 WITH problems AS (
     SELECT s.*, 'not_in_catalog' AS problem
@@ -165,6 +186,28 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {EVENT_KEY} ORDER BY {NEWEST_FIR
       FROM silver_events WHERE event_ts IS NOT NULL)
 GROUP BY user_id, event_date HAVING surplus_rows > 0"""
 
+GOLD_TOP_GENRE_LEAKAGE = f"""
+SELECT event_date, count(*) AS gold_rows,
+       count(*) FILTER (p.top_genre IS DISTINCT FROM g.top_genre) AS leaked_rows,
+       leaked_rows / gold_rows AS leaked_share
+FROM ({USER_TOP_GENRE_POINT_IN_TIME}) p JOIN {gold()} g USING (user_id, event_date)
+GROUP BY event_date"""
+
+SERVING_SKEW_AUDIT = f"""
+WITH served AS (
+    SELECT request_id, requested_at, count(e.user_id) AS events,
+           count(*) FILTER (bronze_ingested_at <= requested_at) AS seen
+    FROM ({SERVING_LOOKUP_AS_OF}) r
+    LEFT JOIN {DATED_EVENTS} e ON e.user_id = r.user_id AND e.event_date = r.feature_date
+    GROUP BY request_id, requested_at)
+SELECT requested_at::DATE AS request_date, count(*) AS requests,
+       count(*) FILTER (events = 0) AS without_history,
+       count(*) FILTER (seen > 0 AND seen = events) AS saw_all,
+       count(*) FILTER (seen > 0 AND seen < events) AS saw_part,
+       count(*) FILTER (seen = 0 AND events > 0) AS saw_none,
+       (saw_part + saw_none) / nullif(requests - without_history, 0) AS skewed_share
+FROM served GROUP BY request_date"""
+
 FEATURE_DRIFT_WEEKLY = f"""
 WITH binned AS (
     SELECT date_trunc('week', event_date)::DATE AS week_start, feature_name, value,

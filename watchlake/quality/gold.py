@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
+from watchlake.features.genres import top_genre, top_genre_to_date
+from watchlake.features.serving import figures_as_of
 from watchlake.functions.columns import known, named, sum_or_zero, sums
 from watchlake.functions.events import event_date, is_type
 from watchlake.functions.times import week_start
@@ -67,6 +69,49 @@ def double_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def top_genre_leakage(silver: DataFrame) -> DataFrame:
+    """Per date, the gold rows whose all-time top genre is not the one that was known on that day.
+
+    A model that is trained on such rows learns from its users' future.
+    """
+    all_time = top_genre(silver).select("user_id", F.col("top_genre").alias("all_time_genre"))
+    leaked = ~F.col("top_genre").eqNullSafe(F.col("all_time_genre"))
+    return (
+        top_genre_to_date(silver)
+        .join(all_time, "user_id")
+        .groupBy("event_date")
+        .agg(F.count("*").alias("gold_rows"), F.count_if(leaked).alias("leaked_rows"))
+        .withColumn("leaked_share", F.col("leaked_rows") / F.col("gold_rows"))
+    )
+
+
+def serving_skew(silver: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per day of requests, how much of the figures that a lookup gives now had arrived by then.
+
+    A lookup for training finds the user's last finished day with all its events. Serving saw only
+    those ingested before the request: all of them, a part, or none yet. ``skewed_share`` is the
+    share of the last two among the requests that have such a day.
+    """
+    ingestion = silver.groupBy("user_id", event_date()).agg(
+        F.min("bronze_ingested_at").alias("first_ingested_at"),
+        F.max("bronze_ingested_at").alias("last_ingested_at"),
+    )
+    begun = F.col("first_ingested_at") <= F.col("requested_at")
+    complete = F.col("last_ingested_at") <= F.col("requested_at")
+    return (
+        figures_as_of(requests.distinct(), ingestion, "requested_at")
+        .groupBy(F.to_date("requested_at").alias("request_date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.isnull("feature_date")).alias("without_history"),
+            F.count_if(complete).alias("saw_all"),
+            F.count_if(begun & ~complete).alias("saw_part"),
+            F.count_if(~begun).alias("saw_none"),
+            F.try_divide(F.count_if(~complete), F.count("feature_date")).alias("skewed_share"),
+        )
+    )
+
+
 def weekly_drift(daily: DataFrame) -> DataFrame:
     """Per week and feature, the total variation distance to the histogram of the week before."""
     readings = [

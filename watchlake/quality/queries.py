@@ -1,8 +1,10 @@
 """Audits over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.features.queries import gold_daily_watch
+from watchlake.plans.lake import SILVER_JOB
 from watchlake.quality import bronze, gold, landing, silver
 from watchlake.schemas import REJECTED_LINES
 from watchlake.sources import inputs
@@ -48,6 +50,14 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.quality_checks(inputs.silver(spark, data_dir))
 
 
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each bronze run's rows wait, reached silver, were unfit for it or were missed."""
+    marks = inputs.read(spark, data_dir, "job_watermarks").where(F.col("job_name") == SILVER_JOB)
+    mark = marks.agg(F.max("last_ingested_at")).first()[0]
+    layers = inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir)
+    return silver.reconciliation(*layers, mark)
+
+
 def silver_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles whose events disagree with the content catalog."""
     catalog = inputs.read(spark, data_dir, "content_catalog")
@@ -69,6 +79,17 @@ def gold_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.double_counts(inputs.silver(spark, data_dir))
 
 
+def gold_top_genre_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's gold rows carry a top genre that only later viewing brought about."""
+    return gold.top_genre_leakage(inputs.silver(spark, data_dir))
+
+
+def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often serving knew less than a lookup for training later finds."""
+    requests = inputs.read(spark, data_dir, "feature_requests")
+    return gold.serving_skew(inputs.silver(spark, data_dir), requests)
+
+
 def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each daily feature's distribution moves from week to week."""
     return gold.weekly_drift(gold_daily_watch(spark, data_dir))

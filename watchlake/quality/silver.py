@@ -1,13 +1,15 @@
 """Audits of silver, to run before features are built on it."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.columns import known, sum_or_zero
 from watchlake.functions.events import is_type
-from watchlake.functions.times import seconds_between
+from watchlake.functions.times import at, seconds_between
+from watchlake.operators.copies import clean
+from watchlake.operators.matching import join_on_equal, matching
 from watchlake.operators.percentiles import exact_percentiles
 from watchlake.schemas import (
     DEVICES,
@@ -65,6 +67,31 @@ def quality_checks(silver: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(bronze: DataFrame, silver: DataFrame, mark: datetime | None) -> DataFrame:
+    """Per bronze run, what became of its rows. ``missed_rows`` call for a recovery.
+
+    A row is pending if it was ingested after silver's ``mark``. Any other is unfit for silver, or a
+    copy of an event that silver has, or was missed.
+    """
+    is_consumed = F.coalesce(F.col("bronze_ingested_at") <= at(mark), F.lit(False))
+    totals = bronze.groupBy(_RUN).agg(
+        F.count("*").alias("bronze_rows"), F.count_if(~is_consumed).alias("pending_rows")
+    )
+    due = materialize(clean(bronze.where(is_consumed)).groupBy(*EVENT_KEY, _RUN).count())
+    arrived = matching(silver.select(*EVENT_KEY), due.select(*EVENT_KEY).distinct()).distinct()
+    outcomes = (
+        join_on_equal(due, arrived.withColumn("arrived", F.lit(True)), EVENT_KEY, "left")
+        .groupBy(_RUN)
+        .agg(
+            F.sum(F.when(known("arrived"), F.col("count"))).alias("arrived_rows"),
+            F.sum(F.when(F.isnull("arrived"), F.col("count"))).alias("missed_rows"),
+        )
+    )
+    explained = F.col("pending_rows") + F.col("arrived_rows") + F.col("missed_rows")
+    runs = totals.join(outcomes, _RUN, "left").fillna(0)
+    return runs.withColumn("unfit_rows", F.col("bronze_rows") - explained)
+
+
 def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per title and ``problem``, the events that disagree with the content catalog."""
     entries = catalog.select("content_id", F.struct("content_title", "genre").alias("entry"))

@@ -20,7 +20,12 @@ def stream_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _lines(file_stream(spark), landing_dir)
 
 
-def source_file(landing_dir: str) -> Column:
+def file_name(path: Column | str) -> Column:
+    """The last part of a path."""
+    return F.substring_index(path, "/", -1)
+
+
+def _source_file(landing_dir: str) -> Column:
     """The path of the delivery that a row scanned from ``landing_dir`` came from."""
     uri = F.col("_metadata.file_path")
     folder = F.substring(uri, 1, F.length(uri) - F.length("_metadata.file_name") - 1)
@@ -29,11 +34,6 @@ def source_file(landing_dir: str) -> Column:
     return F.when(is_part, _decoded(folder)).otherwise(_decoded(uri)).alias("source_file")
 
 
-def file_name(path: Column | str) -> Column:
-    """The last part of a path."""
-    return F.substring_index(path, "/", -1)
-
-
 def _decoded(uri: Column) -> Column:
     # In a path, a plus sign stands for itself and not for a space.
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -43,6 +43,6 @@ def _decoded(uri: Column) -> Column:
 def _lines(reader, landing_dir: str) -> DataFrame:
     return (
         reader.text(landing_dir, recursiveFileLookup=True)
-        .select(source_file(landing_dir), F.col("value").alias("raw_line"))
+        .select(_source_file(landing_dir), F.col("value").alias("raw_line"))
         .withColumn("file_name", file_name("source_file"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchlake.features import daily
 from watchlake.functions.events import event_date
-from watchlake.functions.times import EPOCH, at
+from watchlake.functions.times import EPOCH, at, utc_now
 from watchlake.operators import copies
 from watchlake.operators.matching import join_on_equal
 from watchlake.plans import bronze, gold, silver
@@ -82,18 +82,22 @@ class LandingToGold(StreamJob):
 
     A row counts as ingested when its file arrived, by the listing at ``listing_path``, so the order
     in which files are read does not matter. A file that is not listed loses against all others.
+    Without a listing, a row counts as ingested when it is read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, listing_path: str):
+    def __init__(self, spark: SparkSession, root: str, listing_path: str | None = None):
         super().__init__(spark, root)
         self.lake = Lake(spark, root)
-        self.listing = Table(spark, listing_path, LANDING_FILES)
+        self.listing_path = listing_path
 
     def fold(self, rows: DataFrame, load: int) -> None:
         lake = self.lake
-        lines = rows.join(self.listing.read(), "file_name", "left")
-        arrival = F.coalesce("arrived_at", at(EPOCH))
-        lake.bronze.append_once(bronze.bronze_rows(lines, str(uuid.uuid4()), arrival), load)
+        arrival = at(utc_now())
+        if self.listing_path:
+            listing = Table(self.spark, self.listing_path, LANDING_FILES).read()
+            rows = rows.join(listing, "file_name", "left")
+            arrival = F.coalesce("arrived_at", at(EPOCH))
+        lake.bronze.append_once(bronze.bronze_rows(rows, str(uuid.uuid4()), arrival), load)
 
         landed = lake.bronze.load(load).read()
         lake.quarantine.append_once(copies.unfit(landed), load)

@@ -34,15 +34,16 @@ class RevisedTable:
     A load appends its new rows with ``change`` +1 and the rows they replace with -1, so consumers
     can follow the changes and no load touches an earlier one's files. Every ``snapshot_every``
     loads one holds the whole table, and readers start from there. Rows are sorted by the ``day``
-    they are filed under, which lets a load skip the days it cannot affect.
+    they are filed under, if any, which lets a load skip the days it cannot affect.
     """
 
     snapshot_every = 48
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
-        self.log = LoadTable(spark, path, declare(schema, day=INT, change=LONG), cluster_by="day")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column | None):
+        logged = declare(schema, day=INT, change=LONG)
+        self.log = LoadTable(spark, path, logged, cluster_by=None if day is None else "day")
         self._columns = schema.names
-        self._day = day.cast(INT)
+        self._day = F.lit(day).cast(INT)
 
     def read(self) -> DataFrame:
         """The rows that stand after the last finished load."""

@@ -71,7 +71,7 @@ class InactivityAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, clock: datetime | None = None):
         super().__init__(spark, root)
         self.clock = clock
-        self.spells = RevisedTable(spark, f"{root}/spells", self.SCHEMA, day=F.lit(None))
+        self.spells = RevisedTable(spark, f"{root}/spells", self.SCHEMA, day=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         abandoned_at = F.when(is_type(ABANDON), F.col("event_ts")).alias("last_abandon_ts")
