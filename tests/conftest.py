@@ -6,21 +6,13 @@ import pytest
 
 from tests import awkward
 from watchlake.plans.lake import Lake
-from watchlake.session import build_session
+from watchlake.session import build_session, single_machine
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session("watchlake tests", settings)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("watchlake tests", single_machine(8) | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -25,7 +25,7 @@ from watchlake.plans.lake import Lake
 from watchlake.quality import queries as quality_queries
 from watchlake.recommend import queries as recommend_queries
 from watchlake.reports import queries as report_queries
-from watchlake.session import build_session
+from watchlake.session import build_session, single_machine
 from watchlake.sources import landing
 from watchlake.streaming import queries as stream_queries
 from watchlake.streaming.layers import LandingToGold
@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("watchlake").setLevel(logging.INFO)
-    return options.run(build_session(f"watchlake {options.command}"), options) or 0
+    settings = single_machine(options.cores) if options.cores else None
+    return options.run(build_session(f"watchlake {options.command}", settings), options) or 0
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -82,7 +83,8 @@ def _gold(spark: SparkSession, options: Options) -> None:
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Run bronze, silver and gold in order, trying a failed stage once more."""
-    print(daily_run.run_all(Lake(spark, options.lake), options.landing, options.retry_delay))
+    lake = Lake(spark, options.lake)
+    print(daily_run.run_all(lake, options.landing, options.retry_delay, options.incremental))
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
@@ -145,6 +147,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("watchlake", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this machine, tuned for so many cores")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def job(name: str, run: Callable, reads_files: bool = False) -> Callable:
@@ -156,12 +159,14 @@ def _parser() -> argparse.ArgumentParser:
         return command.add_argument
 
     prefix = {"default": "", "help": "text in front of the namespaces' names"}
+    incremental = {"action": "store_true", "help": "refresh gold only for users with new events"}
     job("bronze", _bronze, reads_files=True)
     option = job("silver", _silver)
     option("--append", action="store_true", help="do not merge with the stored events")
     option = job("gold", _gold)
-    option("--incremental", action="store_true", help="refresh only the users with new events")
+    option("--incremental", **incremental)
     option = job("run", _run, reads_files=True)
+    option("--incremental", **incremental)
     option("--retry-delay", type=float, default=600, help="seconds before the second try")
     job("preview", _preview)
     job("recover", _recover)
@@ -181,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     queries = query.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, function in available_queries().items():
-        command = queries.add_parser(name, help=function.__doc__, description=function.__doc__)
+        description = inspect.getdoc(function)
+        command = queries.add_parser(name, help=description.split("\n")[0], description=description)
         _add_query_options(command, function)
     return parser
 

@@ -10,71 +10,121 @@ from watchlake.sources.outputs import publish
 
 
 def gold_daily_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of gold that later days never change: each user's figures for each day."""
+    """The part of gold that later days never change: each user's figures for each day.
+
+    These are watch time, different titles, completions, abandons and the churn flag.
+    """
     return daily.daily_figures(daily.activity(inputs.silver(spark, data_dir)))
 
 
 def gold_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's all-time top genre with its share of their watch time."""
+    """Each user's all-time top genre with its share of their watch time.
+
+    The smallest genre name wins a tie. Without a positive total, the share is 0.
+    """
     return genres.top_genre(inputs.silver(spark, data_dir))
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's watch time, share and rank for every genre."""
+    """Each user's watch time, share and rank for every genre.
+
+    Gold keeps only the first of these rows. Events without a genre count as one more genre, and all
+    shares are 0 for a user whose total is not positive.
+    """
     return genres.genre_affinity(inputs.silver(spark, data_dir))
 
 
 def user_genre_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre shares as one fixed-width row per user."""
+    """Genre shares as one fixed-width row per user.
+
+    Models need the same columns for everyone: one per listed genre, and one for all other or
+    missing genres. Only positive watch time counts.
+    """
     return genres.genre_share_columns(inputs.silver(spark, data_dir))
 
 
 def user_decayed_genre_affinity(
     spark: SparkSession, data_dir: str, before: datetime = datetime(2025, 3, 31)
 ) -> DataFrame:
-    """Genre shares that favour recent viewing."""
+    """Genre shares that favour recent viewing.
+
+    Watch time loses half its weight every two weeks, so a new taste overtakes an old one. Each user
+    and genre also gets the day it was last watched.
+    """
     return genres.decayed_genre_affinity(inputs.silver(spark, data_dir), before)
 
 
 def user_top_genre_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's top genre as it stood on each active day."""
+    """Each user's top genre as it stood on each active day.
+
+    Gold writes today's top genre on all past rows. These rows use only events up to their own day,
+    and so are the ones to train on.
+    """
     return genres.top_genre_to_date(inputs.silver(spark, data_dir))
 
 
 def churn_risk_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn flag over a trailing week, with the length of its streak."""
+    """The churn flag over a trailing week, with the length of its streak.
+
+    A single bad evening sets gold's daily flag. Here a user is flagged on an active day only if
+    they finished nothing in seven days and gave up on something. The streak counts active days.
+    """
     return history.trailing_churn_risk(inputs.silver(spark, data_dir))
 
 
 def user_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 7-day and 28-day watch time, variety and activity."""
+    """Trailing 7-day and 28-day watch time, variety and activity.
+
+    There is one row per user and active day. Windows span calendar days and end with the row's own,
+    and a title counts once per window however often it was seen.
+    """
     return history.rolling_features(inputs.silver(spark, data_dir))
 
 
 def user_lifetime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user over their whole history."""
+    """One row per user over their whole history.
+
+    It holds their first and last event, active days, watch time, titles, completion rate and most
+    used device. Events without a time still count toward the totals.
+    """
     return history.lifetime_profile(inputs.silver(spark, data_dir))
 
 
 def user_title_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-by-title feedback table."""
+    """The user-by-title feedback table.
+
+    Recommenders learn from it: starts, outcomes, positive watch time and the latest event of each
+    pair, and the title's share of that user's watch time.
+    """
     return titles.interactions(inputs.silver(spark, data_dir))
 
 
 def title_daily_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replace the table of daily title features."""
+    """Replace the table of daily title features.
+
+    One row per title and day holds its viewers, those who met it for the first time, watch time,
+    starts, outcomes and completion rate. Name and genre are the catalog's, not the players'.
+    """
     catalog = inputs.read(spark, data_dir, "content_catalog")
     days = titles.title_days(inputs.silver(spark, data_dir), catalog)
     return publish(days, out, partition_by="event_date")
 
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions, which an hour of silence separates."""
+    """Each user's sessions, which an hour of silence separates.
+
+    Sessions are numbered per user and can span midnight. Each has its first and last time, events,
+    watch time, different titles and outcomes.
+    """
     return sessions.sessions(inputs.silver(spark, data_dir))
 
 
 def playback_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single plays with their outcome, pauses and watch time."""
+    """Single plays with their outcome, pauses and watch time.
+
+    A play runs from a start to the user's first completion or abandonment of that title, and stays
+    open if there is none before the next start. Copies of an event count once.
+    """
     return plays.plays(inputs.silver(spark, data_dir))
 
 
@@ -84,12 +134,20 @@ def serving_latest_features(
     published_on: date = date(2025, 3, 31),
     out: str | None = None,
 ) -> DataFrame:
-    """Replace the serving table, which holds each user's most recent gold row."""
+    """Replace the serving table, which holds each user's most recent gold row.
+
+    Only days that ended before ``published_on`` qualify. ``age_days`` tells the serving layer how
+    old the figures are.
+    """
     gold = daily.user_features(inputs.silver(spark, data_dir))
     return publish(serving.latest_features(gold, published_on), out)
 
 
 def serving_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request with the features that were final when it was made."""
+    """Each logged request with the features that were final when it was made.
+
+    A request gets the figures of the user's last active day before its own day, so nothing from its
+    future leaks in. Without such a day it keeps nulls. A request logged twice gives one row.
+    """
     requests = inputs.read(spark, data_dir, "feature_requests").distinct()
     return serving.figures_as_of(requests, gold_daily_watch(spark, data_dir), "requested_at")

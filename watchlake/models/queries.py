@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def churn_flag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the daily churn flag foretold real cancellations, per label date."""
+    """How well the daily churn flag foretold real cancellations, per label date.
+
+    Each labelled user is judged by the flag of their last active day before the label. The result
+    is a confusion matrix with precision and recall: the baseline for a churn model.
+    """
     labels = inputs.read(spark, data_dir, "churn_labels")
     return churn.backtest_flag(inputs.silver(spark, data_dir), labels)
 
@@ -29,7 +33,11 @@ def churn_model_scores(
     scored_from: date = date(2025, 3, 31),
     model_path: str | None = None,
 ) -> DataFrame:
-    """Train and save a churn model, and score the current subscribers with the saved copy."""
+    """Train and save a churn model, and score the current subscribers with the saved copy.
+
+    A logistic regression on recent viewing learns from the labels before ``scored_from``. Features
+    never use events from the label's date on.
+    """
     labels = inputs.read(spark, data_dir, "churn_labels")
     model_path = model_path or new_folder(spark, "churn-model")
     scored = churn.train_and_score(inputs.silver(spark, data_dir), labels, scored_from, model_path)
@@ -39,7 +47,11 @@ def churn_model_scores(
 
 
 def completion_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion rates of users and of titles, each corrected for the other."""
+    """Completion rates of users and of titles, each corrected for the other.
+
+    A raw rate blames a user for picking dull titles, and a title for drawing impatient users. Rates
+    with few outcomes are pulled toward the overall mean.
+    """
     return completion.fit_biases(inputs.silver(spark, data_dir)).adjusted_rates()
 
 
@@ -49,7 +61,10 @@ def completion_model_scores(
     scored_from: datetime = datetime(2025, 3, 17),
     out: str | None = None,
 ) -> DataFrame:
-    """How likely each later play was to be finished, judged from earlier plays alone."""
+    """How likely each later play was to be finished, judged from earlier plays alone.
+
+    The score combines the user's and the title's tendency to finish. Unknown ones count as average.
+    """
     scored = publish(completion.train_and_score(inputs.silver(spark, data_dir), scored_from), out)
     quality = area_under_roc(scored, "completion_probability", "completed")
     log.info("Completion model: area under the ROC curve %s", quality)
@@ -62,7 +77,11 @@ def title_recommender(
     history_before: datetime = datetime(2025, 3, 17),
     out: str | None = None,
 ) -> DataFrame:
-    """Replace the serving table of ten unseen titles per user."""
+    """Replace the serving table of ten unseen titles per user.
+
+    The model learns from the views before ``history_before``, and its hit rate is measured on the
+    later ones.
+    """
     silver = inputs.silver(spark, data_dir)
     is_history = F.col("event_ts") < at(history_before)
     views = materialize(audiences(silver.where(is_history)))
@@ -73,7 +92,11 @@ def title_recommender(
 
 
 def viewer_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Assign each user to one of eight segments, and store the segments' centres and sizes."""
+    """Assign each user to one of eight segments, and store the segments' centres and sizes.
+
+    Segments are k-means clusters of genre shares. A user's distance to the centre shows how typical
+    they are of theirs.
+    """
     learned = segments.learn_segments(inputs.silver(spark, data_dir))
     publish(learned.centres, out)
     return learned.members
@@ -82,7 +105,11 @@ def viewer_segments(spark: SparkSession, data_dir: str, out: str | None = None)
 def watch_time_forecast(
     spark: SparkSession, data_dir: str, week_start: date = date(2025, 3, 24)
 ) -> DataFrame:
-    """Each user's predicted hours in the week from ``week_start``."""
+    """Each user's predicted hours in the week from ``week_start``.
+
+    The model sees nothing from that week on. Its error is logged beside those of repeating the last
+    week and of a constant.
+    """
     forecasts = forecast.forecast(inputs.silver(spark, data_dir), week_start)
     errors = forecast.errors(forecasts)
     log.info("Watch time forecast: root mean square log errors %s", errors)
@@ -90,7 +117,11 @@ def watch_time_forecast(
 
 
 def title_embeddings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replace the table of title vectors."""
+    """Replace the table of title vectors.
+
+    Titles with at least five starts get 16 numbers of length 1, close together where audiences
+    overlap. The catalog's genre is added for inspection only and plays no part in learning.
+    """
     genres = inputs.read(spark, data_dir, "content_catalog").select("content_id", "genre")
     vectors = embeddings.title_vectors(inputs.silver(spark, data_dir))
     labelled = vectors.join(genres, "content_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchlake.operators.lookups import is_small, lookup_table
 from watchlake.operators.overlap import Match, similar_sets
 from watchlake.operators.ranking import first_unseen, numbered, top_per_group
+from watchlake.operators.tasks import spread
 from watchlake.sources.scratch import materialize
 
 NEIGHBOURHOOD = Match(min_shared=3, top=20)
@@ -59,9 +60,7 @@ def _votes(watched: DataFrame, model: DataFrame) -> DataFrame:
         return watched.join(model.hint("merge"), "watched")
     # Votes outnumber views twenty to one, so bring a user's views together and not their votes.
     # No user has more of either than the model has rows.
-    cores = watched.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, int(watched.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return watched.repartition(parts, "user_id").join(F.broadcast(model), "watched")
+    return spread(watched, "user_id").join(F.broadcast(model), "watched")
 
 
 def _best(votes: DataFrame, count: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.lookups import lookups_like
+from watchlake.operators.lookups import lookup_table, lookups_like
 from watchlake.operators.matching import join_on_equal
 from watchlake.sources.scratch import materialize, materialize_measuring
 
@@ -56,7 +56,7 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """What each target gets from each source in a step: ``base`` plus a ``share`` of its rank."""
     size = max(nodes.count(), 1)
     spreader = F.lit(None).cast(nodes.schema["node"].dataType)
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    outgoing = lookup_table(links.groupBy("source").agg(F.sum("weight").alias("total")))
     followed = links.join(outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )

@@ -16,6 +16,15 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on_equal(rows, keys, keys.columns, "left_anti")
 
 
+def keys_found(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``keys`` that occur in ``rows``, each once.
+
+    Repeats are thinned out before any shuffle. If ``keys`` can be broadcast, Spark moves the join
+    even before that, and only the matches are shuffled.
+    """
+    return matching(rows.select(keys.columns).distinct(), keys)
+
+
 def join_on_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same names, keeping the left side's copy of them."""
     renamed = {name: f"_right_{name}" for name in on}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.running import BlockedOrder
 
 _BLOCK_BITS = 12
@@ -17,7 +18,7 @@ def exact_percentiles(
     gathers a whole group in one buffer, whereas this one walks the histogram in blocks.
     """
     ascending = BlockedOrder([group], [value], F.shiftright(value, _BLOCK_BITS))
-    totals = histogram.groupBy(group).agg(F.sum("count").alias("_total"))
+    totals = lookup_table(histogram.groupBy(group).agg(F.sum("count").alias("_total")))
     reached = (F.col("_smaller") + F.col("count")) * 100
     picks = [
         F.min(F.when(reached >= F.col("_total") * percent, F.col(value))).alias(name)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.operators.tasks import spread
 from watchlake.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row below it.
 _ROW_BITS = 33
+_PAGE = 1024
 
 
 def top_per_group(
@@ -53,12 +55,14 @@ def first_unseen(
     ``viewers`` gives each ``user_id`` one chart, ``charts`` ranks each chart's ``content_id`` from
     0 in ``chart_rank``, and ``seen`` has each user and title once. A viewer who has seen n titles
     finds the answer among the first n + ``count``, so the work grows with ``seen`` and not with
-    viewers times titles.
+    viewers times titles. It is done in pages of the chart, so that tasks can share an avid viewer.
     """
-    last_rank = F.coalesce("count", F.lit(0)) + count - 1
-    ranks = F.explode(F.sequence(F.lit(0).cast("long"), last_rank))
+    last_rank = F.zeroifnull("count") + count - 1
+    pages = F.explode(F.sequence(F.lit(0).cast("long"), last_rank, F.lit(_PAGE).cast("long")))
+    ranks = F.explode(F.sequence("page", F.least(F.col("page") + _PAGE - 1, last_rank)))
+    needs = viewers.join(seen.groupBy("user_id").count(), "user_id", "left")
     candidates = (
-        viewers.join(seen.groupBy("user_id").count(), "user_id", "left")
+        spread(needs.withColumn("page", pages), "user_id", "page")
         .select(*viewers.columns, ranks.alias("chart_rank"))
         .join(charts, [*chart, "chart_rank"])
     )

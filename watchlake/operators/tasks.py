@@ -1,8 +1,16 @@
-"""Support for the few operators that run NumPy inside their tasks."""
+"""Support for the few steps whose tasks do much more work than their input suggests."""
 
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` over all cores. Going by bytes, Spark would use too few tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
 
 
 def ship_by_value(module: str) -> None:

@@ -23,8 +23,10 @@ class DailyRun:
     gold: gold.GoldRun
 
 
-def run_all(lake: Lake, landing_dir: str, retry_delay_seconds: float = 0) -> DailyRun:
-    """Land the new files, merge the backlog into silver and rebuild gold.
+def run_all(
+    lake: Lake, landing_dir: str, retry_delay_seconds: float = 0, incremental: bool = False
+) -> DailyRun:
+    """Land the new files, merge the backlog into silver, and rebuild or else refresh gold.
 
     A stage that fails is tried once more. If it fails again, its error is raised and no later
     stage runs.
@@ -41,5 +43,5 @@ def run_all(lake: Lake, landing_dir: str, retry_delay_seconds: float = 0) -> Dai
     return DailyRun(
         attempt("bronze", lambda: bronze.ingest(lake, landing_dir)),
         attempt("silver", lambda: silver.merge_new(lake)),
-        attempt("gold", lambda: gold.rebuild(lake)),
+        attempt("gold", lambda: gold.refresh(lake) if incremental else gold.rebuild(lake)),
     )

@@ -50,9 +50,7 @@ class Change:
 def rebuild(lake: Lake, silver: DataFrame | None = None) -> GoldRun:
     """Replace gold by the features of all of silver, which defaults to the lake's own table."""
     silver = lake.silver() if silver is None else silver
-    run = GoldRun(lake.gold.replace(daily.user_features(silver)))
-    log.info("%s", run)
-    return run
+    return _report(lake.gold.replace(daily.user_features(silver)))
 
 
 def refresh(lake: Lake) -> GoldRun:
@@ -76,7 +74,9 @@ def refresh(lake: Lake) -> GoldRun:
 def start_refreshing(lake: Lake, silver: DataFrame) -> GoldRun:
     """Rebuild gold together with the summary that :func:`refresh_for` relies on."""
     lake.genre_days.replace(_genre_days(silver))
-    return rebuild(lake, silver)
+    top = genres.top_genre(lake.genre_days.read())
+    features = daily.with_top_genre(daily.daily_figures(daily.activity(silver)), top)
+    return _report(lake.gold.replace(features))
 
 
 def refresh_for(lake: Lake, silver: DataFrame, change: Change) -> GoldRun:
@@ -104,9 +104,7 @@ def apply_change(
 
     affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
     bystanders = without(stored.where(affected), change.users)
-    run = GoldRun(gold.rewrite(bystanders.unionByName(refreshed)))
-    log.info("%s", run)
-    return run
+    return _report(gold.rewrite(bystanders.unionByName(refreshed)))
 
 
 def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
@@ -140,5 +138,10 @@ def preview(gold: DataFrame, rows: int = 20) -> DataFrame:
     return gold.orderBy(*map(F.asc_nulls_last, USER_DAY)).limit(rows)
 
 
+def _report(rows: int) -> GoldRun:
+    log.info("%s", GoldRun(rows))
+    return GoldRun(rows)
+
+
 def _genre_days(silver: DataFrame) -> DataFrame:
     return silver.groupBy("user_id", "genre", "event_date").agg(*sums("watch_seconds"))

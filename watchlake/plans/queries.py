@@ -17,28 +17,44 @@ from watchlake.sources.scratch import materialize, new_folder
 
 
 def silver_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from all of bronze, and return it."""
+    """Build silver from all of bronze, and return it.
+
+    This is the first run, without a mark. Times become UTC, missing devices become ``unknown``, and
+    each event keeps its newest copy. Rows with an unreadable time go to the quarantine.
+    """
     lake = Lake.scratch(spark)
     silver.append_new(lake, inputs.bronze(spark, data_dir))
     return lake.silver().select(*SILVER.names)
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the bronze rows after the mark to silver, and return all of silver."""
+    """Append the bronze rows after the mark to silver, and return all of silver.
+
+    Copies are removed only among the new rows. That spares reading the stored events, at the price
+    that an event which an earlier run delivered is stored again.
+    """
     lake = _working_copy(spark, data_dir, by_date=False)
     silver.append_new(lake, inputs.bronze(spark, data_dir))
     return lake.silver().select(*SILVER.names)
 
 
 def silver_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the bronze rows after the mark into silver, and return all of silver."""
+    """Merge the bronze rows after the mark into silver, and return all of silver.
+
+    Each delivered event ends up with exactly one row, its newest copy across all runs, so that a
+    redelivery cannot inflate gold. Stored rows of other events are left as they are.
+    """
     lake = _working_copy(spark, data_dir, by_date=True)
     silver.merge_new(lake, inputs.bronze(spark, data_dir))
     return lake.silver().select(*SILVER.names)
 
 
 def silver_change_stream_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume bronze as a change stream into the typed silver table, and return that."""
+    """Consume bronze as a change stream into the typed silver table, and return that.
+
+    Each load, that is all rows with one ingestion time, is deduplicated by itself, even if the
+    stream delivers it in parts. The stream's checkpoint takes the place of a mark.
+    """
     tables = warehouse.Warehouse.scratch(spark)
     bronze = inputs.stream(spark, data_dir, "bronze_events")
     warehouse.start_silver_task(tables, bronze).awaitTermination()
@@ -46,13 +62,21 @@ def silver_change_stream_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the events that silver's mark has skipped, and return them."""
+    """Add the events that silver's mark has skipped, and return them.
+
+    A slow bronze run can commit after silver has moved past its ingestion time, and no later run
+    would look at its rows. Stored events and the mark do not change.
+    """
     lake = _working_copy(spark, data_dir, by_date=True)
     return repairs.recover_missed(lake, inputs.bronze(spark, data_dir))
 
 
 def silver_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite silver with one row per event, and return it."""
+    """Rewrite silver with one row per event, and return it.
+
+    This cleans up after appending runs, and lays the table out by event date so that later runs can
+    merge into it. Rows without a time move to a quarantine.
+    """
     lake = Lake.scratch(spark)
     lake.adopt_silver(inputs.silver(spark, data_dir), by_date=True)
     repairs.remove_repeats(lake)
@@ -62,7 +86,11 @@ def silver_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_roll_back_runs(
     spark: SparkSession, data_dir: str, day: date = date(2025, 3, 12)
 ) -> DataFrame:
-    """Undo the ingestion runs of one day in silver and gold, and return what each date lost."""
+    """Undo the ingestion runs of one day in silver and gold, and return what each date lost.
+
+    Rows are found by their run id, so copies of the same events from sound runs stay. The result
+    has one row for each event date that lost any, with what is left of it in both tables.
+    """
     lake = Lake.scratch(spark)
     lake.adopt_silver(inputs.silver(spark, data_dir), by_date=True)
     gold.rebuild(lake)
@@ -70,26 +98,40 @@ def silver_roll_back_runs(
 
 
 def gold_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored table of daily user features, and return it."""
+    """Rebuild the stored table of daily user features, and return it.
+
+    One row per user and day holds watch time, different titles, completions, abandons, the churn
+    flag, and the user's all-time top genre with its share. All earlier rows are replaced.
+    """
     lake = Lake.scratch(spark)
     gold.rebuild(lake, inputs.silver(spark, data_dir))
     return lake.gold.read()
 
 
 def gold_user_features_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the view ``user_features``, which looks at the silver files anew in every query."""
+    """Create the view ``user_features``, which looks at the silver files anew in every query.
+
+    It is never stale but costs a pass over silver each time. Unlike the gold table it has no
+    affinity score, ranks genres by their seconds and gives the day as a time.
+    """
     files = catalog.quoted("parquet", inputs.location(data_dir, "silver_events"))
     return views.create_feature_view(spark, "user_features", files)
 
 
 def gold_masked_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the view ``user_features_masked``, which shows no raw user id."""
+    """Create the view ``user_features_masked``, which shows no raw user id.
+
+    Analysts get every gold row with the SHA-256 digest of the id, which still tells users apart.
+    """
     user_features(inputs.silver(spark, data_dir)).createOrReplaceTempView("gold_features")
     return views.create_masked_view(spark, "user_features_masked", "gold_features")
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty feature rows."""
+    """The first twenty feature rows.
+
+    They are ordered by user and date, so that looking twice shows the same rows.
+    """
     return gold.preview(user_features(inputs.silver(spark, data_dir)))
 
 
@@ -99,7 +141,11 @@ def gold_as_of_ingest(
     moment: datetime = datetime(2025, 3, 17, 6),
     out: str | None = None,
 ) -> DataFrame:
-    """Store gold as it stood at an earlier moment in a table of its own."""
+    """Store gold as it stood at an earlier moment in a table of its own.
+
+    Only rows ingested up to ``moment`` count, also toward the top genre. This reproduces what a
+    model saw when it was trained.
+    """
     snapshot = gold.as_of(inputs.silver(spark, data_dir), moment)
     return publish(snapshot, out, partition_by="event_date")
 
@@ -110,12 +156,19 @@ def gold_change_feed(
     since: datetime = datetime(2025, 3, 31),
     out: str | None = None,
 ) -> DataFrame:
-    """Store the gold rows that the loads from ``since`` onward inserted or changed."""
+    """Store the gold rows that the loads from ``since`` onward inserted or changed.
+
+    Consumers apply these to their copy instead of reading all of gold. Since the top genre spans
+    all time, one new event can update all of a user's rows.
+    """
     return publish(gold.changes_since(inputs.silver(spark, data_dir), since), out)
 
 
 def catalog_register_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
-    """Load the three layers into catalog tables, and return each table's totals."""
+    """Load the three layers into catalog tables, and return each table's totals.
+
+    Rows, users and watch time are read back by table name, to be compared with the folders.
+    """
     layers = inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir)
     registration.register_layers(*layers, new_folder(spark, "catalog"), prefix)
     return materialize(registration.layer_totals(spark, prefix))

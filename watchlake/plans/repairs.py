@@ -16,7 +16,7 @@ from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import matching, without
+from watchlake.operators.matching import keys_found, without
 from watchlake.plans import gold
 from watchlake.plans.lake import GOLD_JOB, SILVER_JOB, Lake
 from watchlake.schemas import EVENT_KEY, SILVER
@@ -49,8 +49,7 @@ def recover_missed(lake: Lake, bronze: DataFrame | None = None) -> DataFrame:
     passed = bronze.where(F.col("bronze_ingested_at") <= at(mark.last_ingested_at))
     events = materialize(copies.one_copy(copies.clean(passed)).select(*SILVER.names, event_date()))
     stored = lake.silver().where(within("event_date", values_of(events, "event_date")))
-    arrived = matching(stored.select(*EVENT_KEY), events.select(*EVENT_KEY)).distinct()
-    missed = materialize(without(events, arrived))
+    missed = materialize(without(events, keys_found(stored, events.select(*EVENT_KEY))))
     lake.marks.reset(GOLD_JOB)
     if lake.silver_by_batch.loads():
         recovered = lake.silver_by_batch.load(mark.run_number).append(missed)

@@ -13,45 +13,77 @@ from watchlake.sources.tables import Table
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Set aside the landed lines that cannot become events, and return the quarantine table."""
+    """Set aside the landed lines that cannot become events, and return the quarantine table.
+
+    A line is rejected if it is no JSON object, if its watch time is no integer, or if its time is
+    missing or unreadable. Counts per reason are logged, and a rerun adds nothing.
+    """
     table = Table(spark, out or new_folder(spark, "quarantine"), REJECTED_LINES)
     landing.quarantine(inputs.read(spark, data_dir, "landing_lines"), table)
     return table.read()
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types in the landed JSON, against the declared schema."""
+    """The fields and types in the landed JSON, against the declared schema.
+
+    The declared schema silently ignores a new or renamed field. This shows each name and type with
+    its lines and files, and the first file that had it.
+    """
     return landing.schema_drift(inputs.read(spark, data_dir, "landing_lines"))
 
 
 def bronze_pending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What waits for each consumer of bronze."""
+    """What waits for each consumer of bronze.
+
+    Per job, it counts the rows and runs after the job's mark and gives the mark that a run would
+    save. A scheduler can skip the jobs that have nothing to do.
+    """
     marks = inputs.read(spark, data_dir, "job_watermarks")
     return bronze.pending_slices(inputs.bronze(spark, data_dir), marks)
 
 
 def bronze_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingestion run's unreadable, superseded and kept rows."""
+    """Each ingestion run's unreadable, superseded and kept rows.
+
+    The three add up to what the run ingested, which explains why silver is smaller than bronze.
+    Files that an earlier run had already loaded are counted too.
+    """
     return bronze.run_audit(inputs.bronze(spark, data_dir))
 
 
 def bronze_redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events whose delivered copies disagree."""
+    """The events whose delivered copies disagree.
+
+    For these, the rule that picks a copy decides the features. Each comes with its numbers of
+    copies, versions and runs, and its smallest, greatest and kept watch time.
+    """
     return bronze.redelivery_conflicts(inputs.bronze(spark, data_dir))
 
 
 def bronze_batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each six-hour delivery slot, and whether it reached bronze."""
+    """Each six-hour delivery slot, and whether it reached bronze.
+
+    Slots without rows are listed as missing, since a lost batch would otherwise look like a quiet
+    night.
+    """
     return bronze.batch_completeness(inputs.bronze(spark, data_dir))
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingestion run's failures of the event schema's expectations."""
+    """Each ingestion run's failures of the event schema's expectations.
+
+    Every run gets a row for each of nine checks: missing ids or time, a time after the ingestion,
+    unknown types or devices, impossible watch time, and repeated events.
+    """
     return silver.quality_checks(inputs.silver(spark, data_dir))
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each bronze run's rows wait, reached silver, were unfit for it or were missed."""
+    """Whether each bronze run's rows wait, reached silver, were unfit for it or were missed.
+
+    Missed rows lie behind silver's mark although silver lacks their event. If there are any, run
+    the recovery.
+    """
     marks = inputs.read(spark, data_dir, "job_watermarks").where(F.col("job_name") == SILVER_JOB)
     mark = marks.agg(F.max("last_ingested_at")).first()[0]
     layers = inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir)
@@ -59,37 +91,63 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles whose events disagree with the content catalog."""
+    """The titles whose events disagree with the content catalog.
+
+    A title can be unknown to the catalog, or be sent with another name or genre. Wrong genres end
+    up in users' top genre, so each problem is weighed by rows, users and watch time.
+    """
     catalog = inputs.read(spark, data_dir, "content_catalog")
     return silver.catalog_mismatches(inputs.silver(spark, data_dir), catalog)
 
 
 def silver_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each device's events arrive."""
+    """How late each device's events arrive.
+
+    Exact percentiles of the time from event to ingestion tell how long a day's features keep
+    changing. Negative delays reveal clocks that run ahead.
+    """
     return silver.arrival_delay(inputs.silver(spark, data_dir))
 
 
 def gold_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion runs and files behind each gold row."""
+    """The ingestion runs and files behind each gold row.
+
+    One row per user, day and run leads from a suspicious figure back to the files to inspect.
+    """
     return gold.row_lineage(inputs.silver(spark, data_dir))
 
 
 def gold_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows that copies in silver inflate."""
+    """The gold rows that copies in silver inflate.
+
+    Each user day with a repeated event shows its watch time and outcomes as stored, and as they
+    would be with one copy per event.
+    """
     return gold.double_counts(inputs.silver(spark, data_dir))
 
 
 def gold_top_genre_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's gold rows carry a top genre that only later viewing brought about."""
+    """How many of each day's gold rows carry a top genre that only later viewing brought about.
+
+    The higher this share, the more a model that is trained on gold learns from the future.
+    """
     return gold.top_genre_leakage(inputs.silver(spark, data_dir))
 
 
 def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often serving knew less than a lookup for training later finds."""
+    """How often serving knew less than a lookup for training later finds.
+
+    Per day of requests, it counts those for which all, part or none of the events behind their
+    features had been ingested.
+    """
     requests = inputs.read(spark, data_dir, "feature_requests")
     return gold.serving_skew(inputs.silver(spark, data_dir), requests)
 
 
 def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each daily feature's distribution moves from week to week."""
+    """How far each daily feature's distribution moves from week to week.
+
+    ``drift`` runs from 0 for equal histograms to 1 for disjoint ones, and is null after a week
+    without rows. A jump points to a broken feed or a model that needs training again.
+    """
     return gold.weekly_drift(gold_daily_watch(spark, data_dir))

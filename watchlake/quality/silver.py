@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero
+from watchlake.functions.columns import known, sum_or_zero, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at, seconds_between
 from watchlake.operators.copies import clean
-from watchlake.operators.matching import join_on_equal, matching
+from watchlake.operators.lookups import is_small
+from watchlake.operators.matching import join_on_equal, keys_found
 from watchlake.operators.percentiles import exact_percentiles
 from watchlake.schemas import (
     DEVICES,
@@ -78,7 +79,7 @@ def reconciliation(bronze: DataFrame, silver: DataFrame, mark: datetime | None)
         F.count("*").alias("bronze_rows"), F.count_if(~is_consumed).alias("pending_rows")
     )
     due = materialize(clean(bronze.where(is_consumed)).groupBy(*EVENT_KEY, _RUN).count())
-    arrived = matching(silver.select(*EVENT_KEY), due.select(*EVENT_KEY).distinct()).distinct()
+    arrived = keys_found(silver, due.select(*EVENT_KEY))
     outcomes = (
         join_on_equal(due, arrived.withColumn("arrived", F.lit(True)), EVENT_KEY, "left")
         .groupBy(_RUN)
@@ -95,6 +96,12 @@ def reconciliation(bronze: DataFrame, silver: DataFrame, mark: datetime | None)
 def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per title and ``problem``, the events that disagree with the content catalog."""
     entries = catalog.select("content_id", F.struct("content_title", "genre").alias("entry"))
+    claims = silver.withColumn("event_rows", F.lit(1))
+    if is_small(catalog):
+        entries = F.broadcast(entries)
+    else:
+        claim = ["content_id", "content_title", "genre", "user_id"]
+        claims = claims.groupBy(claim).agg(*sums("event_rows", "watch_seconds"))
 
     def differs(column: str) -> Column:
         return known("entry") & ~F.col(column).eqNullSafe(F.col("entry")[column])
@@ -105,12 +112,12 @@ def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(differs("content_title"), "title_differs"),
     )
     return (
-        silver.join(entries, "content_id", "left")
+        claims.join(entries, "content_id", "left")
         .withColumn("problem", F.explode(problems))
         .where(known("problem"))
         .groupBy("content_id", "problem")
         .agg(
-            F.count("*").alias("event_rows"),
+            *sums("event_rows"),
             F.count_distinct("user_id").alias("affected_users"),
             sum_or_zero("watch_seconds").alias("watch_seconds"),
         )

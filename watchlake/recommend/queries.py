@@ -7,31 +7,54 @@ from watchlake.sources import inputs
 
 
 def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten most recent unfinished titles."""
+    """Each user's ten most recent unfinished titles.
+
+    A title is unfinished unless the user's last event for it is a completion.
+    """
     return shelves.continue_watching(inputs.silver(spark, data_dir))
 
 
 def top_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten popular, untouched titles from each user's top genre."""
+    """Ten popular, untouched titles from each user's top genre.
+
+    Catalog titles are ranked by their number of viewers. A user who has not watched any genre gets
+    no list.
+    """
     catalog = inputs.read(spark, data_dir, "content_catalog")
     return shelves.top_genre_picks(inputs.silver(spark, data_dir), catalog)
 
 
 def title_coview_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's ten nearest titles by shared audience."""
+    """Each title's ten nearest titles by shared audience.
+
+    Similarity is the common viewers divided by the viewers of either title, and at least two must
+    be common. The result is exact and counts every user.
+    """
     return titles.coview_neighbours(inputs.silver(spark, data_dir))
 
 
 def title_coview_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of titles with strongly overlapping audiences."""
+    """Clusters of titles with strongly overlapping audiences.
+
+    Two titles are linked if at least three viewers, and a fifth of all their viewers, watched both.
+    A cluster is all that links connect, named after its smallest title id, and makes a themed
+    shelf.
+    """
     return titles.coview_clusters(inputs.silver(spark, data_dir))
 
 
 def title_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles ranked by where viewers go next."""
+    """Titles ranked by where viewers go next.
+
+    This is PageRank over links from each start to the same user's next one. It rates a title highly
+    if well-visited titles lead to it.
+    """
     return titles.flow_rank(inputs.silver(spark, data_dir))
 
 
 def approx_lookalike_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five users with nearly the same genre affinity, for every user."""
+    """Five users with nearly the same genre affinity, for every user.
+
+    The search is approximate, but each reported distance between genre shares is the true one.
+    """
     return lookalikes.lookalike_viewers(inputs.silver(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchlake.features.genres import genre_time
 from watchlake.functions.columns import known
 from watchlake.functions.events import is_type
+from watchlake.operators.lookups import lookup_table
 from watchlake.operators.ranking import first_per_group, first_unseen, top_per_group
 from watchlake.schemas import COMPLETE, EVENT_TYPES
 from watchlake.sources.scratch import materialize
@@ -42,7 +43,7 @@ def top_genre_picks(silver: DataFrame, catalog: DataFrame, count: int = 10) -> D
 
     viewers = touched.groupBy("content_id").agg(F.count("*").alias("viewers"))
     by_viewers = Window.partitionBy("genre").orderBy(F.desc("viewers"), "content_id")
-    charts = (
+    charts = lookup_table(
         catalog.select("content_id", "genre")
         .join(viewers, "content_id", "left")
         .fillna(0, "viewers")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.columns import known
+from watchlake.functions.columns import known, named, sums
 from watchlake.functions.events import event_date
 from watchlake.functions.times import week_start
 
@@ -18,6 +18,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # With this many counters, a frequent value's count is off by less than 0.05% of all rows.
 _COUNTERS = 10_000
+_MERGE_GROUPS = 1000
 
 
 def viewer_sketches(silver: DataFrame) -> DataFrame:
@@ -59,14 +60,23 @@ def watch_time_quantiles(daily: DataFrame) -> DataFrame:
 def heavy_keys(
     rows: DataFrame, columns: tuple[str, ...] = ("user_id", "content_id"), share: float = 0.004
 ) -> DataFrame:
-    """The values of each column that hold about ``share`` of all rows or more, in one pass."""
+    """The values of each column that hold about ``share`` of all rows or more, in one pass.
+
+    Every task of the scan fills a sketch. These are merged in two steps, because a large table has
+    too many of them for one task.
+    """
     most = math.ceil(1 / share) + 1
-    frequent = [
-        F.expr(f"approx_top_k({name}, {most}, {max(_COUNTERS, most)})").alias(name)
-        for name in columns
-    ]
+    counters = max(_COUNTERS, most)
+    sketches = {name: F.expr(f"approx_top_k_accumulate({name}, {counters})") for name in columns}
+    merged = {name: F.expr(f"approx_top_k_combine({name}, {counters})") for name in columns}
+    frequent = {name: F.expr(f"approx_top_k_estimate({name}, {most})") for name in columns}
     return (
-        rows.agg(F.count("*").alias("total_rows"), *frequent)
+        rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .agg(F.count("*").alias("total_rows"), *named(sketches))
+        # With a constant key, an empty table gives no row. Merging no sketches would fail.
+        .groupBy(F.lit("all"))
+        .agg(*sums("total_rows"), *named(merged))
+        .withColumns(frequent)
         .unpivot("total_rows", list(columns), "key_name", "frequent")
         .select("key_name", F.inline("frequent").alias("key_value", "approx_rows"), "total_rows")
         .where(known("key_value") & (F.col("approx_rows") >= F.col("total_rows") * share))

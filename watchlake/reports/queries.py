@@ -9,37 +9,64 @@ from watchlake.sources.outputs import publish
 
 
 def engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch time, viewers and outcomes by date, genre and device, with every subtotal."""
+    """Watch time, viewers and outcomes by date, genre and device, with every subtotal.
+
+    Viewers cannot be added up, so a dashboard needs each subtotal computed. The ``all_*`` flags
+    tell a subtotal from a value that is null in the data.
+    """
     return audience.engagement_totals(inputs.silver(spark, data_dir))
 
 
 def active_users_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, 7-day and 28-day active users."""
+    """Daily, 7-day and 28-day active users.
+
+    Each date with activity also has its new users, its users at risk of churning, and the daily
+    users' share of the 28-day users. All counts are exact.
+    """
     return audience.active_users(inputs.silver(spark, data_dir))
 
 
 def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new viewers come back."""
+    """How many of each week's new viewers come back.
+
+    Users belong to the week of their first event; weeks begin on Monday. A later week counts
+    whether or not they were active in between.
+    """
     return audience.cohort_retention(inputs.silver(spark, data_dir))
 
 
 def top_titles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most watched titles of each genre and week."""
+    """The ten most watched titles of each genre and week.
+
+    Titles are ranked by positive watch time and filed under the catalog's genre.
+    """
     catalog = inputs.read(spark, data_dir, "content_catalog")
     return audience.top_titles(inputs.silver(spark, data_dir), catalog)
 
 
 def approx_title_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a viewer sketch per title and day, and estimate each title's reach from those."""
+    """Store a viewer sketch per title and day, and estimate each title's reach from those.
+
+    Sketches can be merged where daily counts cannot, so weeks and all time (a null week) need no
+    second pass over the events. The standard error is below 1%.
+    """
     sketches = estimates.viewer_sketches(inputs.silver(spark, data_dir))
     return estimates.title_reach(publish(sketches, out))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of daily watch time per user."""
+    """Estimated quantiles of daily watch time per user.
+
+    They are given per date and, under a null date, over all dates, for scaling the feature and
+    finding outliers. Each is a value that occurs, within 0.05% of the right rank.
+    """
     return estimates.watch_time_quantiles(gold_daily_watch(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and titles that dominate the bronze feed."""
+    """The accounts and titles that dominate the bronze feed.
+
+    A value is listed from about 0.4% of all rows. An account of that size is shared or a robot, and
+    its features describe no person.
+    """
     return estimates.heavy_keys(inputs.bronze(spark, data_dir))

@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# Huge pages exist only on Linux; the first option lets other systems pass over them.
+_THROUGHPUT_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+)
+
 
 def build_session(
     app_name: str = "watchlake", settings: dict[str, str] | None = None
@@ -12,7 +20,24 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         # Split a join's hot key even where that costs the next aggregation its own shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the Python call site of every column makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
+
+
+def single_machine(cores: int) -> dict[str, str]:
+    """Settings for small data on a local disk, where Spark's cluster defaults only add delays."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": " ".join(_THROUGHPUT_JVM),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }

@@ -37,9 +37,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "silver_events")
 
 
-def stream(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 256 * 2**30
-) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 2**42) -> DataFrame:
     """Read a table as a stream, in micro-batches of about ``batch_bytes`` of files."""
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return (

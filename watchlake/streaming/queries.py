@@ -14,7 +14,10 @@ from watchlake.streaming import layers, monitors, requests, viewers
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the newest copy of every bronze event, and count its copies."""
+    """Keep the newest copy of every bronze event, and count its copies.
+
+    The copy that was ingested last wins, in whatever order the stream brings them and however late.
+    """
     job = layers.SilverUpsert(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "bronze_events"))
 
@@ -22,13 +25,20 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None =
 def stream_gold_user_features(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep the stored gold table current."""
+    """Keep the stored gold table current.
+
+    After each micro-batch it equals a rebuild from all rows so far, including late events and
+    changes of the all-time top genre.
+    """
     job = layers.GoldFeatures(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Watch each delivery batch for missing devices and unreadable times."""
+    """Watch each delivery batch for missing devices and unreadable times.
+
+    A batch raises an alert above 10% missing devices or 5% unreadable times.
+    """
     job = monitors.FeedHealth(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "bronze_events"))
 
@@ -36,7 +46,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = No
 def stream_trending_titles(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Track the five most started titles over a sliding day."""
+    """Track the five most started titles over a sliding day.
+
+    A 24-hour window begins every six hours. A redelivered start counts once, and a late one
+    corrects the charts of its windows.
+    """
     job = monitors.TrendingTitles(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "bronze_events"))
 
@@ -44,13 +58,20 @@ def stream_trending_titles(
 def stream_device_sessions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Maintain the sessions of each user and device."""
+    """Maintain the sessions of each user and device.
+
+    An hour of silence ends a session. Open sessions are included, and a late event can join two.
+    """
     job = viewers.DeviceSessions(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
 
 
 def stream_start_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Match each start with the end that follows it within four hours."""
+    """Match each start with the end that follows it within four hours.
+
+    A start is ``unresolved`` until a completion or abandonment is known, which may be delivered
+    before it or weeks after.
+    """
     job = viewers.StartOutcomes(spark, root or new_folder(spark, "stream"))
     return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
 
@@ -61,7 +82,11 @@ def stream_inactivity_alerts(
     root: str | None = None,
     clock: datetime = datetime(2025, 3, 31),
 ) -> DataFrame:
-    """Raise an alert for each week of silence that has passed by ``clock``."""
+    """Raise an alert for each week of silence that has passed by ``clock``.
+
+    An alert tells whether the user's last event was an abandonment, and when they came back if they
+    did. A late event inside the silence withdraws or moves it.
+    """
     job = viewers.InactivityAlerts(spark, root or new_folder(spark, "stream"), clock)
     return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
 
@@ -69,7 +94,11 @@ def stream_inactivity_alerts(
 def stream_request_enrichment(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Answer each serving request with the user's latest daily figures."""
+    """Answer each serving request with the user's latest daily figures.
+
+    Each request is answered once, also if it is logged twice or the job restarts. Unknown users get
+    zeros.
+    """
     daily = gold_daily_watch(spark, data_dir)
     job = requests.RequestEnrichment(spark, root or new_folder(spark, "stream"), daily)
     return job.catch_up(inputs.stream(spark, data_dir, "feature_requests"))
