@@ -12,6 +12,7 @@ from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
 from watchlake.operators import copies, graph
+from watchlake.operators.alternating import alternate
 from watchlake.operators.neighbours import nearest_neighbours
 from watchlake.operators.overlap import Match, similar_sets
 from watchlake.operators.percentiles import exact_percentiles
@@ -88,9 +89,13 @@ def test_percentiles_are_exact(spark):
     assert rows_of(exact_percentiles(histogram, "g", "v", percents)) == [(0, *expected)]
 
 
-@pytest.mark.parametrize("entries_per_shard", [10**6, 40])
+@pytest.mark.parametrize("entries_per_chunk", [10**6, 40, 1])
 @pytest.mark.parametrize("match", [Match(top=2), Match(2, top=3), Match(3, min_similarity=0.25)])
-def test_similar_sets_are_exact_however_the_product_is_cut(spark, match, entries_per_shard):
+def test_similar_sets_are_exact_however_the_product_is_cut(
+    spark, configure, monkeypatch, match, entries_per_chunk
+):
+    configure({"execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr("watchlake.operators.overlap._CELLS_IN_MEMORY", 300)
     draw = random.Random(2)
     sets = {
         number * 3: {"in all", *map(str, draw.sample(range(25), draw.choice([0, 2, 5, 25])))}
@@ -105,7 +110,22 @@ def test_similar_sets_are_exact_however_the_product_is_cut(spark, match, entries
         expected += [(n, len(own), rank, m, both, s) for rank, (s, m, both) in enumerate(best, 1)]
 
     table = frame(spark, "member string, set_id long", entries)
-    assert rows_of(similar_sets(table, match, entries_per_shard)) == expected
+    assert rows_of(similar_sets(table, match, entries_per_chunk)) == expected
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_alternating_means_equal_the_matrix_products(spark, configure, threshold):
+    configure({"autoBroadcastJoinThreshold": threshold})
+    linked = np.random.default_rng(5).random((12, 6)) < 0.4
+    linked[0] = linked[:, 0] = True
+    expected = np.arange(6.0)
+    for _ in range(4):
+        expected = linked.T @ (linked @ expected / linked.sum(axis=1)) / linked.sum(axis=0)
+
+    links = frame(spark, "user_id long, content_id long", np.argwhere(linked).tolist())
+    titles = spark.range(6).selectExpr("id AS content_id", "double(id) AS value")
+    result = alternate(links, titles, [F.avg("value").alias("value")], passes=4)
+    assert dict(rows_of(result)) == pytest.approx(dict(enumerate(expected)))
 
 
 def test_components_span_long_shuffled_chains(spark):

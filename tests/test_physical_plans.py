@@ -65,7 +65,7 @@ def test_copies_are_thinned_out_before_their_only_shuffle(spark, small_dir, plan
 def test_only_the_days_asked_for_are_read(spark, lake, awkward_dir, plan_of):
     lake.adopt_silver(inputs.silver(spark, awkward_dir), by_date=True)
     plan = plan_of(lake.silver().where(within("event_date", ["2025-03-03", None])))
-    assert re.search(r"PartitionFilters: \[[^]]*2025-03-03", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ = 2025-03-03", plan)
 
 
 def test_a_huge_partition_is_written_by_many_tasks(skewed, configure):

@@ -10,6 +10,7 @@ from tests.rows import Stop, frame, land, march
 from watchlake.schemas import DATE, INT, TEXT, declare
 from watchlake.sources import landing, scratch
 from watchlake.sources.marks import Mark
+from watchlake.sources.outputs import publish
 from watchlake.sources.tables import LoadTable, Table
 
 DATED = declare(day=DATE, value=INT)
@@ -83,6 +84,14 @@ def test_a_load_is_stored_once_and_unseen_until_finished(spark, tmp_path):
     assert rows_of(loads.read()) == [(ONE, 1, 1), (TWO, 2, 2)]
 
 
+def test_publishing_replaces_a_table_but_no_other_folder(spark, tmp_path):
+    for day in (ONE, TWO):
+        stored = publish(frame(spark, DATED, [(day, 1)]), str(tmp_path / "table"), "day")
+    with pytest.raises(ValueError, match="other than a table"):
+        publish(frame(spark, DATED, []), str(tmp_path))
+    assert rows_of(stored) == [(TWO, 1)]
+
+
 def test_marks_are_kept_per_job_to_the_microsecond(lake):
     assert lake.marks.get("a") == Mark()
     latest = Mark(march(9, 2, 30, 0, 1), 2)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from watchlake.functions.columns import known, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at
-from watchlake.operators.lookups import lookup_table, lookups_like
+from watchlake.operators.alternating import alternate
+from watchlake.operators.lookups import lookup_table
 from watchlake.schemas import ABANDON, COMPLETE, EVENT_KEY
-from watchlake.sources.scratch import materialize, materialize_measuring
+from watchlake.sources.scratch import materialize_measuring
 
 # A bias is pulled toward 0 as if there were this many more outcomes at the expected rate.
 SHRINKAGE = 10
 
-_ITERATIONS_PER_PLAN = 3
 _CASE = ["user_id", "content_id", "event_ts"]
 
 
@@ -66,28 +66,20 @@ def fit_biases(silver: DataFrame, iterations: int = 10) -> Biases:
         .select(*EVENT_KEY)
         .distinct()
         .groupBy("user_id", "content_id")
-        .agg(F.count("*").alias("outcomes"), F.count_if(is_type(COMPLETE)).alias("completions"))
-        # With each user's rows together, their sums are nearly final before any shuffle.
-        .hint("rebalance", "user_id"),
+        .agg(F.count("*").alias("outcomes"), F.count_if(is_type(COMPLETE)).alias("completions")),
         mean=F.coalesce(F.sum("completions") / F.sum("outcomes"), F.lit(0.5)),
     )
+    # One side's bias is what the mean and the other side's bias leave unexplained.
     surplus = F.col("completions") - F.col("outcomes") * (totals["mean"] + F.col("bias"))
-
-    def solve(for_key: str, with_other_bias: DataFrame) -> DataFrame:
-        bias = F.sum(surplus) / (F.sum("outcomes") + SHRINKAGE)
-        return with_other_bias.groupBy(for_key).agg(*sums("outcomes"), bias.alias("bias"))
-
-    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
-    by_user = lookups_like(with_user_bias.select("user_id", "bias").distinct())
-    by_title = lookups_like(with_user_bias.select("content_id", "bias").distinct())
-    for remaining in reversed(range(iterations)):
-        titles = solve("content_id", with_user_bias)
-        if remaining % _ITERATIONS_PER_PLAN == 0:
-            titles = materialize(titles)
-        users = solve("user_id", pairs.join(by_title(titles.drop("outcomes")), "content_id"))
-        if remaining:
-            with_user_bias = pairs.join(by_user(users.drop("outcomes")), "user_id")
-    return Biases(totals["mean"], users, titles)
+    bias = (F.sum(surplus) / (F.sum("outcomes") + SHRINKAGE)).alias("bias")
+
+    first = pairs.withColumn("bias", F.lit(0.0)).groupBy("content_id").agg(bias)
+    titles = lookup_table(alternate(pairs, first, [bias], iterations - 1))
+    return Biases(
+        totals["mean"],
+        pairs.join(titles, "content_id").groupBy("user_id").agg(*sums("outcomes"), bias),
+        pairs.groupBy("content_id").agg(*sums("outcomes")).join(titles, "content_id"),
+    )
 
 
 def train_and_score(silver: DataFrame, scored_from: datetime, iterations: int = 3) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.titles import starts
-from watchlake.operators.lookups import lookups_like
+from watchlake.functions.columns import named
+from watchlake.operators.alternating import alternate
 from watchlake.sources.scratch import materialize, materialize_measuring
 
 
@@ -18,24 +19,18 @@ def title_vectors(
     silver: DataFrame, dimensions: int = 16, min_starts: int = 5, passes: int = 3
 ) -> DataFrame:
     """Each title with enough ``starts``, and its ``embedding`` of length 1."""
-    links = starts(silver).groupBy("user_id", "content_id").count()
-    links = materialize(links.hint("rebalance", "user_id"))
+    links = materialize(starts(silver).groupBy("user_id", "content_id").count())
     axes = [f"x{axis}" for axis in range(dimensions)]
     # Starting a title again says a little more about a user's taste, but not as much again.
     means = [F.expr(f"sum(log1p(count) * {x}) / sum(log1p(count)) AS {x}") for x in axes]
 
-    with_titles = links.withColumns({x: F.xxhash64("content_id", F.lit(x)) / 2.0**63 for x in axes})
-    by_user = lookups_like(with_titles.groupBy("user_id").agg(*means))
-    by_title = lookups_like(with_titles.groupBy("content_id").agg(*means))
-    for remaining in reversed(range(passes)):
-        users = with_titles.groupBy("user_id").agg(*means)
-        with_users = links.join(by_user(users), "user_id")
-        titles = with_users.groupBy("content_id").agg(F.sum("count").alias("starts"), *means)
-        if remaining:
-            with_titles = links.join(by_title(titles.drop("starts")), "content_id")
+    started = links.groupBy("content_id").agg(F.sum("count").alias("starts"))
+    drawn = {x: F.xxhash64("content_id", F.lit(x)) / 2.0**63 for x in axes}
+    smoothed = alternate(links, started.select("content_id", *named(drawn)), means, passes)
 
     titles, centre = materialize_measuring(
-        titles.where(F.col("starts") >= min_starts), **{x: F.zeroifnull(F.avg(x)) for x in axes}
+        started.where(F.col("starts") >= min_starts).join(smoothed, "content_id"),
+        **{x: F.zeroifnull(F.avg(x)) for x in axes},
     )
     centred = F.array(*[F.col(x) - centre[x] for x in axes])
     length = F.sqrt(F.aggregate("centred", F.lit(0.0), lambda total, x: total + x * x))

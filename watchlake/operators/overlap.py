@@ -12,7 +12,7 @@ each of them, and the common bits are added to the overlaps that the product fin
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -29,10 +29,14 @@ from watchlake.operators.tasks import ship_by_value
 ship_by_value(__name__)
 
 # A stripe has one cell for each set that its own set meets, itself included, in ascending order.
-_CELL = np.dtype([(name, np.int64) for name in ("number", "size", "bits", "shared")])
+_CELL = np.dtype([("number", "i4"), ("size", "i8"), ("bits", "u1"), ("shared", "i8")])
+_MAX_ASIDE = 8
 _STRIPES = "number long, cells binary"
-_MATCHES = "number long, position int, other long, shared long, similarity double"
+_MATCHES = "number long, position int, other int, shared long, similarity double"
 _CELLS_PER_TILE = 500_000_000
+_CELLS_IN_MEMORY = 30_000_000
+_CHUNKS_PER_SHARD = 32
+_MAX_SPARE_BLOCKS = 8
 _BYTES_PER_BATCH = 2**23
 
 _Stripe = tuple[int, np.ndarray]
@@ -47,14 +51,31 @@ class Match:
     top: int | None = None
 
 
-def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_000_000) -> DataFrame:
+@dataclass(frozen=True)
+class _Tiling:
+    """How the product is cut. A task takes its shard's entries a chunk at a time."""
+
+    shards: int
+    blocks: int
+    entries_per_chunk: int
+
+    @classmethod
+    def choose(cls, entries: int, widest: int, cores: int, entries_per_chunk: int) -> "_Tiling":
+        """Use all cores, but few shards, which each send stripes, and blocks, which copy input."""
+        chunks = max(math.ceil(entries / entries_per_chunk), 1)
+        shards = max(min(chunks, cores), math.ceil(chunks / _CHUNKS_PER_SHARD))
+        spare = min(cores // shards, _MAX_SPARE_BLOCKS)
+        return cls(shards, max(spare, math.ceil(widest**2 / _CELLS_PER_TILE)), entries_per_chunk)
+
+
+def similar_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_000_000) -> DataFrame:
     """Each set's matches, from ``entries`` that list every text ``member`` of a ``set_id`` once.
 
     The result has ``set_id``, ``set_size``, ``position``, ``other_id``, ``shared`` and
     ``similarity``. ``entries`` are read several times. No stripe is longer than the number of sets.
     """
     widths = entries.groupBy("member").count().orderBy(F.desc("count"), "member")
-    *aside, (_, widest) = widths.take(min(match.min_shared, 64)) or [(None, 1)]
+    *aside, (_, widest) = widths.take(min(match.min_shared - 1, _MAX_ASIDE) + 1) or [(None, 1)]
     names = F.lit([row.member for row in aside]).cast("array<string>")
     placed = entries.withColumn("place", F.array_position(names, F.col("member")))
     bit = F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)")
@@ -67,26 +88,30 @@ def similar_sets(entries: DataFrame, match: Match, entries_per_shard: int = 4_00
         .groupBy("member")
         .agg(F.collect_list(F.struct("number", "size", "bits")).alias("sets"))
     )
-    shards = max(math.ceil(entries.count() / entries_per_shard), 1)
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores // shards, math.ceil(widest**2 / _CELLS_PER_TILE))
+    tiling = _Tiling.choose(entries.count(), widest, cores, entries_per_chunk)
     others = sets.select(F.col("number").alias("other"), F.col("set_id").alias("other_id"))
     return (
-        _tiled_matches(members, match, shards, blocks)
+        _tiled_matches(members, match, tiling)
         .join(sets.withColumnRenamed("size", "set_size"), "number")
         .join(others, "other")
         .select("set_id", "set_size", "position", "other_id", "shared", "similarity")
     )
 
 
-def _tiled_matches(members: DataFrame, match: Match, shards: int, blocks: int) -> DataFrame:
+def _tiled_matches(members: DataFrame, match: Match, tiling: _Tiling) -> DataFrame:
     """Multiply each tile; with several shards, bring each set's stripes together and add them."""
+    shards, blocks = tiling.shards, tiling.blocks
 
     def multiply(
         tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        stripes = _stripes(pa.Table.from_batches(batches), tile[0].as_py() % blocks, blocks)
-        return _batched(_matches(*x, match) if shards == 1 else _encoded(*x) for x in stripes)
+        block = tile[0].as_py() % blocks
+        chunks = _gathered(batches, lambda x: len(x["sets"].flatten()), tiling.entries_per_chunk)
+        stripes = (stripe for chunk in chunks for stripe in _stripes(chunk, block, blocks))
+        if shards == 1:
+            return _batched(_matches(*stripe, match) for stripe in stripes)
+        return _batched(_encoded(*stripe) for stripe in _combined(stripes))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(
@@ -103,9 +128,9 @@ def _tiled_matches(members: DataFrame, match: Match, shards: int, blocks: int) -
     return by_set.sortWithinPartitions("number").mapInArrow(add_up, _MATCHES)
 
 
-def _stripes(shard: pa.Table, block: int, blocks: int) -> Iterator[_Stripe]:
-    """One shard's stripe for each set of the block."""
-    lists = shard["sets"].combine_chunks()
+def _stripes(chunk: pa.RecordBatch, block: int, blocks: int) -> Iterator[_Stripe]:
+    """The stripe that some members give to each set of the block."""
+    lists = chunk["sets"]
     width = lists.value_lengths().to_numpy()
     start = np.cumsum(width) - width
     columns = [field.to_numpy() for field in lists.flatten().flatten()]
@@ -142,6 +167,21 @@ def _added(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return cells
 
 
+def _combined(stripes: Iterable[_Stripe]) -> Iterator[_Stripe]:
+    """Add up each set's stripes before they are shuffled, as far as memory allows."""
+    totals, held = {}, 0
+    for number, cells in stripes:
+        if number in totals:
+            held -= len(totals[number])
+            cells = _added(totals[number], cells)
+        totals[number] = cells
+        held += len(cells)
+        if held > _CELLS_IN_MEMORY:
+            yield from totals.items()
+            totals, held = {}, 0
+    yield from totals.items()
+
+
 def _matches(number: int, cells: np.ndarray, match: Match) -> pa.RecordBatch:
     """The matches in a finished stripe, best first."""
     is_self = cells["number"] == number
@@ -173,12 +213,18 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stripe]:
 
 
 def _batched(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches into ones that are worth sending."""
+    """Join small batches, which take about a kilobyte even if empty, into ones worth sending."""
+    return _gathered(parts, lambda part: part.get_total_buffer_size() + 1024, _BYTES_PER_BATCH)
+
+
+def _gathered(
+    parts: Iterable[pa.RecordBatch], size_of: Callable[[pa.RecordBatch], int], enough: int
+) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += part.get_total_buffer_size() + 1024
-        if size >= _BYTES_PER_BATCH:
+        size += size_of(part)
+        if size >= enough:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
     if waiting:

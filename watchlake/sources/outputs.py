@@ -1,18 +1,28 @@
 """Result tables for consumers outside the lake."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 
+from watchlake.sources import files
 from watchlake.sources.scratch import new_folder
 from watchlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# How the names of data files, marker files and partition folders begin.
+_TABLE_PART = re.compile(r"part-|[_.]|\w+=")
+
 
 def publish(rows: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, or write a new scratch table, and return the stored rows."""
+    """Replace the table at ``path``, or write a new scratch table, and return the stored rows.
+
+    A mistyped ``path`` that holds anything but a table written by Spark is refused.
+    """
     spark = rows.sparkSession
+    if path and not all(map(_TABLE_PART.match, files.children(spark, path))):
+        raise ValueError(f"{path} holds something other than a table, and is not replaced.")
     table = Table(spark, path or new_folder(spark, "table"), rows.schema, partition_by)
     written = table.replace(rows)
     log.info("Wrote %d rows to %s", written, table.path)

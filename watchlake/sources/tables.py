@@ -39,10 +39,10 @@ def values_of(rows: DataFrame, column: str) -> list[str | None]:
 
 
 def within(column: str, values: Iterable[str | None]) -> Column:
-    """True for rows in the given partitions and false for all others; prunes a table scan."""
-    values = set(values)
-    named = F.col(column).cast("string").isin(sorted(values - {None}))
-    return F.coalesce(named, F.lit(False)) | (F.col(column).isNull() & F.lit(None in values))
+    """True for rows with one of the values and false for all others; prunes a table scan."""
+    values, value = set(values), F.col(column)
+    is_listed = value.isNotNull() & value.isin(sorted(values - {None}))
+    return is_listed | value.isNull() if None in values else is_listed
 
 
 def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
@@ -80,6 +80,7 @@ class _Folder:
         return rows.withColumn(self.partition_by, restored).select(*map(quoted, schema.names))
 
     def _nothing(self, schema: StructType) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop the joins and unions with them."""
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 

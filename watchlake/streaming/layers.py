@@ -54,12 +54,17 @@ class SilverUpsert(StreamJob):
 
 
 class GoldFeatures(StreamJob):
-    """Silver events in; the stored gold table out."""
+    """Silver events in; the stored gold table out.
+
+    The state is each user's activity summed up per day, title and genre. That is enough to
+    recompute a day and the top genre when a late event comes.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.gold = Lake(spark, root).gold
-        self.activity = LoadTable(spark, f"{root}/gold/activity", daily.ACTIVITY, "event_date")
+        path = f"{root}/gold/activity"
+        self.activity = LoadTable(spark, path, daily.ACTIVITY, cluster_by="event_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily.activity(stream)

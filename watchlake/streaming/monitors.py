@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known
+from watchlake.functions.columns import known, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import parse_time
 from watchlake.operators.copies import clean
-from watchlake.operators.matching import without
+from watchlake.operators.matching import matching, without
 from watchlake.operators.ranking import top_per_group
 from watchlake.schemas import FLAG, INT, LONG, START, TEXT, TIME, declare
-from watchlake.sources.tables import LoadTable, Table
+from watchlake.sources.tables import LoadTable, Table, values_of
 from watchlake.streaming import runner
 from watchlake.streaming.revisions import RevisedTable, around, day_of, with_days
 
@@ -66,16 +66,22 @@ class FeedHealth(runner.StreamJob):
 
 
 class TrendingTitles(runner.StreamJob):
-    """Bronze rows in; the most started titles of each sliding day out, each start counted once."""
+    """Bronze rows in; the most started titles of each sliding day out, each start counted once.
+
+    The starts are kept only to recognise redeliveries. Charts are made from their counts per title
+    and step of the window, so correcting an old chart does not read its starts again.
+    """
 
     TITLES = 5
-    WINDOW, SLIDE = "24 hours", "6 hours"
+    WINDOW, STEP = "24 hours", "6 hours"
     STARTS = declare(user_id=TEXT, content_id=TEXT, event_ts=TIME, day=INT)
+    COUNTS = declare(step_start=TIME, content_id=TEXT, day=INT, starts=LONG)
     SCHEMA = declare(window_start=TIME, window_end=TIME, position=INT, content_id=TEXT, starts=LONG)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.starts = LoadTable(spark, f"{root}/starts", self.STARTS, cluster_by="day")
+        self.counts = LoadTable(spark, f"{root}/counts", self.COUNTS)
         self.charts = RevisedTable(spark, f"{root}/charts", self.SCHEMA, day_of("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,22 +89,38 @@ class TrendingTitles(runner.StreamJob):
         return starts.select("user_id", "content_id", "event_ts", day_of("event_ts").alias("day"))
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        delivered, days = with_days(rows.distinct(), "day")
-        self.starts.append_once(without(delivered, self._starts_on(sorted(days))), load)
-
-        chart_days = around(days, before=1, after=0)
+        self.starts.append_once(self._unknown(rows.distinct()), load)
         counts = (
-            self._starts_on(around(days, before=1, after=1))
-            .groupBy(F.window("event_ts", self.WINDOW, self.SLIDE), "content_id")
+            self.starts.read([load])
+            .groupBy(F.window("event_ts", self.STEP), "content_id", "day")
             .agg(F.count("*").alias("starts"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .where(day_of("window_start").isin(chart_days))
+            .withColumn("step_start", F.col("window.start"))
         )
-        top = top_per_group(counts, ["window_start"], [F.desc("starts"), "content_id"], self.TITLES)
-        self.charts.revise(load, lambda _: top, chart_days)
+        self.counts.append_once(counts, load)
+
+        days = [int(day) for day in values_of(self.counts.read([load]), "day")]
+        chart_days = around(days, before=1, after=0)
+        self.charts.revise(load, lambda _: self._charts_from(chart_days), chart_days)
 
     def read(self) -> DataFrame:
         return self.charts.read()
 
-    def _starts_on(self, days: list[int]) -> DataFrame:
-        return self.starts.read().where(F.col("day").isin(days)).select(*self.STARTS.names)
+    def _unknown(self, starts: DataFrame) -> DataFrame:
+        if not self.starts.loads():
+            return starts
+        starts, days = with_days(starts, "day")
+        stored = self.starts.read().where(F.col("day").isin(sorted(days)))
+        return without(starts, matching(stored.select(starts.columns), starts))
+
+    def _charts_from(self, days: list[int]) -> DataFrame:
+        """The charts of the windows that begin on the given days."""
+        totals = (
+            self.counts.read()
+            .where(F.col("day").isin(around(days, before=0, after=1)))
+            .groupBy(F.window("step_start", self.WINDOW, self.STEP), "content_id")
+            .agg(*sums("starts"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .where(day_of("window_start").isin(days))
+        )
+        most_started = [F.desc("starts"), "content_id"]
+        return top_per_group(totals, ["window_start"], most_started, self.TITLES)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.features.serving import latest_day
+from watchlake.operators.lookups import lookup_table
 from watchlake.schemas import DATE, FEATURE_REQUESTS, FLAG, LONG, declare
-from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import LOAD, LoadTable
 from watchlake.streaming.runner import StreamJob
 
@@ -30,7 +30,7 @@ class RequestEnrichment(StreamJob):
     def __init__(self, spark: SparkSession, root: str, daily: DataFrame):
         super().__init__(spark, root)
         latest = latest_day(daily).withColumnRenamed("event_date", "feature_date")
-        self.features = materialize(latest.select("user_id", "feature_date", *self.DEFAULTS))
+        self.features = lookup_table(latest.select("user_id", "feature_date", *self.DEFAULTS))
         self.answers = LoadTable(spark, f"{root}/answers", self.SCHEMA)
 
     def fold(self, rows: DataFrame, load: int) -> None:
