@@ -65,6 +65,14 @@ def test_the_stream_command_lets_a_file_that_is_read_later_win(lake, landing_dir
     assert rows_of(lake.gold.read(), "total_watch_seconds") == [(3,)]
 
 
+def test_a_lake_is_filled_by_the_batch_job_or_the_stream_but_not_both(lake, landing_dir):
+    land(landing_dir / "a.json", {})
+    folders = ["--landing", str(landing_dir), "--lake", lake.root]
+    cli.main(["bronze", *folders])
+    with pytest.raises(ValueError, match="by the batch job"):
+        cli.main(["stream", *folders])
+
+
 def test_a_query_takes_its_parameters_from_options(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--published-on", "1970-01-01", "--save", result]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.rows import Stop, frame, land, march
+from tests.rows import Stop, frame, land, march, stop
 from watchlake.schemas import DATE, INT, TEXT, declare
 from watchlake.sources import landing, scratch
 from watchlake.sources.marks import Mark
@@ -63,6 +63,15 @@ def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, tab
     assert rows_of(table.read()) == [(ONE, 4), (TWO, 2), (None, 3)]
 
 
+def test_an_interrupted_rewrite_never_undoes_a_later_replacement(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_publish", stop)
+        table.rewrite(table.read())
+    table.replace(frame(spark, DATED, [(ONE, 9)]))
+    table.finish_rewrites()
+    assert rows_of(table.read()) == [(ONE, 9)]
+
+
 def test_an_append_does_not_publish_the_finished_tasks_of_a_killed_one(spark, table):
     left_behind = f"{table.path}/_temporary/0/task_0_0000_m_000007"
     frame(spark, DATED, [(ONE, 4)]).write.parquet(left_behind, partitionBy="day")

@@ -1,5 +1,6 @@
 """The warehouse path. The broken lines are made up for these tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,13 @@ def test_the_tables_are_typed_and_clustered_by_batch(spark, tables, layer):
     assert clustering == [("ingestion_batch_ts", "timestamp_ntz")]
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path, landing_dir):
+    tables = Warehouse(spark, os.path.relpath(tmp_path / "warehouse"), prefix="relative_")
+    land(landing_dir / "a.json", {})
+    warehouse.load_staged(tables, str(landing_dir))
+    assert spark.table(tables.name("bronze")).count() == 1
+
+
 def test_each_load_is_deduplicated_by_itself_and_shows_in_the_view(spark, tables, landing_dir):
     def run():
         return rows_of(warehouse.run_all(tables, str(landing_dir)), "total_watch_seconds")

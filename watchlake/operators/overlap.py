@@ -30,9 +30,11 @@ ship_by_value(__name__)
 
 # A stripe has one cell for each set that its own set meets, itself included, in ascending order.
 _CELL = np.dtype([("number", "i4"), ("size", "i8"), ("bits", "u1"), ("shared", "i8")])
-_MAX_ASIDE = 8
+_MAX_ASIDE = 8 * _CELL["bits"].itemsize
 _STRIPES = "number long, cells binary"
 _MATCHES = "number long, position int, other int, shared long, similarity double"
+
+# These bound a task's time and memory. They never change the result.
 _CELLS_PER_TILE = 500_000_000
 _CELLS_IN_MEMORY = 30_000_000
 _CHUNKS_PER_SHARD = 32

@@ -46,7 +46,7 @@ def ingest(lake: Lake, landing_dir: str) -> BronzeRun:
         sizes.append(lake.bronze.append_once(bronze_rows(lines, run_id, at(ingested_at)), load))
 
     lines = landing.stream_lines(lake.spark, landing_dir)
-    runner.start(lines, lake.checkpoint("landing"), store).awaitTermination()
+    runner.start(lines, lake.bronze_checkpoint("batch"), store).awaitTermination()
     run = BronzeRun(run_id, ingested_at, sum(sizes))
     log.info("%s", run)
     return run

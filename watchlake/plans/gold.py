@@ -62,7 +62,7 @@ def refresh(lake: Lake) -> GoldRun:
     waiting = slice_after(silver, mark, "event_date")
     if not waiting:
         return GoldRun(0)
-    if mark.last_ingested_at is None:
+    if mark.last_ingested_at is None or not lake.gold.has_partitions():
         run = start_refreshing(lake, silver)
     else:
         with workspace(lake.spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.functions.events import event_date
 from watchlake.operators.copies import with_corrupt_record
 from watchlake.schemas import BRONZE, DATE, GOLD, LONG, SILVER, TEXT, declare
+from watchlake.sources import files
 from watchlake.sources.marks import Marks
 from watchlake.sources.scratch import new_folder
 from watchlake.sources.tables import LOAD, LoadTable, Table
@@ -80,9 +81,15 @@ class Lake:
         """The progress of the batch jobs."""
         return Marks(self.spark, f"{self.root}/progress/marks")
 
-    def checkpoint(self, stream: str) -> str:
-        """The checkpoint folder of a stream. It belongs to the tables and must stay with them."""
-        return f"{self.root}/progress/{stream}"
+    def bronze_checkpoint(self, job: str) -> str:
+        """Where the job that fills bronze records its files. This must stay with the tables.
+
+        Only one job can do so, because a second would count its loads from 1 again.
+        """
+        folder = f"{self.root}/progress/bronze"
+        if others := set(files.children(self.spark, folder)) - {job}:
+            raise ValueError(f"Bronze in {self.root} is already filled by the {min(others)} job.")
+        return f"{folder}/{job}"
 
     def silver(self) -> DataFrame:
         """The silver events with their ``event_date``, whichever layout they have."""

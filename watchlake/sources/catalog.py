@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from watchlake.sources import files
+
 
 def quoted(*parts: str) -> str:
     """A qualified SQL name."""
@@ -11,7 +13,7 @@ def quoted(*parts: str) -> str:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a namespace if it is missing."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} {_at(spark, location)}")
 
 
 def create_table(
@@ -25,7 +27,7 @@ def create_table(
     spelled = ", ".join(f"{option} {_text(value)}" for option, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-        f"OPTIONS ({spelled}) {layout} LOCATION {_text(location)}"
+        f"OPTIONS ({spelled}) {layout} {_at(spark, location)}"
     )
 
 
@@ -34,5 +36,10 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE {'' if '.' in name else 'TEMPORARY'} VIEW {name} AS {query}")
 
 
+def _at(spark: SparkSession, location: str) -> str:
+    # Unlike readers and writers, the catalog would look for a relative path in its own folder.
+    return f"LOCATION {_text(files.qualified(spark, location))}"
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -137,6 +137,8 @@ class Table(_Folder):
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all earlier rows, partitions and columns."""
+        # An interrupted rewrite that was finished later would bring older rows back.
+        self.finish_rewrites()
         return self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:

@@ -117,3 +117,7 @@ class LandingToGold(StreamJob):
 
     def read(self) -> DataFrame:
         return self.lake.gold.read()
+
+    @property
+    def checkpoint(self) -> str:
+        return self.lake.bronze_checkpoint("streaming")

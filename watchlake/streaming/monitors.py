@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from watchlake.functions.columns import known, sums
 from watchlake.functions.events import is_type
@@ -27,6 +28,7 @@ class FeedHealth(runner.StreamJob):
 
     output_mode = "complete"
 
+    STATE_PARTITIONS = 4
     MAX_NULL_DEVICE_PERCENT = 10
     MAX_UNREADABLE_TIME_PERCENT = 5
     SCHEMA = declare(
@@ -42,6 +44,16 @@ class FeedHealth(runner.StreamJob):
         super().__init__(spark, root)
         self.table = Table(spark, f"{root}/feed_health", self.SCHEMA)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, since each one writes a file per micro-batch."""
+        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        configured = conf.get(setting)
+        conf.set(setting, self.STATE_PARTITIONS)
+        try:
+            return super().start(stream, every)
+        finally:
+            conf.set(setting, configured)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("ingestion_batch_ts").agg(
             F.count("*").alias("row_count"),
