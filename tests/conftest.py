@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests import awkward
-from watchlake.plans.lake import Lake
 from watchlake.session import build_session, single_machine
+from watchlake.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The scheduled run and the command line. The broken lines are made up for these tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows_of
@@ -73,6 +75,25 @@ def test_a_lake_is_filled_by_the_batch_job_or_the_stream_but_not_both(lake, land
         cli.main(["stream", *folders])
 
 
+def test_queries_run_over_the_lake_that_the_daily_run_has_built(spark, lake):
+    landing_dir = Path(lake.root, "landing")
+    landing_dir.mkdir(parents=True)
+    land(landing_dir / "a.json", {}, {}, {"watch_seconds": "7"}, {"event_ts": "?"})
+    daily_run.run_all(lake, str(landing_dir), incremental=True)
+
+    def ask(name, *columns):
+        return rows_of(cli.available_queries()[name](spark, lake.root), *columns)
+
+    assert ask("landing_quarantine", "reason") == [("bad_watch_seconds",), ("unreadable_event_ts",)]
+    assert ask("bronze_run_audit", "unreadable_rows", "rows_superseded") == [(2, 1)]
+    assert ask("bronze_pending_slices", "has_data") == [(False,), (False,)]
+    assert ask("silver_reconciliation", "arrived_rows", "missed_rows", "unfit_rows") == [(2, 0, 2)]
+    assert ask("viewing_sessions", "user_id", "watch_seconds") == [("U1", 10)]
+    assert ask("stream_feed_health", "row_count", "alert") == [(4, True)]
+    with pytest.raises(FileNotFoundError):
+        ask("stream_device_sessions")
+
+
 def test_a_query_takes_its_parameters_from_options(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
     options = ["--published-on", "1970-01-01", "--save", result]

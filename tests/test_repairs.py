@@ -7,9 +7,9 @@ from tests.compare import assert_same, rows_of
 from tests.rows import Stop, march, stop
 from watchlake.features.daily import user_features
 from watchlake.plans import gold, repairs, silver
-from watchlake.plans.lake import SILVER_JOB
 from watchlake.plans.repairs import RepeatsRemoved
 from watchlake.sources import files
+from watchlake.sources.lake import SILVER_JOB
 from watchlake.sources.tables import Table
 
 UNTIDY = [{}, {"watch_seconds": 20}, {"event_ts": None}, {"event_ts": None}, {"user_id": "U2"}]

@@ -7,8 +7,8 @@ from tests.compare import rows_of
 from tests.rows import Stop, march, stop
 from watchlake.operators.copies import with_corrupt_record
 from watchlake.plans import silver
-from watchlake.plans.lake import SILVER_JOB
 from watchlake.plans.silver import SilverRun
+from watchlake.sources.lake import SILVER_JOB
 from watchlake.sources.marks import Marks
 
 JOBS = [silver.append_new, silver.merge_new]

@@ -21,12 +21,12 @@ from watchlake.plans import (
     warehouse,
 )
 from watchlake.plans import queries as job_queries
-from watchlake.plans.lake import Lake
 from watchlake.quality import queries as quality_queries
 from watchlake.recommend import queries as recommend_queries
 from watchlake.reports import queries as report_queries
 from watchlake.session import build_session, single_machine
 from watchlake.sources import landing
+from watchlake.sources.lake import Lake
 from watchlake.streaming import queries as stream_queries
 from watchlake.streaming.layers import LandingToGold
 
@@ -135,7 +135,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a query over a folder of Parquet tables."""
+    """Run a query over a lake or a folder of Parquet tables."""
     function = available_queries()[options.query]
     names = list(inspect.signature(function).parameters)[1:]
     result = function(spark, **{name: getattr(options, name) for name in names})
@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_query_options(command: argparse.ArgumentParser, function: Callable) -> None:
     """Offer each of the function's optional parameters as an option."""
-    command.add_argument("data_dir", help="folder with one <table>.parquet per table")
+    command.add_argument("data_dir", help="a lake, or a folder with one <table>.parquet per table")
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
     for parameter in list(inspect.signature(function).parameters.values())[2:]:
         default = parameter.default

@@ -41,10 +41,13 @@ def clean(bronze: DataFrame) -> DataFrame:
 
 def unfit(bronze: DataFrame) -> DataFrame:
     """The rows that :func:`clean` leaves out, unchanged, with a ``reason``."""
-    corrupt = F.col("corrupt_record").isNotNull()
-    unreadable = parse_time(F.col("event_ts")).isNull()
-    reason = F.when(corrupt, "corrupt_line").otherwise("unreadable_event_ts")
-    return with_corrupt_record(bronze).where(corrupt | unreadable).withColumn("reason", reason)
+    reason = F.when(known("corrupt_record"), "corrupt_line").otherwise("unreadable_event_ts")
+    return with_corrupt_record(bronze).where(is_unfit()).withColumn("reason", reason)
+
+
+def is_unfit() -> Column:
+    """True for a bronze row from a corrupt line or with an unreadable time."""
+    return known("corrupt_record") | parse_time(F.col("event_ts")).isNull()
 
 
 def with_corrupt_record(bronze: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from watchlake.functions.columns import known
 from watchlake.functions.json_lines import parse_events
 from watchlake.functions.times import at, utc_now
-from watchlake.plans.lake import STORED_BRONZE, Lake
 from watchlake.sources import landing
+from watchlake.sources.lake import STORED_BRONZE, Lake
 from watchlake.streaming import runner
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from watchlake.plans import bronze, gold, silver
-from watchlake.plans.lake import Lake
+from watchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 

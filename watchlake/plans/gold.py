@@ -13,8 +13,8 @@ from watchlake.functions.columns import sums
 from watchlake.functions.times import at
 from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import join_on_equal, matching, without
-from watchlake.plans.lake import GOLD_JOB, Lake
 from watchlake.schemas import GOLD
+from watchlake.sources.lake import GOLD_JOB, Lake
 from watchlake.sources.marks import slice_after
 from watchlake.sources.scratch import materialize, workspace
 from watchlake.sources.tables import Table, values_of, within

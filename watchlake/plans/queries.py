@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.features.daily import user_features
 from watchlake.plans import gold, registration, repairs, silver, views, warehouse
-from watchlake.plans.lake import Lake
 from watchlake.schemas import SILVER
 from watchlake.sources import catalog, inputs
+from watchlake.sources.lake import Lake
 from watchlake.sources.outputs import publish
 from watchlake.sources.scratch import materialize, new_folder
 

@@ -18,8 +18,8 @@ from watchlake.operators import copies
 from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import keys_found, without
 from watchlake.plans import gold
-from watchlake.plans.lake import GOLD_JOB, SILVER_JOB, Lake
 from watchlake.schemas import EVENT_KEY, SILVER
+from watchlake.sources.lake import GOLD_JOB, SILVER_JOB, Lake
 from watchlake.sources.scratch import materialize, materialize_measuring
 from watchlake.sources.tables import values_of, within
 

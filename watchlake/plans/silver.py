@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from watchlake.functions.events import event_date
 from watchlake.operators import copies
-from watchlake.plans.lake import SILVER_JOB, Lake
 from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY
+from watchlake.sources.lake import SILVER_JOB, Lake
 from watchlake.sources.marks import Mark, Slice, slice_after
 from watchlake.sources.tables import LOAD
 

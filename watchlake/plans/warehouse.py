@@ -21,11 +21,11 @@ from watchlake.functions.events import filled_device
 from watchlake.functions.json_lines import parse_events_in_any_case
 from watchlake.functions.times import at, block_start, parse_time, time_block, utc_now
 from watchlake.operators import copies
-from watchlake.plans.lake import QUARANTINED
 from watchlake.plans.merging import merge
 from watchlake.plans.views import create_feature_view
 from watchlake.schemas import EVENT_KEY, REJECTED_LINES, SILVER, TEXT, TIME, declare
 from watchlake.sources import catalog, files, landing
+from watchlake.sources.lake import QUARANTINED
 from watchlake.sources.scratch import materialize, new_folder
 from watchlake.sources.tables import LoadTable, Table
 from watchlake.streaming import runner

@@ -54,13 +54,14 @@ def run_audit(bronze: DataFrame) -> DataFrame:
     """Account for every row of each ingestion run, and count the files it loaded again."""
     first_load = F.min("first_stamp").over(Window.partitionBy("source_file"))
     runs = (
-        bronze.groupBy(_RUN, "source_file")
+        copies.with_corrupt_record(bronze)
+        .groupBy(_RUN, "source_file")
         .agg(
             F.min(_STAMP).alias("first_stamp"),
             F.max(_STAMP).alias("last_stamp"),
             F.count("*").alias("rows_ingested"),
             F.count_if(F.isnull("device")).alias("null_devices"),
-            F.count_if(parse_time(F.col("event_ts")).isNull()).alias("unreadable_rows"),
+            F.count_if(copies.is_unfit()).alias("unreadable_rows"),
         )
         .withColumn("reloaded", F.col("last_stamp") > first_load)
         .groupBy(_RUN)

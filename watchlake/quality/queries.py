@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.features.queries import gold_daily_watch
-from watchlake.plans.lake import SILVER_JOB
 from watchlake.quality import bronze, gold, landing, silver
 from watchlake.schemas import REJECTED_LINES
 from watchlake.sources import inputs
+from watchlake.sources.lake import SILVER_JOB
 from watchlake.sources.scratch import new_folder
 from watchlake.sources.tables import Table
 

@@ -1 +1 @@
-"""Reading and writing: landed files, stored tables, progress marks and scratch space."""
+"""Reading and writing: landed files, the lake's tables, progress marks and scratch space."""

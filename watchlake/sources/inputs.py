@@ -1,9 +1,16 @@
-"""A data folder: one ``<table>.parquet`` file or directory per table, which is only ever read."""
+"""A data folder, which queries only ever read.
+
+It holds one ``<table>.parquet`` file or directory per table. The root of a lake is a data folder
+too: its bronze, silver and marks, and the JSON files in its subfolder ``landing``, stand in for the
+tables that have no such file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake import schemas
-from watchlake.sources.tables import file_stream
+from watchlake.sources import files, landing
+from watchlake.sources.lake import Lake
+from watchlake.sources.tables import LOAD, file_stream
 
 SCHEMAS = {
     "landing_lines": schemas.LANDING_LINES,
@@ -16,6 +23,13 @@ SCHEMAS = {
     "churn_labels": schemas.CHURN_LABELS,
 }
 
+_LAKE_TABLES = {
+    "landing_lines": lambda lake: landing.read_lines(lake.spark, f"{lake.root}/landing"),
+    "bronze_events": lambda lake: lake.bronze.read().drop(LOAD),
+    "silver_events": lambda lake: lake.silver().drop("event_date"),
+    "job_watermarks": lambda lake: lake.marks.latest(),
+}
+
 
 def location(data_dir: str, table: str) -> str:
     """The path of a table."""
@@ -24,6 +38,8 @@ def location(data_dir: str, table: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if table in _LAKE_TABLES and _is_in_lake(spark, data_dir, table):
+        return _LAKE_TABLES[table](Lake(spark, data_dir))
     return spark.read.schema(SCHEMAS[table]).parquet(location(data_dir, table))
 
 
@@ -38,7 +54,14 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 2**42) -> DataFrame:
-    """Read a table as a stream, in micro-batches of about ``batch_bytes`` of files."""
+    """Read a table as a stream, in micro-batches of about ``batch_bytes`` of files.
+
+    Of a lake's own tables only bronze can be streamed, since merges rewrite silver's files.
+    """
+    if table == "bronze_events" and _is_in_lake(spark, data_dir, table):
+        return Lake(spark, data_dir).bronze.stream()
+    if not files.exists(spark, location(data_dir, table)):
+        raise FileNotFoundError(location(data_dir, table))
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return (
         file_stream(spark)
@@ -46,3 +69,8 @@ def stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 2*
         .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{data_dir}/{{{table}.parquet}}")
     )
+
+
+def _is_in_lake(spark: SparkSession, data_dir: str, table: str) -> bool:
+    has_file = files.exists(spark, location(data_dir, table))
+    return not has_file and Lake(spark, data_dir).exists()

@@ -40,6 +40,10 @@ class Lake:
         """A new, empty lake in the shared checkpoint folder."""
         return cls(spark, new_folder(spark, "lake"))
 
+    def exists(self) -> bool:
+        """Whether bronze or silver has been written."""
+        return self.bronze.exists() or self.silver_by_date.exists()
+
     @property
     def bronze(self) -> LoadTable:
         """Landed lines as they came, with lineage."""

@@ -64,6 +64,11 @@ class Marks:
         """Start from marks that were kept elsewhere."""
         self._table.append(watermarks.withColumns({"run_number": F.lit(0), "next_load": F.lit(0)}))
 
+    def latest(self) -> DataFrame:
+        """Each job's current ``last_ingested_at``."""
+        current = F.max_by("last_ingested_at", "run_number").alias("last_ingested_at")
+        return self._table.read().groupBy("job_name").agg(current)
+
     def history(self) -> DataFrame:
         """Every mark ever saved."""
         return self._table.read()

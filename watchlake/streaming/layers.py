@@ -11,9 +11,9 @@ from watchlake.functions.times import EPOCH, at, utc_now
 from watchlake.operators import copies
 from watchlake.operators.matching import join_on_equal
 from watchlake.plans import bronze, gold, silver
-from watchlake.plans.lake import DATED_SILVER, Lake
 from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY, INT, LANDING_FILES, LONG, declare
+from watchlake.sources.lake import DATED_SILVER, Lake
 from watchlake.sources.tables import LoadTable, Table
 from watchlake.streaming.runner import StreamJob
 
