@@ -26,7 +26,10 @@ def keys_found(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same names, keeping the left side's copy of them."""
+    """Join on columns of the same names, keeping the left side's copy of them.
+
+    No later step can reuse this join's partitioning, so Spark is always free to split a hot key.
+    """
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
+from watchlake.operators.matching import join_on_equal
 from watchlake.operators.running import BlockedOrder
 
 _BLOCK_BITS = 12
@@ -25,4 +26,4 @@ def exact_percentiles(
         for name, percent in percents.items()
     ]
     walked = ascending.sum_before(histogram, _smaller=F.col("count"))
-    return walked.join(totals, group).groupBy(group).agg(*picks)
+    return join_on_equal(walked, totals, [group], "inner").groupBy(group).agg(*picks)

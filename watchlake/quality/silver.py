@@ -112,7 +112,7 @@ def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(differs("content_title"), "title_differs"),
     )
     return (
-        claims.join(entries, "content_id", "left")
+        join_on_equal(claims, entries.where(known("content_id")), ["content_id"], "left")
         .withColumn("problem", F.explode(problems))
         .where(known("problem"))
         .groupBy("content_id", "problem")

@@ -42,6 +42,7 @@ def top_genre_picks(silver: DataFrame, catalog: DataFrame, count: int = 10) -> D
     favourites = first_per_group(liked, ["user_id"], [F.desc("genre_watch_seconds"), "genre"])
 
     viewers = touched.groupBy("content_id").agg(F.count("*").alias("viewers"))
+    # One row per catalog title, however many events there are.
     by_viewers = Window.partitionBy("genre").orderBy(F.desc("viewers"), "content_id")
     charts = lookup_table(
         catalog.select("content_id", "genre")
