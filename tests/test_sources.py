@@ -49,7 +49,7 @@ def test_a_rewrite_leaves_other_partitions_and_no_staged_copy(table):
 
 def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, table, monkeypatch):
     def empty_then_stop(self, staged):
-        self.replace(frame(spark, DATED, []))
+        frame(spark, DATED, []).write.parquet(self.path, mode="overwrite", partitionBy="day")
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
