@@ -1,6 +1,6 @@
 """The models beat their baselines on held-out data, and never learn from it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from tests.compare import assert_same, rows_of, sql_rows
 from tests.rows import frame
 from watchlake.features.genres import taste_vectors
 from watchlake.models import churn, embeddings, queries, recommender, segments
+from watchlake.models.forecast import user_weeks
 from watchlake.schemas import CHURN_LABELS, GENRES
 from watchlake.sources import inputs
 
@@ -170,3 +171,16 @@ def test_what_happens_after_the_cutoff_changes_no_score(spark, awkward_dir, tmp_
     altered_dir = awkward.write_tables(tmp_path, tables)
     query = getattr(queries, name)
     assert_same(*[query(spark, folder).drop("completed") for folder in (awkward_dir, altered_dir)])
+
+
+def test_the_forecast_learns_from_every_week_with_events(spark):
+    start = date(2025, 3, 24)
+    weeks = [datetime(2025, 3, 24) + timedelta(weeks=week) for week in range(-12, 1)]
+    steady = [{"event_ts": time, "watch_seconds": 3600} for time in weeks]
+    ancient = [{"user_id": "U2", "event_ts": time} for time in (datetime(1970, 1, 1), weeks[-3])]
+    found = user_weeks(rows.silver(spark, *steady, *ancient), start).where("weight > 0")
+    assert rows_of(found.where("user_id = 'U1'"), "week", "weight", "true_hours") == [
+        (week, 1, 1.0) for week in range(-11, 0)
+    ]
+    weights = rows_of(found.where("user_id = 'U2'"), "week", "weight")
+    assert [weight for _, weight in weights] == [10, 1, 1]

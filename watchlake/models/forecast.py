@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import named, sum_or_zero
+from watchlake.functions.columns import named, sums
 from watchlake.models import training
+from watchlake.operators.lookups import lookup_table
 from watchlake.sources.scratch import materialize
 
-_TRAINING_WEEKS = 2
+_MEASURES = ("seconds", "active_days", "completions", "abandons")
 # Keeps the forecast finite for an account far outside everything the model has seen.
 _MAX_LOG_HOURS = 50.0
 
@@ -18,13 +19,14 @@ _MAX_LOG_HOURS = 50.0
 def forecast(silver: DataFrame, week_start: date) -> DataFrame:
     """Predict the week from ``week_start`` for every user seen before it.
 
-    The model learns from the weeks just before, each with the features it had at its own start.
+    The model learns from all earlier weeks, each with the features it had at its own start.
     ``true_hours`` is what silver holds for the week so far, and never enters the prediction.
     """
-    weeks = materialize(_user_weeks(silver, week_start))
-    examples = weeks.where(F.col("weeks_back") > 0).withColumn("label", F.log1p("true_hours"))
-    current = weeks.where(F.col("weeks_back") == 0)
-    model = training.fit(LinearRegression(regParam=0.02, solver="normal"), examples)
+    weeks = materialize(user_weeks(silver, week_start))
+    examples = weeks.where(F.col("weight") > 0).withColumn("label", F.log1p("true_hours"))
+    current = weeks.where(F.col("week") == 0)
+    ridge = LinearRegression(regParam=0.02, solver="normal", weightCol="weight")
+    model = training.fit(ridge, examples)
     if model is None:
         predicted = F.col("last_week_hours")
     else:
@@ -43,19 +45,62 @@ def errors(forecasts: DataFrame) -> dict[str, float | None]:
     return forecasts.agg(*named(found), F.stddev_pop(truth).alias("constant")).first().asDict()
 
 
-def _user_weeks(silver: DataFrame, week_start: date) -> DataFrame:
-    age = F.datediff(F.lit(week_start), "event_date") - 7 * F.col("weeks_back")
-    in_week = F.when(F.col("age").between(-6, 0), F.col("seconds"))
+def user_weeks(silver: DataFrame, week_start: date) -> DataFrame:
+    """Each user's features and hours in every ``week`` after their first, up to the given one, 0.
+
+    Once a silence has outlasted the features' memory, all its further weeks look alike. They share
+    one row, whose ``weight`` counts those in which silver has any event. So an event from 1970 adds
+    a few rows and not thousands. Week 0 has no weight.
+    """
+    weekly = materialize(_weekly(silver, week_start))
+    in_order = Window.partitionBy("user_id").orderBy("week")
+
+    def before(days: int | None = None) -> WindowSpec:
+        return in_order.rangeBetween(-days // 7 if days else Window.unboundedPreceding, -1)
+
+    def past(measure: str, days: int | None) -> Column:
+        return F.zeroifnull(F.sum(measure).over(before(days)))
+
+    oldest = 7 * F.col("week") - F.min("first_day").over(before())
+    newest = 7 * F.col("week") - F.max("last_day").over(before())
     return (
-        training.user_days(silver)
-        .withColumn("weeks_back", F.explode(F.lit(list(range(_TRAINING_WEEKS + 1)))))
-        .withColumn("age", age)
-        .groupBy("user_id", "weeks_back")
-        .agg(
-            training.past("events").alias("prior_events"),
-            (training.past("seconds", 7) / 3600).alias("last_week_hours"),
-            (sum_or_zero(in_week) / 3600).alias("true_hours"),
-            *named(training.viewing_features()),
+        weekly.join(lookup_table(_calendar(weekly)), "week")
+        .select(
+            "user_id",
+            "week",
+            (F.lead("passed").over(in_order) - F.col("passed")).alias("weight"),
+            oldest.alias("oldest"),
+            (past("seconds", 7) / 3600).alias("last_week_hours"),
+            (F.zeroifnull("seconds") / 3600).alias("true_hours"),
+            *named(training.features_from(past, oldest, newest)),
         )
-        .where(F.col("prior_events") > 0)
+        .where(F.col("oldest").isNotNull())
+    )
+
+
+def _weekly(silver: DataFrame, week_start: date) -> DataFrame:
+    """Sums per user and week, with rows of nulls for the weeks that follow one, and for week 0."""
+    day = F.datediff("event_date", F.lit(week_start))
+    active = (
+        training.user_days(silver)
+        .where(day < 7)
+        .groupBy("user_id", F.floor(day / 7).alias("week"))
+        .agg(*sums(*_MEASURES), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
+    forgotten = F.least(F.col("week") + training.HISTORY_DAYS // 7 + 1, F.lit(0))
+    following = F.explode(F.array_append(F.sequence("week", forgotten), F.lit(0).cast("long")))
+    is_own = F.col("week") == F.col("following")
+    own = {name: F.max(F.when(is_own, F.col(name))) for name in active.columns[2:]}
+    return (
+        active.withColumn("following", following)
+        .groupBy("user_id", "following")
+        .agg(*named(own))
+        .withColumnRenamed("following", "week")
+    )
+
+
+def _calendar(weekly: DataFrame) -> DataFrame:
+    """Each week with the number of earlier weeks that have events: one row per calendar week."""
+    earlier = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = weekly.groupBy("week").agg(F.max("active_days").alias("active"))
+    return weeks.select("week", F.count("active").over(earlier).alias("passed"))

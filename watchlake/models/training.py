@@ -1,6 +1,7 @@
 """What the supervised models share: features of the recent past, fitting and quality figures."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +24,7 @@ def user_days(silver: DataFrame) -> DataFrame:
         .groupBy("user_id", event_date())
         .agg(
             F.count("*").alias("events"),
+            F.lit(1).alias("active_days"),
             sum_or_zero(plausible_seconds()).alias("seconds"),
             *outcome_counts(),
         )
@@ -42,7 +44,14 @@ def past(value: Column | str, days: int | None = None) -> Column:
 def viewing_features() -> dict[str, Column]:
     """Aggregates that describe a user's viewing before the cutoff; see :func:`past`."""
     age = F.when(F.col("age") >= 1, F.col("age"))
-    weeks_known = F.least(F.max(age), F.lit(HISTORY_DAYS)) / 7
+    return features_from(past, F.max(age), F.min(age))
+
+
+def features_from(
+    past: Callable[[str, int | None], Column], oldest: Column, newest: Column
+) -> dict[str, Column]:
+    """The features, given sums over the days before a cutoff and the ages of the first and last."""
+    weeks_known = F.least(oldest, F.lit(HISTORY_DAYS)) / 7
 
     def abandon_share(days: int | None) -> Column:
         abandons = past("abandons", days)
@@ -52,9 +61,9 @@ def viewing_features() -> dict[str, Column]:
         "hours_7d": F.log1p(past("seconds", 7) / 3600),
         "hours_14d": F.log1p(past("seconds", 14) / 3600),
         "hours_per_week": F.log1p(past("seconds", HISTORY_DAYS) / 3600 / weeks_known),
-        "active_days_7d": F.log1p(past(F.lit(1), 7)),
-        "active_days_per_week": F.log1p(past(F.lit(1), HISTORY_DAYS) / weeks_known),
-        "days_silent": F.log(F.least(F.min(age), F.lit(HISTORY_DAYS))),
+        "active_days_7d": F.log1p(past("active_days", 7)),
+        "active_days_per_week": F.log1p(past("active_days", HISTORY_DAYS) / weeks_known),
+        "days_silent": F.log(F.least(newest, F.lit(HISTORY_DAYS))),
         "abandon_share_14d": abandon_share(14),
         "abandon_share": abandon_share(None),
     }

@@ -24,14 +24,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each text ``id``, ``count`` others by ``position``, with their true ``distance``.
 
-    ``points`` has ``id`` and ``vector`` and is read twice. With fewer points than two runs hold,
-    the result is exact.
+    ``points`` has ``id`` and ``vector`` and is read twice.
     """
     if count >= run_length:
         raise ValueError("A run must be longer than the number of neighbours.")
     size = max(points.count(), 1)
     runs = max(size // run_length, 1)
-    curves = curves if runs > 1 else 1
 
     placed = points.select("*", F.posexplode(_shifts(curves, dimensions)).alias("curve", "shift"))
     placed = placed.withColumn("place", _z_order(dimensions)).drop("shift")
