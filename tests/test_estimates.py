@@ -5,11 +5,13 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from tests import rows
 from tests.compare import rows_of, sql_rows
+from watchlake.features.daily import activity, daily_figures
 from watchlake.features.genres import taste_vectors
 from watchlake.recommend.queries import approx_lookalike_viewers
 from watchlake.reports import queries
-from watchlake.reports.estimates import QUANTILES
+from watchlake.reports.estimates import QUANTILES, watch_time_quantiles
 from watchlake.sources import inputs
 
 
@@ -71,3 +73,8 @@ def test_lookalikes_are_about_as_near_as_the_true_nearest(spark, data_dir):
         assert np.allclose(ranked.distance, true[[index[n] for n in ranked.neighbour_id]], 0, 1e-9)
         near_enough.append(ranked.distance.max() <= 1.25 * np.sort(true)[5] + 0.01)
     assert len(near_enough) == len(tastes) and np.mean(near_enough) >= 0.95
+
+
+def test_a_quantile_beyond_the_precision_of_doubles_is_a_stored_value(spark):
+    days = daily_figures(activity(rows.silver(spark, {"watch_seconds": 2**53 + 1})))
+    assert rows_of(watch_time_quantiles(days), "p50") == [(2**53 + 1,)] * 2

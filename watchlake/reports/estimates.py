@@ -14,8 +14,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers: at most 8 KiB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by about one part in this many.
-_QUANTILE_ACCURACY = 2000
+# With this many items on its top level, a KLL sketch's ranks are off by less than 0.1%.
+_QUANTILE_ITEMS = 4000
 # With this many counters, a frequent value's count is off by less than 0.05% of all rows.
 _COUNTERS = 10_000
 _MERGE_GROUPS = 1000
@@ -48,11 +48,13 @@ def title_reach(sketches: DataFrame) -> DataFrame:
 def watch_time_quantiles(daily: DataFrame) -> DataFrame:
     """Quantiles of the users' daily watch time per date and, with a null date, over all dates."""
     values = daily.where(known(*USER_DAY, "total_watch_seconds"))
-    sketch = F.percentile_approx("total_watch_seconds", [*QUANTILES.values()], _QUANTILE_ACCURACY)
-    measures = [
-        F.count("*").alias("value_count"),
-        *[sketch[index].alias(name) for index, name in enumerate(QUANTILES)],
-    ]
+    # This sketch keeps 64-bit values as they are; ``percentile_approx`` rounds them to doubles.
+    sketch, size = F.kll_sketch_agg_bigint("total_watch_seconds", _QUANTILE_ITEMS), F.count("*")
+    estimates = {
+        name: F.when(size > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)))
+        for name, share in QUANTILES.items()
+    }
+    measures = named({"value_count": size, **estimates})
     by_date = values.groupBy("event_date").agg(*measures)
     return by_date.unionByName(values.agg(*measures), allowMissingColumns=True)
 
