@@ -14,7 +14,7 @@ from tests.rows import frame, march
 from watchlake.operators import copies, graph
 from watchlake.operators.alternating import alternate
 from watchlake.operators.neighbours import nearest_neighbours
-from watchlake.operators.overlap import Match, similar_sets
+from watchlake.operators.overlap import Match, linked_sets, similar_sets
 from watchlake.operators.percentiles import exact_percentiles
 from watchlake.operators.ranking import first_unseen, numbered
 from watchlake.operators.running import BlockedOrder
@@ -113,6 +113,38 @@ def test_similar_sets_are_exact_however_the_product_is_cut(
     assert rows_of(similar_sets(table, match, entries_per_chunk)) == expected
 
 
+def test_sets_that_only_five_wide_members_connect_are_matched_exactly(spark):
+    draw = random.Random(6)
+    sets = [
+        {*draw.sample("ABCDE", draw.randint(2, 5)), *map(str, draw.sample(range(900), n % 14))}
+        for n in range(400)
+    ]
+    entries = [(member, n) for n, members in enumerate(sets) for member in members]
+    table = frame(spark, "member string, set_id long", entries)
+    scored = [
+        sorted((-len(a & b) / len(a | b), m, len(a & b)) for m, b in enumerate(sets) if m != n)
+        for n, a in enumerate(sets)
+    ]
+    best = [[m for _, m, both in others if both >= 2][:4] for others in scored]
+    found = rows_of(similar_sets(table, Match(2, top=4)), "set_id", "position", "other_id")
+    assert found == [(n, *ranked) for n, own in enumerate(best) for ranked in enumerate(own, 1)]
+
+    linked = [[m for s, m, both in others if both >= 3 and -s >= 0.45] for others in scored]
+    forest = linked_sets(table, Match(3, 0.45)).toDF("source", "target", "links")
+    degrees = rows_of(forest.where("source = target"), "source", "links")
+    assert degrees == list(enumerate(map(len, linked)))
+    pairs = [(n, m) for n, others in enumerate(linked) for m in others]
+    expected = graph.connected_components(frame(spark, "source long, target long", pairs))
+    assert rows_of(graph.connected_components(forest)) == rows_of(expected)
+
+
+def test_the_links_of_wide_members_do_not_grow_with_the_square_of_their_width(spark):
+    entries = spark.range(20_000).select(F.explode(F.lit(list("ABCDEFGHI"))), "id")
+    entries = entries.toDF("member", "set_id").where("member <= 'E' OR set_id = 0")
+    forest = linked_sets(entries, Match(3, 0.2)).toPandas()
+    assert len(forest) <= 2 * 20_000 + 8 and forest.links.sum() == 20_000 * 19_999
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_alternating_means_equal_the_matrix_products(spark, configure, threshold):
     configure({"autoBroadcastJoinThreshold": threshold})

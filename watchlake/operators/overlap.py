@@ -6,9 +6,10 @@ sets' overlaps in one array, a stripe (Lin and Dyer, "Data-Intensive Text Proces
 MapReduce", 2010). Only the matches that are asked for ever become rows.
 
 A set that holds most members is spread over all shards. A member of most sets, such as a shared
-account, would make every set meet every other. But sets that must share n members also share one
-besides any n - 1. So the n - 1 widest members stay out of the product, each set carries a bit for
-each of them, and the common bits are added to the overlaps that the product finds.
+account, would make every set meet every other. So the eight widest members stay out of the product,
+each set carries a bit for each of them, and the common bits are added to the overlaps that the
+product finds. Two sets that share only those members are as similar as their bits and sizes say, so
+a few sets of each kind, the *heads*, stand for all others in every stripe.
 """
 
 import math
@@ -23,16 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.ranking import numbered
+from watchlake.operators.ranking import numbered, top_per_group
 from watchlake.operators.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 # A stripe has one cell for each set that its own set meets, itself included, in ascending order.
-_CELL = np.dtype([("number", "i4"), ("size", "i8"), ("bits", "u1"), ("shared", "i8")])
+# A head's cell also counts the sets that are ``alike`` in bits and size.
+_CELL = np.dtype(
+    [("number", "i4"), ("size", "i8"), ("bits", "u1"), ("shared", "i8"), ("alike", "i4")]
+)
 _MAX_ASIDE = 8 * _CELL["bits"].itemsize
 _STRIPES = "number long, cells binary"
 _MATCHES = "number long, position int, other int, shared long, similarity double"
+_LINKS = "number long, other long, links long"
 
 # These bound a task's time and memory. They never change the result.
 _CELLS_PER_TILE = 500_000_000
@@ -42,6 +47,7 @@ _MAX_SPARE_BLOCKS = 8
 _BYTES_PER_BATCH = 2**23
 
 _Stripe = tuple[int, np.ndarray]
+_Finish = Callable[[Iterable[_Stripe]], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -76,32 +82,74 @@ def similar_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_00
     The result has ``set_id``, ``set_size``, ``position``, ``other_id``, ``shared`` and
     ``similarity``. ``entries`` are read several times. No stripe is longer than the number of sets.
     """
+    # To list all matches, fewer members than they must share are set aside; then none needs heads.
+    aside = _MAX_ASIDE if match.top else min(match.min_shared - 1, _MAX_ASIDE)
+    sets, members, tiling = _arranged(entries, aside, entries_per_chunk)
+    wide = sets.where(F.bit_count("bits") >= match.min_shared).withColumn("alike", F.lit(1))
+    heads = _cells(top_per_group(wide, ["bits"], ["size", "number"], (match.top or 0) + 1))
+
+    def finish(stripes: Iterable[_Stripe]) -> Iterable[pa.RecordBatch]:
+        return (_matches(number, cells, heads, match) for number, cells in stripes)
+
+    others = sets.select(F.col("number").alias("other"), F.col("set_id").alias("other_id"))
+    return (
+        _multiplied(members, tiling, finish, _MATCHES)
+        .join(sets.withColumnRenamed("size", "set_size"), "number")
+        .join(others, "other")
+        .select("set_id", "set_size", "position", "other_id", "shared", "similarity")
+    )
+
+
+def linked_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_000_000) -> DataFrame:
+    """Enough of the matches, ``set_id`` to ``other_id``, to connect the sets as all of them do.
+
+    Each set is also paired with itself, and that row has its number of matches in ``links``.
+    """
+    if match.top or match.min_similarity <= 0:
+        raise ValueError("Links need a positive least similarity, and no top.")
+    sets, members, tiling = _arranged(entries, _MAX_ASIDE, entries_per_chunk)
+    wide = F.bit_count("bits")
+    small = sets.where((wide >= match.min_shared) & (wide / F.col("size") >= match.min_similarity))
+    kinds = F.min("number").alias("number"), F.count("*").alias("alike")
+    heads = _cells(small.groupBy("bits", "size").agg(*kinds))
+    others = sets.select(F.col("number").alias("other"), F.col("set_id").alias("other_id"))
+    found = _multiplied(members, tiling, lambda stripes: _forest(stripes, heads, match), _LINKS)
+    return found.join(sets, "number").join(others, "other").select("set_id", "other_id", "links")
+
+
+def _arranged(
+    entries: DataFrame, aside: int, entries_per_chunk: int
+) -> tuple[DataFrame, DataFrame, _Tiling]:
+    """The numbered sets, the sets of each member that is not set aside, and their tiling."""
     widths = entries.groupBy("member").count().orderBy(F.desc("count"), "member")
-    *aside, (_, widest) = widths.take(min(match.min_shared - 1, _MAX_ASIDE) + 1) or [(None, 1)]
-    names = F.lit([row.member for row in aside]).cast("array<string>")
+    *wide, (_, widest) = widths.take(aside + 1) or [(None, 1)]
+    names = F.lit([row.member for row in wide]).cast("array<string>")
     placed = entries.withColumn("place", F.array_position(names, F.col("member")))
     bit = F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)")
 
     sets = placed.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
     sets = lookup_table(numbered(sets, ["set_id"], "number"))
-    members = (
-        placed.where("place = 0")
-        .join(sets, "set_id")
-        .groupBy("member")
-        .agg(F.collect_list(F.struct("number", "size", "bits")).alias("sets"))
+    cell = F.struct("number", "size", "bits")
+    narrow = placed.where("place = 0").join(sets, "set_id").groupBy("member")
+    # A set of only wide members gets its stripe from a member of its own.
+    lone = sets.where(F.bit_count("bits") == F.col("size"))
+    members = narrow.agg(F.collect_list(cell).alias("sets")).union(
+        lone.select(F.col("number").cast("string"), F.array(cell))
     )
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    tiling = _Tiling.choose(entries.count(), widest, cores, entries_per_chunk)
-    others = sets.select(F.col("number").alias("other"), F.col("set_id").alias("other_id"))
-    return (
-        _tiled_matches(members, match, tiling)
-        .join(sets.withColumnRenamed("size", "set_size"), "number")
-        .join(others, "other")
-        .select("set_id", "set_size", "position", "other_id", "shared", "similarity")
-    )
+    return sets, members, _Tiling.choose(entries.count(), widest, cores, entries_per_chunk)
+
+
+def _cells(heads: DataFrame) -> np.ndarray:
+    """Collect the heads, of which each of the 256 patterns of bits has a few."""
+    table = heads.select("number", "size", "bits", "alike").toArrow()
+    cells = np.zeros(len(table), _CELL)
+    for name in table.column_names:
+        cells[name] = table[name].to_numpy()
+    return cells
 
 
-def _tiled_matches(members: DataFrame, match: Match, tiling: _Tiling) -> DataFrame:
+def _multiplied(members: DataFrame, tiling: _Tiling, finish: _Finish, schema: str) -> DataFrame:
     """Multiply each tile; with several shards, bring each set's stripes together and add them."""
     shards, blocks = tiling.shards, tiling.blocks
 
@@ -112,22 +160,25 @@ def _tiled_matches(members: DataFrame, match: Match, tiling: _Tiling) -> DataFra
         chunks = _gathered(batches, lambda x: len(x["sets"].flatten()), tiling.entries_per_chunk)
         stripes = (stripe for chunk in chunks for stripe in _stripes(chunk, block, blocks))
         if shards == 1:
-            return _batched(_matches(*stripe, match) for stripe in stripes)
+            return _batched(finish(stripes))
         return _batched(_encoded(*stripe) for stripe in _combined(stripes))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(
-            _matches(number, reduce(_added, (cells for _, cells in parts)), match)
+        stripes = (
+            (number, reduce(_added, (cells for _, cells in parts)))
             for number, parts in groupby(_decoded(batches), key=lambda stripe: stripe[0])
         )
+        return _batched(finish(stripes))
 
-    first_tile = (F.pmod(F.xxhash64("member"), F.lit(shards)) * blocks).cast("int")
-    tile = F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile")
+    # A member's list goes only to the blocks that hold one of its sets.
+    first_tile = F.pmod(F.xxhash64("member"), F.lit(shards)) * blocks
+    touched = F.transform("sets", lambda one: (first_tile + one.number % blocks).cast("int"))
+    tile = F.explode(F.array_distinct(touched)).alias("tile")
     tiles = members.select("sets", tile).repartitionById(shards * blocks, "tile").groupBy("tile")
     if shards == 1:
-        return tiles.applyInArrow(multiply, _MATCHES)
+        return tiles.applyInArrow(multiply, schema)
     by_set = tiles.applyInArrow(multiply, _STRIPES).repartition("number")
-    return by_set.sortWithinPartitions("number").mapInArrow(add_up, _MATCHES)
+    return by_set.sortWithinPartitions("number").mapInArrow(add_up, schema)
 
 
 def _stripes(chunk: pa.RecordBatch, block: int, blocks: int) -> Iterator[_Stripe]:
@@ -184,14 +235,44 @@ def _combined(stripes: Iterable[_Stripe]) -> Iterator[_Stripe]:
     yield from totals.items()
 
 
-def _matches(number: int, cells: np.ndarray, match: Match) -> pa.RecordBatch:
-    """The matches in a finished stripe, best first."""
-    is_self = cells["number"] == number
-    own = cells[is_self.argmax()]
+def _compared(own: np.void, cells: np.ndarray, match: Match) -> tuple[np.ndarray, ...]:
+    """Whether each cell's set matches the ``own`` one, their shared members and similarity."""
     shared = cells["shared"] + np.bitwise_count(cells["bits"] & own["bits"])
-    similarity = shared / (cells["size"] + own["size"] - shared)
-    is_close = (shared >= match.min_shared) & (similarity >= match.min_similarity)
-    kept = np.flatnonzero(is_close & ~is_self)
+    similarity = shared / (cells["size"] + own["size"] - np.minimum(shared, own["size"]))
+    return (shared >= match.min_shared) & (similarity >= match.min_similarity), shared, similarity
+
+
+def _forest(
+    stripes: Iterable[_Stripe], heads: np.ndarray, match: Match
+) -> Iterator[pa.RecordBatch]:
+    """Each set's number of matches, and those matches that join what this task has kept apart."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    for number, cells in stripes:
+        own, by_bits = cells[np.argmax(cells["number"] == number)], cells.copy()
+        by_bits["shared"] = 0
+        kinds = heads[_compared(own, heads, match)[0]]
+        met = cells["number"][_compared(own, cells, match)[0] & (cells["number"] != number)]
+        links = len(met) + kinds["alike"].sum() - _compared(own, by_bits, match)[0].sum()
+        joined = list({root(int(other)) for other in (*met, *kinds["number"])} - {root(number)})
+        parents |= dict.fromkeys(joined, root(number))
+        columns = [number] * (len(joined) + 1), [number, *joined], [links] + [0] * len(joined)
+        yield pa.record_batch(list(columns), ["number", "other", "links"])
+
+
+def _matches(number: int, cells: np.ndarray, heads: np.ndarray, match: Match) -> pa.RecordBatch:
+    """The matches in a finished stripe, best first."""
+    own = cells[np.argmax(cells["number"] == number)]
+    if np.bitwise_count(own["bits"]) >= match.min_shared:
+        cells = _added(cells, heads)
+    is_close, shared, similarity = _compared(own, cells, match)
+    kept = np.flatnonzero(is_close & (cells["number"] != number))
     kept = kept[np.argsort(-similarity[kept], kind="stable")][: match.top]
     return pa.record_batch(
         {

@@ -10,7 +10,7 @@ from watchlake.functions.columns import known, sums
 from watchlake.functions.times import time_block
 from watchlake.operators import graph
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.overlap import Match, similar_sets
+from watchlake.operators.overlap import Match, linked_sets, similar_sets
 from watchlake.operators.running import BlockedOrder
 from watchlake.sources.scratch import materialize
 
@@ -31,19 +31,16 @@ def coview_neighbours(silver: DataFrame, match: Match = NEIGHBOURS) -> DataFrame
 
 def coview_clusters(silver: DataFrame, match: Match = LINKS) -> DataFrame:
     """Group the titles that chains of strongly overlapping audiences connect."""
-    sets = _audience_sets(silver)
-    links = similar_sets(sets, match).select("set_id", "other_id").toDF("source", "target")
-    links = materialize(links)
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("links"))
+    links = linked_sets(_audience_sets(silver), match)
+    links = materialize(links.toDF("source", "target", "links"))
     components = graph.connected_components(links)
     sizes = lookup_table(components.groupBy("component").count())
-    linked = components.join(sizes, "component").join(degrees, "node")
-    titles = sets.select(F.col("set_id").alias("node")).distinct()
-    return titles.join(linked, "node", "left").select(
+    titles = links.where(F.col("source") == F.col("target")).withColumnRenamed("source", "node")
+    return titles.join(components.join(sizes, "component"), "node", "left").select(
         F.col("node").alias("content_id"),
         F.coalesce("component", "node").alias("cluster_id"),
         F.coalesce("count", F.lit(1)).alias("cluster_size"),
-        F.zeroifnull("links").alias("links"),
+        "links",
     )
 
 
