@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import rows_of
 from tests.rows import Stop, land
 from watchlake.plans import bronze
-from watchlake.plans.bronze_inferred import ingest_inferred
+from watchlake.plans.bronze_inferred import InferredBronze
+from watchlake.sources.lake import Lake
 from watchlake.sources.marks import Mark
-from watchlake.sources.tables import LoadTable
+from watchlake.sources.tables import TRIGGER_BYTES, LoadTable
 
 
 def test_lines_land_untouched_with_one_run_id_and_time(lake, landing_dir):
@@ -71,6 +72,32 @@ def test_run_times_stay_ahead_of_marks_when_the_clock_is_behind(lake, landing_di
     assert future < first.ingested_at < bronze.ingest(lake, str(landing_dir)).ingested_at
 
 
+def test_a_lost_checkpoint_raises_instead_of_skipping_new_files(lake, landing_dir, monkeypatch):
+    land(landing_dir / "a.json", {})
+    bronze.ingest(lake, str(landing_dir))
+    land(landing_dir / "b.json", {})
+    monkeypatch.setattr(Lake, "bronze_checkpoint", lambda self, job: f"{self.root}/another")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        bronze.ingest(lake, str(landing_dir))
+
+
+def test_a_small_trigger_size_defers_files_and_drops_none(spark, lake, landing_dir):
+    for name in "abc":
+        land(landing_dir / f"{name}.json", {})
+    spark.conf.set(TRIGGER_BYTES, 1)
+    try:
+        assert bronze.ingest(lake, str(landing_dir)).rows == 3
+    finally:
+        spark.conf.unset(TRIGGER_BYTES)
+    assert lake.bronze.loads() == [1, 2, 3]
+
+
+def test_a_byte_order_mark_is_dropped_from_any_line(lake, landing_dir):
+    land(landing_dir / "a.json", *['\ufeff{"user_id": "marked"}', "\ufeff"] * 2)
+    bronze.ingest(lake, str(landing_dir))
+    assert rows_of(lake.bronze.read(), "user_id", "corrupt_record") == [("marked", None)] * 2
+
+
 def test_inference_gives_new_and_nested_fields_columns_of_their_own(spark, landing_dir, tmp_path):
     land(
         landing_dir / "a.json",
@@ -79,11 +106,51 @@ def test_inference_gives_new_and_nested_fields_columns_of_their_own(spark, landi
         '{"user_id": "c", "app.version": "9", "source_file": "forged"}',
         "{cut",
     )
-    stored = ingest_inferred(spark, str(landing_dir), str(tmp_path / "bronze")).read()
-    a, b, c, cut = stored.toArrow().sort_by("user_id").to_pylist()
+    table = InferredBronze(spark, str(tmp_path / "bronze"))
+    table.ingest(str(landing_dir))
+    a, b, c, cut = table.read().toArrow().sort_by("user_id").to_pylist()
 
     assert (a["player"], b["player"]) == ({"cast": None, "rate": 1}, {"cast": True, "rate": 2.5})
     assert a["tags"] == [{"k": 1}, {"k": 2}]
     assert (a["speed"], b["speed"], c["player"]) == ("1", "[2]", None)
     assert (c["app.version"], c["raw_source_file"]) == ("9", "forged")
     assert (cut["corrupt_record"], cut["source_file"]) == ("{cut", f"file:{landing_dir}/a.json")
+
+
+def test_an_inferred_table_grows_and_widens_and_keeps_its_rows(spark, landing_dir, tmp_path):
+    table = InferredBronze(spark, str(tmp_path / "bronze"))
+    first = '{"n": 1, "rate": 1, "box": {"a": 1}, "hollow": {}, "bare": {}, "list": [], "no": null}'
+    land(landing_dir / "a.json", first, "{cut")
+    table.ingest(str(landing_dir))
+    (landing_dir / "a.json").unlink()
+    second = '{"n": 2, "rate": 0.5, "box": 7, "hollow": {"X": true}, "list": [1], "new": "x"}'
+    land(landing_dir / "b.json", second)
+    assert [table.ingest(str(landing_dir)).rows for _ in range(2)] == [1, 0]
+
+    stored = table.read().where("n > 0").orderBy("n")
+    assert stored.select("rate", "box", "hollow", "bare", "list", "new").collect() == [
+        (1.0, '{"a":1}', (None,), {}, [], None),
+        (0.5, "7", (True,), None, [1], "x"),
+    ]
+    filled = table.filled_fields().where("source_file LIKE '%a.json'")
+    assert rows_of(filled, "field_path", "field_type", "filled_rows") == [
+        ("box", "string", 1),
+        ("list", "array", 1),
+        ("n", "integer", 1),
+        ("rate", "number", 1),
+        (None, None, 1),
+    ]
+
+
+def test_a_value_that_no_inferred_column_holds_stays_with_its_line(spark, landing_dir, tmp_path):
+    held = ['{"user_id": "a: 1e5", "n": null}', '{"user_id": "b", "n": 0.25}']
+    rescued = ['{"n": 0.12345678901234567890}', '{"rare": 1}', '{"user_id": "c", "USER_ID": "d"}']
+    land(landing_dir / "a.json", *held, *rescued)
+    table = InferredBronze(spark, str(tmp_path / "bronze"), max_fields=2)
+    table.ingest(str(landing_dir))
+    assert table.schema().names == ["n", "user_id"]
+    assert rows_of(table.read(), "rescued_line", "user_id") == [
+        *zip(rescued, [None, None, "d"]),
+        (None, "a: 1e5"),
+        (None, "b"),
+    ]

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
@@ -59,6 +60,8 @@ TRICKY = [
     '{"watch_seconds": true}',
     '{"watch_seconds": [1]}',
     '{"watch_seconds": {"a": 1, "a": 2}, "genre": "kept"}',
+    '{"watch_seconds": {"a": 1, "a": 2}, "watch_seconds": 5}',
+    '{"watch_seconds": 5, "watch_seconds": {"a": 1, "a": 2}}',
     '{"watch_seconds": -0}',
     '{"watch_seconds": -9223372036854775808}',
     '{"watch_seconds": 9223372036854775808}',
@@ -161,3 +164,15 @@ def test_parsing_agrees_with_python(spark):
         for name, value in dict(top_level_pairs(line) or []).items()
     ]
     assert_same_rows(field_types(landed), types)
+
+
+@pytest.mark.parametrize("parse", [parse_events, parse_events_in_any_case])
+def test_a_number_in_a_text_field_keeps_its_own_text(spark, parse):
+    line = (
+        '{"user_id": 0.12345678901234567890, "content_id": 1e999, "genre": -0, '
+        '"device": [1.50, {"a": "2.50", "b": -1E2 }], "content_title": "3.10", "watch_seconds": 5}'
+    )
+    found = parse(frame(spark, "raw_line string", [(line,)]))
+    assert rows_of(found, "user_id", "content_id", "genre", "device", "content_title", "fault") == [
+        ("0.12345678901234567890", "1e999", "-0", '[1.50,{"a":"2.50","b":-1E2}]', "3.10", None)
+    ]

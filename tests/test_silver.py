@@ -1,6 +1,8 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import rows
 from tests.compare import rows_of
@@ -83,3 +85,31 @@ def test_the_two_layouts_are_never_mixed(spark, lake, job, by_date):
     lake.adopt_silver(rows.silver(spark, {}), by_date=by_date)
     with pytest.raises(ValueError, match="laid out by"):
         job(lake, rows.bronze(spark, REDELIVERED))
+
+
+def test_a_merge_scans_bronze_twice_and_writes_each_row_once(spark, lake, monkeypatch):
+    lake.adopt_silver(rows.silver(spark, {}, {"user_id": "bystander"}), by_date=True)
+    scanned, write, written = spark.sparkContext.accumulator(0), DataFrameWriter.parquet, []
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def note_events(writer, path, **options):
+        before = set(Path(path.removeprefix("file:")).rglob("*.parquet"))
+        write(writer, path, **options)
+        for new in set(Path(path.removeprefix("file:")).rglob("*.parquet")) - before:
+            written.extend(row for row in pq.read_table(new).to_pylist() if "genre" in row)
+
+    bronze = rows.bronze(spark, REDELIVERED, {"event_ts": march(9).isoformat()})
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_events)
+    silver.merge_new(lake, bronze.mapInArrow(count, bronze.schema))
+    assert (scanned.value, len(written), lake.silver().count()) == (2 * 2, 3, 3)
+
+
+def test_a_later_load_of_the_same_bronze_run_is_not_skipped(spark, lake):
+    for load, user in enumerate(["U1", "U2"], 1):
+        lake.bronze.append_once(with_corrupt_record(rows.bronze(spark, {"user_id": user})), load)
+        silver.merge_new(lake)
+    assert rows_of(lake.silver(), "user_id") == [("U1",), ("U2",)]

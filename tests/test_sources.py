@@ -44,7 +44,33 @@ def test_a_rewrite_leaves_other_partitions_and_no_staged_copy(table):
     table.rewrite(table.read().where(F.col("day") == ONE).withColumn("value", F.lit(9)))
     assert rows_of(table.read()) == [(ONE, 9), (TWO, 2), (None, 3)]
     assert set(Path(table.path).glob(f"day={TWO}/*")) == untouched
-    assert not list(Path(f"{table.path}.rewrites").iterdir())
+    assert len(list(Path(table.path).parent.rglob("*.parquet"))) == 3
+
+
+def test_a_rewrite_that_is_killed_between_two_partitions_is_finished_once(spark, table):
+    # The state that such a kill leaves: one partition is gone, and its new rows are still staged.
+    staged = f"{table.path}/.spark-staging-killed"
+    table.replace(frame(spark, DATED, [(TWO, 2), (None, 3)]))
+    frame(spark, DATED, [(ONE, 10), (TWO, 20)]).write.parquet(staged, partitionBy="day")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.require_whole()
+
+    table.finish_rewrites()
+    table.append(frame(spark, DATED, [(ONE, 4)]))
+    table.finish_rewrites()
+    assert rows_of(table.read()) == [(ONE, 4), (ONE, 10), (TWO, 20), (None, 3)]
+
+
+def test_a_partition_that_a_failed_swap_loses_is_never_passed_over(spark, table, monkeypatch):
+    def lose_a_partition(self, *_):
+        frame(spark, DATED, [(TWO, 2)]).write.parquet(self.path, "overwrite", "day")
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_write", lose_a_partition)
+        table.rewrite(table.read())
+    with pytest.raises(RuntimeError, match=f"Restore the partitions .*{ONE}"):
+        table.finish_rewrites()
 
 
 def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, table, monkeypatch):
@@ -54,7 +80,7 @@ def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, tab
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "_publish", empty_then_stop)
-        table.rewrite(table.read().where("value > 1"), whole=True)
+        table.rewrite_whole(table.read().where("value > 1"))
     assert rows_of(table.read()) == []
 
     table.finish_rewrites()
@@ -66,7 +92,7 @@ def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_once(spark, tab
 def test_an_interrupted_rewrite_never_undoes_a_later_replacement(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "_publish", stop)
-        table.rewrite(table.read())
+        table.rewrite_whole(table.read())
     table.replace(frame(spark, DATED, [(ONE, 9)]))
     table.finish_rewrites()
     assert rows_of(table.read()) == [(ONE, 9)]
@@ -106,14 +132,14 @@ def test_marks_are_kept_per_job_to_the_microsecond(lake):
     latest = Mark(march(9, 2, 30, 0, 1), 2)
     for job, mark in [("a", Mark(march(1), 1)), ("a", latest), ("b", Mark(march(20), 7))]:
         lake.marks.save(job, mark)
-    lake.marks.reset("b")
-    assert (lake.marks.get("a"), lake.marks.get("b")) == (latest, Mark(None, 8))
+    assert (lake.marks.get("a"), lake.marks.get("b")) == (latest, Mark(march(20), 7))
 
 
-def test_a_delivery_is_a_file_or_a_folder_of_parts(spark, landing_dir):
+@pytest.mark.parametrize("pattern", ["", "/", "/*.json"])
+def test_a_delivery_is_a_file_or_a_folder_of_parts(spark, landing_dir, pattern):
     for name in ["a b+c%.json", "part-0.json", "big.json/part-0", "big.json/part-1", "_upload"]:
         land(landing_dir / name, {})
-    names = rows_of(landing.read_lines(spark, str(landing_dir)), "file_name")
+    names = rows_of(landing.read_lines(spark, f"{landing_dir}{pattern}"), "file_name")
     assert names == [("a b+c%.json",), ("big.json",), ("big.json",), ("part-0.json",)]
 
 

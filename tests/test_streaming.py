@@ -154,3 +154,26 @@ def test_a_start_keeps_its_end_when_a_later_load_reaches_only_the_start(spark, t
         (march(1), "unresolved", None),
         (march(2, 23), "abandon", march(3, 3)),
     ]
+
+
+def test_a_late_event_reopens_a_closed_spell_and_a_timely_one_reads_none(spark, tmp_path):
+    job, asked = InactivityAlerts(spark, str(tmp_path), clock=march(31)), []
+    deliver(job, 1, *[{"event_ts": march(day)} for day in (1, 10, 20)])
+    on_shelves = job.spells.on_shelves
+    job.spells.on_shelves = lambda some, users: asked.extend(some) or on_shelves(some, users)
+
+    deliver(job, 2, {"event_ts": march(30)})
+    assert max(asked) < job.BUCKETS
+    deliver(job, 3, {"event_ts": march(5)})
+    assert max(asked) >= job.BUCKETS
+    alerts = rows_of(job.read(), "alert_at", "returned_at")
+    assert alerts == [(march(17), march(20)), (march(27), march(30))]
+
+
+def test_a_stream_removes_its_own_superseded_loads_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RevisedTable, "snapshot_every", 1)
+    deliver(DeviceSessions(spark, str(tmp_path)), 1, {"event_ts": march(1)})
+    job = DeviceSessions(spark, str(tmp_path))
+    for load in (2, 3, 4):
+        deliver(job, load, {"event_ts": march(load)})
+    assert job.sessions.log.loads() == [1, 3, 4] and job.read().count() == 4

@@ -1,7 +1,8 @@
 """The gold table: one row of features per user and day.
 
 Every silver row counts as it is stored. A null user or time forms a group of its own, so that gold
-always adds up to silver.
+always adds up to silver. A sum of seconds beyond 64 bits is null, as one absurd event must not stop
+the features of all users.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,6 @@ from watchlake.functions.events import churn_risk, event_date, is_type
 from watchlake.schemas import ABANDON, COMPLETE, DATE, GOLD, LONG, TEXT, declare
 
 USER_DAY = ["user_id", "event_date"]
-DAILY_FIGURES = [
-    "total_watch_seconds",
-    "distinct_titles_watched",
-    "completions",
-    "abandons",
-    "churn_risk_flag",
-]
 ACTIVITY = declare(
     user_id=TEXT,
     event_date=DATE,
@@ -57,7 +51,7 @@ def daily_figures(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*USER_DAY)
         .agg(
-            F.sum("watch_seconds").alias("total_watch_seconds"),
+            F.try_sum("watch_seconds").alias("total_watch_seconds"),
             F.count_distinct("content_id").alias("distinct_titles_watched"),
             *sums("completions", "abandons"),
         )

@@ -19,7 +19,7 @@ def genre_time(events: DataFrame) -> DataFrame:
     return (
         events.where(known("user_id"))
         .groupBy("user_id", "genre")
-        .agg(F.sum("watch_seconds").alias("genre_watch_seconds"))
+        .agg(F.try_sum("watch_seconds").try_cast("long").alias("genre_watch_seconds"))
     )
 
 
@@ -34,12 +34,13 @@ def top_genre(events: DataFrame) -> DataFrame:
     return best_genre(genre_time(events))
 
 
-def best_genre(times: DataFrame) -> DataFrame:
-    """:func:`top_genre` from the result of :func:`genre_time`."""
+def best_genre(times: DataFrame, owner: Sequence[str] = ("user_id",)) -> DataFrame:
+    """:func:`top_genre` of each ``owner``, from rows like those of :func:`genre_time`."""
     return (
-        _ranked(times, ["user_id"])
+        _ranked(times, owner)
         .where(F.col("genre_rank") == 1)
-        .select("user_id", F.col("genre").alias("top_genre"), "genre_affinity_score")
+        .withColumnRenamed("genre", "top_genre")
+        .drop("genre_watch_seconds", "total", "genre_rank")
     )
 
 
@@ -140,7 +141,7 @@ def _ranked(times: DataFrame, owner: Sequence[str]) -> DataFrame:
     score = F.when(total > 0, F.col("genre_watch_seconds") / total).otherwise(0.0)
     best_first = [F.desc_nulls_last("genre_affinity_score"), F.asc_nulls_last("genre")]
     return (
-        times.withColumn("total", F.sum("genre_watch_seconds").over(genres))
+        times.withColumn("total", F.try_sum("genre_watch_seconds").over(genres))
         .withColumn("genre_affinity_score", score)
         .withColumn("genre_rank", F.row_number().over(genres.orderBy(*best_first)))
     )

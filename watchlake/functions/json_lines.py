@@ -5,6 +5,8 @@ rows and ignores whatever follows the first value on a line. Here a line is one
 """
 
 import secrets
+import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from watchlake.schemas import RAW_EVENT, TEXT, declare
 
 NOT_JSON = "not_json"
 BAD_WATCH_SECONDS = "bad_watch_seconds"
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+TAG = "s"
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -22,12 +26,11 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _TEXT_MAP = MapType(TEXT, TEXT)
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 _INTEGER = r"\A-?\d+\z"
-
-# Read into a map of text, 12 and "12" look alike. A tag in front of every string tells them apart.
-_TAG = "s"
-_SEAL = secrets.token_hex(8)
+_MAY_BE_ROUNDED = r'\A(?:[\[{]|-?\d++\.\d|0\z|"-?Infinity"\z)'
+_TEXT_FIELDS = [field.name for field in RAW_EVENT if field.dataType == TEXT]
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def is_blank(line: Column) -> Column:
@@ -35,11 +38,69 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
-def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the ``fields`` of each non-blank ``raw_line``, or null if it is not one JSON object."""
-    parsed = _with_object(lines, F.col("raw_line"), schema)
-    fields = F.struct(*[F.col("_object")[name].alias(name) for name in schema.names])
-    return parsed.select(*lines.columns, F.when(known("_object"), fields).alias("fields"))
+def without_mark(line: Column) -> Column:
+    """The line without the byte order marks in front of it."""
+    mark = F.lit("\N{BYTE ORDER MARK}")
+    return F.when(line.startswith(mark), F.ltrim(line, mark)).otherwise(line)
+
+
+def with_entries(lines: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
+    """Add the :func:`entries` of each non-blank ``raw_line``, null if it is not one JSON object.
+
+    The line is first respelled by :func:`tagged` or :func:`numbers_kept`.
+    """
+    parsed = _with_object(lines, spell(_line()), _TEXT_MAP)
+    return parsed.select(*lines.columns, F.col("_object").alias("entries"))
+
+
+def entries(text: Column) -> Column:
+    """A JSON object as a map that keeps repeated names, from name to string or to JSON text."""
+    return F.from_json(text, _TEXT_MAP, _OPTIONS)
+
+
+def items(text: Column) -> Column:
+    """A JSON list as an array of strings or JSON texts."""
+    return F.from_json(text, ArrayType(TEXT), _OPTIONS)
+
+
+def ascii_lower(name: Column) -> Column:
+    """The name with A-Z in lower case."""
+    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def last_value(found: Column, names_backwards: Column, name: Column | str) -> Column:
+    """The last value of a name among :func:`entries`, given their names from last to first."""
+    from_end = F.array_position(names_backwards, name).cast("int")
+    return F.get(F.map_values(found), F.size(names_backwards) - from_end)
+
+
+def tagged(text: Column) -> Column:
+    """JSON with ``TAG`` in front of every name and string, which keeps 12 and "12" apart."""
+    return F.regexp_replace(text, JSON_STRING, f'"{TAG}$1"')
+
+
+def tagged_type(value: Column) -> Column:
+    """The JSON type of a value among the entries or items of :func:`tagged` text."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(TAG), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(_INTEGER), "integer")
+        .otherwise("decimal")
+    )
+
+
+def numbers_kept(text: Column) -> Column:
+    """JSON with its numbers wrapped in strings, so that parsing cannot round them."""
+    wrapped = F.regexp_replace(text, f"{JSON_STRING}|({_JSON_NUMBER})", f'"$1{_SEAL}$2"')
+    return F.replace(wrapped, F.lit(f'{_SEAL}"'), F.lit('"'))
+
+
+def numbers_restored(value: Column) -> Column:
+    """A value of :func:`numbers_kept` text, with the numbers as they were sent."""
+    return F.regexp_replace(value, f'"{_SEAL}([^"]++)"|{_SEAL}', "$1")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -49,59 +110,54 @@ def parse_events(lines: DataFrame) -> DataFrame:
     whose ``watch_seconds`` is not a 64-bit integer keeps its other fields. Another value in a text
     field becomes its compact JSON text, in which Spark escapes the characters beyond U+FFFF.
     """
-    parsed = _with_object(lines, F.col("raw_line"), declare(RAW_EVENT, watch_seconds=VariantType()))
+
+    def last(name: str, text: Column) -> Column:
+        return last_value(entries(text), F.reverse(F.map_keys(entries(_line()))), name)
+
+    parsed = _with_object(lines, _line(), declare(RAW_EVENT, watch_seconds=VariantType()))
     seconds = F.col("_object.watch_seconds")
-    seconds_type = F.schema_of_variant(seconds)
-    fields = {name: F.col("_object")[name] for name in RAW_EVENT.names}
-    fields["watch_seconds"] = F.when(seconds_type == "BIGINT", seconds.try_cast("long"))
-    bad_seconds = F.col("_partial") | ~seconds_type.isin("BIGINT", "VOID")
-    return _with_fields(parsed, lines.columns, fields, bad_seconds)
+    # A variant cannot hold an object with a repeated name, and Spark then reports a partial result.
+    spelling = F.when(F.col("_partial"), last("watch_seconds", tagged(_line()))).when(
+        seconds.isNotNull() & ~F.is_variant_null(seconds),
+        F.when(F.schema_of_variant(seconds) == "BIGINT", seconds.try_cast(TEXT)).otherwise(TAG),
+    )
+    texts = {name: F.col("_object")[name] for name in _TEXT_FIELDS}
+    return _with_fields(parsed, lines.columns, texts, spelling, last)
 
 
 def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_events`, but names match in any ASCII case and the last match counts."""
-    line = F.col("raw_line")
-    names = F.transform(F.map_keys("_object"), F.lower)
-    parsed = _with_object(lines, line, _TEXT_MAP).withColumn("_names", F.reverse(names))
+    line, found, names = _line(), F.col("_object"), F.col("_names")
+    parsed = _with_object(lines, line, _TEXT_MAP)
+    parsed = parsed.withColumn("_names", F.reverse(F.transform(F.map_keys(found), F.lower)))
 
-    def last(name: str, entries: Column | str = "_object") -> Column:
-        from_end = F.array_position("_names", name).cast("int")
-        return F.get(F.map_values(entries), F.size("_names") - from_end)
+    def last(name: str, text: Column) -> Column:
+        return last_value(entries(text), names, name)
 
-    fields = {name: last(name) for name in RAW_EVENT.names}
-    seconds = fields["watch_seconds"]
-    tagged_seconds = last("watch_seconds", F.from_json(_tagged_line(), _TEXT_MAP, _OPTIONS))
+    seconds = last_value(found, names, "watch_seconds")
     # The tagged parse is slow, so spare it unless the line has this number quoted or escaped.
     quoted = F.concat(F.lit('"'), seconds, F.lit('"'))
     may_be_text = line.contains(quoted) | line.contains(r"\u002") | line.contains(r"\u003")
-    spelling = F.when(may_be_text, tagged_seconds).otherwise(seconds)
-    number = F.regexp_extract(spelling, _INTEGER, 0).try_cast("long")
-    fields["watch_seconds"] = F.col("_number")
-    bad_seconds = seconds.isNotNull() & F.isnull("_number")
-    numbered = parsed.withColumn("_number", computed_once(number))
-    return _with_fields(numbered, lines.columns, fields, bad_seconds)
+    spelling = F.when(may_be_text, last("watch_seconds", tagged(line))).otherwise(seconds)
+    texts = {name: last_value(found, names, name) for name in _TEXT_FIELDS}
+    return _with_fields(parsed, lines.columns, texts, spelling, last)
 
 
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per JSON object and top-level ``field_name``, with its last value's ``json_type``."""
     fields = (
-        _with_object(lines, _tagged_line(), _TEXT_MAP)
+        _with_object(lines, tagged(_line()), _TEXT_MAP)
         .withColumn("_names", F.reverse(F.map_keys("_object")))
         .select("*", F.posexplode("_object").alias("_place", "_name", "_value"))
     )
     is_last = F.col("_place") == F.size("_names") - F.array_position("_names", F.col("_name"))
-    value = F.col("_value")
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_TAG), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(_INTEGER), "integer")
-        .otherwise("decimal")
-    )
-    name = F.substr("_name", F.lit(len(_TAG) + 1)).alias("field_name")
-    return fields.where(is_last).select(*lines.columns, name, json_type.alias("json_type"))
+    name = F.substr("_name", F.lit(len(TAG) + 1)).alias("field_name")
+    json_type = tagged_type(F.col("_value")).alias("json_type")
+    return fields.where(is_last).select(*lines.columns, name, json_type)
+
+
+def _line() -> Column:
+    return without_mark(F.col("raw_line"))
 
 
 def _with_object(lines: DataFrame, text: Column, kind: StructType | MapType) -> DataFrame:
@@ -118,19 +174,31 @@ def _with_object(lines: DataFrame, text: Column, kind: StructType | MapType) ->
     skimmed = F.from_json(text, declare(**{_SEAL: TEXT}, unparsed=TEXT), _OPTIONS)
     is_sound = seal[_SEAL].isNotNull() & (~F.col("_partial") | skimmed.unparsed.isNull())
     return (
-        lines.where(~is_blank(F.col("raw_line")))
+        lines.where(~is_blank(_line()))
         .withColumn("_wrapper", computed_once(wrapper))
         .withColumn("_partial", F.col("_wrapper.unparsed").isNotNull())
         .withColumn("_object", F.when(is_sound, value))
     )
 
 
-def _tagged_line() -> Column:
-    return F.regexp_replace("raw_line", _JSON_STRING, f'"{_TAG}$1"')
-
-
 def _with_fields(
-    parsed: DataFrame, kept: list[str], fields: dict[str, Column], bad_seconds: Column
+    parsed: DataFrame,
+    kept: list[str],
+    texts: dict[str, Column],
+    tagged_seconds: Column,
+    last: Callable[[str, Column], Column],
 ) -> DataFrame:
+    """The event's columns. ``last`` finds a field in another spelling of the line.
+
+    Spark passes the numbers in a text field through doubles, so such rare fields are parsed again.
+    """
+    seconds = F.when(known("_object"), tagged_seconds).alias("watch_seconds")
+    parsed = parsed.withColumn("_sent", computed_once(F.struct(*named(texts), seconds)))
+    sent, fields = F.col("_sent"), {}
+    for name in RAW_EVENT.names:
+        exact = numbers_restored(last(name, numbers_kept(_line())))
+        fields[name] = F.when(sent[name].rlike(_MAY_BE_ROUNDED), exact).otherwise(sent[name])
+    fields["watch_seconds"] = F.regexp_extract(sent.watch_seconds, _INTEGER, 0).try_cast("long")
+    bad_seconds = sent.watch_seconds.isNotNull() & fields["watch_seconds"].isNull()
     fault = F.when(F.col("_object").isNull(), NOT_JSON).when(bad_seconds, BAD_WATCH_SECONDS)
     return parsed.select(*kept, *named(fields), fault.alias("fault"))

@@ -1,90 +1,157 @@
-"""Bronze without a declared schema: every field that a sender adds becomes a column."""
+"""Bronze without a declared schema: every field that a sender adds becomes a column.
 
+Each load is stored with the schema as it then stood and is never rewritten. Readers get all loads
+in the latest schema.
+"""
+
+import json
 import logging
+import re
 import uuid
-from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from watchlake.functions.columns import named
-from watchlake.functions.json_lines import parse_objects
+from watchlake.functions import json_lines, json_schema
+from watchlake.functions.columns import computed_once, known, named
 from watchlake.functions.times import at, utc_now
 from watchlake.plans.bronze import BronzeRun
-from watchlake.sources import landing
-from watchlake.sources.tables import Table
+from watchlake.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, declare
+from watchlake.sources import files, landing
+from watchlake.sources.catalog import quoted
+from watchlake.sources.tables import LOAD, UNFILED, LoadTable
+from watchlake.streaming import runner
 
 log = logging.getLogger(__name__)
 
-_Spelling = tuple[Column, DataType]
+ADDED = declare(
+    ingestion_run_id=TEXT,
+    bronze_ingested_at=TIME,
+    source_file=TEXT,
+    corrupt_record=TEXT,
+    rescued_line=TEXT,
+)
+
 _BATCH = "ingestion_batch_ts"
+_RESERVED = re.compile(f"(raw_)*({'|'.join([*ADDED.names, LOAD, UNFILED])}|)")
+_TYPE_NAMES = {FLAG: "boolean", LONG: "integer", DOUBLE: "number", TEXT: "string"}
 
 
-def ingest_inferred(spark: SparkSession, landing_dir: str, path: str) -> Table:
-    """Load the whole landing folder into a new table whose schema Spark infers from all lines.
+@dataclass(frozen=True)
+class InferredBronze:
+    """A table whose columns are inferred from all lines of the files appended to it.
 
-    Objects become struct columns and lists array columns. Names that differ only in case share one
-    lower-case column, and a field whose type varies becomes text. A line that is no JSON object is
-    kept in ``corrupt_record``. A field named like an added column gets the prefix ``raw_``.
+    Objects become struct columns and lists array columns; see :mod:`.json_schema` for the types. A
+    field without a name, or named like an added column, gets the prefix ``raw_``. A line that is no
+    JSON object is kept in ``corrupt_record``. One with a value that the columns may not hold
+    exactly, such as a repeated name or a very long number, is also kept in ``rescued_line``.
     """
-    # Only a case-sensitive session can hold both ``user_id`` and ``USER_ID`` in one schema.
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    schema = _inferred_schema(exact, landing_dir)
-    lines = parse_objects(landing.read_lines(exact, landing_dir), schema)
 
-    run_id, ingested_at = str(uuid.uuid4()), utc_now()
+    spark: SparkSession
+    root: str
+    max_fields: int = 2_000
+
+    def ingest(self, landing_dir: str) -> BronzeRun:
+        """Append the files that no earlier run has loaded, under one new run id and run time."""
+        run_id, ingested_at, sizes = str(uuid.uuid4()), utc_now(), []
+        lineage = {"ingestion_run_id": F.lit(run_id), "bronze_ingested_at": at(ingested_at)}
+
+        def store(lines: DataFrame, load: int) -> None:
+            if not self._table(StructType()).has_load(load):
+                schema = json_schema.infer(lines, self.schema(), self.max_fields)
+                files.write_text(self.spark, self._schema_file(load), schema.json())
+            schema = self._schema_of(load)
+            sizes.append(self._table(schema).append_once(_rows(lines, schema, lineage), load))
+
+        lines = landing.stream_lines(self.spark, landing_dir)
+        runner.start(lines, f"{self.root}/progress", store).awaitTermination()
+        run = BronzeRun(run_id, ingested_at, sum(sizes))
+        log.info("%s with the fields %s", run, ", ".join(self.schema().names))
+        return run
+
+    def schema(self) -> StructType:
+        """The fields that all lines so far have shown."""
+        loads = self._table(StructType()).loads()
+        return self._schema_of(loads[-1]) if loads else StructType()
+
+    def read(self) -> DataFrame:
+        """All rows. Fields that came later are null in them, and types are as wide as they got."""
+        latest = self.schema()
+        parts = [self._table(latest).read([]).drop(LOAD)]
+        for schema, loads in groupby(self._table(latest).loads(), self._schema_of):
+            rows = self._table(schema).read(loads)
+            stored = F.struct(*[_column(name).alias(name) for name in schema.names])
+            fields = json_schema.widened(stored, schema, latest)
+            parts.append(rows.select(*_columns(fields, latest), *ADDED.names))
+        return reduce(DataFrame.union, parts)
+
+    def filled_fields(self) -> DataFrame:
+        """Per ``source_file`` and run, the ``filled_rows`` of each ``field_path`` that has any.
+
+        Paths join nested names with dots. Corrupt lines count under a null path and ``field_type``.
+        """
+        cells = [F.when(known("corrupt_record"), _cell(None, None))]
+        for field in self.schema():
+            cells += _filled(_column(field.name), field.dataType, field.name)
+        filled = F.inline(F.array_distinct(F.array_compact(F.array(*cells))))
+        listed = self.read().select("source_file", "ingestion_run_id", filled)
+        return listed.groupBy(listed.columns).agg(F.count("*").alias("filled_rows"))
+
+    def _table(self, schema: StructType) -> LoadTable:
+        types = {_stored_name(field.name): json_schema.storable(field.dataType) for field in schema}
+        partition = _BATCH if types.get(_BATCH) == TEXT else None
+        stored = StructType([*declare(**types), *ADDED])
+        return LoadTable(self.spark, f"{self.root}/rows", stored, partition)
+
+    def _schema_file(self, load: int) -> str:
+        return f"{self.root}/schemas/{load}.json"
+
+    def _schema_of(self, load: int) -> StructType:
+        return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file(load))))
+
+
+def _rows(lines: DataFrame, schema: StructType, lineage: dict[str, Column]) -> DataFrame:
+    line, fields = F.col("raw_line"), F.col("fields")
+    parsed = json_lines.with_entries(lines, json_lines.numbers_kept).withColumn(
+        "fields", computed_once(json_schema.typed_object(F.col("entries"), schema))
+    )
+    texts = line, F.to_json(fields)
+    sent, held = (F.regexp_replace(text, json_lines.JSON_STRING, "_") for text in texts)
+    values_sent, values_held = (F.regexp_count(x, F.lit(r":\s*+[^n]")) for x in (sent, held))
+    is_inexact = (values_sent != values_held) | sent.rlike(r"[\d.]{16}|\d[eE]")
     added = {
-        "ingestion_run_id": F.lit(run_id),
-        "bronze_ingested_at": at(ingested_at),
-        "source_file": F.col("source_file"),
-        "corrupt_record": F.when(F.isnull("fields"), F.col("raw_line")),
+        "corrupt_record": F.when(fields.isNull(), line),
+        "rescued_line": F.when(fields.isNotNull() & is_inexact, line),
     }
-    found = _merge_fields([(F.col("fields"), schema)])
-    columns = {f"raw_{name}" if name in added else name: value for name, value in found.items()}
-    columns[_BATCH] = columns.get(_BATCH, F.lit(None)).cast("string")
-    rows = lines.select(*named(columns | added))
-
-    table = Table(spark, path, rows.schema, _BATCH)
-    run = BronzeRun(run_id, ingested_at, table.replace(rows))
-    log.info("%s with the columns %s", run, ", ".join(columns))
-    return table
-
-
-def _inferred_schema(spark: SparkSession, landing_dir: str) -> StructType:
-    if landing.read_lines(spark, landing_dir).isEmpty():
-        return StructType()
-    unparsed = uuid.uuid4().hex
-    found = spark.read.json(
-        landing_dir,
-        columnNameOfCorruptRecord=unparsed,
-        allowSingleQuotes=False,
-        recursiveFileLookup=True,
-    )
-    return StructType([field for field in found.schema if field.name != unparsed])
-
-
-def _merge_fields(objects: list[_Spelling]) -> dict[str, Column]:
-    """The fields of the given objects by lower-case name, the lower-case spelling first."""
-    spellings = defaultdict(list)
-    for value, kind in objects:
-        for field in sorted(kind, key=lambda field: field.name, reverse=True):
-            spellings[field.name.lower()].append((value[field.name], field.dataType))
-    return {name: _merge(spellings[name]) for name in sorted(spellings)}
-
-
-def _merge(spellings: list[_Spelling]) -> Column:
-    """The first value present among the spellings of one field, in a type that fits them all."""
-    values, kinds = zip(*spellings)
-    if all(isinstance(kind, StructType) for kind in kinds):
-        fields = [value.alias(name) for name, value in _merge_fields(spellings).items()]
-        present = F.coalesce(*[F.when(value.isNotNull(), True) for value in values])
-        return F.when(present, F.struct(*fields))
-    if len(set(kinds)) == 1 and isinstance(kinds[0], ArrayType):
-        return F.transform(F.coalesce(*values), lambda x: _merge([(x, kinds[0].elementType)]))
-    if len(set(kinds)) == 1 or all(isinstance(kind, NumericType) for kind in kinds):
-        return F.coalesce(*values)
-    return F.coalesce(
-        *[v.cast("string") if isinstance(k, AtomicType) else F.to_json(v) for v, k in spellings]
-    )
+    return parsed.select(*_columns(fields, schema), "source_file", *named(lineage | added))
+
+
+def _stored_name(name: str) -> str:
+    return f"raw_{name}" if _RESERVED.fullmatch(name) else name
+
+
+def _column(name: str) -> Column:
+    return F.col(quoted(_stored_name(name)))
+
+
+def _columns(fields: Column, schema: StructType) -> list[Column]:
+    return [fields[name].alias(_stored_name(name)) for name in schema.names]
+
+
+def _filled(value: Column, kind: DataType, path: str) -> Iterator[Column]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _filled(value[field.name], field.dataType, f"{path}.{field.name}")
+    else:
+        name = "array" if isinstance(kind, ArrayType) else _TYPE_NAMES[kind]
+        yield F.when(value.isNotNull(), _cell(path, name))
+
+
+def _cell(path: str | None, kind: str | None) -> Column:
+    cell = {"field_path": F.lit(path).cast(TEXT), "field_type": F.lit(kind).cast(TEXT)}
+    return F.struct(*named(cell))

@@ -1,26 +1,36 @@
 """Gold: store the daily user features, by a full rebuild or by refreshing what changed."""
 
+import hashlib
+import json
 import logging
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.features import daily, genres
-from watchlake.features.daily import DAILY_FIGURES, USER_DAY
-from watchlake.functions.columns import sums
+from watchlake.features import daily
+from watchlake.features.daily import USER_DAY
+from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import join_on_equal, matching, without
+from watchlake.operators.matching import join_on_equal, matching
+from watchlake.plans import gold_buckets
 from watchlake.schemas import GOLD
-from watchlake.sources.lake import GOLD_JOB, Lake
-from watchlake.sources.marks import slice_after
-from watchlake.sources.scratch import materialize, workspace
-from watchlake.sources.tables import Table, values_of, within
+from watchlake.sources import files
+from watchlake.sources.lake import Lake
+from watchlake.sources.scratch import materialize
+from watchlake.sources.tables import LOAD, partition_value, values_of, within
 
 log = logging.getLogger(__name__)
 
+_SILVER_FOLDER = re.compile(rf".*/((?:event_date|{LOAD})=[^/]+)/")
+
+# The name of each date or load folder of silver, with a digest of the names of its files.
+Listing = dict[str, str]
+
 
 @dataclass(frozen=True)
 class GoldRun:
@@ -29,82 +39,43 @@ class GoldRun:
     rows: int
 
 
-@dataclass(frozen=True)
-class Change:
-    """The users whose events changed, and the days on which they did."""
-
-    users: DataFrame
-    days: list[str | None]
-
-    @classmethod
-    def of(cls, rows: DataFrame, days: list[str | None] | None = None) -> "Change":
-        """The change that rows with ``user_id`` and ``event_date`` bring; ``days`` saves a pass."""
-        users = lookup_table(rows.select("user_id").distinct())
-        return cls(users, values_of(rows, "event_date") if days is None else days)
-
-    def on_days(self) -> Column:
-        """True for rows of the changed days."""
-        return within("event_date", self.days)
-
-
 def rebuild(lake: Lake, silver: DataFrame | None = None) -> GoldRun:
     """Replace gold by the features of all of silver, which defaults to the lake's own table."""
-    silver = lake.silver() if silver is None else silver
-    return _report(lake.gold.replace(daily.user_features(silver)))
+    events = lake.silver() if silver is None else silver
+    _forget(lake)
+    rows = lake.gold.replace(daily.user_features(events))
+    if silver is None:
+        _remember(lake, silver=_listing(events))
+    return _report(rows)
 
 
 def refresh(lake: Lake) -> GoldRun:
-    """Bring gold up to date for the users with silver rows after its mark.
+    """Bring gold up to date for the users whose silver rows changed. It then equals a rebuild.
 
-    The result equals a rebuild, but events are read again only for the days that got new rows.
+    Gold remembers which silver files it has consumed. So a refresh opens only the days whose files
+    differ, and misses no change, be it an append, a repair or half of a stopped merge. The first
+    refresh, and the first after a rebuild, reads all of silver.
     """
-    mark, silver = lake.marks.get(GOLD_JOB), lake.silver()
-    waiting = slice_after(silver, mark, "event_date")
-    if not waiting:
+    progress = json.loads(files.read_text(lake.spark, _progress(lake)) or "{}")
+    silver = lake.silver()
+    listing = _listing(silver)
+    if listing == progress.get("silver") and lake.gold.exists():
         return GoldRun(0)
-    if mark.last_ingested_at is None or not lake.gold.has_partitions():
-        run = start_refreshing(lake, silver)
+    can_go_on = progress.get("buckets") == lake.user_buckets and lake.gold.exists()
+    days = _changed_days(lake, progress["silver"], listing) if can_go_on else None
+    if days is None:
+        _forget(lake)
+        rows = gold_buckets.build(lake, daily.activity(silver))
     else:
-        with workspace(lake.spark):
-            run = refresh_for(lake, silver, Change.of(waiting.rows, waiting.partitions))
-    lake.marks.save(GOLD_JOB, waiting.next_mark)
-    return run
-
-
-def start_refreshing(lake: Lake, silver: DataFrame) -> GoldRun:
-    """Rebuild gold together with the summary that :func:`refresh_for` relies on."""
-    lake.genre_days.replace(_genre_days(silver))
-    top = genres.top_genre(lake.genre_days.read())
-    features = daily.with_top_genre(daily.daily_figures(daily.activity(silver)), top)
-    return _report(lake.gold.replace(features))
-
-
-def refresh_for(lake: Lake, silver: DataFrame, change: Change) -> GoldRun:
-    """Carry a known change of silver over into gold."""
-    lake.genre_days.replace_partitions(_genre_days(silver.where(change.on_days())))
-    return apply_change(lake.gold, change, daily.activity(silver), lake.genre_days.read())
-
-
-def apply_change(
-    gold: Table, change: Change, activity: DataFrame, genre_history: DataFrame
-) -> GoldRun:
-    """Rewrite the changed users' gold rows, and only the partitions that hold any.
-
-    Their figures are recomputed from ``activity`` on the changed days and kept on the others. Their
-    top genre comes from ``genre_history``: any rows whose ``watch_seconds`` add up to the all-time
-    total per ``user_id`` and ``genre``.
-    """
-    gold.finish_rewrites()
-    stored = gold.read()
-    outdated = matching(stored, change.users)
-    kept = outdated.where(~change.on_days()).select(*USER_DAY, *DAILY_FIGURES)
-    recomputed = matching(daily.daily_figures(activity.where(change.on_days())), change.users)
-    top = genres.best_genre(matching(genres.genre_time(genre_history), change.users))
-    refreshed = daily.with_top_genre(recomputed.unionByName(kept), top)
-
-    affected = within("event_date", [*change.days, *values_of(outdated, "event_date")])
-    bystanders = without(stored.where(affected), change.users)
-    return _report(gold.rewrite(bystanders.unionByName(refreshed)))
+        activity = daily.activity(silver.where(within("event_date", days)))
+        try:
+            rows = gold_buckets.update(lake, activity, days)
+        except Exception:
+            # A write that failed, unlike one that was killed, cannot be completed.
+            _forget(lake)
+            raise
+    _remember(lake, silver=listing, buckets=lake.user_buckets)
+    return _report(rows)
 
 
 def as_of(silver: DataFrame, moment: datetime) -> DataFrame:
@@ -143,5 +114,35 @@ def _report(rows: int) -> GoldRun:
     return GoldRun(rows)
 
 
-def _genre_days(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("user_id", "genre", "event_date").agg(*sums("watch_seconds"))
+def _listing(silver: DataFrame) -> Listing:
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(silver.inputFiles()):
+        folder = _SILVER_FOLDER.match(path)
+        digests[folder[1]].update(path[folder.end() :].encode())
+    return {folder: digest.hexdigest() for folder, digest in digests.items()}
+
+
+def _changed_days(lake: Lake, consumed: Listing, listing: Listing) -> list[str | None] | None:
+    """The days on which silver may have changed, or ``None`` if a consumed load has."""
+    changed = {folder for folder, _ in consumed.items() ^ listing.items()}
+    loads = {folder for folder in changed if folder.startswith(LOAD)}
+    if loads & consumed.keys():
+        return None
+    days = [partition_value(folder) for folder in changed - loads]
+    if loads:
+        appended = lake.silver_by_batch.read(int(partition_value(folder)) for folder in loads)
+        days += values_of(appended.select(event_date()), "event_date")
+    return days
+
+
+def _progress(lake: Lake) -> str:
+    return f"{lake.root}/progress/gold.json"
+
+
+def _remember(lake: Lake, **progress: Listing | int) -> None:
+    files.write_text(lake.spark, _progress(lake), json.dumps(progress))
+
+
+def _forget(lake: Lake) -> None:
+    if files.exists(lake.spark, _progress(lake)):
+        _remember(lake)

@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.matching import matching, without
-from watchlake.sources.scratch import materialize_measuring, workspace
-from watchlake.sources.tables import Table, within
+from watchlake.operators.lookups import lookup_table
+from watchlake.operators.matching import keys_found, matching, without
+from watchlake.sources.scratch import cached, workspace
+from watchlake.sources.tables import Table, values_of, within
 
 
 def merge(
@@ -18,31 +19,25 @@ def merge(
 ) -> int:
     """Leave exactly one row in the table for each ``delivered`` row, and count those.
 
-    ``delivered`` has each key once. The key must determine a non-null partition value, so that all
-    rivals of a row lie in one partition. Where there are any, ``resolve`` reduces the stored and
-    the delivered rows to one per key, and that partition is rewritten. All other rows are appended.
-    Rows for partitions that do not exist yet, usually nearly all, take part in no join.
+    ``delivered`` has each key once and is computed once. The key must determine a non-null
+    partition value, so that all rivals of a row lie in one partition. They are sought by their keys
+    alone. Where there are any, ``resolve`` reduces them to one row per key, and that partition is
+    rewritten. All other rows are appended. No other partition is listed, and no row written twice.
     """
     table.finish_rewrites()
-    partition, existing = table.partition_by, table.partitions()
+    partition = table.partition_by
     delivered = delivered.select(*table.schema.names)
-    if not existing:
+    if not table.has_partitions():
         return table.append(delivered)
 
-    stored, rewritten = table.read(), 0
-    partitions = F.collect_set(F.col(partition).cast("string"))
-    with workspace(table.spark):
-        late, seen = materialize_measuring(
-            delivered.where(within(partition, existing)), partitions=partitions
-        )
-        rivals, seen = materialize_measuring(
-            matching(stored.where(within(partition, seen["partitions"])), late.select(*key)),
-            partitions=partitions,
-        )
-        contested = within(partition, seen["partitions"])
-        if seen["partitions"]:
-            bystanders = without(stored.where(contested), rivals.select(*key).distinct())
-            winners = resolve(rivals.unionByName(late.where(contested)))
-            table.rewrite(bystanders.unionByName(winners))
-            rewritten = late.where(contested).count()
-    return rewritten + table.append(delivered.where(~contested))
+    with workspace(table.spark), cached(delivered):
+        sizes = dict(delivered.groupBy(F.col(partition).cast("string")).count().collect())
+        rivalled = lookup_table(keys_found(table.read(sizes), delivered.select(*key, partition)))
+        contested = values_of(rivalled, partition)
+        if contested:
+            both = table.read(contested).unionByName(delivered.where(within(partition, contested)))
+            keys = rivalled.select(*key)
+            table.rewrite(without(both, keys).unionByName(resolve(matching(both, keys))))
+        if len(contested) < len(sizes):
+            table.append(delivered.where(~within(partition, contested)))
+    return sum(sizes.values())

@@ -1,8 +1,4 @@
-"""Repairs of a stored silver table. Each is safe to repeat, also after a stop.
-
-A repair changes silver without bringing newer ingestion times, so it also resets the mark of the
-incremental gold refresh, whose next run then starts over.
-"""
+"""Repairs of a stored silver table. Each is safe to repeat, also after a stop."""
 
 import logging
 from dataclasses import dataclass
@@ -16,11 +12,11 @@ from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import keys_found, without
+from watchlake.operators.matching import keys_found, matching, without
 from watchlake.plans import gold
 from watchlake.schemas import EVENT_KEY, SILVER
-from watchlake.sources.lake import GOLD_JOB, SILVER_JOB, Lake
-from watchlake.sources.scratch import materialize, materialize_measuring
+from watchlake.sources.lake import SILVER_JOB, Lake
+from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import values_of, within
 
 log = logging.getLogger(__name__)
@@ -41,16 +37,15 @@ def recover_missed(lake: Lake, bronze: DataFrame | None = None) -> DataFrame:
     """Append and return the events that lie behind silver's mark but never reached it.
 
     That happens when a slow bronze run commits after silver has moved past its stamp. ``bronze``
-    defaults to the lake's own table.
+    defaults to the lake's own table. Runs that were rolled back stay out.
     """
     lake.silver_by_date.finish_rewrites()
-    bronze = lake.bronze.read() if bronze is None else bronze
+    bronze = lake.sound(lake.bronze.read() if bronze is None else bronze)
     mark = lake.marks.get(SILVER_JOB)
     passed = bronze.where(F.col("bronze_ingested_at") <= at(mark.last_ingested_at))
     events = materialize(copies.one_copy(copies.clean(passed)).select(*SILVER.names, event_date()))
     stored = lake.silver().where(within("event_date", values_of(events, "event_date")))
     missed = materialize(without(events, keys_found(stored, events.select(*EVENT_KEY))))
-    lake.marks.reset(GOLD_JOB)
     if lake.silver_by_batch.loads():
         recovered = lake.silver_by_batch.load(mark.run_number).append(missed)
     else:
@@ -66,8 +61,7 @@ def remove_repeats(lake: Lake) -> RepeatsRemoved:
     total, dated = stored.agg(F.count("*"), F.count("event_ts")).first()
     # An earlier attempt may have set these rows aside before it stopped.
     lake.undated.append_missing(stored.where(~known("event_ts")))
-    lake.marks.reset(GOLD_JOB)
-    kept = lake.silver_by_date.rewrite(copies.one_copy(stored.where(known("event_ts"))), whole=True)
+    kept = lake.silver_by_date.rewrite_whole(copies.one_copy(stored.where(known("event_ts"))))
     result = RepeatsRemoved(kept, dated - kept, total - dated)
     log.info("%s", result)
     return result
@@ -81,27 +75,38 @@ def runs_on(lake: Lake, day: date) -> DataFrame:
 
 
 def roll_back(lake: Lake, runs: DataFrame) -> DataFrame:
-    """Take the rows of the given runs out of silver, rebuild gold, and return the loss per day.
+    """Take the rows of the given runs out of silver and gold, and return the loss per day.
 
-    Only the days that lose rows are rewritten, unless one of them loses all: Spark cannot overwrite
-    a partition by nothing, so then the whole table is.
+    The runs are recorded, so that no later job brings their rows back. Where a faulty copy had
+    replaced a sound one, the newest sound copy returns from bronze. Only the days that lose rows
+    are rewritten, and gold is refreshed for them.
     """
     silver = lake.silver_by_date
     silver.finish_rewrites()
     if lake.silver_by_batch.loads():
         raise ValueError("Silver is laid out by batch; remove its repeats before rolling back.")
-    faulty = lookup_table(runs.select(_RUN, F.lit(True).alias("removed")).distinct())
+    lake.rolled_back.append_missing(runs.select(_RUN).distinct())
+    faulty = lookup_table(lake.rolled_back.read().withColumn("removed", F.lit(True)))
     stored = silver.read().join(faulty, _RUN, "left").fillna(False, "removed")
-    touched = stored.where(within("event_date", values_of(stored.where("removed"), "event_date")))
-    losses, seen = materialize_measuring(_losses(touched), fewest_left=F.min("rows_left"))
-    if seen["fewest_left"] is not None:
-        whole = seen["fewest_left"] == 0
-        lake.marks.reset(GOLD_JOB)
-        silver.rewrite((stored if whole else touched).where(~F.col("removed")), whole=whole)
-    gold.rebuild(lake)
+    days = values_of(stored.where("removed"), "event_date")
+    touched = stored.where(within("event_date", days))
+    if days and lake.bronze.exists():
+        touched = touched.unionByName(materialize(_displaced(lake, touched)))
+    losses = materialize(_losses(touched))
+    if days:
+        silver.rewrite(touched.where(~F.col("removed")), [(day,) for day in days])
+    gold.refresh(lake)
     return losses
 
 
+def _displaced(lake: Lake, events: DataFrame) -> DataFrame:
+    """The newest sound copy in bronze of each event whose stored copies are all ``removed``."""
+    removed = lookup_table(events.where("removed").select(*EVENT_KEY).distinct())
+    orphaned = lookup_table(without(removed, keys_found(events.where(~F.col("removed")), removed)))
+    sound = matching(copies.clean(lake.sound(lake.bronze.read())), orphaned)
+    return copies.one_copy(sound).select(*SILVER.names, event_date(), F.lit(False).alias("removed"))
+
+
 def _losses(events: DataFrame) -> DataFrame:
     """What each day loses and keeps, in silver and in gold, if the ``removed`` events go."""
     left = ~F.col("removed")

@@ -6,21 +6,25 @@ any point is simply started again.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from watchlake.functions.events import event_date
+from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY
 from watchlake.sources.lake import SILVER_JOB, Lake
-from watchlake.sources.marks import Mark, Slice, slice_after
-from watchlake.sources.tables import LOAD
+from watchlake.sources.marks import Mark
+from watchlake.sources.scratch import materialize, workspace
 
 log = logging.getLogger(__name__)
 
+_STAMP = "bronze_ingested_at"
+
 
 @dataclass(frozen=True)
 class SilverRun:
@@ -65,23 +69,35 @@ def merge_events(lake: Lake, events: DataFrame) -> int:
 
 
 def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int], int]) -> SilverRun:
+    """Scan the waiting rows twice: for their last stamp and the unfit ones, and for the events."""
     mark = lake.marks.get(SILVER_JOB)
-    waiting = _unread_loads(lake, mark) if bronze is None else slice_after(bronze, mark)
+    waiting, next_load = _unread_loads(lake, mark) if bronze is None else (_after(bronze, mark), 0)
+    waiting, seen = lake.sound(waiting), Observation()
     run = SilverRun(0, 0, mark.last_ingested_at)
-    if waiting:
-        number = waiting.next_mark.run_number
-        quarantined = lake.quarantine.load(number).replace(copies.unfit(waiting.rows))
-        rows = store(copies.clean(waiting.rows), number)
-        lake.marks.save(SILVER_JOB, waiting.next_mark)
-        run = SilverRun(rows, quarantined, waiting.next_mark.last_ingested_at)
+    with workspace(lake.spark):
+        unfit = materialize(copies.unfit(waiting.observe(seen, F.max(_STAMP).alias("last"))))
+        if seen.get["last"]:
+            last = max(seen.get["last"], mark.last_ingested_at or datetime.min)
+            number = mark.run_number + 1
+            quarantined = lake.quarantine.load(number).replace(unfit)
+            events = copies.clean(waiting.where(F.col(_STAMP) <= at(last)))
+            run = SilverRun(store(events, number), quarantined, last)
+            lake.marks.save(SILVER_JOB, Mark(last, number, next_load))
     log.info("%s", run)
     return run
 
 
-def _unread_loads(lake: Lake, mark: Mark) -> Slice | None:
-    """The slice of the lake's own bronze table, at a cost that does not grow with its history."""
+def _after(bronze: DataFrame, mark: Mark) -> DataFrame:
+    if mark.last_ingested_at is None:
+        return bronze
+    return bronze.where(F.col(_STAMP) > at(mark.last_ingested_at))
+
+
+def _unread_loads(lake: Lake, mark: Mark) -> tuple[DataFrame, int]:
+    """The waiting rows of the lake's own bronze table, and the load after them.
+
+    Once the mark names a load, stamps no longer decide: one bronze run can fill several loads.
+    """
     loads = [load for load in lake.bronze.loads() if load >= mark.next_load]
-    waiting = slice_after(lake.bronze.read(loads), mark, LOAD)
-    if waiting is None:
-        return None
-    return replace(waiting, next_mark=replace(waiting.next_mark, next_load=loads[-1] + 1))
+    rows = lake.bronze.read(loads)
+    return rows if mark.next_load else _after(rows, mark), max(loads, default=-1) + 1

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.schemas import GOLD
 from watchlake.sources import catalog
+from watchlake.sources.lake import Lake
 
 # Unlike the gold table, this form has no score. It ranks genres by their seconds, even if a user's
 # total is not positive, and gives the day as a time.
@@ -32,6 +33,17 @@ def create_feature_view(spark: SparkSession, name: str, silver: str) -> DataFram
     return spark.table(name)
 
 
+def create_lake_view(lake: Lake, name: str) -> DataFrame:
+    """Offer the features as a view over the lake's own silver table, which needs no gold job.
+
+    The view takes its schema from the files, so a lake without any starts an empty merged table.
+    """
+    silver = lake.silver_by_date
+    if not silver.has_partitions() and not lake.silver_by_batch.loads():
+        silver.rewrite(silver.read([]), [(None,)])
+    return create_feature_view(lake.spark, name, catalog.quoted("parquet", silver.path))
+
+
 def create_masked_view(spark: SparkSession, name: str, gold: str) -> DataFrame:
     """Offer the table named ``gold`` with the SHA-256 digest of each user id in place of the id.
 

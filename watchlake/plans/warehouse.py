@@ -60,37 +60,45 @@ class StagedLoad:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables below ``root``, in the namespaces bronze, silver and gold behind a ``prefix``."""
+    """Tables in the namespaces bronze, silver and gold behind a ``prefix``.
+
+    Their folder and their names are their own, so a lake can share ``root`` and the catalog.
+    """
 
     spark: SparkSession
     root: str
-    prefix: str = ""
+    prefix: str = "warehouse_"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared checkpoint folder, with namespaces of its own."""
         return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    @property
+    def home(self) -> str:
+        """The folder of all tables and checkpoints."""
+        return f"{self.root}/warehouse"
+
     @property
     def bronze(self) -> LoadTable:
         """The accepted lines."""
-        return LoadTable(self.spark, f"{self.root}/bronze/events", TYPED_BRONZE, cluster_by=_BATCH)
+        return LoadTable(self.spark, f"{self.home}/bronze/events", TYPED_BRONZE, cluster_by=_BATCH)
 
     @property
     def rejected(self) -> LoadTable:
         """The rejected lines, with their file and the reason."""
-        return LoadTable(self.spark, f"{self.root}/bronze/rejected_lines", REJECTED_LINES)
+        return LoadTable(self.spark, f"{self.home}/bronze/rejected_lines", REJECTED_LINES)
 
     @property
     def silver(self) -> Table:
         """The files of the cleaned events."""
-        path = f"{self.root}/silver/events"
+        path = f"{self.home}/silver/events"
         return Table(self.spark, path, _SILVER_FILES, "ingestion_hour", _BATCH)
 
     @property
     def quarantine(self) -> LoadTable:
         """Rows of an untyped bronze stream that could not become events."""
-        return LoadTable(self.spark, f"{self.root}/silver/quarantine", QUARANTINED)
+        return LoadTable(self.spark, f"{self.home}/silver/quarantine", QUARANTINED)
 
     def name(self, layer: str, table: str = "events") -> str:
         """The catalog name of a table."""
@@ -99,7 +107,7 @@ class Warehouse:
     def create(self) -> None:
         """Create the namespaces and the typed event tables if they are missing."""
         for layer in ("bronze", "silver", "gold"):
-            catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
+            catalog.create_namespace(self.spark, self.prefix + layer, f"{self.home}/{layer}")
         layout = f"CLUSTER BY ({_BATCH})"
         for name, path, schema in (
             (self.name("bronze"), self.bronze.path, TYPED_BRONZE),
@@ -146,7 +154,7 @@ def load_staged(warehouse: Warehouse, stage_dir: str) -> StagedLoad:
         warehouse.announce("bronze")
 
     lines = landing.stream_lines(warehouse.spark, stage_dir)
-    runner.start(lines, f"{warehouse.root}/progress/stage", store).awaitTermination()
+    runner.start(lines, f"{warehouse.home}/progress/stage", store).awaitTermination()
     result = StagedLoad(run_id, sum(loaded), sum(rejected))
     log.info("%s", result)
     return result
@@ -173,7 +181,7 @@ def start_silver_task(
         _insert(warehouse.silver, rows, prefer)
         warehouse.announce("silver")
 
-    return runner.start(bronze, f"{warehouse.root}/progress/silver_task", consume, every)
+    return runner.start(bronze, f"{warehouse.home}/progress/silver_task", consume, every)
 
 
 def _insert(silver: Table, rows: DataFrame, prefer: copies.Preference) -> None:

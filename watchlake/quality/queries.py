@@ -7,7 +7,7 @@ from watchlake.features.queries import gold_daily_watch
 from watchlake.quality import bronze, gold, landing, silver
 from watchlake.schemas import REJECTED_LINES
 from watchlake.sources import inputs
-from watchlake.sources.lake import SILVER_JOB
+from watchlake.sources.lake import SILVER_JOB, Lake
 from watchlake.sources.scratch import new_folder
 from watchlake.sources.tables import Table
 
@@ -82,12 +82,12 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bronze run's rows wait, reached silver, were unfit for it or were missed.
 
     Missed rows lie behind silver's mark although silver lacks their event. If there are any, run
-    the recovery.
+    the recovery. Runs that were rolled back are left out.
     """
     marks = inputs.read(spark, data_dir, "job_watermarks").where(F.col("job_name") == SILVER_JOB)
     mark = marks.agg(F.max("last_ingested_at")).first()[0]
-    layers = inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir)
-    return silver.reconciliation(*layers, mark)
+    sound = Lake(spark, data_dir).sound(inputs.bronze(spark, data_dir))
+    return silver.reconciliation(sound, inputs.silver(spark, data_dir), mark)
 
 
 def silver_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared schemas of the layers and the vocabulary of a viewing event."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -76,3 +77,8 @@ JOB_WATERMARKS = declare(job_name=TEXT, last_ingested_at=TIME)
 CONTENT_CATALOG = declare(content_id=TEXT, content_title=TEXT, genre=TEXT)
 FEATURE_REQUESTS = declare(request_id=LONG, user_id=TEXT, requested_at=TIME)
 CHURN_LABELS = declare(user_id=TEXT, label_date=DATE, churned=FLAG)
+ERASURE_REQUESTS = declare(user_id=TEXT, requested_at=TIME)
+USER_TENANTS = declare(user_id=TEXT, tenant_id=TEXT)
+READER_ROLES = declare(
+    role_name=TEXT, tenant_ids=ArrayType(TEXT), all_tenants=FLAG, raw_user_ids=FLAG
+)

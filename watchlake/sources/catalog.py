@@ -24,7 +24,7 @@ def create_table(
     An overwrite replaces the whole table, whatever the session's default is.
     """
     options = {"partitionOverwriteMode": "static", **options}
-    spelled = ", ".join(f"{option} {_text(value)}" for option, value in options.items())
+    spelled = ", ".join(f"{option} {text(value)}" for option, value in options.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
         f"OPTIONS ({spelled}) {layout} {_at(spark, location)}"
@@ -38,8 +38,9 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
 
 def _at(spark: SparkSession, location: str) -> str:
     # Unlike readers and writers, the catalog would look for a relative path in its own folder.
-    return f"LOCATION {_text(files.qualified(spark, location))}"
+    return f"LOCATION {text(files.qualified(spark, location))}"
 
 
-def _text(value: str) -> str:
+def text(value: str) -> str:
+    """An SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,15 +2,20 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 _COMMITTED = "_SUCCESS"
 
 
+def _hadoop(spark: SparkSession, name: str):
+    """A class of Hadoop, by one call to the JVM and not one for each part of its name."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,12 +31,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is missing."""
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with the plain ``prefix``; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(f"{prefix}*"))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -46,18 +58,57 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; nothing if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(_hadoop(spark, "io.IOUtils").readFullyToByteArray(stream)).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this content, all at once."""
+    system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    put_in_place(spark, draft.toString(), path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file the new content of ``path``, by one rename."""
+    system, location = _locate(spark, path)
+    hadoop = _hadoop(spark, "fs")
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(draft), location, overwrite)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing ``folder``."""
     return exists(spark, f"{folder}/{_COMMITTED}")
 
 
+class OwnFolder:
+    """A folder that this run creates. Only such a folder can be removed again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if exists(spark, path):
+            raise FileExistsError(path)
+        make_folder(spark, path)
+        self._spark, self.path = spark, path
+
+    def remove(self) -> None:
+        """Remove the marker first, or a stop could leave half a folder that counts as committed."""
+        for path in (f"{self.path}/{_COMMITTED}", self.path):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Create a folder with a fresh name, and remove it again unless the block fails."""
-    folder = f"{prefix}{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    yield folder
-    # The marker goes first, or a stop could leave half a folder that counts as committed.
-    for path in (f"{folder}/{_COMMITTED}", folder):
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+    folder = OwnFolder(spark, f"{prefix}{uuid.uuid4().hex}")
+    yield folder.path
+    folder.remove()

@@ -8,7 +8,7 @@ tables that have no such file.
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake import schemas
-from watchlake.sources import files, landing
+from watchlake.sources import catalog, files, landing
 from watchlake.sources.lake import Lake
 from watchlake.sources.tables import LOAD, file_stream
 
@@ -21,6 +21,9 @@ SCHEMAS = {
     "content_catalog": schemas.CONTENT_CATALOG,
     "feature_requests": schemas.FEATURE_REQUESTS,
     "churn_labels": schemas.CHURN_LABELS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "user_tenants": schemas.USER_TENANTS,
+    "reader_roles": schemas.READER_ROLES,
 }
 
 _LAKE_TABLES = {
@@ -53,22 +56,33 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "silver_events")
 
 
-def stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 2**42) -> DataFrame:
-    """Read a table as a stream, in micro-batches of about ``batch_bytes`` of files.
+def sql_name(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A name for a table in SQL, by which every query lists its files anew."""
+    if table == "silver_events" and _is_in_lake(spark, data_dir, table):
+        return catalog.quoted("parquet", Lake(spark, data_dir).silver_by_date.path)
+    return catalog.quoted("parquet", location(data_dir, table))
 
-    Of a lake's own tables only bronze can be streamed, since merges rewrite silver's files.
+
+def stream(spark: SparkSession, data_dir: str, table: str, once: bool = False) -> DataFrame:
+    """Read a table as a stream.
+
+    Merges rewrite the files of a lake's silver table, and a stream that resumes would count their
+    rows again. So merged silver can only be streamed ``once``, by a job that starts from nothing.
     """
+    lake = Lake(spark, data_dir)
     if table == "bronze_events" and _is_in_lake(spark, data_dir, table):
-        return Lake(spark, data_dir).bronze.stream()
+        return lake.bronze.stream()
+    reader = file_stream(spark).schema(SCHEMAS[table])
+    if table == "silver_events" and _is_in_lake(spark, data_dir, table):
+        if not lake.silver_by_date.has_partitions():
+            return lake.silver_by_batch.stream()
+        if not once:
+            raise ValueError("A stream cannot resume over merged silver; stream from its bronze.")
+        return reader.option("recursiveFileLookup", True).parquet(lake.silver_by_date.path)
     if not files.exists(spark, location(data_dir, table)):
         raise FileNotFoundError(location(data_dir, table))
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
-    return (
-        file_stream(spark)
-        .schema(SCHEMAS[table])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def _is_in_lake(spark: SparkSession, data_dir: str, table: str) -> bool:

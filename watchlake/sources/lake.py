@@ -1,24 +1,27 @@
 """The tables of one lake, below one root folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DecimalType
 
 from watchlake.functions.events import event_date
 from watchlake.operators.copies import with_corrupt_record
-from watchlake.schemas import BRONZE, DATE, GOLD, LONG, SILVER, TEXT, declare
+from watchlake.operators.matching import without
+from watchlake.schemas import BRONZE, DATE, GOLD, INT, REJECTED_LINES, SILVER, TEXT, declare
 from watchlake.sources import files
 from watchlake.sources.marks import Marks
 from watchlake.sources.scratch import new_folder
 from watchlake.sources.tables import LOAD, LoadTable, Table
 
 SILVER_JOB = "silver_events"
-GOLD_JOB = "gold_user_features"
+USER_BUCKET = "user_bucket"
 
 STORED_BRONZE = declare(BRONZE, corrupt_record=TEXT)
 QUARANTINED = declare(STORED_BRONZE, reason=TEXT)
 DATED_SILVER = declare(SILVER, event_date=DATE)
-GENRE_DAYS = declare(user_id=TEXT, genre=TEXT, event_date=DATE, watch_seconds=LONG)
+_GENRE_TIME = declare(genre=TEXT, watch_seconds=DecimalType(38))
+BUCKETED_GOLD = declare(GOLD, genres_of_day=ArrayType(_GENRE_TIME), **{USER_BUCKET: INT})
 
 # Jobs number their loads from 1.
 _ADOPTED_LOAD = 0
@@ -30,10 +33,14 @@ class Lake:
 
     Silver has one of two layouts. The appending job keeps it by run and delivery batch. The merging
     job keeps it by event date, because all copies of an event share that date.
+
+    A gold refresh rewrites whole buckets of users. Choose ``user_buckets`` so that one date of one
+    bucket makes a file of a good size.
     """
 
     spark: SparkSession
     root: str
+    user_buckets: int = 4
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -66,9 +73,14 @@ class Lake:
         return Table(self.spark, f"{self.root}/gold/user_features", GOLD, "event_date")
 
     @property
-    def genre_days(self) -> Table:
-        """Watch time per user, genre and day, which spares a gold refresh from rereading silver."""
-        return Table(self.spark, f"{self.root}/gold/genre_days", GENRE_DAYS, "event_date")
+    def bucketed_gold(self) -> Table:
+        """Gold as the refresh keeps it: each date in buckets of users, with the day's genres."""
+        return replace(self.gold, schema=BUCKETED_GOLD, subpartition_by=USER_BUCKET)
+
+    @property
+    def rejected_lines(self) -> Table:
+        """Landed lines that a check has set aside, with the reason."""
+        return Table(self.spark, f"{self.root}/quarantine/landed_lines", REJECTED_LINES)
 
     @property
     def quarantine(self) -> LoadTable:
@@ -80,6 +92,12 @@ class Lake:
         """Silver rows without a time that a repair set aside."""
         return Table(self.spark, f"{self.root}/quarantine/undated_events", SILVER)
 
+    @property
+    def rolled_back(self) -> Table:
+        """The ingestion runs that were found faulty, whose bronze rows must stay out of silver."""
+        path = f"{self.root}/progress/rolled_back_runs"
+        return Table(self.spark, path, declare(ingestion_run_id=TEXT))
+
     @property
     def marks(self) -> Marks:
         """The progress of the batch jobs."""
@@ -97,10 +115,17 @@ class Lake:
 
     def silver(self) -> DataFrame:
         """The silver events with their ``event_date``, whichever layout they have."""
+        self.silver_by_date.require_whole()
         if self.silver_by_date.has_partitions():
             return self.silver_by_date.read()
         return self.silver_by_batch.read().drop(LOAD).select("*", event_date())
 
+    def sound(self, bronze: DataFrame) -> DataFrame:
+        """The bronze rows of runs that have not been rolled back."""
+        if not self.rolled_back.exists():
+            return bronze
+        return without(bronze, self.rolled_back.read())
+
     def adopt_bronze(self, rows: DataFrame) -> int:
         """Start the lake's bronze table from existing rows."""
         return self.bronze.append_once(with_corrupt_record(rows), _ADOPTED_LOAD)

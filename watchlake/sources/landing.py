@@ -1,12 +1,17 @@
 """The landing folder, where deliveries of newline-delimited JSON arrive.
 
 A delivery is one file, or a folder of ``part-*`` files if its sender wrote it in parallel. Names
-that begin with ``_`` or ``.`` are uploads in progress and are not read.
+that begin with ``_`` or ``.`` are uploads in progress and are not read. A byte order mark is
+dropped at the start of any line, as files that were joined together have several.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.functions.json_lines import without_mark
+from watchlake.sources import files
 from watchlake.sources.tables import file_stream
 
 
@@ -15,6 +20,12 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _lines(spark.read, landing_dir)
 
 
+def read_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """:func:`read_lines` with the ``path`` of the very file, and the ``line`` exactly as it is."""
+    path = _decoded(F.col("_metadata.file_path")).alias("path")
+    return _lines(spark.read, landing_dir, path, F.col("value").alias("line"))
+
+
 def stream_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """:func:`read_lines` as a stream, which yields each file once however old it is."""
     return _lines(file_stream(spark), landing_dir)
@@ -26,10 +37,13 @@ def file_name(path: Column | str) -> Column:
 
 
 def _source_file(landing_dir: str) -> Column:
-    """The path of the delivery that a row scanned from ``landing_dir`` came from."""
+    """The path of the delivery that a row came from, if ``landing_dir`` is qualified."""
     uri = F.col("_metadata.file_path")
     folder = F.substring(uri, 1, F.length(uri) - F.length("_metadata.file_name") - 1)
-    is_nested = ~_decoded(folder).endswith("/" + landing_dir.rstrip("/").rpartition("/")[2])
+    # Deliveries lie directly in a folder, or are the matches of a pattern.
+    steps = re.split("/+", landing_dir)
+    depth = len(steps) + (not re.search(r"[*?\[{]", steps[-1]))
+    is_nested = F.size(F.split(uri, "/+")) > depth
     is_part = F.col("_metadata.file_name").startswith("part-") & is_nested
     return F.when(is_part, _decoded(folder)).otherwise(_decoded(uri)).alias("source_file")
 
@@ -40,9 +54,8 @@ def _decoded(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _lines(reader, landing_dir: str) -> DataFrame:
-    return (
-        reader.text(landing_dir, recursiveFileLookup=True)
-        .select(_source_file(landing_dir), F.col("value").alias("raw_line"))
-        .withColumn("file_name", file_name("source_file"))
-    )
+def _lines(reader, landing_dir: str, *more: Column) -> DataFrame:
+    texts = reader.text(landing_dir, recursiveFileLookup=True)
+    source_file = _source_file(files.qualified(texts.sparkSession, landing_dir))
+    lines = texts.select(source_file, without_mark(F.col("value")).alias("raw_line"), *more)
+    return lines.withColumn("file_name", file_name("source_file"))

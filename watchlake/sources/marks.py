@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.times import at
 from watchlake.schemas import INT, JOB_WATERMARKS, declare
-from watchlake.sources.tables import Table, within
+from watchlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Mark:
     """A job has taken all rows ingested up to ``last_ingested_at``, in ``run_number`` runs.
 
-    If its input is kept in numbered loads, those before ``next_load`` hold no later row.
+    If its input is kept in numbered loads, it has taken just those before ``next_load``.
     """
 
     last_ingested_at: datetime | None = None
@@ -23,15 +23,6 @@ class Mark:
     next_load: int = 0
 
 
-@dataclass(frozen=True)
-class Slice:
-    """The rows that wait for a job, their partitions, and the mark to save after them."""
-
-    rows: DataFrame
-    partitions: list[str | None]
-    next_mark: Mark
-
-
 class Marks:
     """An append-only table of marks, so that saving one can never damage an earlier one."""
 
@@ -54,12 +45,6 @@ class Marks:
         )
         self._table.append(row)
 
-    def reset(self, job: str) -> None:
-        """Make the job's next run start from the beginning."""
-        mark = self.get(job)
-        if mark.last_ingested_at is not None:
-            self.save(job, Mark(None, mark.run_number + 1))
-
     def adopt(self, watermarks: DataFrame) -> None:
         """Start from marks that were kept elsewhere."""
         self._table.append(watermarks.withColumns({"run_number": F.lit(0), "next_load": F.lit(0)}))
@@ -72,23 +57,3 @@ class Marks:
     def history(self) -> DataFrame:
         """Every mark ever saved."""
         return self._table.read()
-
-
-def slice_after(rows: DataFrame, mark: Mark, partition: str | None = None) -> Slice | None:
-    """The rows ingested strictly after the mark, or ``None`` if there are none.
-
-    A first pass reads nothing but the stamp. It fixes the slice's end against concurrent loads,
-    and finds the values of the ``partition`` column worth reading, since Spark does not skip
-    Parquet data by a time without a zone.
-    """
-    stamp = F.col("bronze_ingested_at")
-    if mark.last_ingested_at is not None:
-        rows = rows.where(stamp > at(mark.last_ingested_at))
-    part = F.col(partition) if partition else F.lit(None)
-    newest = dict(rows.groupBy(part.cast("string")).agg(F.max(stamp)).collect())
-    if not newest:
-        return None
-    if partition:
-        rows = rows.where(within(partition, newest))
-    end = max(newest.values())
-    return Slice(rows.where(stamp <= at(end)), list(newest), Mark(end, mark.run_number + 1))

@@ -35,6 +35,15 @@ def workspace(spark: SparkSession) -> Iterator[None]:
             _workspace.reset(token)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during the block. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession

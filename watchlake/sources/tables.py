@@ -3,10 +3,11 @@
 Every table has one writing job at a time.
 """
 
+import json
 import secrets
 from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,32 @@ from watchlake.sources import files
 from watchlake.sources.catalog import quoted
 
 LOAD = "load_id"
+TRIGGER_BYTES = "spark.watchlake.maxBytesPerTrigger"
+
+# The values, as text, of a table's partition column and of its subpartition column, if it has one.
+Partition = tuple[str | None, ...]
 
 # A folder name cannot hold every text: an empty one reads back as null and a long one fails.
 # Such partition values go to the null partition and keep their text in a column of the files.
 _FOLDER_SAFE = r"\A[0-9A-Za-z][0-9A-Za-z:.+-]{0,63}\z"
-_UNFILED = "unfiled_partition_value"
+UNFILED = "unfiled_partition_value"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SPARK_STAGING = ".spark-staging-"
+_REWRITES = ".rewrites"
 _PUBLISHED = "_PUBLISHED"
+_DAMAGED = "_DAMAGED"
+_WRITER = "_WRITER-"
+_DEFAULT_TRIGGER_BYTES = 256 << 30
 _PARTS_PER_CORE = 4
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that yields every file once. By default, Spark skips those over a week behind."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader that yields every file once. By default, Spark skips those over a week behind.
+
+    A micro-batch takes files up to the bytes in the setting ``TRIGGER_BYTES``; the rest wait.
+    """
+    most = spark.conf.get(TRIGGER_BYTES, str(_DEFAULT_TRIGGER_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=most)
 
 
 def values_of(rows: DataFrame, column: str) -> list[str | None]:
@@ -38,6 +52,12 @@ def values_of(rows: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
+def partition_value(folder: str) -> str | None:
+    """The value, as text, in the name of a partition's folder."""
+    value = unquote(folder.partition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
 def within(column: str, values: Iterable[str | None]) -> Column:
     """True for rows with one of the values and false for all others; prunes a table scan."""
     values, value = set(values), F.col(column)
@@ -63,11 +83,21 @@ class _Folder:
     schema: StructType
     partition_by: str | None = None
     cluster_by: str | None = None
+    subpartition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table's folder has been created."""
         return files.exists(self.spark, self.path)
 
+    def claim(self) -> None:
+        """Tie the table to the stream that fills it. Another would count its loads from 1 again."""
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream:
+            return
+        if set(files.children(self.spark, self.path, _WRITER)) - {_WRITER + stream}:
+            raise ValueError(f"{self.path} was filled from another checkpoint; restore that one.")
+        files.touch(self.spark, f"{self.path}/{_WRITER}{stream}")
+
     @property
     def _has_text_partitions(self) -> bool:
         return self.partition_by is not None and self.schema[self.partition_by].dataType == TEXT
@@ -75,52 +105,68 @@ class _Folder:
     def _scan(self, reader, schema: StructType, *folders: str) -> DataFrame:
         if not self._has_text_partitions:
             return reader.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
-        rows = reader.schema(declare(schema, **{_UNFILED: TEXT})).parquet(*folders)
-        restored = F.coalesce(self.partition_by, _UNFILED)
+        rows = reader.schema(declare(schema, **{UNFILED: TEXT})).parquet(*folders)
+        restored = F.coalesce(self.partition_by, UNFILED)
         return rows.withColumn(self.partition_by, restored).select(*map(quoted, schema.names))
 
     def _nothing(self, schema: StructType) -> DataFrame:
         """No rows, in a form that lets the optimizer drop the joins and unions with them."""
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        row = f"CAST(NULL AS STRUCT<{schema.toDDL()}>)"
+        return self.spark.sql(f"SELECT nothing.* FROM (SELECT {row} AS nothing) LIMIT 0")
 
-    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
+    def _write(
+        self, rows: DataFrame, mode: str, scope: str = "static", arranged: bool = False
+    ) -> tuple[int, set[Partition]]:
         rows = rows.select(*map(quoted, self.schema.names))
         if self._has_text_partitions:
             value = F.col(self.partition_by)
             safe = value.rlike(_FOLDER_SAFE)
             rows = rows.withColumns(
-                {self.partition_by: F.when(safe, value), _UNFILED: F.when(~safe, value)}
+                {self.partition_by: F.when(safe, value), UNFILED: F.when(~safe, value)}
             )
-        layout = [name for name in (self.partition_by, self.cluster_by) if name]
-        if layout:
+        layout = [name for name in (*self._levels, self.cluster_by) if name]
+        if layout and not arranged:
             rows = rebalanced(rows, *layout)
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        written, partition = Observation(), F.array(*[F.col(n).cast(TEXT) for n in self._levels])
+        rows = rows.observe(written, F.count("*"), F.collect_set(F.to_json(partition)))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         # Under a shared attempt number, the commit would also publish what a killed job left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, partitionBy=self.partition_by)
-        return written.get["rows"]
+        writer.parquet(self.path, partitionBy=self._levels)
+        count, partitions = written.get.values()
+        return count, {tuple(json.loads(values)) for values in partitions}
+
+    @property
+    def _levels(self) -> list[str]:
+        return [name for name in (self.partition_by, self.subpartition_by) if name]
+
+    def _folder_of(self, partition: Partition) -> str:
+        spelled = [_NULL_PARTITION if value is None else quote(value, "+ ") for value in partition]
+        return "/".join([self.path, *map("=".join, zip(self._levels, spelled))])
 
 
 class Table(_Folder):
     """A table that is appended to, replaced or rewritten. Writes return their number of rows."""
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table was never written."""
-        if not self.exists():
+    def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, in which case no other is even listed."""
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = [self._folder_of((one,)) for one in {*partitions} & {*self.partitions()}]
+        if not folders:
             return self._nothing(self.schema)
-        return self._scan(self.spark.read, self.schema, self.path)
+        reader = self.spark.read
+        if partitions is not None:
+            reader = reader.option("basePath", self.path)
+        return self._scan(reader, self.schema, *folders)
 
     def partitions(self) -> list[str | None]:
         """The values of the partition column that have a folder, as text."""
-        prefix = f"{self.partition_by}="
-        names = files.children(self.spark, self.path)
-        values = [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        return [None if value == _NULL_PARTITION else value for value in values]
+        folders = files.children(self.spark, self.path, f"{self.partition_by}=")
+        return [partition_value(folder) for folder in folders]
 
     def has_partitions(self) -> bool:
         """Whether any partition has been written."""
@@ -128,7 +174,7 @@ class Table(_Folder):
 
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
-        return self._write(rows, "append")
+        return self._write(rows, "append")[0]
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add what the table lacks to hold each row as often as ``rows`` do."""
@@ -138,40 +184,79 @@ class Table(_Folder):
     def replace(self, rows: DataFrame) -> int:
         """Replace all earlier rows, partitions and columns."""
         # An interrupted rewrite that was finished later would bring older rows back.
-        self.finish_rewrites()
-        return self._write(rows, "overwrite")
-
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall into, and keep the others."""
-        return self._write(rows, "overwrite", "dynamic")
+        for staged in self._interrupted():
+            self._publish(staged)
+        return self._write(rows, "overwrite")[0]
+
+    def replace_partitions(self, rows: DataFrame) -> set[Partition]:
+        """Replace the partitions that ``rows`` fall into, and return them."""
+        return self._write(rows, "overwrite", "dynamic")[1]
+
+    def rewrite(
+        self, rows: DataFrame, replaced: Iterable[Partition] = (), *, arranged: bool = False
+    ) -> int:
+        """Replace the partitions that ``rows`` fall into; they may be derived from those.
+
+        Partitions in ``replaced`` that get no rows become empty. Rows that are ``arranged`` in
+        tasks already are not shuffled again. This is Spark's dynamic overwrite, which writes each
+        row once and then swaps the folders one by one. :meth:`finish_rewrites` completes the swap
+        after a stop. If the file system refuses a rename, Spark discards that partition, and the
+        table is marked as damaged.
+        """
+        before = set(self.partitions())
+        try:
+            count, filled = self._write(rows, "overwrite", "dynamic", arranged)
+        except Exception:
+            if (lost := before - set(self.partitions())) and not self._interrupted():
+                files.write_text(self.spark, f"{self.path}/{_DAMAGED}", str(lost))
+            raise
+        inner = StructType([field for field in self.schema if field.name not in self._levels])
+        for partition in set(replaced) - filled:
+            Table(self.spark, self._folder_of(partition), inner).replace(self._nothing(inner))
+        return count
 
-    def rewrite(self, rows: DataFrame, *, whole: bool = False) -> int:
-        """Replace partitions, or the ``whole`` table, by rows that were derived from them.
+    def rewrite_whole(self, rows: DataFrame) -> int:
+        """Replace the table, whatever its layout, by rows that were derived from it.
 
-        Swapping folders is not atomic, so the new rows are first stored beside the table. If the
-        job stops during the swap, :meth:`finish_rewrites` completes it from that copy.
+        They are first stored beside the table, from where :meth:`finish_rewrites` can publish them.
         """
-        scope = "static" if whole else "dynamic"
-        with files.staging_folder(self.spark, f"{self._rewrites}/{scope}-") as staged:
+        with files.staging_folder(self.spark, f"{self._rewrites}/rows-") as staged:
             rows.select(*map(quoted, self.schema.names)).write.parquet(staged, mode="append")
             return self._publish(staged)
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that a stop interrupted. Call it before deriving new rows."""
-        for name in files.children(self.spark, self._rewrites):
-            staged = f"{self._rewrites}/{name}"
-            is_published = files.exists(self.spark, f"{staged}/{_PUBLISHED}")
-            if files.is_committed(self.spark, staged) and not is_published:
-                self._publish(staged)
+        for staged in self._interrupted():
+            self._publish(staged)
+        self.require_whole()
+
+    def require_whole(self) -> None:
+        """Raise unless every rewrite of the table has been completed."""
+        if self._interrupted():
+            raise RuntimeError(f"A rewrite of {self.path} is unfinished; run its job again.")
+        if lost := files.read_text(self.spark, f"{self.path}/{_DAMAGED}"):
+            raise RuntimeError(f"Restore the partitions {lost} of {self.path}; see its {_DAMAGED}.")
 
     @property
     def _rewrites(self) -> str:
-        return f"{self.path}.rewrites"
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent or '.'}/.{name}{_REWRITES}"
+
+    def _interrupted(self) -> list[str]:
+        """The folders with rows that were written in full but not published."""
+        staged = [
+            f"{folder}/{name}"
+            for folder, prefix in ((self._rewrites, ""), (self.path, _SPARK_STAGING))
+            for name in files.children(self.spark, folder, prefix)
+        ]
+        written = [folder for folder in staged if files.is_committed(self.spark, folder)]
+        return [one for one in written if not files.exists(self.spark, f"{one}/{_PUBLISHED}")]
 
     def _publish(self, staged: str) -> int:
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        scope = staged.rpartition("/")[2].partition("-")[0]
-        count = self._write(rows, "overwrite", scope)
+        if _SPARK_STAGING in staged:
+            count, _ = self._write(replace(self, path=staged).read(), "overwrite", "dynamic")
+        else:
+            count, _ = self._write(self.spark.read.schema(self.schema).parquet(staged), "overwrite")
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
         return count
 
@@ -181,11 +266,16 @@ class LoadTable(_Folder):
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, ascending."""
-        names = files.children(self.spark, self.path)
-        loads = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD}="))
+        folders = files.children(self.spark, self.path, f"{LOAD}=")
+        loads = sorted(int(partition_value(folder)) for folder in folders)
         # Loads are written one after another, so only the last can be unfinished.
         return loads if not loads or self.has_load(loads[-1]) else loads[:-1]
 
+    def finish_rewrites(self) -> None:
+        """Complete the rewrites of loads that a stop interrupted."""
+        for name in files.children(self.spark, self.path, f".{LOAD}="):
+            self.load(int(partition_value(name.removesuffix(_REWRITES)))).finish_rewrites()
+
     def has_load(self, load: int) -> bool:
         """Whether that load is finished."""
         return files.is_committed(self.spark, self.load(load).path)
@@ -197,6 +287,7 @@ class LoadTable(_Folder):
 
     def append_once(self, rows: DataFrame, load: int) -> int:
         """Store a load unless an earlier attempt has finished it, and return its size."""
+        self.claim()
         table = self.load(load)
         return table.read().count() if self.has_load(load) else table.replace(rows)
 

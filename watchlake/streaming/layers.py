@@ -10,11 +10,13 @@ from watchlake.functions.events import event_date
 from watchlake.functions.times import EPOCH, at, utc_now
 from watchlake.operators import copies
 from watchlake.operators.matching import join_on_equal
-from watchlake.plans import bronze, gold, silver
+from watchlake.plans import bronze, gold, gold_buckets, silver
 from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY, INT, LANDING_FILES, LONG, declare
+from watchlake.sources import files
 from watchlake.sources.lake import DATED_SILVER, Lake
-from watchlake.sources.tables import LoadTable, Table
+from watchlake.sources.tables import Table
+from watchlake.streaming.daily_log import DailyLog
 from watchlake.streaming.runner import StreamJob
 
 
@@ -56,30 +58,32 @@ class SilverUpsert(StreamJob):
 class GoldFeatures(StreamJob):
     """Silver events in; the stored gold table out.
 
-    The state is each user's activity summed up per day, title and genre. That is enough to
-    recompute a day and the top genre when a late event comes.
+    The state is each user's activity summed up per day, title and genre, filed by day and load. A
+    micro-batch reads it only for its own days, and rewrites only the buckets of its own users.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, user_buckets: int = Lake.user_buckets):
         super().__init__(spark, root)
-        self.gold = Lake(spark, root).gold
-        path = f"{root}/gold/activity"
-        self.activity = LoadTable(spark, path, daily.ACTIVITY, cluster_by="event_date")
+        self.lake = Lake(spark, root, user_buckets)
+        self.activity = DailyLog(spark, f"{root}/gold/activity", daily.ACTIVITY, "event_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily.activity(stream)
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        self.activity.append_once(daily.rolled_up(rows), load)
-        history = self.activity.read()
-        if load == 1:
-            self.gold.replace(daily.features_of(history))
+        days = self.activity.store(daily.rolled_up(rows), load)
+        # Gold is built anew unless the last load left it whole and in the same buckets.
+        progress, layout = f"{self.root}/progress/gold_buckets", str(self.lake.user_buckets)
+        is_current = files.read_text(self.spark, progress) == layout
+        files.write_text(self.spark, progress, "")
+        if is_current:
+            gold_buckets.update(self.lake, self.activity.read(days), days)
         else:
-            change = gold.Change.of(self.activity.read([load]))
-            gold.apply_change(self.gold, change, history, history)
+            gold_buckets.build(self.lake, self.activity.read())
+        files.write_text(self.spark, progress, layout)
 
     def read(self) -> DataFrame:
-        return self.gold.read()
+        return self.lake.gold.read()
 
 
 class LandingToGold(StreamJob):
@@ -90,9 +94,15 @@ class LandingToGold(StreamJob):
     Without a listing, a row counts as ingested when it is read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, listing_path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        listing_path: str | None = None,
+        user_buckets: int = Lake.user_buckets,
+    ):
         super().__init__(spark, root)
-        self.lake = Lake(spark, root)
+        self.lake = Lake(spark, root, user_buckets)
         self.listing_path = listing_path
 
     def fold(self, rows: DataFrame, load: int) -> None:
@@ -106,14 +116,8 @@ class LandingToGold(StreamJob):
 
         landed = lake.bronze.load(load).read()
         lake.quarantine.append_once(copies.unfit(landed), load)
-        events = copies.clean(landed)
-        silver.merge_events(lake, events)
-
-        if load == 1:
-            gold.start_refreshing(lake, lake.silver())
-        else:
-            change = gold.Change.of(events.select("user_id", event_date()))
-            gold.refresh_for(lake, lake.silver(), change)
+        silver.merge_events(lake, copies.clean(landed))
+        gold.refresh(lake)
 
     def read(self) -> DataFrame:
         return self.lake.gold.read()

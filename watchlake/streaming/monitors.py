@@ -13,8 +13,10 @@ from watchlake.operators.copies import clean
 from watchlake.operators.matching import matching, without
 from watchlake.operators.ranking import top_per_group
 from watchlake.schemas import FLAG, INT, LONG, START, TEXT, TIME, declare
-from watchlake.sources.tables import LoadTable, Table, values_of
+from watchlake.sources.scratch import materialize
+from watchlake.sources.tables import Table
 from watchlake.streaming import runner
+from watchlake.streaming.daily_log import DailyLog
 from watchlake.streaming.revisions import RevisedTable, around, day_of, with_days
 
 log = logging.getLogger(__name__)
@@ -92,8 +94,8 @@ class TrendingTitles(runner.StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.starts = LoadTable(spark, f"{root}/starts", self.STARTS, cluster_by="day")
-        self.counts = LoadTable(spark, f"{root}/counts", self.COUNTS)
+        self.starts = DailyLog(spark, f"{root}/starts", self.STARTS, "day")
+        self.counts = DailyLog(spark, f"{root}/counts", self.COUNTS, "day")
         self.charts = RevisedTable(spark, f"{root}/charts", self.SCHEMA, day_of("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,34 +103,30 @@ class TrendingTitles(runner.StreamJob):
         return starts.select("user_id", "content_id", "event_ts", day_of("event_ts").alias("day"))
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        self.starts.append_once(self._unknown(rows.distinct()), load)
+        starts = materialize(self._unknown(rows.distinct(), load))
+        self.starts.store(starts, load)
         counts = (
-            self.starts.read([load])
-            .groupBy(F.window("event_ts", self.STEP), "content_id", "day")
+            starts.groupBy(F.window("event_ts", self.STEP), "content_id", "day")
             .agg(F.count("*").alias("starts"))
             .withColumn("step_start", F.col("window.start"))
         )
-        self.counts.append_once(counts, load)
-
-        days = [int(day) for day in values_of(self.counts.read([load]), "day")]
-        chart_days = around(days, before=1, after=0)
+        chart_days = around(map(int, self.counts.store(counts, load)), before=1, after=0)
         self.charts.revise(load, lambda _: self._charts_from(chart_days), chart_days)
 
     def read(self) -> DataFrame:
         return self.charts.read()
 
-    def _unknown(self, starts: DataFrame) -> DataFrame:
-        if not self.starts.loads():
+    def _unknown(self, starts: DataFrame, load: int) -> DataFrame:
+        if load == 1:
             return starts
         starts, days = with_days(starts, "day")
-        stored = self.starts.read().where(F.col("day").isin(sorted(days)))
+        stored = self.starts.read(map(str, days), before=load)
         return without(starts, matching(stored.select(starts.columns), starts))
 
     def _charts_from(self, days: list[int]) -> DataFrame:
         """The charts of the windows that begin on the given days."""
         totals = (
-            self.counts.read()
-            .where(F.col("day").isin(around(days, before=0, after=1)))
+            self.counts.read(map(str, around(days, before=0, after=1)))
             .groupBy(F.window("step_start", self.WINDOW, self.STEP), "content_id")
             .agg(*sums("starts"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})

@@ -31,7 +31,7 @@ def stream_gold_user_features(
     changes of the all-time top genre.
     """
     job = layers.GoldFeatures(spark, root or new_folder(spark, "stream"))
-    return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
+    return job.catch_up(inputs.stream(spark, data_dir, "silver_events", once=not root))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_device_sessions(
     An hour of silence ends a session. Open sessions are included, and a late event can join two.
     """
     job = viewers.DeviceSessions(spark, root or new_folder(spark, "stream"))
-    return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
+    return job.catch_up(inputs.stream(spark, data_dir, "silver_events", once=not root))
 
 
 def stream_start_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_start_outcomes(spark: SparkSession, data_dir: str, root: str | None =
     before it or weeks after.
     """
     job = viewers.StartOutcomes(spark, root or new_folder(spark, "stream"))
-    return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
+    return job.catch_up(inputs.stream(spark, data_dir, "silver_events", once=not root))
 
 
 def stream_inactivity_alerts(
@@ -88,7 +88,7 @@ def stream_inactivity_alerts(
     did. A late event inside the silence withdraws or moves it.
     """
     job = viewers.InactivityAlerts(spark, root or new_folder(spark, "stream"), clock)
-    return job.catch_up(inputs.stream(spark, data_dir, "silver_events"))
+    return job.catch_up(inputs.stream(spark, data_dir, "silver_events", once=not root))
 
 
 def stream_request_enrichment(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from watchlake.features.serving import latest_day
 from watchlake.operators.lookups import lookup_table
 from watchlake.schemas import DATE, FEATURE_REQUESTS, FLAG, LONG, declare
-from watchlake.sources.tables import LOAD, LoadTable
+from watchlake.sources.tables import values_of
+from watchlake.streaming.daily_log import DailyLog
 from watchlake.streaming.runner import StreamJob
 
 
@@ -31,15 +32,16 @@ class RequestEnrichment(StreamJob):
         super().__init__(spark, root)
         latest = latest_day(daily).withColumnRenamed("event_date", "feature_date")
         self.features = lookup_table(latest.select("user_id", "feature_date", *self.DEFAULTS))
-        self.answers = LoadTable(spark, f"{root}/answers", self.SCHEMA)
+        self.answers = DailyLog(spark, f"{root}/answers", declare(self.SCHEMA, day=DATE), "day")
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        # Parquet's statistics skip the earlier loads whose ids lie outside this range.
-        lowest, highest = rows.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = self.answers.read().where(F.col("request_id").between(lowest, highest))
-        waiting = rows.distinct().join(answered, "request_id", "left_anti")
+        # A request that is logged again has the same time, so only that day can hold its answer.
+        waiting = rows.withColumn("day", F.to_date("requested_at")).distinct()
+        if load > 1:
+            answered = self.answers.read(values_of(waiting, "day"), before=load)
+            waiting = waiting.join(answered, "request_id", "left_anti")
         answers = waiting.join(self.features, "user_id", "left").fillna(self.DEFAULTS)
-        self.answers.append_once(answers, load)
+        self.answers.store(answers, load)
 
     def read(self) -> DataFrame:
-        return self.answers.read().drop(LOAD)
+        return self.answers.read().drop("day")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from watchlake.operators.matching import matching
 from watchlake.schemas import INT, LONG, declare
+from watchlake.sources import files
 from watchlake.sources.scratch import materialize_measuring
 from watchlake.sources.tables import LoadTable
 
@@ -33,17 +34,19 @@ class RevisedTable:
 
     A load appends its new rows with ``change`` +1 and the rows they replace with -1, so consumers
     can follow the changes and no load touches an earlier one's files. Every ``snapshot_every``
-    loads one holds the whole table, and readers start from there. Rows are sorted by the ``day``
-    they are filed under, if any, which lets a load skip the days it cannot affect.
+    loads one holds the whole table, and readers start from there. A running stream removes the
+    loads that it wrote itself once they are two snapshots old. Rows are sorted by the numbered
+    ``shelf`` they are filed on, usually their day, which lets a load skip those it cannot affect.
     """
 
     snapshot_every = 48
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column | None):
-        logged = declare(schema, day=INT, change=LONG)
-        self.log = LoadTable(spark, path, logged, cluster_by=None if day is None else "day")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, shelf: Column):
+        logged = declare(schema, shelf=INT, change=LONG)
+        self.log = LoadTable(spark, path, logged, cluster_by="shelf")
         self._columns = schema.names
-        self._day = F.lit(day).cast(INT)
+        self._shelf = shelf.cast(INT)
+        self._own_loads: dict[int, files.OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The rows that stand after the last finished load."""
@@ -65,34 +68,40 @@ class RevisedTable:
         if not self.log.loads():
             self.revise(load, lambda _: fuse(pieces))
             return
-        pieces, days = with_days(pieces, self._day)
+        pieces, days = with_days(pieces, self._shelf)
         reach, owners = around(days, days_before, days_after), pieces.select(*owner).distinct()
         self.revise(load, lambda stored: fuse(pieces.unionByName(stored)), reach, owners)
 
+    def on_shelves(self, shelves: Iterable[int], owners: DataFrame | None = None) -> DataFrame:
+        """The rows on one of the ``shelves`` or on none that match a row of ``owners``."""
+        is_in_reach = F.col("shelf").isin(list(shelves)) | F.col("shelf").isNull()
+        changes = self._since_snapshot().where(is_in_reach)
+        return self._standing(changes if owners is None else matching(changes, owners))
+
     def revise(
         self,
         load: int,
         update: Callable[[DataFrame], DataFrame],
-        days: Iterable[int] = (),
+        shelves: Iterable[int] = (),
         owners: DataFrame | None = None,
     ) -> None:
-        """Replace some rows by ``update`` of them, unless this load has done so already.
-
-        These are the rows filed under one of the ``days`` or under none, and among them only those
-        that match a row of ``owners``.
-        """
+        """Replace the rows :meth:`on_shelves` by ``update`` of them, unless this load has."""
+        self.log.claim()
         if self.log.has_load(load):
             return
-        history = self._since_snapshot()
-        in_reach = history.where(F.col("day").isin(list(days)) | F.col("day").isNull())
-        before = self._standing(in_reach if owners is None else matching(in_reach, owners))
+        before = self.on_shelves(shelves, owners)
         changes = update(before).select(*self._columns, F.lit(1).cast(LONG).alias("change"))
         if self.log.loads():
             changes = changes.unionByName(before.withColumn("change", F.lit(-1)))
             if self._is_snapshot(load):
-                changes = changes.unionByName(history.select(*self._columns, "change"))
+                changes = changes.unionByName(self._since_snapshot().select(changes.columns))
             changes = self._net(changes)
-        self.log.append_once(changes.withColumn("day", self._day), load)
+        if not self.log.load(load).exists():
+            self._own_loads[load] = files.OwnFolder(self.log.spark, self.log.load(load).path)
+        self.log.append_once(changes.withColumn("shelf", self._shelf), load)
+        if self._is_snapshot(load):
+            for old in [own for own in self._own_loads if own < load - self.snapshot_every]:
+                self._own_loads.pop(old).remove()
 
     def _is_snapshot(self, load: int) -> bool:
         return (load - 1) % self.snapshot_every == 0

@@ -15,6 +15,7 @@ from watchlake.functions.events import is_type
 from watchlake.functions.times import at, span, time_block, utc_now
 from watchlake.operators.spans import extent, gap_block, number_spans
 from watchlake.schemas import ABANDON, COMPLETE, FLAG, LONG, START, TEXT, TIME, declare
+from watchlake.sources.scratch import materialize_measuring
 from watchlake.streaming.revisions import RevisedTable, day_of
 from watchlake.streaming.runner import StreamJob
 
@@ -61,9 +62,14 @@ class InactivityAlerts(StreamJob):
 
     The state is one row per spell of activity. A spell's end is a pending alert, which falls due a
     week later unless an event, however late it is delivered, extends the spell.
+
+    Spells are shelved by a bucket of users, with each user's last spell apart from the closed ones
+    before it. A micro-batch reads the last spells in its users' buckets, and closed ones only where
+    it has an event from before a user's last spell.
     """
 
     SILENCE = timedelta(days=7)
+    BUCKETS = 4096
     SCHEMA = declare(
         user_id=TEXT, first_ts=TIME, last_ts=TIME, returned_at=TIME, last_abandon_ts=TIME
     )
@@ -71,7 +77,9 @@ class InactivityAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, clock: datetime | None = None):
         super().__init__(spark, root)
         self.clock = clock
-        self.spells = RevisedTable(spark, f"{root}/spells", self.SCHEMA, day=None)
+        self.bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.BUCKETS))
+        shelf = self.bucket + F.when(known("returned_at"), self.BUCKETS).otherwise(0)
+        self.spells = RevisedTable(spark, f"{root}/spells", self.SCHEMA, shelf)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         abandoned_at = F.when(is_type(ABANDON), F.col("event_ts")).alias("last_abandon_ts")
@@ -85,7 +93,20 @@ class InactivityAlerts(StreamJob):
             .withColumn("returned_at", at(None))
             .drop("block")
         )
-        self.spells.absorb(load, pieces, self._fuse, ["user_id"])
+        if load == 1:
+            self.spells.revise(load, lambda _: self._fuse(pieces))
+            return
+        pieces, seen = materialize_measuring(pieces, buckets=F.collect_set(self.bucket))
+        users = pieces.groupBy("user_id").agg(F.min("first_ts").alias("earliest"))
+        last = self.spells.on_shelves(seen["buckets"], users.select("user_id"))
+        late = last.join(users, "user_id").where(F.col("earliest") < F.col("first_ts"))
+        closed = late.select(F.collect_set(self.bucket + self.BUCKETS)).first()[0]
+        self.spells.revise(
+            load,
+            lambda stored: self._fuse(pieces.unionByName(stored)),
+            seen["buckets"] + closed,
+            users.select("user_id"),
+        )
 
     def read(self) -> DataFrame:
         alerts = self.spells.read().select(
