@@ -35,6 +35,7 @@ STAMPS = [
     datetime(2025, 3, 31) + TICK,
     datetime(2025, 4, 8),
 ]
+TENANTS = [None, "", "direct", "Direct", "partner"]
 BATCHES = [None, "", "a/b=c", "2025-03-09T00:00:00", "2025-03-10 11:30:00+05:30"]
 FILES = ["a.json", "b c+d%20.json", "_late.json", "part-1.json", "unlisted"]
 BAD_TIMES = [None, "", "1741485600", "2025-02-30T00:00:00", "2025-03-09T24:00:00", "2025-03-09"]
@@ -78,6 +79,23 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             }
             for _ in range(60)
         ],
+        "erasure_requests": [
+            {"user_id": user, "requested_at": STAMPS[0]}
+            for user in [None, "", "U1", "U1", "\U0001f3ac", "rare3", "user_id", "new"]
+        ],
+        "user_tenants": [
+            {"user_id": draw.choice([*USERS[1:-5], "new"]), "tenant_id": draw.choice(TENANTS)}
+            for _ in range(25)
+        ],
+        "reader_roles": [
+            {
+                "role_name": f"role {number}",
+                "tenant_ids": draw.choice([None, [], *[draw.choices(TENANTS, k=3)] * 4]),
+                "all_tenants": draw.choice([True, False, False, None]),
+                "raw_user_ids": draw.choice([True, False, None]),
+            }
+            for number in range(12)
+        ],
     }
 
 

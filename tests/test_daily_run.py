@@ -86,12 +86,27 @@ def test_queries_run_over_the_lake_that_the_daily_run_has_built(spark, lake):
 
     assert ask("landing_quarantine", "reason") == [("bad_watch_seconds",), ("unreadable_event_ts",)]
     assert ask("bronze_run_audit", "unreadable_rows", "rows_superseded") == [(2, 1)]
-    assert ask("bronze_pending_slices", "has_data") == [(False,), (False,)]
+    assert ask("bronze_pending_slices", "has_data") == [(False,)]
     assert ask("silver_reconciliation", "arrived_rows", "missed_rows", "unfit_rows") == [(2, 0, 2)]
     assert ask("viewing_sessions", "user_id", "watch_seconds") == [("U1", 10)]
     assert ask("stream_feed_health", "row_count", "alert") == [(4, True)]
-    with pytest.raises(FileNotFoundError):
-        ask("stream_device_sessions")
+    assert ask("gold_user_features_view", "user_id", "total_watch_seconds") == [("U1", 10)]
+    assert ask("stream_device_sessions", "user_id", "event_rows") == [("U1", 1)]
+    with pytest.raises(ValueError, match="cannot resume"):
+        cli.available_queries()["stream_device_sessions"](spark, lake.root, f"{lake.root}/state")
+
+
+def test_the_lake_and_the_warehouse_can_share_a_root_and_a_catalog(lake, landing_dir, capsys):
+    folders = ["--landing", str(landing_dir), "--lake", lake.root]
+    land(landing_dir / "a.json", {})
+    cli.main(["warehouse", *folders])
+    land(landing_dir / "b.json", {"user_id": "U2"}, {"user_id": "U3", "USER_ID": "U4"})
+    cli.main(["parity", *folders])
+    assert rows_of(lake.gold.read(), "user_id") == [("U1",), ("U2",), ("U3",)]
+    printed = capsys.readouterr().out
+    assert "Compared 4 rows" in printed and "'only_in_warehouse': 1" in printed
+    assert lake.spark.catalog.tableExists("warehouse_bronze.events")
+    assert cli.main(["register", "--lake", lake.root]) == 0
 
 
 def test_a_query_takes_its_parameters_from_options(spark, awkward_dir, tmp_path):

@@ -1,13 +1,17 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_same, rows_of
-from tests.rows import Stop, march, stop
+from tests.rows import Stop, land, march, stop
 from watchlake.features.daily import user_features
-from watchlake.plans import gold, repairs, silver
+from watchlake.functions.events import event_date
+from watchlake.plans import compaction, daily_run, gold, repairs, silver
 from watchlake.plans.repairs import RepeatsRemoved
+from watchlake.quality.queries import silver_reconciliation
 from watchlake.sources import files
 from watchlake.sources.lake import SILVER_JOB
 from watchlake.sources.tables import Table
@@ -40,7 +44,9 @@ def test_removing_repeats_accounts_for_every_row_and_allows_merging(spark, lake)
     assert rows_of(lake.silver(), "user_id", "watch_seconds") == [("U1", 30), ("U2", 10)]
 
 
-@pytest.mark.parametrize("owner, step", [(Table, "rewrite"), (Table, "_publish"), (files, "touch")])
+@pytest.mark.parametrize(
+    "owner, step", [(Table, "rewrite_whole"), (Table, "_publish"), (files, "touch")]
+)
 def test_removing_repeats_survives_a_stop_at_any_step(spark, lake, monkeypatch, owner, step):
     lake.adopt_silver(rows.silver(spark, *UNTIDY), by_date=False)
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -57,9 +63,48 @@ def test_a_rollback_takes_a_run_out_of_silver_and_gold(spark, lake, day):
     events = [{}, {"event_ts": march(2)}, faulty | {"event_ts": march(day), "watch_seconds": 900}]
     lake.adopt_silver(rows.silver(spark, *events), by_date=True)
     gold.refresh(lake)
+    spared = set(Path(lake.silver_by_date.path).glob("event_date=2025-03-02/*"))
 
     for expected_losses in ([(date(2025, 3, day), 1)], []):
         losses = repairs.roll_back(lake, repairs.runs_on(lake, date(2025, 3, 12)))
         assert rows_of(losses, "event_date", "rows_removed") == expected_losses
         assert rows_of(lake.silver(), "ingestion_run_id") == [("run",)] * 2
         assert_same(lake.gold.read(), user_features(rows.silver(spark, *events[:2])))
+    assert set(Path(lake.silver_by_date.path).glob("event_date=2025-03-02/*")) == spared
+
+
+def test_a_rollback_restores_the_sound_copy_and_recovery_leaves_it(spark, lake, landing_dir):
+    land(landing_dir / "a.json", {})
+    daily_run.run_all(lake, str(landing_dir))
+    land(landing_dir / "b.json", {"watch_seconds": 999}, {"user_id": "only faulty"})
+    faulty = daily_run.run_all(lake, str(landing_dir)).bronze.run_id
+
+    repairs.roll_back(lake, rows.frame(spark, "ingestion_run_id string", [(faulty,)]))
+    assert repairs.recover_missed(lake).count() == 0
+    assert rows_of(lake.silver(), "user_id", "watch_seconds") == [("U1", 10)]
+    assert rows_of(lake.gold.read(), "user_id", "total_watch_seconds") == [("U1", 10)]
+    assert rows_of(silver_reconciliation(spark, lake.root), "missed_rows") == [(0,)]
+
+
+def test_compaction_merges_small_files_and_changes_no_row(spark, lake):
+    def stored_files():
+        return set(Path(lake.silver_by_date.path).rglob("*.parquet"))
+
+    for events in (UNTIDY, UNTIDY, [{"event_ts": march(2)}]):
+        lake.silver_by_date.append(rows.silver(spark, *events).select("*", event_date()))
+    before, expected = stored_files(), rows_of(lake.silver())
+    assert compaction.compact(lake).dates == 2
+    assert [path.parent.name for path in before & stored_files()] == ["event_date=2025-03-02"]
+    assert len(stored_files()) == 3 and rows_of(lake.silver()) == expected
+    assert compaction.compact(lake).dates == 0
+
+
+def test_compaction_splits_a_large_date_even_if_its_rows_repeat(spark, lake):
+    title = F.sha2((F.col("id") * (F.col("id") % 3)).cast("string"), 512)
+    events = rows.silver(spark, {}).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(9_000))))
+    events = events.withColumn("content_title", title).select("*", event_date())
+    lake.silver_by_date.rewrite(events.repartition(60), arranged=True)
+    expected = rows_of(lake.silver())
+    compaction.compact(lake, small_bytes=30_000)
+    sizes = [size for (size,) in rows_of(compaction.data_files(lake), "length")]
+    assert 1 < len(sizes) < 8 and sizes[0] >= 30_000 and rows_of(lake.silver()) == expected

@@ -13,7 +13,9 @@ from watchlake.models import queries as model_queries
 from watchlake.plans import (
     bronze,
     bronze_inferred,
+    compaction,
     daily_run,
+    erasure,
     gold,
     registration,
     repairs,
@@ -21,6 +23,7 @@ from watchlake.plans import (
     warehouse,
 )
 from watchlake.plans import queries as job_queries
+from watchlake.quality import parity
 from watchlake.quality import queries as quality_queries
 from watchlake.recommend import queries as recommend_queries
 from watchlake.reports import queries as report_queries
@@ -62,9 +65,13 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _lake(spark: SparkSession, options: Options) -> Lake:
+    return Lake(spark, options.lake, options.user_buckets)
+
+
 def _bronze(spark: SparkSession, options: Options) -> int:
     """Land the new JSON files in bronze; exits with 1 if there was no row."""
-    run = bronze.ingest(Lake(spark, options.lake), options.landing)
+    run = bronze.ingest(_lake(spark, options), options.landing)
     print(run)
     return 0 if run.rows else 1
 
@@ -72,54 +79,76 @@ def _bronze(spark: SparkSession, options: Options) -> int:
 def _silver(spark: SparkSession, options: Options) -> None:
     """Take the new bronze rows into silver."""
     job = silver.append_new if options.append else silver.merge_new
-    print(job(Lake(spark, options.lake)))
+    print(job(_lake(spark, options)))
 
 
 def _gold(spark: SparkSession, options: Options) -> None:
     """Rebuild the daily user features from silver."""
     job = gold.refresh if options.incremental else gold.rebuild
-    print(job(Lake(spark, options.lake)))
+    print(job(_lake(spark, options)))
 
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Run bronze, silver and gold in order, trying a failed stage once more."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     print(daily_run.run_all(lake, options.landing, options.retry_delay, options.incremental))
 
 
 def _preview(spark: SparkSession, options: Options) -> None:
     """Show the first twenty gold rows."""
-    gold.preview(Lake(spark, options.lake).gold.read()).show(truncate=False)
+    gold.preview(_lake(spark, options).gold.read()).show(truncate=False)
 
 
 def _recover(spark: SparkSession, options: Options) -> None:
     """Add to silver the events that its mark has skipped."""
-    print(f"Recovered {repairs.recover_missed(Lake(spark, options.lake)).count()} events")
+    print(f"Recovered {repairs.recover_missed(_lake(spark, options)).count()} events")
 
 
 def _remove_repeats(spark: SparkSession, options: Options) -> None:
     """Rewrite silver with one row per event, laid out by event date."""
-    print(repairs.remove_repeats(Lake(spark, options.lake)))
+    print(repairs.remove_repeats(_lake(spark, options)))
 
 
 def _roll_back(spark: SparkSession, options: Options) -> None:
     """Take one day's ingestion runs out of silver and gold."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     repairs.roll_back(lake, repairs.runs_on(lake, options.day)).orderBy("event_date").show(1000)
 
 
 def _register(spark: SparkSession, options: Options) -> None:
     """Copy the lake's layers into named catalog tables."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     root = f"{lake.root}/catalog"
     registration.register_layers(lake.bronze.read(), lake.silver(), root, options.prefix)
     registration.layer_totals(spark, options.prefix).show()
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of silver."""
+    print(compaction.compact(_lake(spark, options)))
+
+
+def _erase(spark: SparkSession, options: Options) -> int:
+    """Erase users from the lake and the landed files; exits with 1 if leftovers remain."""
+    requests = spark.read.parquet(options.requests)
+    result = erasure.erase_users(_lake(spark, options), options.landing, requests)
+    print(result)
+    return 1 if result.leftovers else 0
+
+
 def _infer(spark: SparkSession, options: Options) -> None:
-    """Load all JSON files into a bronze table of their own, with an inferred schema."""
-    path = f"{options.lake}/bronze/inferred_events"
-    bronze_inferred.ingest_inferred(spark, options.landing, path).read().printSchema()
+    """Append the new JSON files to a bronze table of their own, with an inferred schema."""
+    table = bronze_inferred.InferredBronze(spark, f"{options.lake}/bronze/inferred_events")
+    print(table.ingest(options.landing))
+    table.read().printSchema()
+
+
+def _parity(spark: SparkSession, options: Options) -> None:
+    """Take the new JSON files through the lake and the warehouse, and compare their features."""
+    tables = warehouse.Warehouse(spark, options.lake)
+    result = parity.check_parity(_lake(spark, options), tables, options.landing)
+    print(f"Compared {result.compared} rows; differences: {result.counts}")
+    result.differences.show(truncate=False)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> None:
@@ -130,7 +159,7 @@ def _warehouse(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep bronze, silver and gold current as JSON files land."""
-    job = LandingToGold(spark, options.lake, options.listing)
+    job = LandingToGold(spark, options.lake, options.listing, options.user_buckets)
     job.start(landing.stream_lines(spark, options.landing), options.every).awaitTermination()
 
 
@@ -150,10 +179,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine, tuned for so many cores")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
+    buckets = {"type": int, "default": Lake.user_buckets, "help": "parts of gold for a refresh"}
+
     def job(name: str, run: Callable, reads_files: bool = False) -> Callable:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--lake", required=True, help="root folder of the tables")
+        command.add_argument("--user-buckets", **buckets)
         if reads_files:
             command.add_argument("--landing", required=True, help="folder of JSON files")
         return command.add_argument
@@ -173,11 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     job("remove-repeats", _remove_repeats)
     option = job("roll-back", _roll_back)
     option("--day", type=date.fromisoformat, required=True, help="the day of the faulty runs")
+    job("compact", _compact)
+    option = job("erase", _erase, reads_files=True)
+    option("--requests", required=True, help="Parquet table with the user_id of each request")
     option = job("register", _register)
     option("--prefix", **prefix)
     job("infer", _infer, reads_files=True)
     option = job("warehouse", _warehouse, reads_files=True)
-    option("--prefix", **prefix)
+    option("--prefix", **prefix | {"default": warehouse.Warehouse.prefix})
+    job("parity", _parity, reads_files=True)
     option = job("stream", _stream, reads_files=True)
     option("--listing", help="Parquet table of file_name and arrived_at, to order files by arrival")
     option("--every", help='polling interval such as "1 hour"; without it, catch up and stop')

@@ -1,6 +1,6 @@
 """The exactly defined model queries in DuckDB SQL, for the tests to compare with."""
 
-from watchlake.features.duckdb_sql import daily
+from watchlake.features.duckdb_sql import affinity, daily
 from watchlake.functions.duckdb_sql import DATED_EVENTS
 
 CHURN_FLAG_BACKTEST = f"""
@@ -38,3 +38,29 @@ users_0 AS (SELECT DISTINCT user_id, 0 AS bias, m FROM outcomes){_ITERATIONS}
 SELECT 'user' AS entity_type, user_id AS entity_id, outcomes, m + bias AS adjusted_rate
 FROM users_10
 UNION ALL SELECT 'title', content_id, outcomes, m + bias FROM titles_10"""
+
+_KNOWN_BY_EXAMPLE = "(SELECT * REPLACE (example AS user_id) FROM known)"
+
+CHURN_TRAINING_SET = f"""
+WITH outcomes AS (
+    SELECT user_id, label_date, bool_or(churned) AS churned, label_date || user_id AS example
+    FROM churn_labels WHERE churned IS NOT NULL GROUP BY ALL),
+known AS (
+    FROM silver_events JOIN outcomes USING (user_id)
+    WHERE event_ts < label_date AND bronze_ingested_at < label_date),
+recent AS (FROM {_KNOWN_BY_EXAMPLE} WHERE event_ts >= label_date - 28),
+days AS (
+    SELECT user_id AS example, sum(total_watch_seconds) AS seconds, count(*) AS active,
+           sum(completions) AS completed, sum(abandons) AS abandoned,
+           count(*) FILTER (churn_risk_flag) AS risky
+    FROM {daily("recent")} GROUP BY ALL)
+SELECT o.user_id, label_date, churned,
+       (SELECT max(event_ts)::DATE FROM known WHERE known.example = o.example) AS last_active_date,
+       genre AS top_genre, genre_affinity_score,
+       coalesce(seconds, 0)::BIGINT AS watch_seconds_28d, coalesce(active, 0) AS active_days_28d,
+       (SELECT count(DISTINCT content_id) FROM recent WHERE recent.user_id = o.example)
+           AS distinct_titles_28d,
+       coalesce(completed, 0)::BIGINT AS completions_28d,
+       coalesce(abandoned, 0)::BIGINT AS abandons_28d, coalesce(risky, 0) AS risk_days_28d
+FROM outcomes o LEFT JOIN days USING (example)
+LEFT JOIN {affinity(_KNOWN_BY_EXAMPLE)} a ON a.user_id = o.example AND genre_rank = 1"""

@@ -10,6 +10,7 @@ from watchlake.features.titles import audiences
 from watchlake.functions.times import at
 from watchlake.models import churn, completion, embeddings, forecast, recommender, segments
 from watchlake.models.training import area_under_roc
+from watchlake.models.training_set import churn_examples
 from watchlake.sources import inputs
 from watchlake.sources.outputs import publish
 from watchlake.sources.scratch import materialize, new_folder
@@ -27,6 +28,16 @@ def churn_flag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.backtest_flag(inputs.silver(spark, data_dir), labels)
 
 
+def churn_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store each churn label with the features that were known on its date.
+
+    Events that happened or arrived from that date on never count, so the table holds nothing that
+    a model would lack in production. Exporting again replaces the earlier rows.
+    """
+    labels = inputs.read(spark, data_dir, "churn_labels")
+    return publish(churn_examples(inputs.silver(spark, data_dir), labels), out, "label_date")
+
+
 def churn_model_scores(
     spark: SparkSession,
     data_dir: str,

@@ -91,3 +91,15 @@ UNION ALL
 SELECT 'gold', 'user_features', count(*), count(DISTINCT user_id),
        coalesce(sum(total_watch_seconds), 0)::BIGINT
 FROM {daily()}"""
+
+LAKE_FEATURE_VIEW = f"SELECT * FROM {feature_view(merged(cleaned(where=AFTER_MARK)))}"
+
+TENANT_FILTERED_VIEWS = f"""
+WITH counts AS (
+    SELECT user_id, event_ts::DATE AS event_date, count(*) AS silver_rows
+    FROM silver_events GROUP BY ALL)
+SELECT role_name, if(raw_user_ids, g.user_id, sha256(g.user_id)) AS shown_user_id,
+       g.* EXCLUDE (user_id), silver_rows
+FROM {gold()} g JOIN counts c ON {same("user_id, event_date", "g", "c")}, reader_roles
+WHERE all_tenants OR EXISTS (
+    FROM user_tenants t WHERE t.user_id = g.user_id AND list_contains(tenant_ids, tenant_id))"""

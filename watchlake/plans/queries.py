@@ -3,18 +3,25 @@
 The folder is only read. A job that changes tables works on a scratch lake that starts from it.
 """
 
+import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.features.daily import user_features
-from watchlake.plans import gold, registration, repairs, silver, views, warehouse
+from watchlake.functions.events import event_date
+from watchlake.operators.matching import join_on_equal
+from watchlake.plans import gold, registration, repairs, silver, tenants, views, warehouse
 from watchlake.schemas import SILVER
-from watchlake.sources import catalog, inputs
+from watchlake.sources import inputs
 from watchlake.sources.lake import Lake
 from watchlake.sources.outputs import publish
 from watchlake.sources.scratch import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 
 def silver_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from all of bronze, and return it.
@@ -93,7 +100,7 @@ def silver_roll_back_runs(
     """
     lake = Lake.scratch(spark)
     lake.adopt_silver(inputs.silver(spark, data_dir), by_date=True)
-    gold.rebuild(lake)
+    gold.refresh(lake)
     return repairs.roll_back(lake, repairs.runs_on(lake, day))
 
 
@@ -114,10 +121,41 @@ def gold_user_features_view(spark: SparkSession, data_dir: str) -> DataFrame:
     It is never stale but costs a pass over silver each time. Unlike the gold table it has no
     affinity score, ranks genres by their seconds and gives the day as a time.
     """
-    files = catalog.quoted("parquet", inputs.location(data_dir, "silver_events"))
+    files = inputs.sql_name(spark, data_dir, "silver_events")
     return views.create_feature_view(spark, "user_features", files)
 
 
+def lake_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the view ``lake_features`` from a lake's silver table through a silver run.
+
+    The view is created and read, the bronze backlog is merged, and the same view is returned. It
+    shows the merged rows although it was not defined again and no gold job has run.
+    """
+    lake = _working_copy(spark, data_dir, by_date=True)
+    before = views.create_lake_view(lake, "lake_features").count()
+    run = silver.merge_new(lake, inputs.bronze(spark, data_dir))
+    log.info("The view had %d rows before %s", before, run)
+    return spark.table("lake_features")
+
+
+def tenant_filtered_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the views ``silver_by_role`` and ``gold_by_role``, and return what each role reads.
+
+    A role sees only the users of its tenants, with masked ids unless it may see raw ones. Each of
+    its gold rows comes with the number of its silver rows of that user and day.
+    """
+    lake = Lake.scratch(spark)
+    gold.rebuild(lake, inputs.silver(spark, data_dir))
+    lake.gold.read().createOrReplaceTempView("stored_gold")
+    table = partial(inputs.sql_name, spark, data_dir)
+    access = tenants.Access(spark, table("user_tenants"), table("reader_roles"))
+    events = access.create_view_by_role("silver_by_role", table("silver_events"))
+    features = access.create_view_by_role("gold_by_role", "stored_gold")
+    key = ["role_name", "shown_user_id", "event_date"]
+    counts = events.select("*", event_date()).groupBy(*key).agg(F.count("*").alias("silver_rows"))
+    return join_on_equal(features, counts, key, "inner")
+
+
 def gold_masked_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the view ``user_features_masked``, which shows no raw user id.
 

@@ -1,7 +1,7 @@
 """The exact audience figures in DuckDB SQL, for the tests to compare with."""
 
 from watchlake.features.duckdb_sql import daily
-from watchlake.functions.duckdb_sql import ABANDONS, COMPLETIONS, DATED_EVENTS
+from watchlake.functions.duckdb_sql import ABANDONS, COMPLETIONS, DATED_EVENTS, newest
 
 ENGAGEMENT_TOTALS = f"""
 SELECT event_date, genre, device, grouping(event_date) = 1 AS all_dates,
@@ -47,3 +47,27 @@ FROM (SELECT date_trunc('week', event_ts)::DATE AS week_start, content_id,
       FROM silver_events
       WHERE content_id IS NOT NULL AND event_ts IS NOT NULL AND watch_seconds > 0 GROUP BY ALL)
 LEFT JOIN content_catalog USING (content_id) QUALIFY position <= 10"""
+
+PEAK_CONCURRENT_STREAMS = f"""
+WITH viewing AS (
+    SELECT [user_id, device, content_id] AS stream, event_ts AS stop,
+           event_ts - to_seconds(watch_seconds) AS start
+    FROM {newest("silver_events")}
+    WHERE user_id IS NOT NULL AND event_ts IS NOT NULL AND watch_seconds BETWEEN 1 AND 3600),
+hourly AS (
+    SELECT *, unnest([date_trunc('hour', start), date_trunc('hour', stop)]) AS hour_start
+    FROM viewing),
+moments AS (
+    SELECT DISTINCT moment, date_trunc('hour', moment) AS hour_start
+    FROM (SELECT unnest([start, stop, hour_start]) AS moment FROM hourly)),
+stretches AS (
+    SELECT *, epoch_us(lead(moment) OVER (ORDER BY moment)) - epoch_us(moment) AS length
+    FROM moments),
+levels AS (
+    SELECT hour_start, moment, length, count(DISTINCT stream) AS streams
+    FROM stretches JOIN hourly USING (hour_start) WHERE start <= moment AND moment < stop
+    GROUP BY ALL)
+SELECT hour_start, max(streams) AS peak_streams,
+       first(moment ORDER BY streams DESC, moment) AS peak_at,
+       sum(streams * length) / 3600e6 AS mean_streams
+FROM levels GROUP BY ALL"""

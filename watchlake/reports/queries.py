@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.features.queries import gold_daily_watch
-from watchlake.reports import audience, estimates
+from watchlake.reports import audience, concurrency, estimates
 from watchlake.sources import inputs
 from watchlake.sources.outputs import publish
 
@@ -26,6 +26,15 @@ def active_users_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_users(inputs.silver(spark, data_dir))
 
 
+def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak and the mean number of simultaneous streams in each hour.
+
+    A stream is a user, device and title. It is active for the seconds that the newest copies of its
+    events report before their times; overlaps count once.
+    """
+    return concurrency.peak_streams(inputs.silver(spark, data_dir))
+
+
 def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new viewers come back.
 
