@@ -6,15 +6,16 @@ does so independently. Labels add terms in any language to a small seed lexicon
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from watchlake.functions.columns import sums
 from watchlake.llm.documents import Columns, map_chunks, texts, without_ids
 from watchlake.llm.lexicon import Matcher, fold
 from watchlake.llm.words import hash_strings
@@ -52,11 +53,12 @@ EXCEPTIONS = (
 )
 THRESHOLD = 0.5
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (4, 5, 6, 7)
 _LONGEST_WORD = 40
 _USUAL_WORDS = 100
 _LENGTH_POWERS = (0.1, 0.25, 0.5, 1.0)
 _LEAST_SURPRISE = math.log(1e4)
+_NEARLY_ALL = 0.95
 _PRIOR_MATCHES = 0.25
 _STEPS = 60
 
@@ -144,32 +146,62 @@ def _length_factors(sizes: np.ndarray, power: float) -> np.ndarray:
 
 def _telling_terms(examples: DataFrame, rate: float, count: int) -> list[str]:
     """The terms that are mostly in toxic documents, and more often than chance can explain."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
+    toxic, clean, share = F.col("toxic"), F.col("clean"), F.col("share")
     surprise = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
     best = (
-        map_chunks(examples, _count_terms, "term string, toxic long, clean long")
+        map_chunks(examples, _count_terms, "term string, toxic long, clean long, documents long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((share > (1 + rate) / 2) & (surprise >= _LEAST_SURPRISE))
+        .agg(*sums("toxic", "clean", "documents"))
+        .withColumn("share", toxic / (toxic + clean))
+        .where((share > (1 + rate) / 2) & (surprise >= _LEAST_SURPRISE) & (F.col("documents") > 1))
         .orderBy(surprise.desc(), "term")
-        .limit(count)
+        .take(count)
     )
-    return [row.term for row in best.collect()]
+    return _distinct_terms({row.term: row for row in best})
+
+
+def _distinct_terms(found: dict[str, Row]) -> list[str]:
+    """Leave out stems that only stand for one longer term, and terms that a stem covers as well."""
+
+    def stems_of(term: str) -> list[Row]:
+        return [found[stem] for stem in _stems(term) if stem != term and stem in found]
+
+    idle = {
+        stem.term
+        for term, row in found.items()
+        for stem in stems_of(term)
+        if row.toxic >= _NEARLY_ALL * stem.toxic
+    }
+    return [
+        term
+        for term in found.keys() - idle
+        if all(s.term in idle or s.share < _NEARLY_ALL * found[term].share for s in stems_of(term))
+    ]
+
+
+def _stems(term: str) -> set[str]:
+    return {term[: letters + 1] for letters in _STEM_LETTERS}
 
 
 def _count_terms(chunk: pa.RecordBatch) -> Columns:
-    """In how many toxic and clean documents each word and stem occurs."""
-    anywhere, in_toxic = Counter(), Counter()
+    """The ``toxic`` and ``clean`` uses of each word and stem, and its toxic ``documents``.
+
+    A document uses a word at most once, and a stem once for each different word that has it.
+    """
+    words, documents = {True: Counter(), False: Counter()}, Counter()
     for text, toxic in zip(fold(chunk["text"].to_pylist()), chunk["toxic"].to_pylist()):
-        words = [f" {word} " for word in set(text.split()) if len(word) <= _LONGEST_WORD]
-        terms = {word[: letters + 1] for letters in _STEM_LETTERS for word in words}.union(words)
-        anywhere.update(terms)
+        used = [f" {word} " for word in set(text.split()) if len(word) <= _LONGEST_WORD]
+        words[toxic].update(used)
         if toxic:
-            in_toxic.update(terms)
-    toxic = np.array([in_toxic.get(term, 0) for term in anywhere], np.int64)
-    clean = np.fromiter(anywhere.values(), np.int64) - toxic
-    return {"term": list(anywhere), "toxic": toxic, "clean": clean}
+            documents.update(set(used).union(*map(_stems, used)))
+    uses = defaultdict(lambda: [0, 0])
+    for toxic, counted in words.items():
+        for word, times in counted.items():
+            for term in {word, *_stems(word)}:
+                uses[term][toxic] += times
+    clean, toxic = np.array(list(uses.values()), np.int64).reshape(-1, 2).T
+    in_toxic = [documents.get(term, 0) for term in uses]
+    return {"term": list(uses), "toxic": toxic, "clean": clean, "documents": in_toxic}
 
 
 def _weighed(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
@@ -191,14 +223,14 @@ def _weighed(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
 def _likeliest(prior: Lexicon, examples: pa.Table) -> tuple[float, Lexicon]:
     """Expectation-maximisation: toxic documents are credited to their matches, by weight.
 
-    So a term that only ever accompanies more telling ones ends up weighing nothing.
+    Common terms start out heavier, so one that only ever accompanies them ends up weighing nothing.
     """
     found, toxic = examples["found"].combine_chunks(), examples["toxic"].to_numpy()
     rows = found.value_parent_indices().to_numpy()
     terms, times = (field.to_numpy() for field in found.flatten().flatten())
     amounts = times * _length_factors(examples["size"].to_numpy(), prior.length_power)[rows]
     exposure = np.bincount(terms, amounts, len(prior.terms)) + _PRIOR_MATCHES
-    weights, background = np.ones(len(prior.terms)), prior.background
+    weights, background = exposure / exposure.max(initial=1), prior.background
     for _ in range(_STEPS):
         rates = background + np.bincount(rows, weights[terms] * amounts, len(toxic))
         credit = toxic / -np.expm1(-rates)
