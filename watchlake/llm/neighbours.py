@@ -27,6 +27,7 @@ from watchlake.sources.scratch import materialize
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, best array<struct<loss double, vec_id long>>"
+_BLOCKS_PER_VISIT = 16
 _QUERIES_PER_VISIT = 8_192
 _SCORES_AT_ONCE = 1 << 18
 
@@ -168,25 +169,33 @@ def _least_reach(truth: DataFrame, entries: DataFrame, recall: float) -> tuple[i
 def _visit_blocks(
     entries: DataFrame, vectors: DataFrame, reach: int, blocks: int, count: int
 ) -> DataFrame:
-    """Each query's best vectors in each block of its windows.
+    """Each query's best vectors in each stretch of blocks that one of its windows touches.
 
-    A block that many queries visit is searched in several visits, each with a copy of the block.
+    A stretch that many queries touch is searched in several visits, each with a copy of it.
     """
-    visit = ["curve", "block", "visit"]
-    first = F.greatest(F.col("block") - reach, F.lit(0))
-    window = F.explode(F.sequence(first, F.least(F.col("block") + reach, F.lit(blocks - 1))))
+    visit, length = ["curve", "stretch", "visit"], min(2 * reach + 1, _BLOCKS_PER_VISIT)
+
+    def stretch(offset: int) -> Column:
+        block = F.least(F.greatest(F.col("block") + offset, F.lit(0)), F.lit(blocks - 1))
+        return F.floor(block / length)
 
     def visiting(queries: DataFrame) -> DataFrame:
+        touched = F.explode(F.sequence(stretch(-reach), stretch(reach)))
         turn = F.floor(F.col("turn") / _QUERIES_PER_VISIT)
-        return queries.where("asks").withColumn("visit", turn).withColumn("block", window)
+        return queries.where("asks").withColumn("visit", turn).withColumn("stretch", touched)
 
     def search(members: pa.Table) -> pa.Table:
-        asks = members["asks"].to_numpy()
-        return pa.table(_best(members.filter(asks), members.filter(~asks), count))
+        asks, places = members["asks"].to_numpy(), members["block"].to_numpy()
+        found = []
+        for own in np.unique(places[asks]):
+            window = members.filter(~asks & (np.abs(places - own) <= reach))
+            found.append(pa.table(_best(members.filter(asks & (places == own)), window, count)))
+        return pa.concat_tables(found)
 
     placed = entries.join(vectors, "vec_id")
+    indexed = placed.where(~F.col("asks")).withColumn("stretch", stretch(0))
     visits = visiting(entries).select(visit).distinct()
-    members = placed.where(~F.col("asks")).join(visits, visit[:2]).unionByName(visiting(placed))
+    members = indexed.join(visits, visit[:2]).unionByName(visiting(placed))
     return spread(members.drop("turn"), *visit).groupBy(visit).applyInArrow(search, _FOUND)
 
 
