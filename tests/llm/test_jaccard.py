@@ -11,27 +11,33 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm import corpus
-from watchlake.llm import jaccard
+from watchlake.llm import jaccard, tiles
 from watchlake.llm.collisions import Keys, repeated_keys
 from watchlake.llm.documents import texts
 from watchlake.llm.partenum import PartEnum
 from watchlake.llm.words import WHITESPACE, split_words
 
 
-def brute_force(docs: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
-    sets = {}
-    for doc_id, text in docs.items():
-        words = corpus.split(text)
-        places = range(max(len(words) - width + 1, 1 if words else 0))
-        sets[doc_id] = {" ".join(words[at : at + width]) for at in places}
-    group = {doc_id: doc_id for doc_id in docs}
-    for (one, left), (other, right) in itertools.combinations(sets.items(), 2):
-        common = len(left & right)
-        if common and 100 * common >= percent * (len(left) + len(right) - common):
-            low, high = sorted((group[one], group[other]))
-            if low != high:
-                group = {doc_id: low if at == high else at for doc_id, at in group.items()}
-    return [(doc_id, len(sets[doc_id]), group[doc_id]) for doc_id in sorted(docs)]
+def shingles(text: str | None, width: int) -> set[str]:
+    words = corpus.split(text)
+    places = range(max(len(words) - width + 1, 1 if words else 0))
+    return {" ".join(words[at : at + width]) for at in places}
+
+
+def all_links(sets: list[set[str]], percent: int) -> list[tuple[int, int]]:
+    return [
+        (one, other)
+        for (one, left), (other, right) in itertools.combinations(enumerate(sets), 2)
+        if left and 100 * len(left & right) >= percent * len(left | right)
+    ]
+
+
+def brute_force(docs: list[str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+    sets, group = [shingles(text, width) for text in docs], list(range(len(docs)))
+    for one, other in all_links(sets, percent):
+        low, high = sorted((group[one], group[other]))
+        group = [low if at == high else at for at in group]
+    return list(zip(range(len(docs)), map(len, sets), group))
 
 
 def families() -> list[str]:
@@ -51,18 +57,27 @@ def families() -> list[str]:
 def test_groups_equal_brute_force(spark, width, percent):
     docs = [*families(), "A b", "a\tB", "É", "é", "", None]
     found = jaccard.near_duplicate_groups(corpus.documents(spark, docs), width, percent)
-    assert rows_of(found) == brute_force(dict(enumerate(docs)), width, percent)
+    assert rows_of(found) == brute_force(docs, width, percent)
 
 
 def test_links_that_no_pivot_has_are_found_in_many_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_BLOCK_WEIGHT", 8_000)
+    monkeypatch.setattr(tiles, "_BLOCK_WEIGHT", 8_000)
     text = corpus.words(0, 700)
     docs = [" ".join(text[at : at + 104]) for at in range(0, 600, 10)] + families()[:120]
     found = rows_of(jaccard.near_duplicate_groups(corpus.documents(spark, docs)))
-    assert found == brute_force(dict(enumerate(docs)))
+    assert found == brute_force(docs)
     assert {group for _, _, group in found[:60]} == {0}
 
 
+def test_every_link_is_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_BLOCK_WEIGHT", 20_000)
+    docs = [*families(), "", None]
+    links = Counter(itertools.chain(*all_links([shingles(text, 5) for text in docs], 80)))
+    frame = corpus.documents(spark, docs)
+    found = rows_of(jaccard.count_links(frame.union(frame)).distinct(), "doc_id", "n_links")
+    assert found == [(doc_id, links[doc_id]) for doc_id in range(len(docs))]
+
+
 def test_the_threshold_is_inclusive_and_the_first_of_a_group_stays(spark):
     text = corpus.words(0, 105)
     docs = corpus.documents(spark, [" ".join(part) for part in (text[:104], text[:84], text[22:])])

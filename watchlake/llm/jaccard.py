@@ -16,20 +16,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.llm import tiles
 from watchlake.llm.collisions import repeated_keys
 from watchlake.llm.documents import Columns, map_chunks, texts, with_ids, without_ids
 from watchlake.llm.partenum import PartEnum
 from watchlake.llm.words import WHITESPACE, gram_hashes, lists, split_words
 from watchlake.operators.graph import connected_components
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.tasks import spread
 from watchlake.sources.scratch import materialize, materialize_measuring
 
-# A tile compares two blocks, each of about 500 members or a million shingles, whichever is less.
-_BLOCK_WEIGHT = 1_000_000
-_MEMBER_WEIGHT = 2_000
-_COLUMNS_AT_ONCE = 4_096
-
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -39,25 +34,35 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent``. A text shorter than a shingle is one shingle. One without words has none and is a
     group of its own.
     """
-    scheme, docs = PartEnum(percent), texts(docs)
-    classes, seen = materialize_measuring(
-        _equal_sets(docs, shingle_words), shingles=F.zeroifnull(F.sum("n_shingles"))
-    )
-    shared = repeated_keys(
-        without_ids(docs, classes.where(F.col("doc_id") != F.col("node"))),
-        lambda chunk: scheme.signatures(*shingle_sets(chunk, shingle_words)),
-        scheme.expected_signatures(seen["shingles"]),
-    )
-    stars = materialize(_stars(_buckets(materialize(shared), scheme)))
-    compared = materialize(_compare_with_pivots(stars, docs, shingle_words, percent))
+    classes, compared = _compared(texts(docs), shingle_words, percent)
     links = compared.where("linked").select("doc_id", "pivot").toDF("source", "target")
-    links = links.union(_links_in_tiles(_undecided(compared, percent), percent))
-    components = lookup_table(connected_components(materialize(links)))
-    return classes.join(components, "node", "left").select(
+    undecided = tiles.possibly_linked(_undecided(compared), percent)
+    links = materialize(links.union(tiles.spanning_links(undecided, percent)))
+    return classes.join(lookup_table(connected_components(links)), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Each ``doc_id`` with ``class_id``, the first document with its set, and its ``n_links``.
+
+    Links are as in :func:`near_duplicate_groups`. No pair becomes a row, but counting has to
+    compare all different sets of a family with each other, which grouping does not.
+    """
+    classes, compared = _compared(texts(docs), shingle_words, percent)
+    nodes = classes.groupBy("node", "n_shingles").agg(F.count_distinct("doc_id"))
+    nodes = lookup_table(nodes.toDF("doc_id", "size", "copies"))
+    pivots = compared.select("pivot").distinct().select("pivot", "pivot", F.array())
+    members = compared.select("pivot", "doc_id", "delta").union(pivots)
+    members = materialize(members.dropDuplicates(["pivot", "doc_id"]).join(nodes, "doc_id"))
+    others = tiles.linked_copies(tiles.possibly_linked(members, percent), percent)
+    n_links = (F.sum("copies") - 1).alias("n_links")
+    counts = nodes.drop("size").union(others).groupBy(F.col("doc_id").alias("node")).agg(n_links)
+    return classes.join(lookup_table(counts), "node").selectExpr(
+        "doc_id", "node AS class_id", "n_links"
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
@@ -79,6 +84,21 @@ def shingle_sets(chunk: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
 
+def _compared(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The classes of equal sets, and their representatives as members around pivots."""
+    scheme = PartEnum(percent)
+    classes, seen = materialize_measuring(
+        _equal_sets(docs, shingle_words), shingles=F.zeroifnull(F.sum("n_shingles"))
+    )
+    shared = repeated_keys(
+        without_ids(docs, classes.where(F.col("doc_id") != F.col("node"))),
+        lambda chunk: scheme.signatures(*shingle_sets(chunk, shingle_words)),
+        scheme.expected_signatures(seen["shingles"]),
+    )
+    stars = materialize(_stars(_buckets(materialize(shared), scheme)))
+    return classes, materialize(_compare_with_pivots(stars, docs, shingle_words, percent))
+
+
 def _equal_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each document with ``n_shingles`` and its ``node``, the first document with the same set."""
 
@@ -148,7 +168,7 @@ def _compare_with_pivots(
     sets = map_chunks(with_ids(docs, involved), read_sets, "doc_id long, own array<long>")
     sets = materialize(sets).hint("merge")
     delta = F.concat(F.array_except("own", "other"), F.array_except("other", "own"))
-    margin = _margin(F.col("size") + F.size("other"), F.size("delta").cast("long"), percent)
+    margin = tiles.margin(F.col("size") + F.size("other"), F.size("delta").cast("long"), percent)
     return (
         stars.join(sets, "doc_id")
         .join(sets.toDF("pivot", "other"), "pivot")
@@ -157,17 +177,10 @@ def _compare_with_pivots(
     )
 
 
-def _margin(sizes, difference, percent: int):
-    """Not negative just if sets of ``sizes`` in all, with this symmetric difference, are linked."""
-    return (100 - percent) * sizes - (100 + percent) * difference
+def _undecided(compared: DataFrame) -> DataFrame:
+    """The members of the pivots that have more than one ``family`` around them.
 
-
-def _undecided(compared: DataFrame, percent: int) -> DataFrame:
-    """The members that may have a link to another ``family`` around the same pivot.
-
-    A family is named after a pivot that all its members are linked to. Two members differ in the
-    symmetric difference of their deltas, so at least in the elements that no other delta holds.
-    That rules out documents which merely share a template, however many they are.
+    A family is named after a pivot that all its members are linked to.
     """
     best_pivot = F.min_by("pivot", F.struct("oddness", "pivot")).alias("family")
     families = lookup_table(compared.where("linked").groupBy("doc_id").agg(best_pivot))
@@ -175,87 +188,4 @@ def _undecided(compared: DataFrame, percent: int) -> DataFrame:
         "pivot", "doc_id", "size", "delta", F.coalesce("family", "doc_id").alias("family")
     )
     mixed = members.groupBy("pivot").agg((F.min("family") < F.max("family")).alias("mixed"))
-    members = materialize(members.join(lookup_table(mixed.where("mixed")), "pivot", "left_semi"))
-    private = (
-        members.select("pivot", "doc_id", F.explode("delta").alias("shingle"))
-        .groupBy("pivot", "shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        .where(F.col("doc_id") == F.col("last"))
-        .groupBy("pivot", "doc_id")
-        .count()
-    )
-    slack = _margin(F.col("size"), F.zeroifnull("count"), percent)
-    members = members.join(private, ["pivot", "doc_id"], "left").withColumn("slack", slack)
-    members = materialize(members)
-    most = lookup_table(members.groupBy("pivot").agg(F.max("slack").alias("most")))
-    possible = members.join(most, "pivot").where(F.col("slack") + F.col("most") >= 0)
-    return possible.select("pivot", "doc_id", "family", "size", "delta")
-
-
-def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Compare all members around a pivot, but those of its largest family not with each other.
-
-    The other members fill blocks 0 to ``outer`` - 1, and the largest family the next ``inner``.
-    """
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / _BLOCK_WEIGHT)
-
-    layouts = (
-        members.groupBy("pivot", "family")
-        .agg(F.sum(F.size("delta") + _MEMBER_WEIGHT).alias("weight"))
-        .groupBy("pivot")
-        .agg(
-            F.max_by("family", F.struct("weight", "family")).alias("largest"),
-            blocks(F.max("weight")).alias("inner"),
-            blocks(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
-    is_inner = F.col("family") == F.col("largest")
-    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    tiled = (
-        members.join(lookup_table(layouts), "pivot")
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-    )
-    tile = ["pivot", "low", "high"]
-    return (
-        spread(tiled.select(*tile, "family", "size", "delta"), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _spanning_links(rows, percent), "source long, target long")
-    )
-
-
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Enough links between the families of a tile to connect all that are similar."""
-    deltas = tile["delta"].combine_chunks()
-    lengths = deltas.value_lengths().to_numpy().astype(np.int64)
-    sizes, families = tile["size"].to_numpy(), tile["family"].to_numpy()
-    difference = lengths[:, None] + lengths - 2 * _overlaps(deltas)
-    linked = _margin(sizes[:, None] + sizes, difference, percent) >= 0
-    linked |= families[:, None] == families
-    roots, previous = np.arange(len(tile)), None
-    while not np.array_equal(roots, previous):
-        previous, roots = roots, np.where(linked, roots, len(tile)).min(axis=1)
-        roots = roots[roots]
-    links = np.unique(np.stack([families, families[roots]]), axis=1)
-    source, target = links[:, links[0] != links[1]]
-    return pa.table({"source": source, "target": target})
-
-
-def _overlaps(sets: pa.ListArray) -> np.ndarray:
-    """The size of the intersection of every two different sets."""
-    rows = sets.value_parent_indices().to_numpy()
-    _, codes, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    rows, columns = rows[shared[codes]], (shared.cumsum() - 1)[codes[shared[codes]]]
-    overlaps = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, shared.sum(), _COLUMNS_AT_ONCE):
-        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        held = np.zeros((len(sets), columns[here].max() - first + 1), np.float32)
-        held[rows[here], columns[here] - first] = 1
-        overlaps += (held @ held.T).astype(np.int64)
-    return overlaps
+    return materialize(members.join(lookup_table(mixed.where("mixed")), "pivot", "left_semi"))
