@@ -39,7 +39,7 @@ def test_words_back_off_to_their_longest_known_grams(model):
 
     def gain(lang: str, length: int, feature: str) -> float:
         share = counts[lang, length][feature] / counts[lang, length].total()
-        return math.log(share / 2e-7) if share else 0
+        return math.log(share / (len(counts) / 12_000_000 / 10)) if share else 0
 
     def score(word: str) -> list[float]:
         for length in (0, 5, 4, 3, 2, 1):

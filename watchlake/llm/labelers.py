@@ -94,7 +94,7 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
-def _verdict(holds: object) -> int:
+def _decide(holds: object) -> int:
     return YES if holds else NO
 
 
@@ -114,19 +114,19 @@ def _emails(text: str) -> Iterator[re.Match]:
 
 
 def _ip_form(text: str) -> int:
-    return _verdict(all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split(".")))
+    return _decide(all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split(".")))
 
 
 def _card_form(text: str) -> int:
     """13 to 19 digits with a right Luhn check digit."""
     digits = [int(digit) for digit in reversed(_digits(text))]
     total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return _verdict(13 <= len(digits) <= 19 and total % 10 == 0)
+    return _decide(13 <= len(digits) <= 19 and total % 10 == 0)
 
 
 def _iban_form(text: str) -> int:
     compact = text.replace(" ", "")
-    return _verdict(int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1)
+    return _decide(int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1)
 
 
 def _date_form(text: str) -> int:
@@ -154,7 +154,7 @@ _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
 _CODE_DOUBTS = "build invoice isbn item order part release serial sku version"
 
 KINDS = {
-    "email": Kind(_emails, _verdict, _listed(MAIL_HOSTS), "contact email mail write", ""),
+    "email": Kind(_emails, _decide, _listed(MAIL_HOSTS), "contact email mail write", ""),
     "ip": Kind(
         _matches(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}"),
         _ip_form,
@@ -163,7 +163,7 @@ KINDS = {
         _CODE_DOUBTS,
     ),
     "card": Kind(
-        _matches(r"[0-9](?:[\x20-]?[0-9])++"),
+        _matches(r"[0-9](?:[\x20-]?[0-9]){8,}+"),
         _card_form,
         lambda one: _support(len(one.text) >= 13 and one.text.startswith(CARD_PREFIXES)),
         "amex card carte credit karte mastercard tarjeta visa",
@@ -171,7 +171,7 @@ KINDS = {
     ),
     "phone": Kind(
         _matches(r"\+[0-9][\x20().0-9-]+[0-9]"),
-        lambda text: _verdict(9 <= len(_digits(text)) <= 15),
+        lambda text: _decide(9 <= len(_digits(text)) <= 15),
         _UNLISTED,
         _PHONE_CUES,
         _CODE_DOUBTS,
@@ -185,7 +185,7 @@ KINDS = {
     ),
     "national_id": Kind(
         _matches(_FIRST_DIGIT + r"[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?\w)"),
-        lambda text: _verdict(not re.search("^000|^666|^9|-00-|-0000", text)),
+        lambda text: _decide(not re.search("^000|^666|^9|-00-|-0000", text)),
         _UNLISTED,
         "security social ssn taxpayer",
         _CODE_DOUBTS,
@@ -207,7 +207,7 @@ KINDS = {
     "address": Kind(
         _matches(_FIRST_DIGIT + rf"[0-9]{{0,4}}(?: {_CAPITAL}{_SMALL}++){{2,3}}"),
         lambda text: ABSTAIN,
-        lambda one: _verdict(STREET_WORDS.intersection(one.words)),
+        lambda one: _decide(STREET_WORDS.intersection(one.words)),
         "address adresse deliver dirección live lives resides ship",
         "chapter figure page table top",
     ),

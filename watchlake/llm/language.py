@@ -72,13 +72,13 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, longest_gram: int = 5, least_share: float = 2e-6
+    docs: DataFrame, longest_gram: int = 5, max_entries: int = 12_000_000
 ) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null.
 
-    A language knows what makes up at least ``least_share`` of its words, or of its n-grams of one
-    length. So the model has at most ``(longest_gram + 1) / least_share`` entries per language at
-    any size of corpus, and rarer words are scored by their n-grams.
+    A language knows what makes up some least share of its words, or of its n-grams of one length.
+    The share, two in a million for four languages, is such that no corpus can give the model more
+    than ``max_entries``. Rarer words are scored by their n-grams.
     """
     labelled = texts(docs, "lang").where(F.col("lang").isNotNull())
     words = map_chunks(labelled, _count_words, "lang string, text string, count long")
@@ -86,6 +86,7 @@ def fit_language_model(
     features = map_chunks(words, lambda chunk: _count_features(chunk, longest_gram), _FEATURES)
     features = materialize(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("n")))
     totals = lookup_table(features.groupBy("lang", "length").agg(F.sum("n").alias("total")))
+    least_share = max(totals.count(), 1) / max_entries
     table = (
         features.join(totals, ["lang", "length"])
         .select("key", "lang", (F.col("n") / F.col("total")).alias("share"))

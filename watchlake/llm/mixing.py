@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm.documents import identified, texts, unused_name
+from watchlake.llm.sampling import uniform_draw
 from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import join_on_equal
 from watchlake.operators.ranking import first_per_group, numbered
@@ -19,7 +20,6 @@ from watchlake.operators.running import BlockedOrder
 from watchlake.sources.scratch import materialize, materialize_measuring
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_DRAW_BITS = 52
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -98,11 +98,10 @@ def _draw(docs: DataFrame, seed: int) -> DataFrame:
     certain = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
     rest = F.col("target") - F.col("certain") * F.col("source_size")
     inclusion = F.zeroifnull(F.try_divide(F.col("rest") * F.col("measure"), "moment"))
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS)
     ranked = (
         docs.withColumn("certain", certain)
         .withColumn("rest", rest)
-        .withColumns({"inclusion": inclusion, "draw": (bits + 0.5) / 2**_DRAW_BITS})
+        .withColumns({"inclusion": inclusion, "draw": uniform_draw("doc_id", F.lit(seed))})
         .withColumns({"rank": _pareto_rank(), "group": F.to_json(F.array("source"))})
     )
     block = F.floor(F.col("rank") * F.sqrt("documents"))

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from watchlake.llm.documents import Columns, map_chunks
 from watchlake.llm.hilbert import Curve
+from watchlake.llm.sampling import bounded_sample
 from watchlake.llm.words import lists, offsets, ranges
 from watchlake.operators.ranking import top_per_group
 from watchlake.operators.running import BlockedOrder
@@ -70,10 +71,18 @@ def search_neighbours(
     rows = vectors.select(
         F.col("vec_id").cast("long"), "embedding", is_query.eqNullSafe(True).alias("is_query")
     ).where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
-    trial = _sample(rows.where("is_query"), settings.trial_queries)
-    if not len(trial):
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    extent = rows.agg(
+        F.count("*").alias("size"),
+        F.count_if("is_query").alias("queries"),
+        F.max(F.size("embedding")).alias("width"),
+        F.sqrt(F.max(squares)).alias("longest"),
+    ).first()
+    if not extent.queries:
         return Search(vectors.sparkSession.createDataFrame([], _RESULT), 0, 1.0)
-    entries, blocks = _index(rows, settings)
+    entries, blocks = _index(rows, extent, settings)
+    asking = rows.where("is_query")
+    trial = bounded_sample(asking, "vec_id", settings.trial_queries, extent.queries).toArrow()
     reach, recall = _least_reach(_exact(rows, trial, count), entries, settings.recall)
     found = _visit_blocks(entries, rows.drop("is_query"), reach, blocks, count)
     return Search(_merged(found, count), reach, recall)
@@ -84,20 +93,14 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
-
-
-def _index(rows: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
+def _index(rows: DataFrame, extent: Row, settings: SearchSettings) -> tuple[DataFrame, int]:
     """The ``block`` on each ``curve`` of every vector, and of every query; the number of blocks.
 
     ``turn`` numbers the queries along a curve.
     """
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    size, width, longest = rows.agg(
-        F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squares))
-    ).first()
-    sample = _on_sphere(_matrix(_sample(rows, settings.fit_rows), width), longest)
+    size, width, longest = extent.size, extent.width, extent.longest
+    sample = bounded_sample(rows, "vec_id", settings.fit_rows, size).toArrow()
+    sample = _on_sphere(_matrix(sample, width), longest)
     curves = [Curve.fit(sample, seed) for seed in range(settings.curves)]
 
     def place(batch: pa.RecordBatch) -> Columns:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from watchlake.llm import labelers
 from watchlake.llm.documents import Columns, map_chunks, texts
+from watchlake.llm.sampling import uniform_draw
 from watchlake.llm.spans import redact
 from watchlake.llm.weak_supervision import LabelModel, classify, fit_classifier
 from watchlake.sources.scratch import materialize
@@ -105,10 +106,11 @@ def _soft_labels(spans: DataFrame) -> DataFrame:
 
 
 def _train(spans: DataFrame, labels: DataFrame, size: int) -> np.ndarray:
-    draw = F.abs(F.xxhash64("doc_id", "kind", "start") / 2.0**63)
+    place = uniform_draw("doc_id", "kind", "start") * F.col("count")
     sample = (
         spans.join(F.broadcast(labels), ["kind", "votes"])
-        .orderBy(draw * F.col("count"))
+        .where(place * labels.count() < size)
+        .orderBy(place)
         .limit(size)
         .select("features", "label")
         .toArrow()

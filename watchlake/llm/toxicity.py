@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from watchlake.functions.columns import sums
 from watchlake.llm.documents import Columns, map_chunks, texts, without_ids
 from watchlake.llm.lexicon import Matcher, fold
+from watchlake.llm.sampling import bounded_sample
 from watchlake.llm.words import hash_strings
-from watchlake.sources.scratch import materialize_measuring
+from watchlake.sources.scratch import materialize, materialize_measuring
 
 # English insults and threats, each with the weight it has before any label is seen.
 SEED_TERMS = {
@@ -100,9 +101,9 @@ def fit_lexicon(
     seed = seed or Lexicon.of()
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sample, seen = materialize_measuring(
-        known.orderBy(F.xxhash64("doc_id")).limit(max_labels),
+        bounded_sample(known, "doc_id", max_labels, known.count()),
         rate=F.avg(F.col("toxic").cast("int")),
     )
     if seen["rate"] in (None, 0, 1):

@@ -142,7 +142,7 @@ def _revisits(listing: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def _shard_starts(listing: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first id of each shard but the first: eight bytes on the driver per shard."""
+    """The first id of each shard but the first: 13 MB for 100 TB of pages."""
     sizes = listing.select("page_id", (F.col("size").cast("long") + _HEADER_BYTES).alias("size"))
     sizes = sizes.repartitionByRange("page_id").groupBy("page_id").agg(F.sum("size").alias("size"))
     sizes = materialize(sizes.withColumns({"part": F.spark_partition_id(), "archive": F.lit(0)}))
