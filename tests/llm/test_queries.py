@@ -9,22 +9,10 @@ import corpus_pipeline
 from tests.compare import assert_same_tables, rows_of
 from tests.llm import corpus
 from watchlake.llm import duckdb_sql, queries
+from watchlake.llm.__main__ import main
 from watchlake.sources.scratch import materialize
 
 TABLES = ("documents", "benchmark", "labels", "embeddings", "pages")
-QUERIES = [
-    queries.near_duplicate_groups,
-    queries.repeated_passages,
-    queries.secret_scan,
-    queries.document_languages,
-    queries.embedding_neighbours,
-    queries.benchmark_contamination,
-    queries.personal_data_scan,
-    queries.archived_pages,
-    queries.source_mix,
-    queries.toxicity_scores,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture
@@ -44,11 +32,17 @@ def test_query_matches_its_sql(spark, medium_dir, query):
     assert_same_tables(query(spark, medium_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+def test_the_command_line_saves_a_result(spark, small_dir, tmp_path):
+    main(["source_mix", small_dir, str(tmp_path / "mix")])
+    docs = queries.read_table(spark, small_dir, "documents")
+    assert rows_of(spark.read.parquet(str(tmp_path / "mix")), "doc_id") == rows_of(docs, "doc_id")
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, no_rows_dir):
     item, original = corpus.prose(0, 40), corpus.words(1, 200)
     # The insult and the password are made up for the test.

@@ -32,7 +32,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that repeat an earlier one."""
-    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("source_doc_ids", F.array_distinct("passages.source_id"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
 
 
+QUERIES = (
+    near_duplicate_groups,
+    repeated_passages,
+    secret_scan,
+    document_languages,
+    embedding_neighbours,
+    benchmark_contamination,
+    personal_data_scan,
+    archived_pages,
+    source_mix,
+    toxicity_scores,
+)
+
+
 def production_mix(docs: DataFrame) -> DataFrame:
     """Plan a mix of one and a half times the corpus, with no document more than twice."""
     weights = mixing.cycling_weights(docs, SOURCE_WEIGHTS)
