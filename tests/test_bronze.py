@@ -154,3 +154,19 @@ def test_a_value_that_no_inferred_column_holds_stays_with_its_line(spark, landin
         (None, "a: 1e5"),
         (None, "b"),
     ]
+
+
+def test_odd_names_and_shapes_are_inferred_and_widened(spark, landing_dir, tmp_path):
+    table = InferredBronze(spark, str(tmp_path / "bronze"))
+    deep = '{"d":' * 30 + "1" + "}" * 30
+    odd = '{"": 1, "a`b c": {"": [1, "x", [2]]}, "É": 1, "load_id": 5, "big": 9223372036854775808}'
+    land(landing_dir / "a.json", odd, deep, '{"ingestion_batch_ts": 7}')
+    table.ingest(str(landing_dir))
+    land(landing_dir / "b.json", '{"é": 2, "ingestion_batch_ts": "a/b", "a`b c": {"n": 1}}')
+    table.ingest(str(landing_dir))
+
+    stored = table.read()
+    assert rows_of(stored, "ingestion_batch_ts") == [("7",), ("a/b",), (None,), (None,)]
+    first = stored.where("raw_ = 1").first()
+    assert (first["a`b c"], first.raw_load_id, first.big) == ((["1", "x", "[2]"], None), 5, 2.0**63)
+    assert stored.where("rescued_line IS NOT NULL").count() == 3

@@ -1,5 +1,6 @@
 """Erasing users. All ids and the broken lines are made up for these tests."""
 
+import gzip
 import re
 from contextlib import suppress
 from pathlib import Path
@@ -71,3 +72,12 @@ def test_an_erasure_survives_a_stop_after_every_write(lake, landing_dir, erase,
             result = erase()
     assert len(stopped_at) >= 6 and result.leftovers
     assert_erased(lake, landing_dir)
+
+
+def test_compressed_files_behind_a_pattern_stay_readable(spark, lake, landing_dir):
+    for name, users in [("a.json.gz", ["U1", "U2"]), ("b.json.gz", ["U2"])]:
+        lines = "".join(f'{{"user_id": "{user}"}}\n' for user in users)
+        (landing_dir / name).write_bytes(gzip.compress(lines.encode()))
+    pattern = f"{landing_dir}/*.json.gz"
+    erase_users(lake, pattern, frame(spark, "user_id string", [("U2",)]))
+    assert rows_of(landing.read_lines(spark, pattern), "raw_line") == [('{"user_id": "U1"}',)]

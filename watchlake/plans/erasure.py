@@ -5,6 +5,7 @@ step looks for what is left to erase, and so a stopped erasure is simply started
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ from watchlake.sources.tables import LOAD, LoadTable, Table
 
 log = logging.getLogger(__name__)
 
+_STAGING = "_erasing-"
+# The endings by which Spark's reader recognises compressed files, with their codecs.
+_CODECS = {"bz2": "bzip2", "deflate": "deflate", "gz": "gzip", "lz4": "lz4", "snappy": "snappy"}
+
 # Adds the flag ``erased`` to some rows.
 _Marking = Callable[[DataFrame], DataFrame]
 
@@ -61,7 +66,7 @@ def erase_users(lake: Lake, landing_dir: str, requests: DataFrame) -> Erasure:
             + _from_loads(lake.silver_by_batch, mark),
         }
     gold.refresh(lake)
-    erasure = Erasure(removed, _leftovers(lake))
+    erasure = Erasure(removed, _leftovers(lake, landing_dir))
     log.log(logging.WARNING if erasure.leftovers else logging.INFO, "%s", erasure)
     return erasure
 
@@ -112,7 +117,8 @@ def _from_table(table: Table, mark: _Marking) -> int:
 
 
 def _from_loads(table: LoadTable, mark: _Marking) -> int:
-    table.finish_rewrites()
+    for load in table.rewritten():
+        load.finish_rewrites()
     if not table.loads():
         return 0
     rows = mark(table.read())
@@ -132,30 +138,36 @@ def _from_dates(table: Table, mark: _Marking) -> int:
 
 
 def _from_landing(lake: Lake, landing_dir: str, mark: _Marking) -> int:
-    """Give each affected file the lines it keeps, in no particular order, by one atomic rename.
+    lines = mark(landing.read_files(lake.spark, landing_dir))
+    hits, by_codec = _hits(lines, "path"), defaultdict(list)
+    for path in hits:
+        by_codec[_CODECS.get(path.rpartition(".")[2], "none")].append(path)
+    for codec, paths in by_codec.items():
+        _rewrite_files(lines.where("NOT erased"), paths, codec)
+    return sum(hits.values())
+
 
-    One task has to write each such file. A sender's large deliveries come as several.
+def _rewrite_files(lines: DataFrame, paths: list[str], codec: str) -> None:
+    """Give each file the lines it keeps, in no particular order, by one atomic rename.
+
+    One task has to write each file. A sender's large deliveries come as several.
     """
-    spark = lake.spark
-    lines = mark(landing.read_files(spark, landing_dir))
-    hits = _hits(lines, "path")
-    if not hits:
-        return 0
-    numbers = spark.createDataFrame(list(enumerate(hits)), "number int, path string")
-    kept = lines.where("NOT erased").join(F.broadcast(numbers), "path").select("number", "line")
-    with files.staging_folder(spark, f"{landing_dir}/_erasing-") as staged:
-        by_file = kept.repartitionById(len(hits), "number").write.partitionBy("number")
-        by_file.mode("append").text(staged)
-        for number, path in enumerate(hits):
+    spark = lines.sparkSession
+    numbers = spark.createDataFrame(list(enumerate(paths)), "number int, path string")
+    kept = lines.join(lookup_table(numbers), "path").select("number", "line")
+    with files.staging_folder(spark, f"{paths[0].rpartition('/')[0]}/{_STAGING}") as staged:
+        by_file = kept.repartitionById(len(paths), "number").write.partitionBy("number")
+        by_file.mode("append").text(staged, codec)
+        for number, path in enumerate(paths):
             folder = f"{staged}/number={number}"
             (part,) = files.children(spark, folder, "part-") or ["empty"]
             files.touch(spark, f"{folder}/{part}")
             files.put_in_place(spark, f"{folder}/{part}", path)
-    return sum(hits.values())
 
 
-def _leftovers(lake: Lake) -> list[str]:
-    """Spark's and the library's staging folders beside and inside the tables and their loads."""
+def _leftovers(lake: Lake, landing_dir: str) -> list[str]:
+    """Spark's and the library's staging folders among the tables, loads and landed files."""
     staging = "{_temporary,.spark-staging-*,.*.rewrites/*}"
     patterns = [f"{lake.root}{'/*' * depth}/{staging}" for depth in (1, 2, 3)]
-    return sorted(path for pattern in patterns for path in files.matching(lake.spark, pattern))
+    patterns += [f"{landing_dir}{level}/{_STAGING}*" for level in ("/..", "", "/*")]
+    return sorted({path for pattern in patterns for path in files.matching(lake.spark, pattern)})

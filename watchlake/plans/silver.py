@@ -98,6 +98,8 @@ def _unread_loads(lake: Lake, mark: Mark) -> tuple[DataFrame, int]:
 
     Once the mark names a load, stamps no longer decide: one bronze run can fill several loads.
     """
+    for rewritten in lake.bronze.rewritten():
+        rewritten.require_whole()
     loads = [load for load in lake.bronze.loads() if load >= mark.next_load]
     rows = lake.bronze.read(loads)
     return rows if mark.next_load else _after(rows, mark), max(loads, default=-1) + 1

@@ -115,7 +115,8 @@ class Lake:
 
     def silver(self) -> DataFrame:
         """The silver events with their ``event_date``, whichever layout they have."""
-        self.silver_by_date.require_whole()
+        for table in (self.silver_by_date, *self.silver_by_batch.rewritten()):
+            table.require_whole()
         if self.silver_by_date.has_partitions():
             return self.silver_by_date.read()
         return self.silver_by_batch.read().drop(LOAD).select("*", event_date())

@@ -271,10 +271,10 @@ class LoadTable(_Folder):
         # Loads are written one after another, so only the last can be unfinished.
         return loads if not loads or self.has_load(loads[-1]) else loads[:-1]
 
-    def finish_rewrites(self) -> None:
-        """Complete the rewrites of loads that a stop interrupted."""
-        for name in files.children(self.spark, self.path, f".{LOAD}="):
-            self.load(int(partition_value(name.removesuffix(_REWRITES)))).finish_rewrites()
+    def rewritten(self) -> list[Table]:
+        """The loads that were ever rewritten, and so may have been interrupted."""
+        names = files.children(self.spark, self.path, f".{LOAD}=")
+        return [self.load(int(partition_value(name.removesuffix(_REWRITES)))) for name in names]
 
     def has_load(self, load: int) -> bool:
         """Whether that load is finished."""
