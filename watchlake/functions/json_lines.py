@@ -111,7 +111,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     field becomes its compact JSON text, in which Spark escapes the characters beyond U+FFFF.
     """
 
-    def last(name: str, text: Column) -> Column:
+    def last(name: Column | str, text: Column) -> Column:
         return last_value(entries(text), F.reverse(F.map_keys(entries(_line()))), name)
 
     parsed = _with_object(lines, _line(), declare(RAW_EVENT, watch_seconds=VariantType()))
@@ -121,7 +121,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         seconds.isNotNull() & ~F.is_variant_null(seconds),
         F.when(F.schema_of_variant(seconds) == "BIGINT", seconds.try_cast(TEXT)).otherwise(TAG),
     )
-    texts = {name: F.col("_object")[name] for name in _TEXT_FIELDS}
+    texts = [F.col("_object")[name] for name in _TEXT_FIELDS]
     return _with_fields(parsed, lines.columns, texts, spelling, last)
 
 
@@ -131,7 +131,7 @@ def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     parsed = _with_object(lines, line, _TEXT_MAP)
     parsed = parsed.withColumn("_names", F.reverse(F.transform(F.map_keys(found), F.lower)))
 
-    def last(name: str, text: Column) -> Column:
+    def last(name: Column | str, text: Column) -> Column:
         return last_value(entries(text), names, name)
 
     seconds = last_value(found, names, "watch_seconds")
@@ -139,7 +139,7 @@ def parse_events_in_any_case(lines: DataFrame) -> DataFrame:
     quoted = F.concat(F.lit('"'), seconds, F.lit('"'))
     may_be_text = line.contains(quoted) | line.contains(r"\u002") | line.contains(r"\u003")
     spelling = F.when(may_be_text, last("watch_seconds", tagged(line))).otherwise(seconds)
-    texts = {name: last_value(found, names, name) for name in _TEXT_FIELDS}
+    texts = [last_value(found, names, name) for name in _TEXT_FIELDS]
     return _with_fields(parsed, lines.columns, texts, spelling, last)
 
 
@@ -184,21 +184,26 @@ def _with_object(lines: DataFrame, text: Column, kind: StructType | MapType) ->
 def _with_fields(
     parsed: DataFrame,
     kept: list[str],
-    texts: dict[str, Column],
+    texts: list[Column],
     tagged_seconds: Column,
-    last: Callable[[str, Column], Column],
+    last: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """The event's columns. ``last`` finds a field in another spelling of the line.
 
     Spark passes the numbers in a text field through doubles, so such rare fields are parsed again.
     """
-    seconds = F.when(known("_object"), tagged_seconds).alias("watch_seconds")
-    parsed = parsed.withColumn("_sent", computed_once(F.struct(*named(texts), seconds)))
-    sent, fields = F.col("_sent"), {}
-    for name in RAW_EVENT.names:
-        exact = numbers_restored(last(name, numbers_kept(_line())))
-        fields[name] = F.when(sent[name].rlike(_MAY_BE_ROUNDED), exact).otherwise(sent[name])
-    fields["watch_seconds"] = F.regexp_extract(sent.watch_seconds, _INTEGER, 0).try_cast("long")
-    bad_seconds = sent.watch_seconds.isNotNull() & fields["watch_seconds"].isNull()
+    sent = {"texts": F.array(*texts), "seconds": F.when(known("_object"), tagged_seconds)}
+    parsed = parsed.withColumn("_sent", computed_once(F.struct(*named(sent))))
+    places = range(len(texts))
+    doubtful = F.greatest(*[F.col("_sent.texts")[n].rlike(_MAY_BE_ROUNDED) for n in places])
+    exact = F.transform(
+        F.lit(_TEXT_FIELDS), lambda name: numbers_restored(last(name, numbers_kept(_line())))
+    )
+    values = computed_once(F.when(doubtful, exact).otherwise(F.col("_sent.texts")))
+    parsed = parsed.withColumn("_texts", values)
+    found = {name: F.col("_texts")[place] for place, name in enumerate(_TEXT_FIELDS)}
+    seconds = F.regexp_extract("_sent.seconds", _INTEGER, 0).try_cast("long")
+    fields = {name: found.get(name, seconds) for name in RAW_EVENT.names}
+    bad_seconds = known("_sent.seconds") & seconds.isNull()
     fault = F.when(F.col("_object").isNull(), NOT_JSON).when(bad_seconds, BAD_WATCH_SECONDS)
     return parsed.select(*kept, *named(fields), fault.alias("fault"))

@@ -142,11 +142,8 @@ def _arranged(
 
 def _cells(heads: DataFrame) -> np.ndarray:
     """Collect the heads, of which each of the 256 patterns of bits has a few."""
-    table = heads.select("number", "size", "bits", "alike").toArrow()
-    cells = np.zeros(len(table), _CELL)
-    for name in table.column_names:
-        cells[name] = table[name].to_numpy()
-    return cells
+    cells = heads.withColumn("shared", F.lit(0)).select(*_CELL.names).collect()
+    return np.array(list(map(tuple, cells)), _CELL)
 
 
 def _multiplied(members: DataFrame, tiling: _Tiling, finish: _Finish, schema: str) -> DataFrame:

@@ -20,8 +20,7 @@ from watchlake.sources.tables import Partition, within
 
 def build(lake: Lake, activity: DataFrame) -> int:
     """Replace gold by the features of all :func:`~watchlake.features.daily.activity`."""
-    top = genres.top_genre(activity)
-    return lake.bucketed_gold.replace(_user_days(lake, activity).join(top, "user_id", "left"))
+    return lake.bucketed_gold.replace(_with_top_genre(_user_days(lake, activity), activity))
 
 
 def update(lake: Lake, activity: DataFrame, days: Sequence[str | None]) -> int:
@@ -39,8 +38,12 @@ def update(lake: Lake, activity: DataFrame, days: Sequence[str | None]) -> int:
             return 0
         in_buckets = within(USER_BUCKET, [bucket for _, bucket in changed])
         rows = stored.where(~on_days).unionByName(recomputed).where(in_buckets)
-        top = genres.top_genre(rows.select("user_id", F.inline("genres_of_day")))
-        return gold.rewrite(rows.join(top, "user_id", "left"), changed)
+        history = rows.select("user_id", F.inline("genres_of_day"))
+        return gold.rewrite(_with_top_genre(rows, history), changed)
+
+
+def _with_top_genre(days: DataFrame, history: DataFrame) -> DataFrame:
+    return days.join(genres.top_genre(history), "user_id", "left")
 
 
 def _user_days(lake: Lake, activity: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from watchlake.plans.merging import merge
 from watchlake.schemas import EVENT_KEY
 from watchlake.sources.lake import SILVER_JOB, Lake
 from watchlake.sources.marks import Mark
-from watchlake.sources.scratch import materialize, workspace
+from watchlake.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +74,8 @@ def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int],
     waiting, next_load = _unread_loads(lake, mark) if bronze is None else (_after(bronze, mark), 0)
     waiting, seen = lake.sound(waiting), Observation()
     run = SilverRun(0, 0, mark.last_ingested_at)
-    with workspace(lake.spark):
-        unfit = materialize(copies.unfit(waiting.observe(seen, F.max(_STAMP).alias("last"))))
+    with cached(copies.unfit(waiting.observe(seen, F.max(_STAMP).alias("last")))) as unfit:
+        unfit.write.format("noop").mode("append").save()
         if seen.get["last"]:
             last = max(seen.get["last"], mark.last_ingested_at or datetime.min)
             number = mark.run_number + 1

@@ -38,6 +38,8 @@ def single_machine(cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Parquet has checksums of its own, and Hadoop's double the number of files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -12,7 +12,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from watchlake.schemas import INT, TEXT, declare
 from watchlake.sources import files
@@ -127,16 +127,21 @@ class _Folder:
         layout = [name for name in (*self._levels, self.cluster_by) if name]
         if layout and not arranged:
             rows = rebalanced(rows, *layout)
-        written, partition = Observation(), F.array(*[F.col(n).cast(TEXT) for n in self._levels])
-        rows = rows.observe(written, F.count("*"), F.collect_set(F.to_json(partition)))
+        written, measures = Observation(), [F.count("*").alias("rows")]
+        if scope == "dynamic":
+            as_text = ArrayType(declare(**dict.fromkeys(self._levels, TEXT)))
+            filled = F.collect_set(F.struct(*self._levels)).cast(as_text)
+            measures.append(F.to_json(filled).alias("filled"))
+        rows = rows.observe(written, *measures)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         # Under a shared attempt number, the commit would also publish what a killed job left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, partitionBy=self._levels)
-        count, partitions = written.get.values()
-        return count, {tuple(json.loads(values)) for values in partitions}
+        seen = written.get
+        partitions = json.loads(seen.get("filled", "[]"))
+        return seen["rows"], {tuple(map(values.get, self._levels)) for values in partitions}
 
     @property
     def _levels(self) -> list[str]:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from watchlake.features import daily
 from watchlake.functions.events import event_date
-from watchlake.functions.times import EPOCH, at, utc_now
+from watchlake.functions.times import EPOCH, at, utc_now, week_start
 from watchlake.operators import copies
 from watchlake.operators.matching import join_on_equal
 from watchlake.plans import bronze, gold, gold_buckets, silver
 from watchlake.plans.merging import merge
-from watchlake.schemas import EVENT_KEY, INT, LANDING_FILES, LONG, declare
+from watchlake.schemas import DATE, EVENT_KEY, INT, LANDING_FILES, LONG, declare
 from watchlake.sources import files
 from watchlake.sources.lake import DATED_SILVER, Lake
-from watchlake.sources.tables import Table
+from watchlake.sources.tables import Table, values_of, within
 from watchlake.streaming.daily_log import DailyLog
 from watchlake.streaming.runner import StreamJob
 
@@ -58,26 +58,30 @@ class SilverUpsert(StreamJob):
 class GoldFeatures(StreamJob):
     """Silver events in; the stored gold table out.
 
-    The state is each user's activity summed up per day, title and genre, filed by day and load. A
+    The state is each user's activity summed up per day, title and genre, filed by week and load. A
     micro-batch reads it only for its own days, and rewrites only the buckets of its own users.
     """
 
     def __init__(self, spark: SparkSession, root: str, user_buckets: int = Lake.user_buckets):
         super().__init__(spark, root)
         self.lake = Lake(spark, root, user_buckets)
-        self.activity = DailyLog(spark, f"{root}/gold/activity", daily.ACTIVITY, "event_date")
+        weekly = declare(daily.ACTIVITY, week=DATE)
+        self.activity = DailyLog(spark, f"{root}/gold/activity", weekly, "week")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily.activity(stream)
 
     def fold(self, rows: DataFrame, load: int) -> None:
-        days = self.activity.store(daily.rolled_up(rows), load)
+        summary = daily.rolled_up(rows).withColumn("week", week_start("event_date"))
+        weeks = self.activity.store(summary, load)
         # Gold is built anew unless the last load left it whole and in the same buckets.
         progress, layout = f"{self.root}/progress/gold_buckets", str(self.lake.user_buckets)
         is_current = files.read_text(self.spark, progress) == layout
         files.write_text(self.spark, progress, "")
         if is_current:
-            gold_buckets.update(self.lake, self.activity.read(days), days)
+            days = values_of(rows, "event_date")
+            activity = self.activity.read(weeks).where(within("event_date", days))
+            gold_buckets.update(self.lake, activity, days)
         else:
             gold_buckets.build(self.lake, self.activity.read())
         files.write_text(self.spark, progress, layout)
