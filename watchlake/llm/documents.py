@@ -16,6 +16,7 @@ from watchlake.sources.scratch import materialize_measuring
 Columns = Mapping[str, Any]
 
 _CHUNK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_IDS = 1_000_000
 
 
@@ -55,7 +56,10 @@ def map_chunks(
 
     Where there is a ``text`` column, a chunk holds 2 MiB of it plus at most one more text. That
     bounds a task's memory, which is many times the chunk's size once the words are arrays.
+    Unless the session sets a size for Arrow batches, they are limited to a few chunks as well.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(2 * _CHUNK_BYTES)))
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
