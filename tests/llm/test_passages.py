@@ -33,6 +33,12 @@ def test_planted_passages_are_cut_from_all_but_the_first_document(spark):
     assert found[3].text == " ".join(around[3][0] + around[3][1])
 
 
+def test_a_passage_is_found_across_a_rewritten_phrase(spark):
+    passage = corpus.words(0, 72)
+    found = deduplicated(spark, [passage, passage[:18] + corpus.words(1, 9) + passage[27:]])
+    assert [tuple(one) for one in found[1].passages] == [(0, 72, 0, 0, 72, 63 / 72)]
+
+
 def test_own_words_between_two_passages_stay(spark):
     first, second, own = corpus.words(0, 300), corpus.words(1, 300), corpus.words(2, 60)
     found = deduplicated(spark, [first + corpus.words(3, 60) + second, first + own + second])

@@ -65,6 +65,10 @@ class PassageRule:
         if not 0 < self.identity < 1 or self.min_words < self.seed_words + self.window - 1:
             raise ValueError("A passage must hold a seed, and its identity lie between 0 and 1.")
 
+    def accepts(self, passage: Passage) -> bool:
+        """Whether the passage is long and similar enough."""
+        return passage.end - passage.start >= self.min_words and passage.identity >= self.identity
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Each ``doc_id`` with its ``text`` less the passages that repeat a document with a smaller id.
@@ -73,7 +77,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     they can overlap. ``n_removed`` counts the words cut. Words are split at ASCII white space, with
     A-Z lower-cased. The first occurrence stays, as do repeats within one document and texts shorter
     than a passage. A repeat is missed only if each of its seeds first occurs in a document that
-    shares less than a passage with it.
+    shares less than a passage with it. Likewise, the few words beyond a repeat's outermost seeds
+    stay if only another document than those seeds' source has them.
     """
     docs = texts(docs)
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -213,17 +218,23 @@ def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
 
 
 def _passages(text: list[int], found: pa.StructArray, rule: PassageRule) -> Iterator[Passage]:
+    """The best stretches of each alignment or, if none is long enough, all between its seeds."""
     for chain in found:
-        source_id, low = chain["source_id"].as_py(), chain["low"].as_py()
+        source = chain["source_id"].as_py(), chain["low"].as_py()
         matches = [Match(*match) for match in chain["matches"].as_py()]
         blocks = align(matches, text, chain["words"].values.to_numpy().tolist(), rule.max_gap)
-        for stretch in similar_stretches(blocks, rule.identity):
-            start, end = stretch[0].start, stretch[-1].end
-            source_start, source_end = low + stretch[0].source_start, low + stretch[-1].source_end
-            if end - start >= rule.min_words:
-                longer = max(end - start, source_end - source_start)
-                identity = sum(block.length for block in stretch) / longer
-                yield Passage(start, end, source_id, source_start, source_end, identity)
+        seeded = [place for place, block in enumerate(blocks) if block.length >= rule.seed_words]
+        if seeded:
+            parts = [_passage(part, *source) for part in similar_stretches(blocks, rule.identity)]
+            whole = _passage(blocks[seeded[0] : seeded[-1] + 1], *source)
+            yield from list(filter(rule.accepts, parts)) or filter(rule.accepts, [whole])
+
+
+def _passage(blocks: Sequence[Match], source_id: int, low: int) -> Passage:
+    start, end = blocks[0].start, blocks[-1].end
+    source_start, source_end = low + blocks[0].source_start, low + blocks[-1].source_end
+    identity = sum(block.length for block in blocks) / max(end - start, source_end - source_start)
+    return Passage(start, end, source_id, source_start, source_end, identity)
 
 
 def _without(text: bytes, starts: np.ndarray, repeated: np.ndarray) -> bytes:
