@@ -6,12 +6,13 @@ does so independently. Labels add terms in any language to a small seed lexicon
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from watchlake.functions.columns import sums
 from watchlake.llm.documents import Columns, map_chunks, texts, without_ids
 from watchlake.llm.lexicon import Matcher, fold
 from watchlake.llm.sampling import bounded_sample
-from watchlake.llm.words import hash_strings
+from watchlake.llm.words import hash_strings, split_words
 from watchlake.sources.scratch import materialize, materialize_measuring
 
 # English insults and threats, each with the weight it has before any label is seen.
@@ -54,6 +55,7 @@ EXCEPTIONS = (
 )
 THRESHOLD = 0.5
 
+_WORD_COUNTS = "word string, toxic long, clean long, first long, last long"
 _STEM_LETTERS = (4, 5, 6, 7)
 _LONGEST_WORD = 40
 _USUAL_WORDS = 100
@@ -146,15 +148,26 @@ def _length_factors(sizes: np.ndarray, power: float) -> np.ndarray:
 
 
 def _telling_terms(examples: DataFrame, rate: float, count: int) -> list[str]:
-    """The terms that are mostly in toxic documents, and more often than chance can explain."""
+    """The terms that are mostly in toxic documents, and more often than chance can explain.
+
+    A document counts once for a word, and for a stem once for each different word that has it.
+    """
     toxic, clean, share = F.col("toxic"), F.col("clean"), F.col("share")
     surprise = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
+    totals = [*sums("toxic", "clean"), F.min("first").alias("first"), F.max("last").alias("last")]
+    word = F.format_string(" %s ", "word")
+    terms = F.array_distinct(F.array(word, *[word.substr(1, n + 1) for n in _STEM_LETTERS]))
+    in_several = F.col("first") < F.col("last")
     best = (
-        map_chunks(examples, _count_terms, "term string, toxic long, clean long, documents long")
+        map_chunks(examples, _count_words, _WORD_COUNTS)
+        .where(F.length("word") <= _LONGEST_WORD)
+        .groupBy("word")
+        .agg(*totals)
+        .withColumn("term", F.explode(terms))
         .groupBy("term")
-        .agg(*sums("toxic", "clean", "documents"))
+        .agg(*totals)
         .withColumn("share", toxic / (toxic + clean))
-        .where((share > (1 + rate) / 2) & (surprise >= _LEAST_SURPRISE) & (F.col("documents") > 1))
+        .where((share > (1 + rate) / 2) & (surprise >= _LEAST_SURPRISE) & in_several)
         .orderBy(surprise.desc(), "term")
         .take(count)
     )
@@ -165,7 +178,8 @@ def _distinct_terms(found: dict[str, Row]) -> list[str]:
     """Leave out stems that only stand for one longer term, and terms that a stem covers as well."""
 
     def stems_of(term: str) -> list[Row]:
-        return [found[stem] for stem in _stems(term) if stem != term and stem in found]
+        stems = {term[: letters + 1] for letters in _STEM_LETTERS} - {term}
+        return [found[stem] for stem in stems if stem in found]
 
     idle = {
         stem.term
@@ -180,29 +194,18 @@ def _distinct_terms(found: dict[str, Row]) -> list[str]:
     ]
 
 
-def _stems(term: str) -> set[str]:
-    return {term[: letters + 1] for letters in _STEM_LETTERS}
-
-
-def _count_terms(chunk: pa.RecordBatch) -> Columns:
-    """The ``toxic`` and ``clean`` uses of each word and stem, and its toxic ``documents``.
-
-    A document uses a word at most once, and a stem once for each different word that has it.
-    """
-    words, documents = {True: Counter(), False: Counter()}, Counter()
-    for text, toxic in zip(fold(chunk["text"].to_pylist()), chunk["toxic"].to_pylist()):
-        used = [f" {word} " for word in set(text.split()) if len(word) <= _LONGEST_WORD]
-        words[toxic].update(used)
-        if toxic:
-            documents.update(set(used).union(*map(_stems, used)))
-    uses = defaultdict(lambda: [0, 0])
-    for toxic, counted in words.items():
-        for word, times in counted.items():
-            for term in {word, *_stems(word)}:
-                uses[term][toxic] += times
-    clean, toxic = np.array(list(uses.values()), np.int64).reshape(-1, 2).T
-    in_toxic = [documents.get(term, 0) for term in uses]
-    return {"term": list(uses), "toxic": toxic, "clean": clean, "documents": in_toxic}
+def _count_words(chunk: pa.RecordBatch) -> Columns:
+    """Each word's counts of ``toxic`` and ``clean`` documents, and its first and last toxic one."""
+    words = split_words(pa.array(fold(chunk["text"].to_pylist())), b" ")
+    rows, codes = np.divmod(pc.unique(words.owners() << 32 | words.codes).to_numpy(), 1 << 32)
+    toxic = chunk["toxic"].take(rows)
+    toxic_id = pc.if_else(toxic, chunk["doc_id"].take(rows), None)
+    uses = pa.table({"code": codes, "toxic": toxic, "clean": pc.invert(toxic), "id": toxic_id})
+    tallies = [("toxic", "sum"), ("clean", "sum"), ("id", "min"), ("id", "max")]
+    counted = uses.group_by("code", use_threads=False).aggregate(tallies)
+    codes, *columns = (column.combine_chunks() for column in counted.columns)
+    names = ("word", "toxic", "clean", "first", "last")
+    return dict(zip(names, [words.vocabulary.take(codes), *columns]))
 
 
 def _weighed(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
