@@ -8,19 +8,17 @@ How well a curve keeps neighbours together depends on the data. So the width of
 measured: it is the least that gives a sample of the queries the wanted recall against brute force.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from watchlake.llm.documents import Columns, map_chunks
 from watchlake.llm.hilbert import Curve
+from watchlake.llm.reranking import Points, best_of, first_occurrences
 from watchlake.llm.sampling import bounded_sample
-from watchlake.llm.words import lists, offsets, ranges
 from watchlake.operators.ranking import top_per_group
 from watchlake.operators.running import BlockedOrder
 from watchlake.operators.tasks import spread
@@ -83,7 +81,8 @@ def search_neighbours(
     entries, blocks = _index(rows, extent, settings)
     asking = rows.where("is_query")
     trial = bounded_sample(asking, "vec_id", settings.trial_queries, extent.queries).toArrow()
-    reach, recall = _least_reach(_exact(rows, trial, count), entries, settings.recall)
+    truth = _exact(rows, Points.of(trial), count)
+    reach, recall = _least_reach(truth, entries, settings.recall)
     found = _visit_blocks(entries, rows.drop("is_query"), reach, blocks, count)
     return Search(_merged(found, count), reach, recall)
 
@@ -100,11 +99,11 @@ def _index(rows: DataFrame, extent: Row, settings: SearchSettings) -> tuple[Data
     """
     size, width, longest = extent.size, extent.width, extent.longest
     sample = bounded_sample(rows, "vec_id", settings.fit_rows, size).toArrow()
-    sample = _on_sphere(_matrix(sample, width), longest)
+    sample = _on_sphere(Points.of(sample, width).vectors, longest)
     curves = [Curve.fit(sample, seed) for seed in range(settings.curves)]
 
     def place(batch: pa.RecordBatch) -> Columns:
-        vectors, ids = _matrix(batch, width), batch["vec_id"].to_numpy()
+        ids, vectors = Points.of(batch, width)
         asking = np.flatnonzero(batch["is_query"])
         norms = np.linalg.norm(vectors[asking], axis=1, keepdims=True)
         points = np.vstack([_on_sphere(vectors, longest), _on_sphere(vectors[asking], norms)])
@@ -137,11 +136,12 @@ def _on_sphere(vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
-def _exact(rows: DataFrame, queries: pa.Table, count: int) -> DataFrame:
+def _exact(rows: DataFrame, queries: Points, count: int) -> DataFrame:
     """The true neighbours of a few queries, by one scan of all vectors."""
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        return _best(queries, batch, count)
+        offered = Points.of(batch, queries.vectors.shape[1])
+        return best_of(queries, offered.take(first_occurrences(offered.ids)), count)
 
     found = map_chunks(rows, scan, _FOUND).select("query_id", F.inline("best"))
     return top_per_group(found, ["query_id"], ["loss", "vec_id"], count)
@@ -188,11 +188,15 @@ def _visit_blocks(
         return queries.where("asks").withColumn("visit", turn).withColumn("stretch", touched)
 
     def search(members: pa.Table) -> pa.Table:
+        members = members.sort_by("block")
         asks, places = members["asks"].to_numpy(), members["block"].to_numpy()
-        found = []
+        points = Points.of(members)
+        once = np.flatnonzero(~asks)[first_occurrences(points.ids[~asks])]
+        offered, found = points.take(once), []
         for own in np.unique(places[asks]):
-            window = members.filter(~asks & (np.abs(places - own) <= reach))
-            found.append(pa.table(_best(members.filter(asks & (places == own)), window, count)))
+            window = slice(*np.searchsorted(places[once], [own - reach, own + reach + 1]))
+            asking = points.take(asks & (places == own))
+            found.append(pa.table(best_of(asking, offered.take(window), count)))
         return pa.concat_tables(found)
 
     placed = entries.join(vectors, "vec_id")
@@ -211,49 +215,3 @@ def _merged(found: DataFrame, count: int) -> DataFrame:
     return merged.select("query_id", F.posexplode(best)).selectExpr(
         "query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score"
     )
-
-
-def _best(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int) -> Columns:
-    """Each query's best candidates in order. ``loss`` is the negated score."""
-    ids, once = np.unique(candidates["vec_id"].to_numpy(), return_index=True)
-    query_ids = queries["vec_id"].to_numpy()
-    asking = _matrix(queries)
-    offered = _matrix(candidates, asking.shape[1])[once]
-    found = list(_top_scores(query_ids, asking, ids, offered, count))
-    rows, columns, losses = (np.concatenate(part) for part in zip(*found))
-    best = pa.StructArray.from_arrays([losses, ids[columns]], ["loss", "vec_id"])
-    return {"query_id": query_ids, "best": lists(best, np.bincount(rows, minlength=len(queries)))}
-
-
-def _top_scores(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query rows, vector rows and losses, for a bounded number of queries at a time.
-
-    A matrix product rounds differently from place to place. So it only makes a shortlist, whose
-    scores are then added up in a fixed order: equal vectors tie, whichever block they are in.
-    """
-    step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
-    rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
-    for first in range(0, len(queries), step):
-        here = slice(first, first + step)
-        others = query_ids[here, None] != ids
-        rough = np.where(others, queries[here] @ vectors.T, -np.inf)
-        if len(ids) > count:
-            others &= ~(rough < (np.partition(rough, -count)[:, -count] - rounding[here])[:, None])
-        rows, columns = np.nonzero(others)
-        losses = np.zeros(len(rows))
-        for asking, offered in zip(queries[here].T, vectors.T):
-            losses -= asking[rows] * offered[columns]
-        sizes = others.sum(axis=1)
-        best = np.lexsort((losses, rows))[ranges(offsets(sizes)[:-1], np.minimum(sizes, count))]
-        yield first + rows[best], columns[best], losses[best]
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int | None = None) -> np.ndarray:
-    """The embeddings in double precision, padded or cut to ``width``."""
-    sizes = pc.list_value_length(rows["embedding"]).to_numpy()
-    longest = sizes.max(initial=width or 0)
-    matrix = np.zeros((len(sizes), longest))
-    matrix[np.arange(longest) < sizes[:, None]] = pc.list_flatten(rows["embedding"]).to_numpy()
-    return matrix[:, :width]
