@@ -1,5 +1,7 @@
 """Repeated passages: planted cases, brute force on exact repeats, and the chaining recurrence."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,6 +21,18 @@ def deduplicated(spark, docs: list[list[str]]) -> list:
     return remove_repeated_passages(frame).orderBy("doc_id").collect()
 
 
+def repeated_places(words: list[str], width: int, earlier: set[int]) -> set[int]:
+    """The words within ``width`` words that are among the ``earlier`` ones, which then grow."""
+    grams = [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
+    starts = [at for at, gram in enumerate(grams) if gram in earlier]
+    earlier.update(grams)
+    return {at + step for at in starts for step in range(width)}
+
+
+def cut_places(row) -> set[int]:
+    return {at for one in row.passages for at in range(one.start, one.end)}
+
+
 def test_planted_passages_are_cut_from_all_but_the_first_document(spark):
     passage = corpus.words(0, 120)
     fuzzy = [*passage[:30], "new", *passage[31:55], *passage[57:90], "an", "aside", *passage[90:]]
@@ -52,18 +66,36 @@ def test_a_passage_is_found_though_its_lines_first_occur_elsewhere(spark):
     assert found[3].text == "Über 🙂"
 
 
+def test_a_passage_is_found_though_every_seed_first_occurs_in_a_short_quote(spark):
+    passage = corpus.words(0, 70)
+    quotes = [passage[at : at + 25] for at in range(0, 60, 10)]
+    found = deduplicated(spark, [*quotes, passage, ["before", *passage, "after"]])
+    assert [row.n_removed for row in found] == [0] * 7 + [70]
+    assert [tuple(one) for one in found[7].passages] == [(1, 71, 6, 0, 70, 1.0)]
+
+
+def test_no_word_of_an_exact_repeat_stays_among_overlapping_excerpts(spark):
+    draw, book = random.Random(0), corpus.words(0, 500) + ["tra", "la", "la"] * 40
+    docs = []
+    for seed in range(1, 150):
+        starts = [draw.randrange(len(book)) for _ in range(draw.randint(1, 3))]
+        excerpts = [book[at : at + draw.randint(15, 20 + seed)] for at in starts]
+        docs.append(sum(excerpts, corpus.words(seed, seed % 3)))
+    seen = set()
+    for words, row in zip(docs, deduplicated(spark, docs)):
+        assert repeated_places(words, 50, seen) <= cut_places(row)
+        for start, end, source_id, source_start, source_end, identity in row.passages:
+            assert source_id < row.doc_id
+            assert identity < 1 or words[start:end] == docs[source_id][source_start:source_end]
+
+
 def test_exact_repeats_in_a_corpus_are_cut_and_unshared_documents_are_not(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
     seen = {7: set(), 50: set()}
     for doc_id, text in rows_of(docs, "doc_id", "text"):
-        words, repeated = corpus.split(text), {}
-        for width, earlier in seen.items():
-            grams = [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
-            starts = [at for at, gram in enumerate(grams) if gram in earlier]
-            repeated[width] = {at + step for at in starts for step in range(width)}
-            earlier.update(grams)
-        cut = {at for one in found[doc_id].passages for at in range(one.start, one.end)}
+        words, cut = corpus.split(text), cut_places(found[doc_id])
+        repeated = {width: repeated_places(words, width, seen[width]) for width in seen}
         assert repeated[50] <= cut and len(cut) == found[doc_id].n_removed
         assert corpus.split(found[doc_id].text) == [w for i, w in enumerate(words) if i not in cut]
         assert len(repeated[7]) >= len(cut) / 2

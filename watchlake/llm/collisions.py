@@ -21,7 +21,7 @@ from watchlake.llm.words import mix
 
 _PARCELS = "shard long, entries long, parcel binary"
 _LEAST_SHARD_BITS = 6
-_BITS_IN_SHARD = 32
+_SHORT_KEY_BITS = 32
 _MARKER = -1
 
 
@@ -35,35 +35,38 @@ class Keys(NamedTuple):
 
 def repeated_keys(
     docs: DataFrame,
-    keys_of: Callable[[pa.Array], Keys],
+    keys_of: Callable[[pa.RecordBatch], Keys],
     expected: int,
+    shorten: bool = True,
     shard_entries: int = 1_500_000,
     hop_bits: int = 11,
 ) -> DataFrame:
     """The ``key``, ``doc_id`` and ``tag`` of every entry whose key occurs more than once.
 
-    ``expected``, a rough count of all entries, sets the number of shards. Keys are shortened to
-    32 bits within their shard, so less than one unique key in 2,000 is reported as well.
+    ``expected``, a rough count of all entries, sets the number of shards. With ``shorten``, keys
+    keep 32 bits within their shard, so less than one unique key in 2,000 is reported as well.
+    Without it they keep 63 bits in all.
     """
     shard_bits = max((expected // shard_entries).bit_length(), _LEAST_SHARD_BITS)
+    key_bits = _SHORT_KEY_BITS if shorten else 63 - shard_bits
     every_bit = (1 << shard_bits) - 1
     hops = [((1 << hop_bits) - 1) << done & every_bit for done in range(0, shard_bits, hop_bits)]
 
     def send(chunk: pa.RecordBatch) -> Columns:
-        ids, found = chunk["doc_id"].to_numpy(), keys_of(chunk["text"])
-        keys = (found.keys >> (64 - _BITS_IN_SHARD - shard_bits)).view(np.int64)
+        ids, found = chunk["doc_id"].to_numpy(), keys_of(chunk)
+        keys = (found.keys >> (64 - key_bits - shard_bits)).view(np.int64)
         origin = int(mix(ids[:1].view(np.uint64))[0]) & every_bit
-        return _route(np.stack([keys, ids[found.rows], found.tags]), origin, hops[0])
+        return _route(np.stack([keys, ids[found.rows], found.tags]), origin, hops[0], key_bits)
 
     parcels = map_chunks(docs, send, _PARCELS)
     for hop in hops[1:]:
-        parcels = _forward(parcels, hop)
+        parcels = _forward(parcels, hop, key_bits)
     return parcels.groupBy("shard").applyInArrow(_report, "key long, doc_id long, tag long")
 
 
-def _forward(parcels: DataFrame, hop: int) -> DataFrame:
+def _forward(parcels: DataFrame, hop: int, key_bits: int) -> DataFrame:
     def send(shard: pa.Table) -> pa.Table:
-        return pa.table(_route(_unpack(shard), shard["shard"][0].as_py(), hop))
+        return pa.table(_route(_unpack(shard), shard["shard"][0].as_py(), hop, key_bits))
 
     return parcels.groupBy("shard").applyInArrow(send, _PARCELS)
 
@@ -74,13 +77,13 @@ def _report(parcels: pa.Table) -> pa.Table:
     return pa.table({"key": keys[wanted], "doc_id": ids[wanted], "tag": tags[wanted]})
 
 
-def _route(entries: np.ndarray, origin: int, hop: int) -> Columns:
-    """Address each entry to ``origin``, with the bits of ``hop`` taken from its key."""
+def _route(entries: np.ndarray, origin: int, hop: int, key_bits: int) -> Columns:
+    """Address each entry to ``origin``, with the bits of ``hop`` taken from above ``key_bits``."""
     settled = _repeats(entries[0])
     repeated = np.unique(entries[0, settled])
     markers = np.stack([repeated, np.zeros_like(repeated), np.full_like(repeated, _MARKER)])
     entries = np.concatenate([entries, markers], axis=1)
-    shards = (entries[0] >> _BITS_IN_SHARD) & hop | origin & ~hop
+    shards = (entries[0] >> key_bits) & hop | origin & ~hop
     shards[np.flatnonzero(settled)] = origin
     order = np.argsort(shards.astype(np.min_scalar_type(origin | hop)), kind="stable")
     addresses, sizes = np.unique(shards, return_counts=True)

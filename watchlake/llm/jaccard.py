@@ -92,7 +92,7 @@ def _compared(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFr
     )
     shared = repeated_keys(
         without_ids(docs, classes.where(F.col("doc_id") != F.col("node"))),
-        lambda chunk: scheme.signatures(*shingle_sets(chunk, shingle_words)),
+        lambda chunk: scheme.signatures(*shingle_sets(chunk["text"], shingle_words)),
         scheme.expected_signatures(seen["shingles"]),
     )
     stars = materialize(_stars(_buckets(materialize(shared), scheme)))

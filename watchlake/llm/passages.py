@@ -4,6 +4,10 @@ Seeds are winnowed k-mers of words. Every occurrence of a seed is joined to the
 occurrence in the corpus and to no other, so a passage that a million documents share costs a
 million comparisons. A document's matches with each source are chained collinearly, and each chain
 is aligned with just the stretch of its source that it needs.
+
+A seed's first occurrence may have less of a passage than a later one, or be a mere quote from it.
+So where seeds are shared throughout and no match proves a repeat, seeds as long as a passage are
+joined in the same way. With them, no word of an exact repeat is missed.
 """
 
 from collections import defaultdict
@@ -20,12 +24,14 @@ from pyspark.sql import functions as F
 from watchlake.llm.chaining import Match, align, chains, similar_stretches
 from watchlake.llm.collisions import Keys, repeated_keys
 from watchlake.llm.documents import Columns, map_chunks, texts, with_ids
-from watchlake.llm.words import WHITESPACE, gram_hashes, lists, mix, split_words, winnow
+from watchlake.llm.words import WHITESPACE, gram_hashes, lists, mix, ranges, split_words, winnow
 from watchlake.operators.lookups import lookup_table
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import materialize, materialize_measuring
 
 _BYTES_PER_WORD = 5
-_CHAINS = "doc_id long, source_id long, low int, high int, matches array<array<int>>"
+_CHAIN = "source_id long, low int, high int, matches array<array<int>>"
+_UNPROVEN = "start int, places int"
+_CHAINED = f"doc_id long, chains array<struct<{_CHAIN}>>, unproven array<struct<{_UNPROVEN}>>"
 _PASSAGE = "start int, end int, source_id long, source_start int, source_end int, identity double"
 _RESULT = f"doc_id long, text string, n_removed long, passages array<struct<{_PASSAGE}>>"
 
@@ -65,9 +71,13 @@ class PassageRule:
         if not 0 < self.identity < 1 or self.min_words < self.seed_words + self.window - 1:
             raise ValueError("A passage must hold a seed, and its identity lie between 0 and 1.")
 
+    def is_long(self, span: Match | Passage) -> bool:
+        """Whether the span has the words of a passage."""
+        return span.end - span.start >= self.min_words
+
     def accepts(self, passage: Passage) -> bool:
         """Whether the passage is long and similar enough."""
-        return passage.end - passage.start >= self.min_words and passage.identity >= self.identity
+        return self.is_long(passage) and passage.identity >= self.identity
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -76,94 +86,149 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     ``passages`` gives their places in words, ends excluded, in the document and in its source;
     they can overlap. ``n_removed`` counts the words cut. Words are split at ASCII white space, with
     A-Z lower-cased. The first occurrence stays, as do repeats within one document and texts shorter
-    than a passage. A repeat is missed only if each of its seeds first occurs in a document that
-    shares less than a passage with it. Likewise, the few words beyond a repeat's outermost seeds
-    stay if only another document than those seeds' source has them.
+    than a passage. Every word within ``min_words`` words that an earlier document has exactly is
+    cut, up to collisions of 63-bit hashes. An edited repeat is compared only with the documents in
+    which its seeds first occur.
     """
     docs = texts(docs)
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected = size // _BYTES_PER_WORD * 2 // (rule.window + 1)
-    seeds = materialize(repeated_keys(docs, partial(_seeds, rule), expected))
-    found = materialize(map_chunks(_anchors(seeds, rule), partial(_chain, rule), _CHAINS))
+    anchors = _anchors(repeated_keys(docs, partial(_seeds, rule), expected), rule.seed_words)
+    chained = materialize(map_chunks(anchors, partial(_chain, rule), _CHAINED))
     by_document = (
-        _with_source_words(found, docs)
+        _with_source_words(chained.select("doc_id", F.inline("chains")), docs)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "low", "matches", "words")).alias("chains"))
     )
-    return map_chunks(docs.join(by_document, "doc_id", "left"), partial(_cut, rule), _RESULT)
+    placed = docs.join(by_document, "doc_id", "left")
+    placed = placed.join(_long_anchors(chained, docs, rule), "doc_id", "left")
+    return map_chunks(placed, partial(_cut, rule), _RESULT)
 
 
-def _seeds(rule: PassageRule, chunk: pa.Array) -> Keys:
-    """Seeds tagged with twice their place, plus one if they are as long as a passage.
+def _seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
+    """Seeds tagged with their place. Winnowing favours small hashes, so they are mixed anew."""
+    words = split_words(chunk["text"], WHITESPACE)
+    grams = gram_hashes(words.hashes(), rule.seed_words)
+    places = winnow(grams, rule.window, words.remaining() >= rule.seed_words + rule.window - 1)
+    rows = words.owners()[places]
+    return Keys(mix(grams[places]), rows, places - words.bounds[rows])
 
-    A k-mer that soon recurs does not tell how long its repetition lasts, so such a place gets a
-    long seed too. Winnowing favours small hashes, so they are mixed anew.
-    """
-    words = split_words(chunk, WHITESPACE)
-    hashes, remaining = words.hashes(), words.remaining()
-    grams = gram_hashes(hashes, rule.seed_words)
-    short = winnow(grams, rule.window, remaining >= rule.seed_words + rule.window - 1)
-
-    alike = short[np.argsort(grams[short], kind="stable")]
-    long = alike[:-1][(np.diff(grams[alike]) == 0) & (np.diff(alike) < rule.min_words)]
-    long = long[remaining[long] >= rule.min_words]
-    long_grams = hashes[long]
-    for step in range(1, rule.min_words):
-        long_grams = mix(long_grams) + hashes[long + step]
-
-    places = np.concatenate([short, long])
-    rows, is_long = words.owners()[places], np.arange(len(places)) >= len(short)
-    keys = mix(np.concatenate([grams[short], long_grams]))
-    return Keys(keys, rows, 2 * (places - words.bounds[rows]) + is_long)
-
-
-def _anchors(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, its seeds that an earlier one has: start, end, source and start there."""
+
+def _anchors(seeds: DataFrame, length: int) -> DataFrame:
+    """Per document, its seeds that another has: start, end, first document and start there."""
+    seeds = materialize(seeds)
     firsts = (
         seeds.groupBy("key")
         .agg(F.min(F.struct("doc_id", "tag")).alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first.doc_id") < F.col("last"))
-        .selectExpr("key", "first.doc_id AS source_id", "first.tag DIV 2 AS source_start")
+        .selectExpr("key", "first.doc_id AS source_id", "first.tag AS source_start")
     )
-    start = F.expr("tag DIV 2")
-    end = start + F.when(F.col("tag") % 2 == 1, rule.min_words).otherwise(rule.seed_words)
-    anchor = F.struct(start.alias("start"), end.alias("end"), "source_id", "source_start")
+    start, end = F.col("tag").alias("start"), (F.col("tag") + length).alias("end")
+    anchor = F.struct(start, end, "source_id", "source_start")
     return (
         seeds.join(lookup_table(firsts), "key")
-        .where(F.col("doc_id") > F.col("source_id"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
     )
 
 
 def _chain(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    """One row per chain, with the stretch of its source, ``low`` to ``high``, to align it with."""
-    margin = rule.min_words + rule.max_gap
-    found = {name: [] for name in ("doc_id", "source_id", "low", "high", "matches")}
+    """Each document's ``chains`` with earlier ones, and the places that they leave ``unproven``."""
+    found, unproven = [], []
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
-        anchors = list(zip(*(field.to_numpy().tolist() for field in listed.values.flatten())))
-        for source_id, matches in _matches(_promising(anchors, rule)).items():
-            for chain in chains(_covering(matches), rule.gap_cost, rule.max_gap):
-                low, high = max(chain[0].source_start - margin, 0), chain[-1].source_end + margin
-                placed = [[start, place - low, length] for start, place, length in chain]
-                for column, value in zip(found.values(), (doc_id, source_id, low, high, placed)):
-                    column.append(value)
-    return found
+        anchors = _tuples(listed)
+        matches = _matches(_promising(_before(doc_id, anchors), rule))
+        found.append([row for item in matches.items() for row in _placed_chains(*item, rule)])
+        unproven.append(_unproven(anchors, matches, rule))
+    return {"doc_id": batch["doc_id"], "chains": found, "unproven": unproven}
+
+
+def _placed_chains(source_id: int, matches: list[Match], rule: PassageRule) -> Iterator[tuple]:
+    """Each chain with the stretch of its source, ``low`` to ``high``, to align it with."""
+    margin = rule.min_words + rule.max_gap
+    needed = {*_covering(matches), *_covering(filter(rule.is_long, matches))}
+    for chain in chains(list(needed), rule.gap_cost, rule.max_gap):
+        low, high = max(chain[0].source_start - margin, 0), chain[-1].source_end + margin
+        yield source_id, low, high, [[start, place - low, length] for start, place, length in chain]
+
+
+def _unproven(
+    anchors: Sequence[Anchor], matches: dict[int, list[Match]], rule: PassageRule
+) -> list[tuple[int, int]]:
+    """Runs of places from which a passage may be in another document, yet lies in no match."""
+    stretches = list(_stretches(anchors, rule.window - rule.seed_words, rule))
+    if not stretches:
+        return []
+    slack = rule.window - 1
+    is_open = np.zeros(anchors[-1][1], bool)
+    for stretch in stretches:
+        is_open[max(stretch[0][0] - slack, 0) : stretch[-1][1] + slack - rule.min_words + 1] = True
+    for found in matches.values():
+        for match in filter(rule.is_long, found):
+            is_open[match.start : match.end - rule.min_words + 1] = False
+    edges = np.flatnonzero(np.diff(is_open, prepend=False, append=False)).tolist()
+    return [(start, end - start) for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _long_anchors(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The anchors as long as a passage, at the unproven places.
+
+    No match can prove a passage's first occurrence, so that one is always among them.
+    """
+    places = F.aggregate("unproven.places", F.lit(0), lambda total, more: total + more)
+    unproven, seen = materialize_measuring(
+        chained.where(F.size("unproven") > 0).drop("chains"), places=F.zeroifnull(F.sum(places))
+    )
+    marked = with_ids(docs, unproven).join(unproven, "doc_id")
+    seeds = repeated_keys(marked, partial(_long_seeds, rule), seen["places"], shorten=False)
+    return _anchors(seeds, rule.min_words)
+
+
+def _long_seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
+    words, runs = split_words(chunk["text"], WHITESPACE), chunk["unproven"]
+    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
+    rows = np.arange(len(chunk)).repeat(runs.value_lengths().to_numpy()).repeat(lengths)
+    places = ranges(starts, lengths)
+    fits = places + rule.min_words <= words.counts()[rows]
+    rows, places = rows[fits], places[fits]
+
+    grams, firsts = gram_hashes(words.hashes(), rule.seed_words), words.bounds[rows] + places
+    keys = grams[firsts + rule.min_words - rule.seed_words]
+    for step in range(0, rule.min_words - rule.seed_words, rule.seed_words):
+        keys = mix(keys) + grams[firsts + step]
+    return Keys(mix(keys), rows, places)
+
+
+def _tuples(listed: pa.ListScalar) -> list[Anchor]:
+    fields = listed.values.flatten() if listed.is_valid else []
+    return list(zip(*(field.to_numpy().tolist() for field in fields)))
+
+
+def _before(doc_id: int, anchors: Sequence[Anchor]) -> list[Anchor]:
+    """The anchors whose source is an earlier document."""
+    return [anchor for anchor in anchors if anchor[2] < doc_id]
 
 
 def _promising(anchors: Sequence[Anchor], rule: PassageRule) -> Iterator[Anchor]:
-    """The anchors in stretches long enough for a passage, which a lone common line is not."""
+    """The anchors that may be part of a passage, which those of a lone common line are not."""
+    for stretch in _stretches(anchors, rule.max_gap, rule):
+        yield from stretch
+
+
+def _stretches(
+    anchors: Sequence[Anchor], max_gap: int, rule: PassageRule
+) -> Iterator[Sequence[Anchor]]:
+    """The runs of anchors without a longer gap that span enough words for a passage."""
     least_span = rule.min_words - 2 * (rule.window - 1)
-    first = reached = 0
+    first = 0
     for following, (_, end, _, _) in enumerate(anchors, 1):
-        reached = max(reached, end)
-        if following == len(anchors) or anchors[following][0] - reached > rule.max_gap:
-            if reached - anchors[first][0] >= least_span:
-                yield from anchors[first:following]
+        if following == len(anchors) or anchors[following][0] - end > max_gap:
+            if end - anchors[first][0] >= least_span:
+                yield anchors[first:following]
             first = following
 
 
-def _matches(anchors: Iterator[Anchor]) -> dict[int, list[Match]]:
+def _matches(anchors: Iterable[Anchor]) -> dict[int, list[Match]]:
     """Per source, the exact matches that the touching seeds of a diagonal make up."""
     diagonals: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
     for start, end, source_id, source_start in anchors:
@@ -204,11 +269,13 @@ def _with_source_words(found: DataFrame, docs: DataFrame) -> DataFrame:
 def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
     kept = chunk["text"].cast(pa.binary()).to_pylist()
     removed, passages = [0] * len(chunk), [[] for _ in kept]
-    rows = np.flatnonzero(chunk["chains"].is_valid())
+    rows = np.flatnonzero(np.logical_or(chunk["chains"].is_valid(), chunk["anchors"].is_valid()))
     words = split_words(chunk["text"].take(rows), WHITESPACE)
     hashes = words.hashes().astype(np.int32)
     for row, first, end in zip(rows, words.bounds, words.bounds[1:]):
-        found = _passages(hashes[first:end].tolist(), chunk["chains"][row].values, rule)
+        found = list(_passages(hashes[first:end].tolist(), chunk["chains"][row].values or [], rule))
+        exact = _matches(_before(chunk["doc_id"][row].as_py(), _tuples(chunk["anchors"][row])))
+        found += [_passage([one], source_id, 0) for source_id in exact for one in exact[source_id]]
         passages[row], repeated = _covering(found), np.zeros(end - first, bool)
         for passage in passages[row]:
             repeated[passage.start : passage.end] = True
@@ -217,12 +284,21 @@ def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
     return {"doc_id": chunk["doc_id"], "text": kept, "n_removed": removed, "passages": passages}
 
 
-def _passages(text: list[int], found: pa.StructArray, rule: PassageRule) -> Iterator[Passage]:
-    """The best stretches of each alignment or, if none is long enough, all between its seeds."""
+def _passages(
+    text: list[int], found: Iterable[pa.StructScalar], rule: PassageRule
+) -> Iterator[Passage]:
+    """The best stretches of each alignment or, if none is long enough, all between its seeds.
+
+    A long match counts by itself too, as in a text that repeats itself the alignment may clip it.
+    """
     for chain in found:
         source = chain["source_id"].as_py(), chain["low"].as_py()
         matches = [Match(*match) for match in chain["matches"].as_py()]
-        blocks = align(matches, text, chain["words"].values.to_numpy().tolist(), rule.max_gap)
+        words = chain["words"].values.to_numpy().tolist()
+        for match in filter(rule.is_long, matches):
+            if text[match.start : match.end] == words[match.source_start : match.source_end]:
+                yield _passage([match], *source)
+        blocks = align(matches, text, words, rule.max_gap)
         seeded = [place for place, block in enumerate(blocks) if block.length >= rule.seed_words]
         if seeded:
             parts = [_passage(part, *source) for part in similar_stretches(blocks, rule.identity)]
