@@ -11,8 +11,12 @@ from watchlake.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("watchlake tests", single_machine(8) | warehouse)
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
+    session = build_session("watchlake tests", single_machine(8) | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,4 +1,4 @@
-"""Jobs that are stopped after each of their writes in turn end as if they had run through.
+"""Jobs that are stopped after each write in turn, or lose shuffle output, end as if undisturbed.
 
 The broken line is made up for these tests.
 """
@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
+from tests.losses import losing_shuffles
 from tests.rows import Stop, land
-from watchlake.plans import daily_run, warehouse
+from watchlake.plans import daily_run, duckdb_sql, queries, warehouse
 from watchlake.sources import landing
 from watchlake.streaming.layers import LandingToGold
+from watchlake.streaming.queries import stream_gold_user_features
 
 FIRST_FILE = [{}, {"user_id": "U2"}]
 SECOND_FILE = [
@@ -77,3 +79,17 @@ def test_the_warehouse_loses_and_doubles_nothing(lake, landing_dir, run_with_sto
     assert tables.rejected.read().count() == 1
     for layer in ("bronze", "silver"):
         assert lake.spark.table(tables.name(layer)).count() == 5
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.silver_upsert_events, duckdb_sql.SILVER_UPSERT_EVENTS),
+        (stream_gold_user_features, duckdb_sql.GOLD_USER_FEATURES),
+    ],
+    ids=["merge", "gold stream"],
+)
+def test_lost_shuffle_output_changes_no_stored_row(spark, small_dir, query, sql):
+    with losing_shuffles(spark):
+        stored = query(spark, small_dir)
+    assert_matches_sql(stored, sql, small_dir)
