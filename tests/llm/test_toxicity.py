@@ -22,6 +22,19 @@ def test_disguises_are_folded_away(text):
     assert fold([text]) == [" idiot "]
 
 
+def test_a_one_is_read_as_i_or_l_but_those_letters_stay_apart(spark):
+    lexicon = Lexicon.of({"clown": 2.0, "kill you": 2.0, "ill": 2.0, "fail": 2.0}, ["class clown"])
+    disguised = ["c1own", "k111 y0u", "k1ll you", "fa11"]
+    harmless = ["ciown", "fall", "room 111", "c1ass c1own"]
+    kept = drop_toxic(corpus.documents(spark, disguised + harmless), lexicon)
+    assert [text for _, text in rows_of(kept, "doc_id", "text")] == harmless
+
+
+def test_capitals_and_digits_are_folded_by_their_own_looks():
+    disguised = ["ΜΟRΟΝ", "SΗUT UP", "CRAΖΥ", "νile", "bi9ot", "cra2y"]
+    assert fold(disguised) == fold(["moron", "shut up", "crazy", "vile", "bigot", "crazy"])
+
+
 def test_numbers_stay_numbers():
     assert fold(["455 items, $5!", ""]) == [" 455 items $5 ", " "]
 

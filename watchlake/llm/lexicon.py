@@ -6,18 +6,25 @@ them. So a term with a space at both ends is a word or phrase, and one without t
 
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import ahocorasick
 
+# What a one, which can stand for an i or an l, is folded to for matching. No other capital remains.
+STROKE = "I"
+
 # Cyrillic, Greek and rare Latin letters with the plain letters they look like.
 _LATIN = {
     **dict(zip("авекмнопрстухьѕіјһӏԁԝ", "abekmhonpctyxbsijhldw")),
     **dict(zip("αβγεηικνορτυχω", "abyenikvoptuxw")),
     **dict(zip("øıłɑɡ", "oilag")),
 }
+# Greek capitals that look like another plain letter than their small forms do.
+_CAPITALS = str.maketrans("ΖΗΜΝΥ", "zhmny")
 # Digits and signs with the letters they stand in for.
-_SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
+_SUBSTITUTES = str.maketrans("023456789@$!", "ozeasgtbgasi")
 _SUBSTITUTED = re.compile(r"[0-9@$!][0-9@$!]*")
 _INVISIBLE = ("Mn", "Me", "Cf")
 
@@ -26,44 +33,61 @@ class _Folding(dict):
     """A table for ``str.translate`` that works each character out when it first occurs."""
 
     def __missing__(self, code: int) -> str:
-        letters = unicodedata.normalize("NFKD", chr(code)).casefold()
+        letters = unicodedata.normalize("NFKD", chr(code)).translate(_CAPITALS).casefold()
         self[code] = "".join(map(_plain, letters))
         return self[code]
 
 
-def fold(texts: Sequence[str]) -> list[str]:
+def fold(texts: Sequence[str], one: str = "i") -> list[str]:
     """Drop case, accents, invisible characters and punctuation; undo homoglyphs and digit spelling.
 
-    Digits and signs stand for letters only next to a letter, so numbers stay numbers.
+    Digits and signs stand for letters only next to a letter, so numbers stay numbers. There, the
+    digit one becomes ``one``.
     """
-    table = _Folding()
-    spelled = (_SUBSTITUTED.sub(_respell, text.translate(table)) for text in texts)
+    table, respell = _Folding(), partial(_respell, _SUBSTITUTES | {ord("1"): one})
+    spelled = (_SUBSTITUTED.sub(respell, text.translate(table)) for text in texts)
     return [" ".join(["", *text.split(), ""]) for text in spelled]
 
 
 class Matcher:
-    """One Aho-Corasick automaton over folded ``terms`` and the ``exceptions`` that excuse them."""
+    """One Aho-Corasick automaton over folded ``terms`` and the ``exceptions`` that excuse them.
+
+    A ``STROKE`` in a text matches both i and l. The automaton does not tell the three apart, and
+    each of its finds is then checked letter by letter.
+    """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
-        self._automaton = ahocorasick.Automaton()
-        for index, term in enumerate(terms):
-            self._automaton.add_word(term, (len(term), index))
+        alike: dict[str, dict[str, int | None]] = defaultdict(dict)
         for phrase in exceptions:
-            self._automaton.add_word(phrase, (len(phrase), None))
+            alike[_outline(phrase)][phrase] = None
+        for index, term in enumerate(terms):
+            alike[_outline(term)].setdefault(term, index)
+        self._automaton = ahocorasick.Automaton()
+        for outline, phrases in alike.items():
+            self._automaton.add_word(outline, phrases)
         self._automaton.make_automaton()
 
     def find(self, folded: str) -> list[int]:
         """The term of each match that lies in no longer match, be that a term or an exception."""
-        if not len(self._automaton):
-            return []
-        matches = [(end - size, -end, term) for end, (size, term) in self._automaton.iter(folded)]
         found, reached = [], -1
-        for _, negated_end, term in sorted(matches):
+        for _, negated_end, term in sorted(self._matches(folded)):
             if -negated_end > reached:
                 reached = -negated_end
                 found.append(term)
         return [term for term in found if term is not None]
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, int | None]]:
+        for last, phrases in self._automaton.iter(_outline(folded)) if self._automaton else ():
+            for phrase, term in phrases.items():
+                start = last + 1 - len(phrase)
+                if all(own in (due, STROKE) for own, due in zip(folded[start : last + 1], phrase)):
+                    yield start, -last, term
+                    break
+
+
+def _outline(folded: str) -> str:
+    return folded.replace("l", "i").replace(STROKE, "i")
+
 
 def _plain(character: str) -> str:
     category = unicodedata.category(character)
@@ -74,8 +98,8 @@ def _plain(character: str) -> str:
     return " "
 
 
-def _respell(match: re.Match) -> str:
+def _respell(substitutes: dict, match: re.Match) -> str:
     text, (start, end) = match.string, match.span()
     follows, precedes = text[start - 1 : start].isalpha(), text[end : end + 1].isalpha()
     signs = match[0] if follows and precedes else match[0].replace("!", " ")
-    return signs.translate(_SUBSTITUTES) if follows or precedes else signs
+    return signs.translate(substitutes) if follows or precedes else signs

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.columns import sums
 from watchlake.llm.documents import Columns, map_chunks, texts, without_ids
-from watchlake.llm.lexicon import Matcher, fold
+from watchlake.llm.lexicon import STROKE, Matcher, fold
 from watchlake.llm.sampling import bounded_sample
 from watchlake.llm.words import hash_strings, split_words
 from watchlake.sources.scratch import materialize, materialize_measuring
@@ -139,7 +139,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 def _match(chunk: pa.Array, lexicon: Lexicon) -> tuple[list[list[int]], np.ndarray]:
     """Each text's matched terms and its number of words."""
-    matcher, folded = Matcher(lexicon.terms, lexicon.exceptions), fold(chunk.to_pylist())
+    matcher, folded = Matcher(lexicon.terms, lexicon.exceptions), fold(chunk.to_pylist(), STROKE)
     return list(map(matcher.find, folded)), np.array([text.count(" ") - 1 for text in folded])
 
 
