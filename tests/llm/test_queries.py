@@ -1,4 +1,4 @@
-"""The queries against SQL and on empty tables, and the pipeline on planted documents."""
+"""The queries against SQL, on empty tables and under losses; the pipeline on planted texts."""
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.compare import assert_same_tables, rows_of
 from tests.llm import corpus
+from tests.losses import losing_shuffles
 from watchlake.llm import duckdb_sql, queries
 from watchlake.llm.__main__ import main
 from watchlake.sources.scratch import materialize
@@ -37,6 +38,15 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query", [queries.embedding_neighbours, queries.archived_pages, corpus_pipeline.run]
+)
+def test_lost_shuffle_output_changes_no_result(spark, small_dir, query):
+    with losing_shuffles(spark):
+        disturbed = query(spark, small_dir).toArrow()
+    assert_same_tables(disturbed, query(spark, small_dir).toArrow())
+
+
 def test_the_command_line_saves_a_result(spark, small_dir, tmp_path):
     main(["source_mix", small_dir, str(tmp_path / "mix")])
     docs = queries.read_table(spark, small_dir, "documents")
