@@ -14,6 +14,7 @@ from watchlake.plans.tenants import Access
 from watchlake.schemas import READER_ROLES, USER_TENANTS
 from watchlake.sources import catalog, files, inputs
 from watchlake.sources.tables import Table
+from watchlake.streaming.layers import GoldFeatures
 
 
 def test_top_genre_has_an_answer_for_every_kind_of_total(spark):
@@ -128,6 +129,17 @@ def test_seconds_beyond_64_bits_are_null_and_spoil_no_other_user(spark, lake, jo
     assert found == [("U1", None, 0.0), ("U2", 10, 1.0)]
 
 
+def test_seconds_beyond_64_bits_stop_neither_the_stream_nor_the_change_feed(spark, tmp_path):
+    events = rows.silver(spark, {}, {"watch_seconds": 2**63 - 1}, {"user_id": "U2"})
+    changes = gold.changes_since(events, march(1))
+    assert_same(changes.drop("change_type"), user_features(events))
+    stream = GoldFeatures(spark, str(tmp_path))
+    for load in (1, 2):
+        stream.fold(stream.prepare(events), load)
+        found = rows_of(stream.read(), "user_id", "total_watch_seconds", "genre_affinity_score")
+        assert found == [("U1", None, 0.0), ("U2", 10 * load, 1.0)]
+
+
 def test_the_view_over_a_lake_follows_silver_from_its_first_run(spark, lake):
     assert views.create_lake_view(lake, "from_the_start").count() == 0
     for day in (2, 3):

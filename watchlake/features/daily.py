@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.features.genres import top_genre
-from watchlake.functions.columns import sums
+from watchlake.functions.columns import sums, wide_sum
 from watchlake.functions.events import churn_risk, event_date, is_type
-from watchlake.schemas import ABANDON, COMPLETE, DATE, GOLD, LONG, TEXT, declare
+from watchlake.schemas import ABANDON, COMPLETE, DATE, GOLD, LONG, TEXT, WIDE, declare
 
 USER_DAY = ["user_id", "event_date"]
 ACTIVITY = declare(
@@ -19,7 +19,7 @@ ACTIVITY = declare(
     event_date=DATE,
     content_id=TEXT,
     genre=TEXT,
-    watch_seconds=LONG,
+    watch_seconds=WIDE,
     completions=LONG,
     abandons=LONG,
 )
@@ -42,8 +42,8 @@ def activity(silver: DataFrame, *kept: str) -> DataFrame:
 
 def rolled_up(rows: DataFrame) -> DataFrame:
     """Shrink :func:`activity` rows without changing any feature that follows from them."""
-    measures = ("watch_seconds", "completions", "abandons")
-    return rows.groupBy(rows.drop(*measures).columns).agg(*sums(*measures))
+    counts, seconds = ("completions", "abandons"), wide_sum("watch_seconds").alias("watch_seconds")
+    return rows.groupBy(rows.drop("watch_seconds", *counts).columns).agg(seconds, *sums(*counts))
 
 
 def daily_figures(rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def daily_figures(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*USER_DAY)
         .agg(
-            F.try_sum("watch_seconds").alias("total_watch_seconds"),
+            F.try_sum("watch_seconds").try_cast(LONG).alias("total_watch_seconds"),
             F.count_distinct("content_id").alias("distinct_titles_watched"),
             *sums("completions", "abandons"),
         )

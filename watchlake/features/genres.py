@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero
+from watchlake.functions.columns import known, wide_sum
 from watchlake.functions.events import event_date, is_viewing
 from watchlake.functions.times import at
 from watchlake.schemas import GENRES
@@ -55,14 +55,13 @@ def top_genre_to_date(silver: DataFrame) -> DataFrame:
     last_valid_day = F.coalesce(
         F.lead("day").over(genre_days) - 1, F.max("day").over(Window.partitionBy("user_id"))
     )
+    so_far = F.sum("seconds").over(genre_days).try_cast("long")
     standing = (
         silver.where(known("user_id", "event_ts"))
         .groupBy("user_id", "genre", event_date())
-        .agg(F.sum("watch_seconds").alias("seconds"))
+        .agg(wide_sum("watch_seconds").alias("seconds"))
         .withColumn("day", F.dense_rank().over(days))
-        .withColumns(
-            {"genre_watch_seconds": F.sum("seconds").over(genre_days), "until": last_valid_day}
-        )
+        .withColumns({"genre_watch_seconds": so_far, "until": last_valid_day})
         .withColumn("day", F.explode(F.sequence("day", "until")))
         .withColumn("event_date", F.max("event_date").over(Window.partitionBy("user_id", "day")))
     )
@@ -92,7 +91,7 @@ def decayed_genre_affinity(
     return (
         silver.where(known("user_id") & is_viewing() & (F.col("event_ts") < at(before)))
         .groupBy("user_id", "genre", event_date())
-        .agg(F.sum("watch_seconds").alias("seconds"))
+        .agg(wide_sum("watch_seconds").alias("seconds"))
         .withColumn("weight", F.col("seconds") * F.pow(0.5, age / half_life_days))
         .groupBy("user_id", "genre")
         .agg(F.sum("weight").alias("weight"), F.max("event_date").alias("last_watched"))
@@ -121,7 +120,7 @@ def genre_share_columns(silver: DataFrame) -> DataFrame:
 
 def taste_vectors(silver: DataFrame) -> DataFrame:
     """Per user who watched any of the listed genres, their shares as a ``vector`` in that order."""
-    total = F.sum("watch_seconds")
+    total = wide_sum("watch_seconds")
     shares = [_viewed_seconds(F.col("genre") == genre) / total for genre in GENRES]
     return (
         silver.where(known("user_id") & is_viewing() & F.col("genre").isin(*GENRES))
@@ -131,7 +130,8 @@ def taste_vectors(silver: DataFrame) -> DataFrame:
 
 
 def _viewed_seconds(condition: Column) -> Column:
-    return sum_or_zero(F.when(condition & is_viewing(), F.col("watch_seconds")))
+    seconds = F.when(condition & is_viewing(), F.col("watch_seconds"))
+    return F.zeroifnull(wide_sum(seconds)).cast("double")
 
 
 def _ranked(times: DataFrame, owner: Sequence[str]) -> DataFrame:

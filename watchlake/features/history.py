@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchlake.features.daily import USER_DAY
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum, sums, wide_sum
 from watchlake.functions.events import churn_risk, completion_rate, event_date, outcome_counts
-from watchlake.schemas import UNKNOWN_DEVICE
+from watchlake.schemas import UNKNOWN_DEVICE, WIDE
 
 ROLLING_DAYS = (7, 28)
 
@@ -49,7 +49,7 @@ def rolling_features(silver: DataFrame) -> DataFrame:
     title_days = (
         silver.where(known("user_id", "event_ts"))
         .groupBy("user_id", "content_id", F.unix_date(event_date()).alias("day"))
-        .agg(sum_or_zero("watch_seconds").alias("seconds"))
+        .agg(F.zeroifnull(wide_sum("watch_seconds")).alias("seconds"))
         .withColumn("next_day", F.lead("day").over(sightings))
     )
     counts = [f"titles_{length}" for length in ROLLING_DAYS]
@@ -59,7 +59,10 @@ def rolling_features(silver: DataFrame) -> DataFrame:
         .agg(*sums("seconds", *counts))
     )
     so_far = Window.partitionBy("user_id").orderBy("day")
-    figures = {f"watch_seconds_{n}d": F.sum("seconds").over(_last_days(n)) for n in ROLLING_DAYS}
+    figures = {
+        f"watch_seconds_{n}d": F.sum("seconds").over(_last_days(n)).try_cast("long")
+        for n in ROLLING_DAYS
+    }
     figures |= {f"distinct_titles_{n}d": F.sum(f"titles_{n}").over(so_far) for n in ROLLING_DAYS}
     figures["active_days_28d"] = F.count("seconds").over(_last_days(28))
     return (
@@ -85,14 +88,15 @@ def lifetime_profile(silver: DataFrame) -> DataFrame:
             F.count("*").alias("rows"),
             F.min("event_ts").alias("first_event_ts"),
             F.max("event_ts").alias("last_event_ts"),
-            F.sum("watch_seconds").alias("total_watch_seconds_all_time"),
+            wide_sum("watch_seconds").alias("total_watch_seconds_all_time"),
             *outcome_counts(),
         )
         .groupBy("user_id")
         .agg(
             F.min("first_event_ts").alias("first_event_ts"),
             F.max("last_event_ts").alias("last_event_ts"),
-            *sums("total_watch_seconds_all_time", "completions", "abandons"),
+            long_sum("total_watch_seconds_all_time"),
+            *sums("completions", "abandons"),
             F.coalesce(top_device, F.lit(UNKNOWN_DEVICE)).alias("top_device"),
         )
     )
@@ -129,6 +133,6 @@ def _exit(length: int) -> Column:
     counted = known("content_id").cast("int")
     return F.struct(
         F.least("next_day", F.col("day") + length).alias("day"),
-        F.lit(None).cast("long").alias("seconds"),
+        F.lit(None).cast(WIDE).alias("seconds"),
         *[(-counted if n == length else F.lit(0)).alias(f"titles_{n}") for n in ROLLING_DAYS],
     )

@@ -50,14 +50,15 @@ def plays(silver: DataFrame) -> DataFrame:
             F.when(is_type(COMPLETE, ABANDON), time).alias("ended_at"),
             abandoned().alias("abandoned"),
             is_type(PAUSE).cast("int").alias("pauses"),
-            "watch_seconds",
+            F.col("watch_seconds").cast("decimal(19)"),
         )
     )
     is_inner = F.col("started_at") < F.col("last_start")
     pieces = _joined(events).withColumn("block", F.when(is_inner, F.col("block")))
     ending = outcome(F.col("abandoned"), unfinished="open")
     whole = _joined(pieces).where(known("started_at"))
-    return whole.select(*VIEWING, "started_at", "ended_at", ending, "pauses", "watch_seconds")
+    seconds = F.col("watch_seconds").try_cast("long").alias("watch_seconds")
+    return whole.select(*VIEWING, "started_at", "ended_at", ending, "pauses", seconds)
 
 
 def _joined(pieces: DataFrame) -> DataFrame:

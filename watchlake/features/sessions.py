@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum, sums, wide_sum
 from watchlake.functions.events import outcome_counts
 from watchlake.operators.spans import extent, gap_block, number_spans
 from watchlake.sources.scratch import materialize
@@ -19,7 +19,7 @@ def session_measures() -> list[Column]:
     return [
         *extent("event_ts", "event_ts"),
         F.count("*").alias("event_rows"),
-        sum_or_zero("watch_seconds").alias("watch_seconds"),
+        F.zeroifnull(wide_sum("watch_seconds")).alias("watch_seconds"),
         *outcome_counts(),
     ]
 
@@ -39,7 +39,8 @@ def sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .agg(
             F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
-            *sums("event_rows", "watch_seconds"),
+            *sums("event_rows"),
+            long_sum("watch_seconds"),
             F.count_distinct("content_id").alias("distinct_titles"),
             *sums("completions", "abandons"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum, sums, wide_sum
 from watchlake.functions.events import (
     completion_rate,
     event_date,
@@ -22,19 +22,20 @@ def title_days(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         silver.where(known("content_id", "event_ts"))
         .groupBy("content_id", "user_id", event_date())
         .agg(
-            F.sum("watch_seconds").alias("total_watch_seconds"),
+            wide_sum("watch_seconds").alias("total_watch_seconds"),
             F.count_if(is_type(START)).alias("starts"),
             *outcome_counts(),
         )
         .withColumn("is_new", known("user_id") & (F.col("event_date") == first_day))
     )
-    totals = ["total_watch_seconds", "starts", "completions", "abandons"]
+    counts = ["starts", "completions", "abandons"]
     return (
         per_viewer.groupBy("content_id", "event_date")
         .agg(
             F.count("user_id").alias("viewers"),
             F.count_if("is_new").alias("new_viewers"),
-            *sums(*totals),
+            long_sum("total_watch_seconds"),
+            *sums(*counts),
         )
         .join(catalog, "content_id", "left")
         .select(
@@ -44,7 +45,8 @@ def title_days(silver: DataFrame, catalog: DataFrame) -> DataFrame:
             "genre",
             "viewers",
             "new_viewers",
-            *totals,
+            "total_watch_seconds",
+            *counts,
             completion_rate(),
         )
     )
@@ -53,7 +55,7 @@ def title_days(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def interactions(silver: DataFrame) -> DataFrame:
     """Implicit feedback: what each user did with each title, and its share of their watch time."""
     events = silver.where(known("user_id", "content_id"))
-    viewed = sum_or_zero(F.when(is_viewing(), F.col("watch_seconds")))
+    viewed = F.try_sum(F.when(is_viewing(), F.col("watch_seconds")).otherwise(0))
     totals = lookup_table(events.groupBy("user_id").agg(viewed.alias("user_total")))
     return (
         events.groupBy("user_id", "content_id")

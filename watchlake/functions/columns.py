@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from watchlake.schemas import WIDE
+
+_HALF_WORD = 2**32
+
 
 def known(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -22,6 +26,25 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def wide_sum(value: Column | str) -> Column:
+    """Aggregate: the exact sum of 64-bit integers, as a decimal, so that none can stop a job.
+
+    The two halves of each value are added up as integers, which spares the rows decimal arithmetic.
+    """
+    high, low = (F.sum(F.call_function(part, value, F.lit(_HALF_WORD))) for part in ("div", "mod"))
+    return (high.cast("decimal(19)") * _HALF_WORD + low).cast(WIDE)
+
+
+def long_sum(name: str) -> Column:
+    """Aggregate that adds up :func:`wide_sum` results under their name; null beyond 64 bits."""
+    return F.sum(name).try_cast("long").alias(name)
+
+
+def long_sum_or_zero(name: str) -> Column:
+    """:func:`long_sum`, but 0 if there is no value."""
+    return sum_or_zero(name).try_cast("long").alias(name)
+
+
 def named(values: Mapping[str, Column]) -> list[Column]:
     """The expressions, each under its key."""
     return [value.alias(name) for name, value in values.items()]

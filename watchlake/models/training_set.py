@@ -41,12 +41,14 @@ def churn_examples(silver: DataFrame, labels: DataFrame) -> DataFrame:
     for features in (_all_time(history), _by_day(recent), recent.groupBy(*_EXAMPLE).agg(titles)):
         examples = examples.join(features, _EXAMPLE, "left")
     all_time = ["last_active_date", "top_genre", "genre_affinity_score"]
-    return examples.fillna(0, _RECENT).select(*outcomes.columns, *all_time, *_RECENT)
+    examples = examples.fillna(0, _RECENT).select(*outcomes.columns, *all_time, *_RECENT)
+    return examples.withColumn("watch_seconds_28d", F.col("watch_seconds_28d").try_cast("long"))
 
 
 def _all_time(history: DataFrame) -> DataFrame:
     times = history.groupBy(*_EXAMPLE, "genre").agg(
-        F.try_sum("watch_seconds").alias("genre_watch_seconds"), F.max("event_date").alias("last")
+        F.sum("watch_seconds").try_cast("long").alias("genre_watch_seconds"),
+        F.max("event_date").alias("last"),
     )
     last_active = F.max("last").over(Window.partitionBy(*_EXAMPLE))
     return genres.best_genre(times.withColumn("last_active_date", last_active), _EXAMPLE)

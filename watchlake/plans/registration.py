@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchlake.features.daily import user_features
-from watchlake.functions.columns import sum_or_zero
+from watchlake.functions.columns import wide_sum
 from watchlake.plans.views import create_masked_view
 from watchlake.schemas import BRONZE, GOLD, SILVER
 from watchlake.sources import catalog
@@ -43,7 +43,7 @@ def layer_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
             F.lit(_TABLES[layer]).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("user_id").alias("distinct_users"),
-            sum_or_zero(seconds).alias("watch_seconds"),
+            F.zeroifnull(wide_sum(seconds)).try_cast("long").alias("watch_seconds"),
         )
 
     return reduce(DataFrame.union, map(totals, _TABLES))

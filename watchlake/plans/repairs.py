@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum_or_zero, sums, wide_sum
 from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
@@ -115,13 +115,13 @@ def _losses(events: DataFrame) -> DataFrame:
         .agg(
             F.count_if("removed").alias("rows_removed"),
             F.count_if(left).alias("rows_left"),
-            sum_or_zero(F.when(left, F.col("watch_seconds"))).alias("watch_seconds_left"),
+            wide_sum(F.when(left, F.col("watch_seconds"))).alias("watch_seconds_left"),
         )
         .groupBy("event_date")
         .agg(
             *sums("rows_removed", "rows_left"),
             F.count_if(F.col("rows_left") == 0).alias("gold_rows_removed"),
             F.count_if(F.col("rows_left") > 0).alias("gold_rows_left"),
-            *sums("watch_seconds_left"),
+            long_sum_or_zero("watch_seconds_left"),
         )
     )

@@ -14,14 +14,14 @@ _FEATURES = """
            completions = 0 AND abandons > 0 AS churn_risk_flag
     FROM (
         SELECT user_id, to_date(event_ts) AS day,
-               sum(watch_seconds) AS total_watch_seconds,
+               try_sum(watch_seconds) AS total_watch_seconds,
                count(DISTINCT content_id) AS distinct_titles_watched,
                count_if(event_type = 'play_complete') AS completions,
                count_if(event_type = 'abandon') AS abandons
         FROM {silver} GROUP BY ALL
     ) LEFT JOIN (
         SELECT user_id, min_by(genre, (seconds IS NULL, ~seconds, genre IS NULL, genre)) top_genre
-        FROM (SELECT user_id, genre, sum(watch_seconds) AS seconds FROM {silver} GROUP BY ALL)
+        FROM (SELECT user_id, genre, try_sum(watch_seconds) AS seconds FROM {silver} GROUP BY ALL)
         GROUP BY ALL
     ) USING (user_id)
 """

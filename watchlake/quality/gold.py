@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchlake.features.daily import USER_DAY
 from watchlake.features.genres import top_genre, top_genre_to_date
 from watchlake.features.serving import figures_as_of
-from watchlake.functions.columns import known, named, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum, named, sum_or_zero, sums, wide_sum
 from watchlake.functions.events import event_date, is_type
 from watchlake.functions.times import week_start
 from watchlake.operators.copies import newest_watch_seconds
@@ -30,12 +30,13 @@ def row_lineage(silver: DataFrame) -> DataFrame:
         .groupBy(*source, "source_file")
         .agg(
             F.count("*").alias("silver_rows"),
-            *sums("watch_seconds"),
+            wide_sum("watch_seconds").alias("watch_seconds"),
             F.max("bronze_ingested_at").alias("bronze_ingested_at"),
         )
         .groupBy(*source)
         .agg(
-            *sums("silver_rows", "watch_seconds"),
+            *sums("silver_rows"),
+            long_sum("watch_seconds"),
             F.max("bronze_ingested_at").alias("bronze_ingested_at"),
             F.sort_array(F.collect_list("source_file")).alias("source_files"),
         )
@@ -56,13 +57,14 @@ def double_counts(silver: DataFrame) -> DataFrame:
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("copies"),
-            F.sum("watch_seconds").alias("stored_watch_seconds"),
+            wide_sum("watch_seconds").alias("stored_watch_seconds"),
             newest_watch_seconds().alias("true_watch_seconds"),
         )
         .groupBy("user_id", event_date())
         .agg(
             F.sum(F.col("copies") - 1).alias("surplus_rows"),
-            *sums("stored_watch_seconds", "true_watch_seconds"),
+            long_sum("stored_watch_seconds"),
+            F.try_sum("true_watch_seconds").alias("true_watch_seconds"),
             *outcomes,
         )
         .where(F.col("surplus_rows") > 0)

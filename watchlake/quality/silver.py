@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum_or_zero, sum_or_zero, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at, seconds_between
 from watchlake.operators.copies import clean
@@ -96,7 +96,8 @@ def reconciliation(bronze: DataFrame, silver: DataFrame, mark: datetime | None)
 def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per title and ``problem``, the events that disagree with the content catalog."""
     entries = catalog.select("content_id", F.struct("content_title", "genre").alias("entry"))
-    claims = silver.withColumn("event_rows", F.lit(1))
+    seconds = F.col("watch_seconds").cast("decimal(19)")
+    claims = silver.withColumns({"event_rows": F.lit(1), "watch_seconds": seconds})
     if is_small(catalog):
         entries = F.broadcast(entries)
     else:
@@ -119,7 +120,7 @@ def catalog_mismatches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             *sums("event_rows"),
             F.count_distinct("user_id").alias("affected_users"),
-            sum_or_zero("watch_seconds").alias("watch_seconds"),
+            long_sum_or_zero("watch_seconds"),
         )
     )
 

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, sum_or_zero, sums
+from watchlake.functions.columns import known, long_sum_or_zero, sum_or_zero, wide_sum
 from watchlake.functions.events import churn_risk, event_date, is_viewing, outcome_counts
 from watchlake.functions.times import week_start
 from watchlake.operators.ranking import top_per_group
@@ -20,13 +20,14 @@ def engagement_totals(silver: DataFrame) -> DataFrame:
     # Each subtotal takes its own copy of the input, so shrink the events first.
     per_viewer = silver.groupBy(event_date(), "genre", "device", "user_id").agg(
         F.count("*").alias("event_rows"),
-        sum_or_zero("watch_seconds").alias("watch_seconds"),
+        wide_sum("watch_seconds").alias("watch_seconds"),
         *outcome_counts(),
     )
     measures = [
         sum_or_zero("event_rows").alias("event_rows"),
         F.count_distinct("user_id").alias("viewers"),
-        *[sum_or_zero(name).alias(name) for name in ("watch_seconds", "completions", "abandons")],
+        long_sum_or_zero("watch_seconds"),
+        *[sum_or_zero(name).alias(name) for name in ("completions", "abandons")],
     ]
     subsets = [list(kept) for size in (1, 2, 3) for kept in combinations(DIMENSIONS, size)]
     left_out = [(F.grouping(dimension) == 1).alias(flag) for dimension, flag in DIMENSIONS.items()]
@@ -96,7 +97,10 @@ def top_titles(silver: DataFrame, catalog: DataFrame, count: int = 10) -> DataFr
     weekly = (
         silver.where(known("content_id", "event_ts") & is_viewing())
         .groupBy(week_start(event_date()).alias("week_start"), "content_id")
-        .agg(*sums("watch_seconds"), F.count_distinct("user_id").alias("viewers"))
+        .agg(
+            F.try_sum("watch_seconds").alias("watch_seconds"),
+            F.count_distinct("user_id").alias("viewers"),
+        )
         .join(catalog, "content_id", "left")
     )
     chart = ["week_start", "genre"]

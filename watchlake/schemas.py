@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -17,6 +18,8 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+# Whole numbers with room for any sum of longs.
+WIDE = DecimalType(38)
 DOUBLE = DoubleType()
 FLAG = BooleanType()
 DATE = DateType()

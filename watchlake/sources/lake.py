@@ -3,12 +3,12 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import ArrayType
 
 from watchlake.functions.events import event_date
 from watchlake.operators.copies import with_corrupt_record
 from watchlake.operators.matching import without
-from watchlake.schemas import BRONZE, DATE, GOLD, INT, REJECTED_LINES, SILVER, TEXT, declare
+from watchlake.schemas import BRONZE, DATE, GOLD, INT, REJECTED_LINES, SILVER, TEXT, WIDE, declare
 from watchlake.sources import files
 from watchlake.sources.marks import Marks
 from watchlake.sources.scratch import new_folder
@@ -20,7 +20,7 @@ USER_BUCKET = "user_bucket"
 STORED_BRONZE = declare(BRONZE, corrupt_record=TEXT)
 QUARANTINED = declare(STORED_BRONZE, reason=TEXT)
 DATED_SILVER = declare(SILVER, event_date=DATE)
-_GENRE_TIME = declare(genre=TEXT, watch_seconds=DecimalType(38))
+_GENRE_TIME = declare(genre=TEXT, watch_seconds=WIDE)
 BUCKETED_GOLD = declare(GOLD, genres_of_day=ArrayType(_GENRE_TIME), **{USER_BUCKET: INT})
 
 # Jobs number their loads from 1.

@@ -14,7 +14,7 @@ from watchlake.functions.columns import known, named, sums
 from watchlake.functions.events import is_type
 from watchlake.functions.times import at, span, time_block, utc_now
 from watchlake.operators.spans import extent, gap_block, number_spans
-from watchlake.schemas import ABANDON, COMPLETE, FLAG, LONG, START, TEXT, TIME, declare
+from watchlake.schemas import ABANDON, COMPLETE, FLAG, LONG, START, TEXT, TIME, WIDE, declare
 from watchlake.sources.scratch import materialize_measuring
 from watchlake.streaming.revisions import RevisedTable, day_of
 from watchlake.streaming.runner import StreamJob
@@ -29,7 +29,7 @@ class DeviceSessions(StreamJob):
         device=TEXT,
         first_ts=TIME,
         last_ts=TIME,
-        **dict.fromkeys(SESSION_TOTALS, LONG),
+        **dict.fromkeys(SESSION_TOTALS, LONG) | {"watch_seconds": WIDE},
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,7 +50,8 @@ class DeviceSessions(StreamJob):
 
     def read(self) -> DataFrame:
         names = {"first_ts": "session_start", "last_ts": "session_end"}
-        return self.sessions.read().withColumnsRenamed(names)
+        seconds = F.col("watch_seconds").try_cast(LONG)
+        return self.sessions.read().withColumn("watch_seconds", seconds).withColumnsRenamed(names)
 
     def _fuse(self, pieces: DataFrame) -> DataFrame:
         spans = number_spans(pieces, self.OWNER, SESSION_GAP)
