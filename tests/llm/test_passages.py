@@ -53,6 +53,18 @@ def test_a_passage_is_found_across_a_rewritten_phrase(spark):
     assert [tuple(one) for one in found[1].passages] == [(0, 72, 0, 0, 72, 63 / 72)]
 
 
+def test_a_passage_is_found_wherever_its_edits_fall(spark):
+    cases = [(51, [6, 44]), (50, [1, 48]), (50, range(3, 40, 4)), (50, range(3, 44, 4))]
+    cases += [(12 * step - 1, range(step - 1, 11 * step, step)) for step in (5, 7, 8, 13)]
+    docs = []
+    for seed, (length, edits) in enumerate(cases):
+        passage = corpus.words(seed, length)
+        docs += [passage, [f"new{at}" if at in edits else word for at, word in enumerate(passage)]]
+    found = [row.n_removed for row in deduplicated(spark, docs)]
+    assert found[1::2] == [51, 50, 50, 0, 59, 83, 95, 155]
+    assert not any(found[::2])
+
+
 def test_own_words_between_two_passages_stay(spark):
     first, second, own = corpus.words(0, 300), corpus.words(1, 300), corpus.words(2, 60)
     found = deduplicated(spark, [first + corpus.words(3, 60) + second, first + own + second])

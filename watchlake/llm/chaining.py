@@ -111,7 +111,7 @@ def align(chain: Sequence[Match], text: list[int], source: list[int], flank: int
 
 def similar_stretches(blocks: Sequence[Match], identity: float) -> Iterator[Sequence[Match]]:
     """Cut an alignment into its best-scoring stretches, each with at least this ``identity``."""
-    penalty = identity / (1 - identity)
+    penalty = round(identity / (1 - identity), 9)
     first = 0
     while first < len(blocks):
         last, score = first, blocks[first].length
@@ -121,7 +121,7 @@ def similar_stretches(blocks: Sequence[Match], identity: float) -> Iterator[Sequ
             if score < 0:
                 break
             score += blocks[index].length
-            if score > best:
+            if score >= best:
                 best, last = score, index
         yield blocks[first : last + 1]
         first = last + 1

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from watchlake.llm.documents import Columns, map_chunks
-from watchlake.llm.words import mix
+from watchlake.llm.words import lists, mix
 
 _PARCELS = "shard long, entries long, parcel binary"
+_ANCHOR = "start long, end long, source_id long, source_start long"
 _LEAST_SHARD_BITS = 6
 _SHORT_KEY_BITS = 32
 _MARKER = -1
@@ -64,6 +65,100 @@ def repeated_keys(
     return parcels.groupBy("shard").applyInArrow(_report, "key long, doc_id long, tag long")
 
 
+def first_occurrences(
+    docs: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Keys],
+    expected: int,
+    length: int,
+    shard_entries: int = 750_000,
+) -> DataFrame:
+    """Each ``doc_id`` with ``anchors``: the keys that another document has, and where they begin.
+
+    Keys are tagged with their place and stand for ``length`` words. Consecutive ones whose first
+    occurrences are consecutive too make one anchor. A sender asks once for each of its keys, so
+    none is hot, and is answered in parcels. Keys are shortened as in :func:`repeated_keys`.
+    """
+    shard_bits = max((expected // shard_entries).bit_length(), _LEAST_SHARD_BITS)
+    schema = f"{_PARCELS}, sender long, held boolean"
+
+    def ask(chunk: pa.RecordBatch) -> Columns:
+        ids, found = chunk["doc_id"].to_numpy(), keys_of(chunk)
+        keys = (found.keys >> (64 - _SHORT_KEY_BITS - shard_bits)).view(np.int64)
+        entries = np.stack([keys, ids[found.rows], found.tags])
+        firsts, shared = _firsts(*entries)
+        is_first = firsts == np.arange(len(keys))
+        asked = np.vstack([entries, shared]).compress(is_first, axis=1)
+        shards, parts = _dealt(asked, asked[0] >> _SHORT_KEY_BITS)
+        parts.append(entries.compress(~is_first, axis=1))
+        return {
+            "shard": [*shards, int(mix(ids[:1].view(np.uint64))[0]) % (1 << shard_bits)],
+            "entries": [part.shape[1] for part in parts],
+            "parcel": [_pack(part) for part in parts],
+            "sender": ids[:1].repeat(len(parts)),
+            "held": [False] * len(shards) + [True],
+        }
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        return _anchors(parcels, length)
+
+    answers = map_chunks(docs, ask, schema).groupBy("shard").applyInArrow(_answer, schema)
+    return answers.groupBy("sender").applyInArrow(
+        gather, f"doc_id long, anchors array<struct<{_ANCHOR}>>"
+    )
+
+
+def _firsts(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, the index of its key's first entry, and whether two documents have it."""
+    distinct, codes = np.unique(keys, return_inverse=True)
+    leading = np.arange(len(keys))
+    for values in (ids, tags, leading):
+        least = np.full(len(distinct), np.iinfo(np.int64).max)
+        groups, values = codes[leading], values[leading]
+        np.minimum.at(least, groups, values)
+        leading = leading[values == least[groups]]
+    firsts, shared = least[codes], np.zeros(len(distinct), bool)
+    shared[codes[ids != ids[firsts]]] = True
+    return firsts, shared[codes]
+
+
+def _dealt(entries: np.ndarray, addresses: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
+    distinct, sizes = np.unique(addresses, return_counts=True)
+    return distinct.tolist(), np.split(entries.take(order, axis=1), sizes.cumsum(), axis=1)[:-1]
+
+
+def _answer(parcels: pa.Table) -> pa.Table:
+    """Tell each sender where its shared keys first occur, and hand back what it held."""
+    held = parcels["held"].to_numpy()
+    asked, rows = parcels.filter(~held), parcels.filter(held).to_pylist()
+    keys, ids, tags, shared_by_sender = _unpack(asked, 4)
+    firsts, shared = _firsts(keys, ids, tags)
+    at = np.flatnonzero(shared | shared_by_sender)
+    answers = np.stack([keys[at], ids[at], tags[at], ids[firsts[at]], tags[firsts[at]] - tags[at]])
+    senders = np.arange(len(asked)).repeat(asked["entries"].to_numpy())[at]
+    for index, part in zip(*_dealt(answers, senders)):
+        address = {"shard": 0, "sender": asked["sender"][index].as_py(), "held": False}
+        rows.append(address | {"entries": part.shape[1], "parcel": _pack(part)})
+    return pa.Table.from_pylist(rows, parcels.schema)
+
+
+def _anchors(parcels: pa.Table, length: int) -> pa.Table:
+    is_held = parcels["held"].to_numpy()
+    answers, held = _unpack(parcels.filter(~is_held), 5), _unpack(parcels.filter(is_held))
+    answers, held = answers[:, np.argsort(answers[0])], held[:, np.isin(held[0], answers[0])]
+    _, _, place, source_id, shift = answers[:, np.searchsorted(answers[0], held[0])]
+    found = np.hstack([answers[1:], np.vstack([held[1:], source_id, place + shift - held[2]])])
+    found = found[:, np.lexsort(found[[1, 3, 2, 0]])]
+    steps, begins = np.diff(found), np.ones(found.shape[1], bool)
+    begins[1:] = steps[[0, 2, 3]].any(axis=0) | (steps[1] > 1)
+    runs = np.vstack([found[:, begins], found[1, np.roll(begins, -1)] + length])
+    ids, starts, source_ids, shifts, ends = runs[:, np.lexsort(runs[[1, 0]])]
+    names = ["start", "end", "source_id", "source_start"]
+    anchors = pa.StructArray.from_arrays([starts, ends, source_ids, starts + shifts], names)
+    ids, counts = np.unique(ids, return_counts=True)
+    return pa.table({"doc_id": ids, "anchors": lists(anchors, counts)})
+
+
 def _forward(parcels: DataFrame, hop: int, key_bits: int) -> DataFrame:
     def send(shard: pa.Table) -> pa.Table:
         return pa.table(_route(_unpack(shard), shard["shard"][0].as_py(), hop, key_bits))
@@ -105,9 +200,9 @@ def _pack(entries: np.ndarray) -> bytes:
     return pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    parts = []
+def _unpack(parcels: pa.Table, fields: int = 3) -> np.ndarray:
+    parts = [np.empty((fields, 0), np.int64)]
     for size, parcel in zip(parcels["entries"].to_pylist(), parcels["parcel"].to_pylist()):
-        planes = np.frombuffer(pa.decompress(parcel, 3 * 8 * size, "zstd"), np.uint8)
-        parts.append(planes.reshape(8, -1).T.ravel().view(np.int64).reshape(3, size))
+        planes = np.frombuffer(pa.decompress(parcel, fields * 8 * size, "zstd"), np.uint8)
+        parts.append(planes.reshape(8, -1).T.ravel().view(np.int64).reshape(fields, size))
     return np.concatenate(parts, axis=1)

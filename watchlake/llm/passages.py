@@ -1,19 +1,21 @@
 """Substring deduplication: cut the passages that repeat an earlier document, even with edits.
 
-Seeds are winnowed k-mers of words. Every occurrence of a seed is joined to the seed's first
-occurrence in the corpus and to no other, so a passage that a million documents share costs a
-million comparisons. A document's matches with each source are chained collinearly, and each chain
-is aligned with just the stretch of its source that it needs.
+Seeds are all k-mers of words, short enough that a passage keeps some wherever its edits fall. Every
+occurrence of a seed is joined to the seed's first occurrence in the corpus, so a passage that a
+million documents share costs a million comparisons. A document's matches with each source are
+chained collinearly, and each chain is aligned with just the stretch of its source that it needs.
 
 A seed's first occurrence may have less of a passage than a later one, or be a mere quote from it.
 So where seeds are shared throughout and no match proves a repeat, seeds as long as a passage are
 joined in the same way. With them, no word of an exact repeat is missed.
 """
 
+import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm.chaining import Match, align, chains, similar_stretches
-from watchlake.llm.collisions import Keys, repeated_keys
+from watchlake.llm.collisions import Keys, first_occurrences, repeated_keys
 from watchlake.llm.documents import Columns, map_chunks, texts, with_ids
-from watchlake.llm.words import WHITESPACE, gram_hashes, lists, mix, ranges, split_words, winnow
+from watchlake.llm.words import WHITESPACE, gram_hashes, lists, mix, offsets, ranges, split_words
 from watchlake.operators.lookups import lookup_table
 from watchlake.sources.scratch import materialize, materialize_measuring
 
@@ -55,21 +57,33 @@ Span = TypeVar("Span", Match, Passage)
 class PassageRule:
     """A passage has ``min_words`` or more, of which the share ``identity`` agree with its source.
 
-    One k-mer of ``seed_words`` in every ``window`` is a seed, so every exact run of
-    ``seed_words + window - 1`` words holds one. A chain pays ``gap_cost`` for each word it skips,
-    and skips at most ``max_gap`` at once.
+    A chain pays ``gap_cost`` for each word it skips, and skips at most ``max_gap`` at once.
     """
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 7
-    window: int = 7
     gap_cost: float = 0.1
     max_gap: int = 32
 
     def __post_init__(self):
-        if not 0 < self.identity < 1 or self.min_words < self.seed_words + self.window - 1:
-            raise ValueError("A passage must hold a seed, and its identity lie between 0 and 1.")
+        if not 0 < self.identity < 1 or self.min_words < 1:
+            raise ValueError("A passage must hold a word, and its identity lie between 0 and 1.")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run that every passage keeps, wherever words are changed, added or lost."""
+        return min(math.ceil(kept / runs) for kept, runs in self._worst_cases())
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """The fewest seeds that such a passage shares with its source."""
+        return min(kept - runs * (self.seed_words - 1) for kept, runs in self._worst_cases())
+
+    def _worst_cases(self) -> Iterator[tuple[int, int]]:
+        """For passages too short to be halved, the fewest words that agree and their most runs."""
+        for words in range(self.min_words, 2 * self.min_words):
+            kept = math.ceil(round(words * self.identity, 9))
+            yield kept, words - kept + 1
 
     def is_long(self, span: Match | Passage) -> bool:
         """Whether the span has the words of a passage."""
@@ -92,8 +106,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     docs = texts(docs)
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    expected = size // _BYTES_PER_WORD * 2 // (rule.window + 1)
-    anchors = _anchors(repeated_keys(docs, partial(_seeds, rule), expected), rule.seed_words)
+    seeds = partial(_seeds, rule)
+    anchors = first_occurrences(docs, seeds, size // _BYTES_PER_WORD, rule.seed_words)
     chained = materialize(map_chunks(anchors, partial(_chain, rule), _CHAINED))
     by_document = (
         _with_source_words(chained.select("doc_id", F.inline("chains")), docs)
@@ -106,12 +120,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
-    """Seeds tagged with their place. Winnowing favours small hashes, so they are mixed anew."""
+    """Seeds tagged with their place."""
     words = split_words(chunk["text"], WHITESPACE)
     grams = gram_hashes(words.hashes(), rule.seed_words)
-    places = winnow(grams, rule.window, words.remaining() >= rule.seed_words + rule.window - 1)
+    places = np.flatnonzero(words.remaining() >= rule.seed_words)
     rows = words.owners()[places]
-    return Keys(mix(grams[places]), rows, places - words.bounds[rows])
+    return Keys(grams[places], rows, places - words.bounds[rows])
 
 
 def _anchors(seeds: DataFrame, length: int) -> DataFrame:
@@ -156,17 +170,33 @@ def _unproven(
     anchors: Sequence[Anchor], matches: dict[int, list[Match]], rule: PassageRule
 ) -> list[tuple[int, int]]:
     """Runs of places from which a passage may be in another document, yet lies in no match."""
-    stretches = list(_stretches(anchors, rule.window - rule.seed_words, rule))
-    if not stretches:
-        return []
-    slack = rule.window - 1
-    is_open = np.zeros(anchors[-1][1], bool)
-    for stretch in stretches:
-        is_open[max(stretch[0][0] - slack, 0) : stretch[-1][1] + slack - rule.min_words + 1] = True
+    seeded = _marked(anchors, rule.seed_words - 1)
+    width = rule.min_words - rule.seed_words + 1
+    is_open = _window_sums(seeded, width) == width
     for found in matches.values():
         for match in filter(rule.is_long, found):
             is_open[match.start : match.end - rule.min_words + 1] = False
-    edges = np.flatnonzero(np.diff(is_open, prepend=False, append=False)).tolist()
+    return _runs(is_open)
+
+
+def _marked(anchors: Sequence[Anchor], trim: int = 0) -> np.ndarray:
+    """Whether each word lies in an anchor, and not among its last ``trim``."""
+    marked = np.zeros(max(anchor[1] for anchor in anchors), bool)
+    for start, end, _, _ in anchors:
+        marked[start : end - trim] = True
+    return marked
+
+
+def _window_sums(values: np.ndarray | list[bool], width: int) -> np.ndarray:
+    totals = offsets(values)
+    return totals[width:] - totals[:-width]
+
+
+def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
+    """The start and length of each run of marked places."""
+    if not marked.any():
+        return []
+    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False)).tolist()
     return [(start, end - start) for start, end in zip(edges[::2], edges[1::2])]
 
 
@@ -210,22 +240,26 @@ def _before(doc_id: int, anchors: Sequence[Anchor]) -> list[Anchor]:
 
 
 def _promising(anchors: Sequence[Anchor], rule: PassageRule) -> Iterator[Anchor]:
-    """The anchors that may be part of a passage, which those of a lone common line are not."""
-    for stretch in _stretches(anchors, rule.max_gap, rule):
-        yield from stretch
-
-
-def _stretches(
-    anchors: Sequence[Anchor], max_gap: int, rule: PassageRule
-) -> Iterator[Sequence[Anchor]]:
-    """The runs of anchors without a longer gap that span enough words for a passage."""
-    least_span = rule.min_words - 2 * (rule.window - 1)
-    first = 0
-    for following, (_, end, _, _) in enumerate(anchors, 1):
-        if following == len(anchors) or anchors[following][0] - end > max_gap:
-            if end - anchors[first][0] >= least_span:
-                yield anchors[first:following]
-            first = following
+    """The anchors that have the seeds of a passage, with their neighbours or with their source."""
+    by_source = defaultdict(list)
+    for anchor in anchors:
+        by_source[anchor[2]].append(anchor)
+    kept = set(_well_seeded(anchors, rule.seed_words, rule))
+    for own in by_source.values():
+        if len(own) > 1:
+            kept.update(_well_seeded(own, rule.min_words, rule))
+    yield from sorted(kept)
+
+
+def _well_seeded(anchors: Sequence[Anchor], max_gap: int, rule: PassageRule) -> Iterator[Anchor]:
+    """The anchors of the runs without a longer gap that hold enough seeds for a passage."""
+    first = seeds = reached = 0
+    for following, (start, end, _, _) in enumerate(anchors, 1):
+        seeds, reached = seeds + end - start - rule.seed_words + 1, max(reached, end)
+        if following == len(anchors) or anchors[following][0] - reached > max_gap:
+            if seeds >= rule.least_seeds:
+                yield from anchors[first:following]
+            first, seeds = following, 0
 
 
 def _matches(anchors: Iterable[Anchor]) -> dict[int, list[Match]]:
@@ -287,23 +321,60 @@ def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
 def _passages(
     text: list[int], found: Iterable[pa.StructScalar], rule: PassageRule
 ) -> Iterator[Passage]:
-    """The best stretches of each alignment or, if none is long enough, all between its seeds.
+    """The best stretches of each alignment, and what is a passage only with weaker parts added.
 
     A long match counts by itself too, as in a text that repeats itself the alignment may clip it.
     """
-    for chain in found:
+    cut = np.zeros(len(text), bool)
+    for chain in sorted(found, key=_longest_first):
         source = chain["source_id"].as_py(), chain["low"].as_py()
         matches = [Match(*match) for match in chain["matches"].as_py()]
         words = chain["words"].values.to_numpy().tolist()
-        for match in filter(rule.is_long, matches):
-            if text[match.start : match.end] == words[match.source_start : match.source_end]:
-                yield _passage([match], *source)
-        blocks = align(matches, text, words, rule.max_gap)
-        seeded = [place for place, block in enumerate(blocks) if block.length >= rule.seed_words]
-        if seeded:
-            parts = [_passage(part, *source) for part in similar_stretches(blocks, rule.identity)]
-            whole = _passage(blocks[seeded[0] : seeded[-1] + 1], *source)
-            yield from list(filter(rule.accepts, parts)) or filter(rule.accepts, [whole])
+        low = max(matches[0].start - matches[0].source_start - rule.min_words, 0)
+        high = matches[-1].end + len(words) - matches[-1].source_end + rule.min_words
+        if cut[low:high].all() or not _has_the_words(text[low:high], words, rule):
+            continue
+        passages = [
+            _passage([match], *source)
+            for match in filter(rule.is_long, matches)
+            if text[match.start : match.end] == words[match.source_start : match.source_end]
+        ]
+        blocks = align(matches, text, words, max(rule.min_words, rule.max_gap))
+        parts = [_passage(part, *source) for part in similar_stretches(blocks, rule.identity)]
+        passages += list(filter(rule.accepts, parts)) or _accepted_spans(blocks, source, rule)
+        for passage in passages:
+            cut[passage.start : passage.end] = True
+        yield from passages
+
+
+def _longest_first(chain: pa.StructScalar) -> tuple:
+    place = chain["source_id"].as_py(), chain["low"].as_py(), chain["matches"][0].as_py()
+    return -len(chain["words"]), place
+
+
+def _has_the_words(text: list[int], source: list[int], rule: PassageRule) -> bool:
+    """Whether a long enough stretch of the text has enough words of the source, in any order."""
+    known = set(source)
+    scores = offsets([word in known for word in text]) - rule.identity * np.arange(len(text) + 1)
+    gains = scores[rule.min_words :] - np.minimum.accumulate(scores)[: -rule.min_words]
+    return bool((gains > -1e-6).any())
+
+
+def _accepted_spans(
+    blocks: Sequence[Match], source: tuple[int, int], rule: PassageRule
+) -> Iterator[Passage]:
+    """From each block of an alignment, the longest passage that begins with it."""
+    ends = np.array([block.end for block in blocks])
+    source_ends = np.array([block.source_end for block in blocks])
+    agreed = offsets([block.length for block in blocks])
+    for first, block in enumerate(blocks):
+        if (agreed[-1] - agreed[first]) / rule.min_words < rule.identity:
+            return
+        long = bisect_left(ends, block.start + rule.min_words)
+        sizes = np.maximum(ends[long:] - block.start, source_ends[long:] - block.source_start)
+        lasts = np.flatnonzero((agreed[long + 1 :] - agreed[first]) / sizes >= rule.identity)
+        if len(lasts):
+            yield _passage(blocks[first : long + lasts[-1] + 1], *source)
 
 
 def _passage(blocks: Sequence[Match], source_id: int, low: int) -> Passage:
