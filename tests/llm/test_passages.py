@@ -86,6 +86,18 @@ def test_a_passage_is_found_though_every_seed_first_occurs_in_a_short_quote(spar
     assert [tuple(one) for one in found[7].passages] == [(1, 71, 6, 0, 70, 1.0)]
 
 
+def test_edited_passages_are_found_though_every_seed_first_occurs_in_a_quote(spark):
+    docs, expected = [], []
+    for seed, quoted in enumerate([25, 25, 45]):
+        passage = corpus.words(seed, 70)
+        copy = [*passage[:35], "new", *passage[36:]]
+        if seed == 1:
+            copy = [*copy[:15], "an", "aside", *copy[15:52], *copy[53:]]
+        docs += [*[passage[at : at + quoted] for at in range(0, 60, 10)] * 3, passage, copy]
+        expected += [0] * 19 + [len(copy)]
+    assert [row.n_removed for row in deduplicated(spark, docs)] == expected
+
+
 def test_no_word_of_an_exact_repeat_stays_among_overlapping_excerpts(spark):
     draw, book = random.Random(0), corpus.words(0, 500) + ["tra", "la", "la"] * 40
     docs = []

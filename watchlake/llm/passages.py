@@ -6,8 +6,9 @@ million documents share costs a million comparisons. A document's matches with e
 chained collinearly, and each chain is aligned with just the stretch of its source that it needs.
 
 A seed's first occurrence may have less of a passage than a later one, or be a mere quote from it.
-So where seeds are shared throughout and no match proves a repeat, seeds as long as a passage are
-joined in the same way. With them, no word of an exact repeat is missed.
+So the stretches of shared seeds in which no chain proves a passage are joined again, among
+themselves: by pairs of seeds up to a passage apart, which survive edits but fit in no shorter
+quote, and by seeds as long as a passage, with which no word of an exact repeat is missed.
 """
 
 import math
@@ -26,14 +27,25 @@ from pyspark.sql import functions as F
 from watchlake.llm.chaining import Match, align, chains, similar_stretches
 from watchlake.llm.collisions import Keys, first_occurrences, repeated_keys
 from watchlake.llm.documents import Columns, map_chunks, texts, with_ids
-from watchlake.llm.words import WHITESPACE, gram_hashes, lists, mix, offsets, ranges, split_words
+from watchlake.llm.words import (
+    WHITESPACE,
+    Words,
+    gram_hashes,
+    lists,
+    mix,
+    offsets,
+    ranges,
+    split_words,
+)
 from watchlake.operators.lookups import lookup_table
 from watchlake.sources.scratch import materialize, materialize_measuring
 
 _BYTES_PER_WORD = 5
+_PAIRS_PER_SEED = 4
 _CHAIN = "source_id long, low int, high int, matches array<array<int>>"
-_UNPROVEN = "start int, places int"
-_CHAINED = f"doc_id long, chains array<struct<{_CHAIN}>>, unproven array<struct<{_UNPROVEN}>>"
+_CHAINS = f"doc_id long, chains array<struct<{_CHAIN}>>"
+_RUNS = "array<struct<start int, places int>>"
+_CHAINED = f"{_CHAINS}, unproven {_RUNS}, unsettled {_RUNS}"
 _PASSAGE = "start int, end int, source_id long, source_start int, source_end int, identity double"
 _RESULT = f"doc_id long, text string, n_removed long, passages array<struct<{_PASSAGE}>>"
 
@@ -101,16 +113,17 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     they can overlap. ``n_removed`` counts the words cut. Words are split at ASCII white space, with
     A-Z lower-cased. The first occurrence stays, as do repeats within one document and texts shorter
     than a passage. Every word within ``min_words`` words that an earlier document has exactly is
-    cut, up to collisions of 63-bit hashes. An edited repeat is compared only with the documents in
-    which its seeds first occur.
+    cut, up to collisions of 63-bit hashes. An edited repeat is compared with the documents in which
+    its seeds, or pairs of them, first occur, and stays if none of these has the passage.
     """
     docs = texts(docs)
     size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     seeds = partial(_seeds, rule)
     anchors = first_occurrences(docs, seeds, size // _BYTES_PER_WORD, rule.seed_words)
     chained = materialize(map_chunks(anchors, partial(_chain, rule), _CHAINED))
+    found = chained.select("doc_id", "chains").union(_further_chains(chained, docs, rule))
     by_document = (
-        _with_source_words(chained.select("doc_id", F.inline("chains")), docs)
+        _with_source_words(found.select("doc_id", F.inline("chains")), docs)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "low", "matches", "words")).alias("chains"))
     )
@@ -147,14 +160,15 @@ def _anchors(seeds: DataFrame, length: int) -> DataFrame:
 
 
 def _chain(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    """Each document's ``chains`` with earlier ones, and the places that they leave ``unproven``."""
-    found, unproven = [], []
+    """Each document's ``chains`` with earlier ones, and the places that they leave open."""
+    found, unproven, unsettled = [], [], []
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         anchors = _tuples(listed)
         matches = _matches(_promising(_before(doc_id, anchors), rule))
         found.append([row for item in matches.items() for row in _placed_chains(*item, rule)])
         unproven.append(_unproven(anchors, matches, rule))
-    return {"doc_id": batch["doc_id"], "chains": found, "unproven": unproven}
+        unsettled.append(_unsettled(list(_promising(anchors, rule)), found[-1], rule))
+    return dict(doc_id=batch["doc_id"], chains=found, unproven=unproven, unsettled=unsettled)
 
 
 def _placed_chains(source_id: int, matches: list[Match], rule: PassageRule) -> Iterator[tuple]:
@@ -179,6 +193,20 @@ def _unproven(
     return _runs(is_open)
 
 
+def _unsettled(
+    anchors: Sequence[Anchor], placed: Iterable[tuple], rule: PassageRule
+) -> list[tuple[int, int]]:
+    """Runs of shared seeds outside the passages that the ``placed`` chains prove unaligned."""
+    if not anchors:
+        return []
+    is_open = _marked(anchors, rule.seed_words - 1)
+    for source_id, low, _, matches in placed:
+        for part in similar_stretches([Match(*match) for match in matches], rule.identity):
+            if rule.accepts(passage := _passage(part, source_id, low)):
+                is_open[passage.start : passage.end - rule.seed_words + 1] = False
+    return _runs(is_open)
+
+
 def _marked(anchors: Sequence[Anchor], trim: int = 0) -> np.ndarray:
     """Whether each word lies in an anchor, and not among its last ``trim``."""
     marked = np.zeros(max(anchor[1] for anchor in anchors), bool)
@@ -200,28 +228,87 @@ def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip(edges[::2], edges[1::2])]
 
 
+def _further_chains(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``chains`` of the unsettled seeds with the documents in which their pairs first occur."""
+    marked, places = _with_runs(chained, docs, "unsettled")
+    pairs = partial(_paired_seeds, rule)
+    anchors = first_occurrences(marked, pairs, places * _PAIRS_PER_SEED, rule.seed_words)
+    anchors = anchors.join(chained.select("doc_id", "chains").hint("merge"), "doc_id")
+    return materialize(map_chunks(anchors, partial(_chain_again, rule), _CHAINS))
+
+
+def _paired_seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
+    """Each unsettled seed paired with a later one in each band of distances, as in randstrobes.
+
+    The partner is picked by the two hashes and not by its distance, which edits change.
+    """
+    words = split_words(chunk["text"], WHITESPACE)
+    rows, places = _places(chunk["unsettled"], words, rule.seed_words)
+    grams, firsts = gram_hashes(words.hashes(), rule.seed_words), words.bounds[rows] + places
+    is_open = np.zeros(len(grams) + rule.min_words, bool)
+    is_open[firsts] = True
+    own, room, found = mix(grams[firsts]), words.counts()[rows] - places, []
+    distances = np.arange(1, rule.min_words - rule.seed_words + 1)
+    # Seeds in the nearest band share a phrase, so their pair tells no more than either of them.
+    for band in np.array_split(distances, _PAIRS_PER_SEED + 1)[1:]:
+        keys = np.zeros(len(firsts), np.uint64)
+        for distance in band:
+            at = np.flatnonzero(is_open[firsts + distance] & (distance < room))
+            keys[at] = np.maximum(keys[at], own[at] ^ grams[firsts[at] + distance])
+        at, own = np.flatnonzero(keys), mix(own)
+        found.append((mix(keys[at]), rows[at], places[at]))
+    return Keys(*map(np.concatenate, zip(*found)))
+
+
+def _chain_again(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
+    """Chain the anchors that are in none of the document's ``chains`` yet."""
+    found, ids = [], batch["doc_id"].to_pylist()
+    for doc_id, listed, placed in zip(ids, batch["anchors"], batch["chains"].to_pylist()):
+        known = defaultdict(list)
+        for chain in placed:
+            for start, place, length in chain["matches"]:
+                diagonal = chain["source_id"], chain["low"] + place - start
+                known[diagonal].append((start, start + length))
+        matches = _matches(
+            (start, end, source_id, place)
+            for start, end, source_id, place in _before(doc_id, _tuples(listed))
+            if not any(at <= start and end <= to for at, to in known[source_id, place - start])
+        )
+        found.append([row for item in matches.items() for row in _placed_chains(*item, rule)])
+    return {"doc_id": batch["doc_id"], "chains": found}
+
+
+def _with_runs(chained: DataFrame, docs: DataFrame, runs: str) -> tuple[DataFrame, int]:
+    """The documents that have any of these ``runs``, and the number of places in all of them."""
+    places = F.aggregate(f"{runs}.places", F.lit(0), lambda total, more: total + more)
+    marked, seen = materialize_measuring(
+        chained.where(F.size(runs) > 0).select("doc_id", runs), places=F.zeroifnull(F.sum(places))
+    )
+    return with_ids(docs, marked).join(marked, "doc_id"), seen["places"]
+
+
+def _places(runs: pa.ListArray, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and places in the ``runs`` from which a text has ``length`` words."""
+    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
+    rows = np.arange(len(runs)).repeat(runs.value_lengths().to_numpy()).repeat(lengths)
+    places = ranges(starts, lengths)
+    fits = places + length <= words.counts()[rows]
+    return rows[fits], places[fits]
+
+
 def _long_anchors(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The anchors as long as a passage, at the unproven places.
 
     No match can prove a passage's first occurrence, so that one is always among them.
     """
-    places = F.aggregate("unproven.places", F.lit(0), lambda total, more: total + more)
-    unproven, seen = materialize_measuring(
-        chained.where(F.size("unproven") > 0).drop("chains"), places=F.zeroifnull(F.sum(places))
-    )
-    marked = with_ids(docs, unproven).join(unproven, "doc_id")
-    seeds = repeated_keys(marked, partial(_long_seeds, rule), seen["places"], shorten=False)
+    marked, places = _with_runs(chained, docs, "unproven")
+    seeds = repeated_keys(marked, partial(_long_seeds, rule), places, shorten=False)
     return _anchors(seeds, rule.min_words)
 
 
 def _long_seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
-    words, runs = split_words(chunk["text"], WHITESPACE), chunk["unproven"]
-    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
-    rows = np.arange(len(chunk)).repeat(runs.value_lengths().to_numpy()).repeat(lengths)
-    places = ranges(starts, lengths)
-    fits = places + rule.min_words <= words.counts()[rows]
-    rows, places = rows[fits], places[fits]
-
+    words = split_words(chunk["text"], WHITESPACE)
+    rows, places = _places(chunk["unproven"], words, rule.min_words)
     grams, firsts = gram_hashes(words.hashes(), rule.seed_words), words.bounds[rows] + places
     keys = grams[firsts + rule.min_words - rule.seed_words]
     for step in range(0, rule.min_words - rule.seed_words, rule.seed_words):
@@ -340,8 +427,12 @@ def _passages(
             if text[match.start : match.end] == words[match.source_start : match.source_end]
         ]
         blocks = align(matches, text, words, max(rule.min_words, rule.max_gap))
-        parts = [_passage(part, *source) for part in similar_stretches(blocks, rule.identity)]
-        passages += list(filter(rule.accepts, parts)) or _accepted_spans(blocks, source, rule)
+        best, wider = (
+            [_passage(part, *source) for part in similar_stretches(blocks, identity)]
+            for identity in (rule.identity, rule.identity**2)
+        )
+        passages += list(filter(rule.accepts, best)) or _accepted_spans(blocks, source, rule)
+        passages += filter(rule.accepts, wider)
         for passage in passages:
             cut[passage.start : passage.end] = True
         yield from passages
