@@ -70,6 +70,15 @@ def test_labels_teach_new_stems_but_not_the_words_of_a_much_copied_document(spar
     assert rows_of(drop_toxic(corpus.documents(spark, fresh), lexicon), "doc_id") == [(1,), (2,)]
 
 
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    telling = [a + b for a, b in zip(corpus.words(0, 6_000), corpus.words(1, 6_000))]
+    toxic = [" ".join([*telling, str(i)]) for i in range(5)]
+    texts = toxic + [f"a calm day {i}" for i in range(100)]
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(len(texts))], LABELS)
+    matcher = Matcher(fit_lexicon(corpus.documents(spark, texts), labels).terms, [])
+    assert all(map(matcher.find, fold(telling)))
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     found = scores.join(queries.read_table(spark, large_dir, "labels"), "doc_id").toPandas()

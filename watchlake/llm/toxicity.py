@@ -92,9 +92,8 @@ def fit_lexicon(
     labels: DataFrame,
     seed: Lexicon | None = None,
     max_labels: int = 200_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
-    """Extend ``seed`` by the words and stems that mark toxic documents, and weigh all terms.
+    """Extend ``seed`` by all words and stems that mark toxic documents, and weigh all terms.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values are ignored, and 1 wins a
     conflict. At most ``max_labels`` of them, chosen by hash, are learned from. Unless both classes
@@ -111,7 +110,7 @@ def fit_lexicon(
     if seen["rate"] in (None, 0, 1):
         return seed
     examples = texts(docs).join(F.broadcast(sample), "doc_id")
-    added = sorted(set(_telling_terms(examples, seen["rate"], max_terms)) - set(seed.terms))
+    added = sorted(set(_telling_terms(examples, seen["rate"])) - set(seed.terms))
     weights = np.append(seed.weights, np.zeros(len(added)))
     return _weighed(replace(seed, terms=[*seed.terms, *added], weights=weights), examples)
 
@@ -147,7 +146,7 @@ def _length_factors(sizes: np.ndarray, power: float) -> np.ndarray:
     return (np.maximum(sizes, 1) / _USUAL_WORDS) ** -power
 
 
-def _telling_terms(examples: DataFrame, rate: float, count: int) -> list[str]:
+def _telling_terms(examples: DataFrame, rate: float) -> list[str]:
     """The terms that are mostly in toxic documents, and more often than chance can explain.
 
     A document counts once for a word, and for a stem once for each different word that has it.
@@ -158,7 +157,7 @@ def _telling_terms(examples: DataFrame, rate: float, count: int) -> list[str]:
     word = F.format_string(" %s ", "word")
     terms = F.array_distinct(F.array(word, *[word.substr(1, n + 1) for n in _STEM_LETTERS]))
     in_several = F.col("first") < F.col("last")
-    best = (
+    telling = (
         map_chunks(examples, _count_words, _WORD_COUNTS)
         .where(F.length("word") <= _LONGEST_WORD)
         .groupBy("word")
@@ -168,10 +167,9 @@ def _telling_terms(examples: DataFrame, rate: float, count: int) -> list[str]:
         .agg(*totals)
         .withColumn("share", toxic / (toxic + clean))
         .where((share > (1 + rate) / 2) & (surprise >= _LEAST_SURPRISE) & in_several)
-        .orderBy(surprise.desc(), "term")
-        .take(count)
+        .collect()
     )
-    return _distinct_terms({row.term: row for row in best})
+    return _distinct_terms({row.term: row for row in telling})
 
 
 def _distinct_terms(found: dict[str, Row]) -> list[str]:
