@@ -60,6 +60,18 @@ def test_predictions_for_unseen_words_ties_and_texts_without_letters(spark, mode
     assert all(0.9 < row.score <= 1 for row in found[:3])
 
 
+def test_features_that_do_not_fit_in_memory_count_all_the_same(spark):
+    rows = [(0, "the thing think " * 500, "en"), (1, "die zeitung " * 500 + "things quark", "de")]
+    training = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = corpus.documents(spark, ["things", "quarks", "the thinker quark the", "漢字", ""])
+    small, whole = (fit_language_model(training, max_entries=size) for size in (200, 90_000))
+    assert len(small.gains) < len(whole.gains)
+    found = rows_of(identify_languages(docs.union(docs), small))[::2]
+    assert [lang for _, lang, _ in found] == ["de", "de", "en", "de", "und"]
+    expected = rows_of(identify_languages(docs, whole))
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=0.01)
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     found = queries.document_languages(spark, medium_dir).where("held_out")
     checked = found.join(queries.read_table(spark, medium_dir, "documents"), "doc_id")

@@ -5,12 +5,13 @@ scored by the mean over its longest character n-grams that some language knows.
 the language in which its words score best.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm.documents import Columns, map_chunks, texts
@@ -18,12 +19,13 @@ from watchlake.llm.words import (
     NOT_ALPHABETIC,
     gram_hashes,
     hash_strings,
+    lists,
     offsets,
     ranges,
     split_words,
 )
 from watchlake.operators.lookups import lookup_table
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import materialize, materialize_measuring
 
 UNDETERMINED = "und"
 
@@ -37,7 +39,8 @@ class LanguageModel:
 
     The feature with the hash ``keys[i]`` has the entries ``bounds[i]`` up to ``bounds[i + 1]``.
     Each names a language by its ``columns`` value and gives its ``gains``: the log frequency above
-    that which a language without the feature is charged.
+    that which a language without the feature is charged. If these arrays hold only the common
+    features, ``all_features`` has every ``key`` with its ``entries``.
     """
 
     languages: list[str]
@@ -46,18 +49,19 @@ class LanguageModel:
     columns: np.ndarray
     gains: np.ndarray
     longest_gram: int
+    all_features: DataFrame | None = None
 
     def score_words(self, words: pa.Array) -> np.ndarray:
-        """A row of gains per word; zeros for an empty word and for one of unknown letters."""
-        scores, known = self._mean_gains(hash_strings(words), np.arange(len(words)), len(words))
+        """A row of gains per word, from the arrays; zeros if it is empty or of unknown letters."""
+        scores, known = self.mean_gains(hash_strings(words), np.arange(len(words)), len(words))
         unseen = np.flatnonzero(~known & (pc.binary_length(words).to_numpy() > 0))
         for length in range(self.longest_gram, 0, -1):
             grams, owners = _character_grams(words.take(unseen), length)
-            scores[unseen], known = self._mean_gains(grams, owners, len(unseen))
+            scores[unseen], known = self.mean_gains(grams, owners, len(unseen))
             unseen = unseen[~known]
         return scores
 
-    def _mean_gains(
+    def mean_gains(
         self, hashes: np.ndarray, owners: np.ndarray, words: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each word's mean gains over those of its features that are known, and whether any is."""
@@ -76,9 +80,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null.
 
-    A language knows what makes up some least share of its words, or of its n-grams of one length.
-    The share, two in a million for four languages, is such that no corpus can give the model more
-    than ``max_entries``. Rarer words are scored by their n-grams.
+    Every feature is kept. The most common ones, with at most ``max_entries`` entries, are held in
+    memory, and the others stay in a table in the shared scratch folder.
     """
     labelled = texts(docs, "lang").where(F.col("lang").isNotNull())
     words = map_chunks(labelled, _count_words, "lang string, text string, count long")
@@ -86,19 +89,26 @@ def fit_language_model(
     features = map_chunks(words, lambda chunk: _count_features(chunk, longest_gram), _FEATURES)
     features = materialize(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("n")))
     totals = lookup_table(features.groupBy("lang", "length").agg(F.sum("n").alias("total")))
-    least_share = max(totals.count(), 1) / max_entries
-    table = (
+    counted = totals.collect()
+    languages = sorted({row.lang for row in counted})
+    least_share = max(len(counted), 1) / max_entries
+    unseen_share = min([least_share, *(1 / row.total for row in counted)]) / 10
+    share = F.col("n") / F.col("total")
+    column = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    gain = F.log(share / unseen_share).cast("float")
+    entry = F.struct(column.cast("int").alias("column"), gain.alias("gain"))
+    stored, seen = materialize_measuring(
         features.join(totals, ["lang", "length"])
-        .select("key", "lang", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= least_share)
-        .toArrow()
-        .sort_by([("key", "ascending"), ("lang", "ascending")])
+        .groupBy("key")
+        .agg(F.collect_list(entry).alias("entries"), (F.avg(share) >= least_share).alias("common")),
+        rare=F.count_if(~F.col("common")),
     )
-    languages = sorted(table["lang"].unique().to_pylist())
-    keys, sizes = np.unique(table["key"].to_numpy(), return_counts=True)
-    columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    gains = np.log(table["share"].to_numpy() / (least_share / 10)).astype(np.float32)
-    return LanguageModel(languages, keys, offsets(sizes), columns, gains, longest_gram)
+    table = stored.where("common").toArrow().sort_by("key")
+    entries = table["entries"].combine_chunks()
+    columns, gains = (field.to_numpy() for field in entries.flatten().flatten())
+    keys, bounds = table["key"].to_numpy(), offsets(entries.value_lengths().to_numpy())
+    all_features = stored.drop("common") if seen["rare"] else None
+    return LanguageModel(languages, keys, bounds, columns, gains, longest_gram, all_features)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,7 +122,84 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         return docs.select("doc_id").withColumns(unknown)
     schema = "doc_id long, lang_pred string, score double"
-    return map_chunks(docs, lambda chunk: _identify(chunk, model), schema)
+    if model.all_features is None:
+        return map_chunks(docs, lambda chunk: _identify(chunk, model), schema)
+    features, model = model.all_features, replace(model, all_features=None)
+
+    def decide(batch: pa.RecordBatch) -> Columns:
+        totals = batch["gains"].flatten().to_numpy().reshape(-1, len(model.languages))
+        return _decide(batch["doc_id"], batch["size"].to_numpy(), totals, model)
+
+    return map_chunks(_joined_gains(docs, model, features), decide, schema)
+
+
+def _joined_gains(docs: DataFrame, model: LanguageModel, features: DataFrame) -> DataFrame:
+    """Each text's ``size`` and summed ``gains``: of common words from memory, of others by join."""
+    schema = "doc_id long, size long, gains array<double>, others array<string>"
+    rows = map_chunks(docs, lambda chunk: _score_common_words(chunk, model), schema)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    uses = rows.select("row", F.explode("others").alias("text"))
+    scored = materialize(_word_gains(uses.select("text").distinct(), model, features))
+    more = uses.join(scored.hint("merge"), "text").groupBy("row").agg(_per_language(F.sum, model))
+    gains = F.coalesce(F.zip_with("gains", "more", lambda one, other: one + other), "gains")
+    rows = rows.join(more.toDF("row", "more"), "row", "left")
+    return rows.select("doc_id", "size", gains.alias("gains"))
+
+
+def _word_gains(words: DataFrame, model: LanguageModel, features: DataFrame) -> DataFrame:
+    """Each word's ``text`` and ``gains``: its own, or the mean of its longest known n-grams'."""
+    known = F.map_from_entries("entries")
+    gains = [F.try_element_at(known, F.lit(column)) for column in range(len(model.languages))]
+    gains = F.array(*(F.zeroifnull(gain).cast("double") for gain in gains)).alias("gains")
+
+    def with_keys(chunk: pa.RecordBatch) -> Columns:
+        return {"text": chunk["text"], "key": hash_strings(chunk["text"]).view(np.int64)}
+
+    words = map_chunks(words, with_keys, "text string, key long")
+    words = materialize(words.join(features.hint("merge"), "key", "left").drop("key"))
+    unseen, schema = words.where(F.isnull("entries")), "text string, length int, key long"
+    backed_off = (
+        map_chunks(unseen, lambda chunk: _backoff_grams(chunk["text"], model), schema)
+        .join(features.hint("merge"), "key")
+        .select("text", "length", gains)
+        .groupBy("text", "length")
+        .agg(_per_language(F.avg, model))
+        .groupBy("text")
+        .agg(F.max_by("gains", "length"))
+    )
+    return words.where(F.isnotnull("entries")).select("text", gains).union(backed_off)
+
+
+def _per_language(aggregate: Callable[[Column], Column], model: LanguageModel) -> Column:
+    columns = range(len(model.languages))
+    return F.array(*(aggregate(F.col("gains")[column]) for column in columns)).alias("gains")
+
+
+def _backoff_grams(words: pa.Array, model: LanguageModel) -> Columns:
+    """The words' n-grams, down to the first length at which one is in memory, and so is known."""
+    found, unseen = [], np.arange(len(words))
+    for length in range(model.longest_gram, 0, -1):
+        grams, owners = _character_grams(words.take(unseen), length)
+        found.append((unseen[owners], np.full(len(grams), length, np.int32), grams.view(np.int64)))
+        unseen = unseen[~model.mean_gains(grams, owners, len(unseen))[1]]
+    owners, lengths, keys = map(np.concatenate, zip(*found))
+    return {"text": words.take(owners), "length": lengths, "key": keys}
+
+
+def _score_common_words(chunk: pa.RecordBatch, model: LanguageModel) -> Columns:
+    words = split_words(chunk["text"], NOT_ALPHABETIC)
+    vocabulary, owners = _letters(words.vocabulary), words.owners()
+    hashes, real = hash_strings(vocabulary), pc.binary_length(vocabulary).to_numpy() > 0
+    scores, known = model.mean_gains(hashes, np.arange(len(hashes)), len(hashes))
+    totals = [np.bincount(owners, gains[words.codes], len(chunk)) for gains in scores.T]
+    is_other = (real & ~known)[words.codes]
+    others = vocabulary.cast(pa.string()).take(words.codes[is_other])
+    return {
+        "doc_id": chunk["doc_id"],
+        "size": np.bincount(owners[real[words.codes]], minlength=len(chunk)),
+        "gains": np.stack(totals, axis=1).tolist(),
+        "others": lists(others, np.bincount(owners[is_other], minlength=len(chunk))),
+    }
 
 
 def _identify(chunk: pa.RecordBatch, model: LanguageModel) -> Columns:
@@ -124,11 +211,15 @@ def _identify(chunk: pa.RecordBatch, model: LanguageModel) -> Columns:
 
     sizes = per_text(pc.binary_length(vocabulary).to_numpy() > 0)
     totals = np.stack([per_text(gains) for gains in model.score_words(vocabulary).T], axis=1)
+    return _decide(chunk["doc_id"], sizes, totals, model)
+
+
+def _decide(ids: pa.Array, sizes: np.ndarray, totals: np.ndarray, model: LanguageModel) -> Columns:
     # A text's words are not independent, so certainty grows only with the root of their number.
     leads = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(sizes, 1))[:, None]
     best = np.where(sizes > 0, totals.argmax(axis=1), len(model.languages))
     return {
-        "doc_id": chunk["doc_id"],
+        "doc_id": ids,
         "lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best),
         "score": (sizes > 0) / np.exp(leads).sum(axis=1),
     }
