@@ -47,6 +47,15 @@ def test_lost_shuffle_output_changes_no_result(spark, small_dir, query):
     assert_same_tables(disturbed, query(spark, small_dir).toArrow())
 
 
+def test_groups_come_with_each_documents_number_of_links(spark, tmp_path):
+    words = corpus.words(0, 124)
+    texts = [" ".join(words[at : at + 104]) for at in (0, 10, 20, 20)] + ["alone"]
+    corpus.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicate_groups(spark, str(tmp_path))
+    expected = [(0, 0, 1), (1, 0, 3), (2, 0, 2), (3, 0, 2), (4, 4, 0)]
+    assert rows_of(found, "doc_id", "component_id", "n_links") == expected
+
+
 def test_the_command_line_saves_a_result(spark, small_dir, tmp_path):
     main(["source_mix", small_dir, str(tmp_path / "mix")])
     docs = queries.read_table(spark, small_dir, "documents")

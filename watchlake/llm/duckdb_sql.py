@@ -28,9 +28,11 @@ reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
-)
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id
-FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY ALL)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id,
+    coalesce(degree, 0) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 BENCHMARK_CONTAMINATION = f"""

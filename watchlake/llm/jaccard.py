@@ -34,13 +34,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent``. A text shorter than a shingle is one shingle. One without words has none and is a
     group of its own.
     """
-    classes, compared = _compared(texts(docs), shingle_words, percent)
-    links = compared.where("linked").select("doc_id", "pivot").toDF("source", "target")
-    undecided = tiles.possibly_linked(_undecided(compared), percent)
-    links = materialize(links.union(tiles.spanning_links(undecided, percent)))
-    return classes.join(lookup_table(connected_components(links)), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
-    )
+    return _groups(*_compared(texts(docs), shingle_words, percent), percent).drop("node")
 
 
 def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -50,19 +44,18 @@ def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     compare all different sets of a family with each other, which grouping does not.
     """
     classes, compared = _compared(texts(docs), shingle_words, percent)
-    nodes = classes.groupBy("node", "n_shingles").agg(F.count_distinct("doc_id"))
-    nodes = lookup_table(nodes.toDF("doc_id", "size", "copies"))
-    pivots = compared.select("pivot").distinct().select("pivot", "pivot", F.array())
-    members = compared.select("pivot", "doc_id", "delta").union(pivots)
-    members = materialize(members.dropDuplicates(["pivot", "doc_id"]).join(nodes, "doc_id"))
-    others = tiles.linked_copies(tiles.possibly_linked(members, percent), percent)
-    n_links = (F.sum("copies") - 1).alias("n_links")
-    counts = nodes.drop("size").union(others).groupBy(F.col("doc_id").alias("node")).agg(n_links)
-    return classes.join(lookup_table(counts), "node").selectExpr(
+    return classes.join(_link_counts(classes, compared, percent), "node").selectExpr(
         "doc_id", "node AS class_id", "n_links"
     )
 
 
+def groups_with_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """:func:`near_duplicate_groups` with the ``n_links`` of :func:`count_links`, from one join."""
+    classes, compared = _compared(texts(docs), shingle_words, percent)
+    groups = _groups(classes, compared, percent)
+    return groups.join(_link_counts(classes, compared, percent), "node").drop("node")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
@@ -84,6 +77,27 @@ def shingle_sets(chunk: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
 
+def _groups(classes: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    links = compared.where("linked").select("doc_id", "pivot").toDF("source", "target")
+    undecided = tiles.possibly_linked(_undecided(compared), percent)
+    links = materialize(links.union(tiles.spanning_links(undecided, percent)))
+    return classes.join(lookup_table(connected_components(links)), "node", "left").select(
+        "doc_id", "node", "n_shingles", F.coalesce("component", "node").alias("component_id")
+    )
+
+
+def _link_counts(classes: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    nodes = classes.groupBy("node", "n_shingles").agg(F.count_distinct("doc_id"))
+    nodes = lookup_table(nodes.toDF("doc_id", "size", "copies"))
+    pivots = compared.select("pivot").distinct().select("pivot", "pivot", F.array())
+    members = compared.select("pivot", "doc_id", "delta").union(pivots)
+    members = materialize(members.dropDuplicates(["pivot", "doc_id"]).join(nodes, "doc_id"))
+    others = tiles.linked_copies(tiles.possibly_linked(members, percent), percent)
+    n_links = (F.sum("copies") - 1).alias("n_links")
+    counts = nodes.drop("size").union(others).groupBy(F.col("doc_id").alias("node")).agg(n_links)
+    return lookup_table(counts)
+
+
 def _compared(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The classes of equal sets, and their representatives as members around pivots."""
     scheme = PartEnum(percent)

@@ -26,8 +26,8 @@ MIX_MAX_COPIES = 2
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are chained by a similarity of 0.8 on five-word shingles."""
-    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Group documents by links, a similarity of 0.8 on five-word shingles, and count those."""
+    return jaccard.groups_with_links(read_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
