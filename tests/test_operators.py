@@ -1,17 +1,19 @@
 """The general operators against brute force."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
-from watchlake.operators import copies, graph
+from watchlake.operators import copies, graph, overlap
 from watchlake.operators.alternating import alternate
 from watchlake.operators.neighbours import nearest_neighbours
 from watchlake.operators.overlap import Match, linked_sets, similar_sets
@@ -113,6 +115,20 @@ def test_similar_sets_are_exact_however_the_product_is_cut(
     assert rows_of(similar_sets(table, match, entries_per_chunk)) == expected
 
 
+def test_a_task_adds_up_many_chunks_in_few_bytes_per_cell():
+    sets = [{"number": number, "size": 9, "bits": 0} for number in range(1000)]
+    listed = pa.list_(pa.struct([(name, pa.int64()) for name in sets[0]]))
+    chunks = [pa.record_batch({"sets": pa.array([sets], listed)})] * 5
+    tracemalloc.start()
+    try:
+        sums = [cells["shared"].sum() for _, cells in overlap._stripes(chunks, 0, 1)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums == [5 * len(sets)] * len(sets)
+    assert peak < 12 * len(sets) ** 2
+
+
 def test_sets_that_only_five_wide_members_connect_are_matched_exactly(spark):
     draw = random.Random(6)
     sets = [

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
 from watchlake.operators.ranking import numbered, top_per_group
-from watchlake.operators.tasks import ship_by_value
+from watchlake.operators.tasks import limit_batches, ship_by_value
 
 ship_by_value(__name__)
 
@@ -35,13 +35,17 @@ _CELL = np.dtype(
     [("number", "i4"), ("size", "i8"), ("bits", "u1"), ("shared", "i8"), ("alike", "i4")]
 )
 _MAX_ASIDE = 8 * _CELL["bits"].itemsize
+# A tally is a stripe in a third of the bytes: each set's number, above this many bits of its count.
+_COUNT_BITS = 32
+_COUNT = (1 << _COUNT_BITS) - 1
 _STRIPES = "number long, cells binary"
 _MATCHES = "number long, position int, other int, shared long, similarity double"
 _LINKS = "number long, other long, links long"
 
 # These bound a task's time and memory. They never change the result.
 _CELLS_PER_TILE = 500_000_000
-_CELLS_IN_MEMORY = 30_000_000
+_CELLS_IN_MEMORY = 4_000_000
+_ENTRIES_PER_CHUNK = 250_000
 _CHUNKS_PER_SHARD = 32
 _MAX_SPARE_BLOCKS = 8
 _BYTES_PER_BATCH = 2**23
@@ -66,17 +70,26 @@ class _Tiling:
     shards: int
     blocks: int
     entries_per_chunk: int
+    is_one_chunk: bool
 
     @classmethod
-    def choose(cls, entries: int, widest: int, cores: int, entries_per_chunk: int) -> "_Tiling":
-        """Use all cores, but few shards, which each send stripes, and blocks, which copy input."""
+    def choose(
+        cls, entries: int, sets: int, widest: int, cores: int, entries_per_chunk: int
+    ) -> "_Tiling":
+        """Use all cores, but few shards, which each send stripes, and blocks, which copy input.
+
+        Blocks come first while they help a task to add up its stripes in memory.
+        """
         chunks = max(math.ceil(entries / entries_per_chunk), 1)
-        shards = max(min(chunks, cores), math.ceil(chunks / _CHUNKS_PER_SHARD))
-        spare = min(cores // shards, _MAX_SPARE_BLOCKS)
-        return cls(shards, max(spare, math.ceil(widest**2 / _CELLS_PER_TILE)), entries_per_chunk)
+        wanted = max(cores // chunks, math.ceil(sets**2 / _CELLS_IN_MEMORY))
+        blocks = max(min(wanted, _MAX_SPARE_BLOCKS), math.ceil(widest**2 / _CELLS_PER_TILE))
+        shards = max(min(chunks, math.ceil(cores / blocks)), math.ceil(chunks / _CHUNKS_PER_SHARD))
+        return cls(shards, blocks, entries_per_chunk, entries < entries_per_chunk)
 
 
-def similar_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_000_000) -> DataFrame:
+def similar_sets(
+    entries: DataFrame, match: Match, entries_per_chunk: int = _ENTRIES_PER_CHUNK
+) -> DataFrame:
     """Each set's matches, from ``entries`` that list every text ``member`` of a ``set_id`` once.
 
     The result has ``set_id``, ``set_size``, ``position``, ``other_id``, ``shared`` and
@@ -100,7 +113,9 @@ def similar_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_00
     )
 
 
-def linked_sets(entries: DataFrame, match: Match, entries_per_chunk: int = 4_000_000) -> DataFrame:
+def linked_sets(
+    entries: DataFrame, match: Match, entries_per_chunk: int = _ENTRIES_PER_CHUNK
+) -> DataFrame:
     """Enough of the matches, ``set_id`` to ``other_id``, to connect the sets as all of them do.
 
     Each set is also paired with itself, and that row has its number of matches in ``links``.
@@ -137,7 +152,8 @@ def _arranged(
         lone.select(F.col("number").cast("string"), F.array(cell))
     )
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return sets, members, _Tiling.choose(entries.count(), widest, cores, entries_per_chunk)
+    counts = sets.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
+    return sets, members, _Tiling.choose(*counts, widest, cores, entries_per_chunk)
 
 
 def _cells(heads: DataFrame) -> np.ndarray:
@@ -147,18 +163,19 @@ def _cells(heads: DataFrame) -> np.ndarray:
 
 
 def _multiplied(members: DataFrame, tiling: _Tiling, finish: _Finish, schema: str) -> DataFrame:
-    """Multiply each tile; with several shards, bring each set's stripes together and add them."""
+    """Multiply each tile; with several chunks, bring each set's stripes together and add them."""
     shards, blocks = tiling.shards, tiling.blocks
+    limit_batches(members.sparkSession)
 
     def multiply(
         tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         block = tile[0].as_py() % blocks
         chunks = _gathered(batches, lambda x: len(x["sets"].flatten()), tiling.entries_per_chunk)
-        stripes = (stripe for chunk in chunks for stripe in _stripes(chunk, block, blocks))
-        if shards == 1:
+        stripes = _stripes(chunks, block, blocks)
+        if tiling.is_one_chunk:
             return _batched(finish(stripes))
-        return _batched(_encoded(*stripe) for stripe in _combined(stripes))
+        return _batched(_encoded(*stripe) for stripe in stripes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes = (
@@ -172,35 +189,57 @@ def _multiplied(members: DataFrame, tiling: _Tiling, finish: _Finish, schema: st
     touched = F.transform("sets", lambda one: (first_tile + one.number % blocks).cast("int"))
     tile = F.explode(F.array_distinct(touched)).alias("tile")
     tiles = members.select("sets", tile).repartitionById(shards * blocks, "tile").groupBy("tile")
-    if shards == 1:
+    if tiling.is_one_chunk:
         return tiles.applyInArrow(multiply, schema)
     by_set = tiles.applyInArrow(multiply, _STRIPES).repartition("number")
     return by_set.sortWithinPartitions("number").mapInArrow(add_up, schema)
 
 
-def _stripes(chunk: pa.RecordBatch, block: int, blocks: int) -> Iterator[_Stripe]:
-    """The stripe that some members give to each set of the block."""
-    lists = chunk["sets"]
-    width = lists.value_lengths().to_numpy()
-    start = np.cumsum(width) - width
+def _stripes(chunks: Iterable[pa.RecordBatch], block: int, blocks: int) -> Iterator[_Stripe]:
+    """The stripes of the block's sets, added up over the chunks as far as memory allows."""
+    sets, totals, held = np.zeros(0, _CELL), {}, 0
+    for chunk in chunks:
+        listed, places = _listed_sets(chunk["sets"])
+        sets, widths = _added(sets, listed), chunk["sets"].value_lengths().to_numpy()
+        for number, tally in _tallies(listed["number"], places, widths, block, blocks):
+            if number in totals:
+                held -= len(totals[number])
+                tally = _added_tallies(totals[number], tally)
+            totals[number] = tally
+            held += len(tally)
+            if held > _CELLS_IN_MEMORY:
+                yield from _spelled_out(totals, sets)
+                sets, totals, held = listed, {}, 0
+    yield from _spelled_out(totals, sets)
+
+
+def _listed_sets(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """A cell for each set in the members' lists, and each entry's place among those cells."""
     columns = [field.to_numpy() for field in lists.flatten().flatten()]
-    numbers, first, sets_by_member = np.unique(columns[0], return_index=True, return_inverse=True)
+    numbers, first, places = np.unique(columns[0], return_index=True, return_inverse=True)
     sets = np.zeros(len(numbers), _CELL)
     for name, column in zip(_CELL.names, columns):
         sets[name] = column[first]
-
-    members = np.repeat(np.arange(len(width)), width)[np.argsort(sets_by_member)]
-    members_by_set = np.split(members, np.cumsum(np.bincount(sets_by_member))[:-1])
-    for own in np.flatnonzero(numbers % blocks == block):
-        lengths = width[members_by_set[own]]
-        shifts = start[members_by_set[own]] - (np.cumsum(lengths) - lengths)
-        met, shared = _tally(sets_by_member[np.repeat(shifts, lengths) + np.arange(lengths.sum())])
-        cells = sets.take(met)
-        cells["shared"] = shared
-        yield int(numbers[own]), cells
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sets, places
+
+
+def _tallies(
+    numbers: np.ndarray, places: np.ndarray, widths: np.ndarray, block: int, blocks: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The tally that some members give to each set of the block."""
+    start, labels = np.cumsum(widths) - widths, numbers.astype(np.int64) << _COUNT_BITS
+    in_block = np.flatnonzero((numbers % blocks == block)[places])
+    in_block = in_block[np.argsort(places[in_block])]
+    owns, firsts = np.unique(places[in_block], return_index=True)
+    by_set = np.split(np.repeat(np.arange(len(widths)), widths)[in_block], firsts[1:])
+    for own, members in zip(owns, by_set):
+        lengths = widths[members]
+        shifts = start[members] - (np.cumsum(lengths) - lengths)
+        met, shared = _counted(places[np.repeat(shifts, lengths) + np.arange(lengths.sum())])
+        yield int(numbers[own]), labels[met] | shared
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values and their counts, in a time that does not depend on their range."""
     if values.max() > 8 * len(values):
         return np.unique(values, return_counts=True)
@@ -217,19 +256,19 @@ def _added(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return cells
 
 
-def _combined(stripes: Iterable[_Stripe]) -> Iterator[_Stripe]:
-    """Add up each set's stripes before they are shuffled, as far as memory allows."""
-    totals, held = {}, 0
-    for number, cells in stripes:
-        if number in totals:
-            held -= len(totals[number])
-            cells = _added(totals[number], cells)
-        totals[number] = cells
-        held += len(cells)
-        if held > _CELLS_IN_MEMORY:
-            yield from totals.items()
-            totals, held = {}, 0
-    yield from totals.items()
+def _added_tallies(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    both = np.sort(np.concatenate([left, right]), kind="stable")
+    twice = np.flatnonzero(np.diff(both >> _COUNT_BITS) == 0)
+    both[twice] += both[twice + 1] & _COUNT
+    return np.delete(both, twice + 1)
+
+
+def _spelled_out(tallies: dict[int, np.ndarray], sets: np.ndarray) -> Iterator[_Stripe]:
+    numbers = sets["number"].astype(np.int64)
+    for number, tally in tallies.items():
+        cells = sets.take(np.searchsorted(numbers, tally >> _COUNT_BITS))
+        cells["shared"] = tally & _COUNT
+        yield number, cells
 
 
 def _compared(own: np.void, cells: np.ndarray, match: Match) -> tuple[np.ndarray, ...]:

@@ -3,7 +3,10 @@
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -13,6 +16,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the Arrow batches that Python is handed small, unless the session sets their size."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+
 def ship_by_value(module: str) -> None:
     """Send a module's functions along with each task, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
