@@ -129,6 +129,14 @@ def test_a_task_adds_up_many_chunks_in_few_bytes_per_cell():
     assert peak < 12 * len(sets) ** 2
 
 
+@pytest.mark.parametrize("cores", [1, 12])
+@pytest.mark.parametrize("entries", [10**6, 10**8, 10**10])
+def test_more_members_make_more_tiles_and_no_larger_ones(entries, cores):
+    tiling = overlap._Tiling.choose(entries, 5000, 300, cores, overlap._ENTRIES_PER_CHUNK)
+    assert 5000**2 / tiling.blocks <= 4_000_000 and entries / tiling.shards <= 8_000_000
+    assert not tiling.is_one_chunk
+
+
 def test_sets_that_only_five_wide_members_connect_are_matched_exactly(spark):
     draw = random.Random(6)
     sets = [

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from watchlake.operators.tasks import limit_batches
 from watchlake.sources.scratch import materialize_measuring
 
 Columns = Mapping[str, Any]
 
 _CHUNK_BYTES = 2 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_IDS = 1_000_000
 
 
@@ -58,8 +58,7 @@ def map_chunks(
     bounds a task's memory, which is many times the chunk's size once the words are arrays.
     Unless the session sets a size for Arrow batches, they are limited to a few chunks as well.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(2 * _CHUNK_BYTES)))
+    limit_batches(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
