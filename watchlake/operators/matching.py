@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.sources.scratch import materialize
+
+# A sieve has at most this many words of 64 bits. It passes few other rows up to ten million keys.
+_SIEVE_WORDS = 1 << 19
+
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
@@ -25,6 +30,35 @@ def keys_found(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(rows.select(keys.columns).distinct(), keys)
 
 
+def fingerprint(key: Sequence[str]) -> Column:
+    """A 64-bit hash of the key's columns. It depends on their types, and two keys may share one."""
+    return F.xxhash64(*key).alias("fingerprint")
+
+
+def sifted(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Add ``may_match``, true for all rows with a ``wanted`` key and a few more, moving no row.
+
+    ``wanted`` has the key's columns or their :func:`fingerprint`. It is broadcast as a Bloom filter
+    of bounded size, so that only the flagged rows need to be shuffled for an exact join.
+    """
+
+    def word(hashed: Column) -> Column:
+        return hashed.bitwiseAND(_SIEVE_WORDS - 1)
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52))
+        one, two, three = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return one.bitwiseOR(two).bitwiseOR(three)
+
+    own, other = F.xxhash64(*key), F.col("fingerprint")
+    if wanted.columns != ["fingerprint"]:
+        other = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
+    sieve = wanted.groupBy(word(other).alias("_word")).agg(F.bit_or(bits(other)).alias("_bits"))
+    placed = rows.join(F.broadcast(materialize(sieve)), word(own) == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    return placed.withColumn("may_match", passes).drop("_word", "_bits")
+
+
 def join_on_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same names, keeping the left side's copy of them.
 

@@ -6,15 +6,15 @@ step looks for what is left to erase, and so a stopped erasure is simply started
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions import json_lines
+from watchlake.functions.columns import known
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import join_on_equal
+from watchlake.operators.matching import join_on_equal, sifted
 from watchlake.plans import gold
 from watchlake.sources import files, landing
 from watchlake.sources.lake import Lake
@@ -27,9 +27,6 @@ _STAGING = "_erasing-"
 # The endings by which Spark's reader recognises compressed files, with their codecs.
 _CODECS = {"bz2": "bzip2", "deflate": "deflate", "gz": "gzip", "lz4": "lz4", "snappy": "snappy"}
 
-# Adds the flag ``erased`` to some rows.
-_Marking = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Erasure:
@@ -52,18 +49,14 @@ def erase_users(lake: Lake, landing_dir: str, requests: DataFrame) -> Erasure:
     with workspace(lake.spark):
         users = requests.where(F.col("user_id") != "").select("user_id").distinct()
         users = lookup_table(users.withColumn("erased", F.lit(True)))
-
-        def mark(rows: DataFrame) -> DataFrame:
-            return _marked(rows, users)
-
         removed = {
-            "landing": _from_landing(lake, landing_dir, mark),
-            "bronze": _from_loads(lake.bronze, mark),
-            "quarantine": _from_loads(lake.quarantine, mark)
-            + _from_table(lake.rejected_lines, mark)
-            + _from_table(lake.undated, mark),
-            "silver": _from_dates(lake.silver_by_date, mark)
-            + _from_loads(lake.silver_by_batch, mark),
+            "landing": _from_landing(lake, landing_dir, users),
+            "bronze": _from_loads(lake.bronze, users),
+            "quarantine": _from_loads(lake.quarantine, users)
+            + _from_table(lake.rejected_lines, users)
+            + _from_table(lake.undated, users),
+            "silver": _from_dates(lake.silver_by_date, users)
+            + _from_loads(lake.silver_by_batch, users),
         }
     gold.refresh(lake)
     erasure = Erasure(removed, _leftovers(lake, landing_dir))
@@ -106,39 +99,50 @@ def _hits(marked: DataFrame, place: str) -> dict[str | None, int]:
     return dict(marked.where("erased").groupBy(F.col(place).cast("string")).count().collect())
 
 
-def _from_table(table: Table, mark: _Marking) -> int:
+def _kept(table: Table, rows: DataFrame, users: DataFrame) -> DataFrame:
+    """What stays of the table's ``rows``, arranged. Only those that may have to go are shuffled."""
+    if not table.partition_by:
+        return _marked(rows, users).where("NOT erased")
+    rows, may_go = sifted(rows, ["user_id"], users), F.col("may_match")
+    if "corrupt_record" in rows.columns:
+        may_go |= known("corrupt_record")
+    spared = _marked(rows.where(may_go), users).where("NOT erased")
+    return table.arrange(rows.where(~may_go), spared)
+
+
+def _from_table(table: Table, users: DataFrame) -> int:
     table.finish_rewrites()
     if not table.exists():
         return 0
-    rows = mark(table.read())
+    rows = _marked(table.read(), users)
     if removed := rows.where("erased").count():
         table.rewrite_whole(rows.where("NOT erased"))
     return removed
 
 
-def _from_loads(table: LoadTable, mark: _Marking) -> int:
+def _from_loads(table: LoadTable, users: DataFrame) -> int:
     for load in table.rewritten():
         load.finish_rewrites()
     if not table.loads():
         return 0
-    rows = mark(table.read())
-    hits = _hits(rows, LOAD)
-    for load in map(int, hits):
-        table.load(load).rewrite_whole(rows.where((F.col(LOAD) == load) & ~F.col("erased")))
+    hits = _hits(_marked(table.read(), users), LOAD)
+    for load in map(table.load, map(int, hits)):
+        load.rewrite_whole(_kept(load, load.read(), users), arranged=True)
     return sum(hits.values())
 
 
-def _from_dates(table: Table, mark: _Marking) -> int:
+def _from_dates(table: Table, users: DataFrame) -> int:
     table.finish_rewrites()
     if not table.has_partitions():
         return 0
-    if hits := _hits(mark(table.read()), "event_date"):
-        table.rewrite(mark(table.read(hits)).where("NOT erased"), [(day,) for day in hits])
+    if hits := _hits(_marked(table.read(), users), "event_date"):
+        kept = _kept(table, table.read(hits), users)
+        table.rewrite(kept, [(day,) for day in hits], arranged=True)
     return sum(hits.values())
 
 
-def _from_landing(lake: Lake, landing_dir: str, mark: _Marking) -> int:
-    lines = mark(landing.read_files(lake.spark, landing_dir))
+def _from_landing(lake: Lake, landing_dir: str, users: DataFrame) -> int:
+    lines = _marked(landing.read_files(lake.spark, landing_dir), users)
     hits, by_codec = _hits(lines, "path"), defaultdict(list)
     for path in hits:
         by_codec[_CODECS.get(path.rpartition(".")[2], "none")].append(path)

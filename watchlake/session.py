@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# A task that may keep several files open need not sort, and spill, its rows by partition.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = "32"
+
 # Huge pages exist only on Linux; the first option lets other systems pass over them.
 _THROUGHPUT_JVM = (
     "-XX:+IgnoreUnrecognizedVMOptions",
@@ -23,6 +27,7 @@ def build_session(
         # Recording the Python call site of every column makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
+        OPEN_FILES_SETTING: OPEN_FILES,
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()

@@ -12,7 +12,7 @@ from watchlake.schemas import BRONZE, DATE, GOLD, INT, REJECTED_LINES, SILVER, T
 from watchlake.sources import files
 from watchlake.sources.marks import Marks
 from watchlake.sources.scratch import new_folder
-from watchlake.sources.tables import LOAD, LoadTable, Table
+from watchlake.sources.tables import LOAD, LoadTable, Table, gathered
 
 SILVER_JOB = "silver_events"
 USER_BUCKET = "user_bucket"
@@ -129,12 +129,15 @@ class Lake:
 
     def adopt_bronze(self, rows: DataFrame) -> int:
         """Start the lake's bronze table from existing rows."""
-        return self.bronze.append_once(with_corrupt_record(rows), _ADOPTED_LOAD)
+        rows = gathered(with_corrupt_record(rows), self.bronze.partition_by)
+        return self.bronze.append_once(rows, _ADOPTED_LOAD, arranged=True)
 
     def adopt_silver(self, events: DataFrame, *, by_date: bool) -> int:
         """Start the lake's silver table from existing events."""
         if self.silver_by_date.has_partitions() or self.silver_by_batch.loads():
             raise ValueError(f"{self.root} already has silver events.")
         if by_date:
-            return self.silver_by_date.append(events.select("*", event_date()))
-        return self.silver_by_batch.append_once(events, _ADOPTED_LOAD)
+            events = gathered(events.select("*", event_date()), self.silver_by_date.partition_by)
+            return self.silver_by_date.append(events, arranged=True)
+        events = gathered(events, self.silver_by_batch.partition_by)
+        return self.silver_by_batch.append_once(events, _ADOPTED_LOAD, arranged=True)

@@ -5,18 +5,22 @@ Every table has one writing job at a time.
 
 import json
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from watchlake.schemas import INT, TEXT, declare
+from watchlake.session import OPEN_FILES, OPEN_FILES_SETTING
 from watchlake.sources import files
 from watchlake.sources.catalog import quoted
+from watchlake.sources.scratch import materialize_measuring
 
 LOAD = "load_id"
 TRIGGER_BYTES = "spark.watchlake.maxBytesPerTrigger"
@@ -36,6 +40,9 @@ _DAMAGED = "_DAMAGED"
 _WRITER = "_WRITER-"
 _DEFAULT_TRIGGER_BYTES = 256 << 30
 _PARTS_PER_CORE = 4
+# Rows that lie together make a file if they are many, or at least a good share of their partition.
+_MANY_ROWS, _LEAST_ROWS, _GOOD_SHARE = 50_000, 10_000, 1 / 16
+_ROWS_PER_READ = 4_000_000
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -76,6 +83,43 @@ def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", parts, *columns)
 
 
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`rebalanced`, but rows that lie together in a Parquet file are not shuffled.
+
+    How they lie is measured, so ``rows`` are read several times and must be the same each time.
+    """
+    if not rows.inputFiles():
+        return rebalanced(rows, column)
+    try:
+        source = rows.metadataColumn("_metadata")
+        stretch = F.floor(source.row_index / _ROWS_PER_READ)
+        placed = rows.withColumn("_piece", F.xxhash64(source.file_path, stretch, column))
+    except AnalysisException:
+        return rebalanced(rows, column)
+    size = F.col("count")
+    share = size / F.sum(size).over(Window.partitionBy(column))
+    is_large = (size >= _MANY_ROWS) | (size >= _LEAST_ROWS) & (share >= _GOOD_SHARE)
+    pieces = placed.groupBy("_piece", column).count().withColumn("is_large", is_large)
+    large, seen = materialize_measuring(pieces.where("is_large").select("_piece"), n=F.count("*"))
+    if not seen["n"]:
+        return rebalanced(rows, column)
+    staying, stray = (placed.join(F.broadcast(large), "_piece", how) for how in ("semi", "anti"))
+    return staying.drop("_piece").unionByName(rebalanced(stray.drop("_piece"), column))
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task write several partitions side by side, unless the session decides that itself."""
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 @dataclass(frozen=True)
 class _Folder:
     spark: SparkSession
@@ -138,7 +182,8 @@ class _Folder:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         # Under a shared attempt number, the commit would also publish what a killed job left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, partitionBy=self._levels)
+        with _without_sorting(rows.sparkSession) if self._levels else nullcontext():
+            writer.parquet(self.path, partitionBy=self._levels)
         seen = written.get
         partitions = json.loads(seen.get("filled", "[]"))
         return seen["rows"], {tuple(map(values.get, self._levels)) for values in partitions}
@@ -177,21 +222,26 @@ class Table(_Folder):
         """Whether any partition has been written."""
         return bool(self.partitions())
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows."""
-        return self._write(rows, "append")[0]
+    def arrange(self, staying: DataFrame, moving: DataFrame) -> DataFrame:
+        """Rows to write as ``arranged``: some as read from this table, and others to shuffle."""
+        names = list(map(quoted, self.schema.names))
+        return staying.select(names).union(rebalanced(moving.select(names), *self._levels))
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> int:
+        """Add rows. Those that are ``arranged`` in tasks already are not shuffled again."""
+        return self._write(rows, "append", arranged=arranged)[0]
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add what the table lacks to hold each row as often as ``rows`` do."""
         rows = rows.select(*map(quoted, self.schema.names))
         return self.append(rows.exceptAll(self.read()) if self.exists() else rows)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace all earlier rows, partitions and columns."""
         # An interrupted rewrite that was finished later would bring older rows back.
         for staged in self._interrupted():
             self._publish(staged)
-        return self._write(rows, "overwrite")[0]
+        return self._write(rows, "overwrite", arranged=arranged)[0]
 
     def replace_partitions(self, rows: DataFrame) -> set[Partition]:
         """Replace the partitions that ``rows`` fall into, and return them."""
@@ -220,13 +270,14 @@ class Table(_Folder):
             Table(self.spark, self._folder_of(partition), inner).replace(self._nothing(inner))
         return count
 
-    def rewrite_whole(self, rows: DataFrame) -> int:
+    def rewrite_whole(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace the table, whatever its layout, by rows that were derived from it.
 
         They are first stored beside the table, from where :meth:`finish_rewrites` can publish them.
+        They have the table's layout there, so that publishing takes no shuffle.
         """
         with files.staging_folder(self.spark, f"{self._rewrites}/rows-") as staged:
-            rows.select(*map(quoted, self.schema.names)).write.parquet(staged, mode="append")
+            replace(self, path=staged).append(rows, arranged=arranged)
             return self._publish(staged)
 
     def finish_rewrites(self) -> None:
@@ -258,10 +309,8 @@ class Table(_Folder):
         return [one for one in written if not files.exists(self.spark, f"{one}/{_PUBLISHED}")]
 
     def _publish(self, staged: str) -> int:
-        if _SPARK_STAGING in staged:
-            count, _ = self._write(replace(self, path=staged).read(), "overwrite", "dynamic")
-        else:
-            count, _ = self._write(self.spark.read.schema(self.schema).parquet(staged), "overwrite")
+        scope = "dynamic" if _SPARK_STAGING in staged else "static"
+        count, _ = self._write(replace(self, path=staged).read(), "overwrite", scope, arranged=True)
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
         return count
 
@@ -290,11 +339,13 @@ class LoadTable(_Folder):
         path = f"{self.path}/{LOAD}={load}"
         return Table(self.spark, path, self.schema, self.partition_by, self.cluster_by)
 
-    def append_once(self, rows: DataFrame, load: int) -> int:
+    def append_once(self, rows: DataFrame, load: int, *, arranged: bool = False) -> int:
         """Store a load unless an earlier attempt has finished it, and return its size."""
         self.claim()
         table = self.load(load)
-        return table.read().count() if self.has_load(load) else table.replace(rows)
+        if self.has_load(load):
+            return table.read().count()
+        return table.replace(rows, arranged=arranged)
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all finished ones, with their ``load_id``.
