@@ -9,7 +9,7 @@ from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
 from watchlake.operators import matching
-from watchlake.plans import erasure
+from watchlake.plans import daily_run, erasure
 from watchlake.session import OPEN_FILES, OPEN_FILES_SETTING
 from watchlake.sources import tables
 from watchlake.sources.scratch import materialize
@@ -76,3 +76,12 @@ def test_an_erasure_does_not_move_other_users(spark, lake, landing_dir, events,
     assert done.removed == {"landing": 0, "bronze": 1, "quarantine": 0, "silver": 1}
     assert lake.bronze.read().count() == lake.silver().count() == USERS + 1
     assert sum(moved) < FEW
+
+
+def test_a_daily_run_moves_only_the_delivered_events(lake, landing_dir, events, moved):
+    lake.adopt_silver(events, by_date=True)
+    rows.land(landing_dir / "a.json", {"watch_seconds": 99}, {"user_id": "new", "watch_seconds": 5})
+    assert daily_run.run_all(lake, str(landing_dir)).gold.rows == USERS + 3
+    changed = lake.gold.read().where("total_watch_seconds != 10")
+    assert rows_of(changed, "user_id", "total_watch_seconds") == [("U1", 99), ("new", 5)]
+    assert sum(moved) < FEW

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import keys_found, matching, without
+from watchlake.operators.matching import keys_found, matching, sifted, without
 from watchlake.sources.scratch import cached, workspace
 from watchlake.sources.tables import Table, values_of, within
 
+# Files under this size are merged as their partition is rewritten, so that they do not pile up.
+_TINY_FILE_BYTES = 128 << 10
+
 
 def merge(
     table: Table,
@@ -23,6 +26,7 @@ def merge(
     partition value, so that all rivals of a row lie in one partition. They are sought by their keys
     alone. Where there are any, ``resolve`` reduces them to one row per key, and that partition is
     rewritten. All other rows are appended. No other partition is listed, and no row written twice.
+    Stored rows that plainly have no rival are copied without a shuffle.
     """
     table.finish_rewrites()
     partition = table.partition_by
@@ -32,12 +36,25 @@ def merge(
 
     with workspace(table.spark), cached(delivered):
         sizes = dict(delivered.groupBy(F.col(partition).cast("string")).count().collect())
-        rivalled = lookup_table(keys_found(table.read(sizes), delivered.select(*key, partition)))
-        contested = values_of(rivalled, partition)
+        shared, contested = {*sizes} & {*table.partitions()}, []
+        if shared:
+            sought = delivered.where(within(partition, shared)).select(*key, partition)
+            likely = sifted(table.read(shared), key, sought).where("may_match")
+            rivalled = lookup_table(keys_found(likely, sought))
+            contested = values_of(rivalled, partition)
         if contested:
-            both = table.read(contested).unionByName(delivered.where(within(partition, contested)))
             keys = rivalled.select(*key)
-            table.rewrite(without(both, keys).unionByName(resolve(matching(both, keys))))
+            staying, moving = _parted(table.read(contested), keys)
+            both = moving.unionByName(delivered.where(within(partition, contested)))
+            settled = without(both, keys).unionByName(resolve(matching(both, keys)))
+            table.rewrite(table.arrange(staying, settled), arranged=True)
         if len(contested) < len(sizes):
             table.append(delivered.where(~within(partition, contested)))
     return sum(sizes.values())
+
+
+def _parted(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that can stay in their tasks, and those that may have a key or are in tiny files."""
+    rows = stored.withColumn("_is_tiny", F.col("_metadata.file_size") < _TINY_FILE_BYTES)
+    rows, moves = sifted(rows, keys.columns, keys), F.col("may_match") | F.col("_is_tiny")
+    return rows.where(~moves).select(stored.columns), rows.where(moves).select(stored.columns)
