@@ -9,7 +9,7 @@ from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
 from watchlake.operators import matching
-from watchlake.plans import daily_run, erasure
+from watchlake.plans import daily_run, erasure, repairs
 from watchlake.session import OPEN_FILES, OPEN_FILES_SETTING
 from watchlake.sources import tables
 from watchlake.sources.scratch import materialize
@@ -85,3 +85,12 @@ def test_a_daily_run_moves_only_the_delivered_events(lake, landing_dir, events,
     changed = lake.gold.read().where("total_watch_seconds != 10")
     assert rows_of(changed, "user_id", "total_watch_seconds") == [("U1", 99), ("new", 5)]
     assert sum(moved) < FEW
+
+
+def test_removing_repeats_moves_only_the_repeated_events(spark, lake, events, moved):
+    lake.adopt_silver(events, by_date=True)
+    again = rows.silver(spark, {"watch_seconds": 99})
+    lake.silver_by_date.append(again.withColumn("event_date", F.to_date("event_ts")))
+    assert repairs.remove_repeats(lake) == repairs.RepeatsRemoved(USERS + 1, 1, 1)
+    assert rows_of(lake.silver().where("user_id = 'U1'"), "watch_seconds") == [(99,)]
+    assert sum(moved) < FEW

@@ -12,11 +12,11 @@ from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import keys_found, matching, without
+from watchlake.operators.matching import fingerprint, keys_found, matching, sifted, without
 from watchlake.plans import gold
 from watchlake.schemas import EVENT_KEY, SILVER
 from watchlake.sources.lake import SILVER_JOB, Lake
-from watchlake.sources.scratch import materialize
+from watchlake.sources.scratch import materialize, workspace
 from watchlake.sources.tables import values_of, within
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,13 @@ def remove_repeats(lake: Lake) -> RepeatsRemoved:
     total, dated = stored.agg(F.count("*"), F.count("event_ts")).first()
     # An earlier attempt may have set these rows aside before it stopped.
     lake.undated.append_missing(stored.where(~known("event_ts")))
-    kept = lake.silver_by_date.rewrite_whole(copies.one_copy(stored.where(known("event_ts"))))
+    with workspace(lake.spark):
+        table = lake.silver_by_date
+        single, chosen = _single_and_chosen(stored.where(known("event_ts")))
+        if table.has_partitions():
+            kept = table.rewrite_whole(table.arrange(single, chosen), arranged=True)
+        else:
+            kept = table.rewrite_whole(single.unionByName(chosen))
     result = RepeatsRemoved(kept, dated - kept, total - dated)
     log.info("%s", result)
     return result
@@ -99,6 +105,13 @@ def roll_back(lake: Lake, runs: DataFrame) -> DataFrame:
     return losses
 
 
+def _single_and_chosen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that plainly have no copy, unshuffled, and the newest copy of each other one."""
+    repeated = events.groupBy(fingerprint(EVENT_KEY)).count().where(F.col("count") > 1)
+    events = sifted(events, EVENT_KEY, repeated.drop("count"))
+    return events.where("NOT may_match"), copies.one_copy(events.where("may_match"))
+
+
 def _displaced(lake: Lake, events: DataFrame) -> DataFrame:
     """The newest sound copy in bronze of each event whose stored copies are all ``removed``."""
     removed = lookup_table(events.where("removed").select(*EVENT_KEY).distinct())
