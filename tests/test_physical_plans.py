@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
+from tests.rows import march, silver
 from watchlake.features.daily import user_features
 from watchlake.features.titles import audiences
 from watchlake.operators import copies
@@ -12,6 +14,7 @@ from watchlake.operators.lookups import is_small, lookup_table
 from watchlake.sources import inputs
 from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import rebalanced, within
+from watchlake.streaming.viewers import StartOutcomes
 
 # Scaled down, so that a hundred thousand rows behave like a large table.
 SMALL_TASKS = {
@@ -91,3 +94,15 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(skewed, configur
     configure(SMALL_TASKS | {"autoBroadcastJoinThreshold": "100k"})
     plan = plan_of(skewed.join(lookup_table(skewed.groupBy("key").count()), "key"))
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
+
+
+def test_starts_meet_their_ends_in_one_sort_without_a_hash_table(spark, tmp_path, plan_of):
+    job = StartOutcomes(spark, str(tmp_path))
+    events = [{"event_type": kind} for kind in ("play_start", "abandon", "play_start")]
+    events.append({"event_type": "play_complete", "event_ts": march(1, 14)})
+    moments = job._match(job.prepare(silver(spark, *events)))
+    assert "Aggregate" not in plan_of(moments)
+    assert rows_of(moments, "event_ts", "started", "completed_at", "abandoned_at") == [
+        (march(1, 10), True, march(1, 14), march(1, 10)),
+        (march(1, 14), False, march(1, 14), None),
+    ]

@@ -173,17 +173,21 @@ class StartOutcomes(StreamJob):
         return rows.groupBy("event_ts", *VIEWING).agg(started, *named(earliest))
 
     def _match(self, moments: DataFrame) -> DataFrame:
-        """Search in blocks of time; an end early in a block is also lent to the block before."""
+        """Search in blocks of time; an end early in a block is also lent to the block before.
+
+        A moment may come twice, stored and new. Its last row in the search knows all about it.
+        """
         time, horizon = F.col("event_ts"), span(self.HORIZON)
         earliest_use = F.when(F.least(*self.ENDS).isNull(), time).otherwise(time - horizon)
         first_block, own_block = (time_block(t, 2 * self.HORIZON) for t in (earliest_use, time))
-        backwards = Window.partitionBy("searched", *VIEWING).orderBy(time.desc())
-        following = {name: F.min(name).over(backwards) for name in self.ENDS}
+        backwards = Window.partitionBy("searched", *VIEWING).orderBy(time.desc(), "started")
+        so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        following = {name: F.min(name).over(so_far) for name in self.ENDS}
+        is_last = ~F.lead(time).over(backwards).eqNullSafe(time)
         in_time = {name: F.when(F.col(name) <= time + horizon, F.col(name)) for name in self.ENDS}
         return (
-            self._per_moment(moments)
-            .withColumn("searched", F.explode(F.sequence(first_block, own_block)))
-            .withColumns(following)
-            .where(F.col("searched") == own_block)
+            moments.withColumn("searched", F.explode(F.sequence(first_block, own_block)))
+            .withColumns(following | {"is_last": is_last})
+            .where(F.col("is_last") & (F.col("searched") == own_block))
             .withColumns(in_time)
         )
