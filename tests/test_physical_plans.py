@@ -11,6 +11,7 @@ from watchlake.features.daily import user_features
 from watchlake.features.titles import audiences
 from watchlake.operators import copies
 from watchlake.operators.lookups import is_small, lookup_table
+from watchlake.reports.audience import engagement_totals
 from watchlake.sources import inputs
 from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import rebalanced, within
@@ -106,3 +107,15 @@ def test_starts_meet_their_ends_in_one_sort_without_a_hash_table(spark, tmp_path
         (march(1, 10), True, march(1, 14), march(1, 10)),
         (march(1, 14), False, march(1, 14), None),
     ]
+
+
+def test_viewers_are_counted_without_a_copy_of_them_for_each_subtotal(spark, plan_of):
+    others = [{"user_id": "U2", "genre": None}, {"user_id": None}]
+    totals = engagement_totals(silver(spark, {}, {"genre": None}, {"event_ts": None}, *others))
+    assert not re.search(r"Expand .*user_id", plan_of(totals))
+    by_genre = totals.where("all_dates AND all_devices")
+    assert set(rows_of(by_genre, "all_genres", "genre", "event_rows", "viewers")) == {
+        (False, "drama", 3, 1),
+        (False, None, 2, 2),
+        (True, None, 5, 2),
+    }

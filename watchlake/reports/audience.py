@@ -1,42 +1,78 @@
 """Exact audience figures."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.columns import known, long_sum_or_zero, sum_or_zero, wide_sum
+from watchlake.functions.columns import known, long_sum_or_zero, sum_or_zero, sums, wide_sum
 from watchlake.functions.events import churn_risk, event_date, is_viewing, outcome_counts
 from watchlake.functions.times import week_start
 from watchlake.operators.ranking import top_per_group
+from watchlake.operators.tasks import spread
+from watchlake.sources.scratch import materialize
 
 # Each dimension of the engagement totals, with the flag that marks its subtotals.
 DIMENSIONS = {"event_date": "all_dates", "genre": "all_genres", "device": "all_devices"}
+# Every subset of the dimensions begins one of these orders.
+_ORDERS = [("event_date", "genre", "device"), ("genre", "device"), ("device", "event_date")]
+_FIRSTS = [f"first_{grouping_id}" for grouping_id in range(2 ** len(DIMENSIONS))]
 _WEEK, _MONTH = 7, 28
 
 
 def engagement_totals(silver: DataFrame) -> DataFrame:
     """Rows, viewers, watch time and outcomes by date, genre and device, with every subtotal."""
-    # Each subtotal takes its own copy of the input, so shrink the events first.
     per_viewer = silver.groupBy(event_date(), "genre", "device", "user_id").agg(
         F.count("*").alias("event_rows"),
         wide_sum("watch_seconds").alias("watch_seconds"),
         *outcome_counts(),
     )
-    measures = [
-        sum_or_zero("event_rows").alias("event_rows"),
-        F.count_distinct("user_id").alias("viewers"),
-        long_sum_or_zero("watch_seconds"),
-        *[sum_or_zero(name).alias(name) for name in ("completions", "abandons")],
-    ]
+    # Each subtotal takes its own copy of the input, so leave no row per viewer in it.
+    added = sums("event_rows", "watch_seconds", "completions", "abandons", *_FIRSTS)
+    cells = materialize(_with_firsts(per_viewer).groupBy(*DIMENSIONS).agg(*added))
+
+    def measures(viewers: Column) -> list[Column]:
+        return [
+            sum_or_zero("event_rows").alias("event_rows"),
+            viewers.alias("viewers"),
+            long_sum_or_zero("watch_seconds"),
+            *[sum_or_zero(name).alias(name) for name in ("completions", "abandons")],
+        ]
+
     subsets = [list(kept) for size in (1, 2, 3) for kept in combinations(DIMENSIONS, size)]
     left_out = [(F.grouping(dimension) == 1).alias(flag) for dimension, flag in DIMENSIONS.items()]
-    subtotals = per_viewer.groupingSets(subsets, *DIMENSIONS).agg(*left_out, *measures)
+    viewers = F.zeroifnull(F.get(F.array(*map(F.sum, _FIRSTS)), F.grouping_id().cast("int")))
+    subtotals = cells.groupingSets(subsets, *DIMENSIONS).agg(*left_out, *measures(viewers))
     # Unlike the empty grouping set, a plain aggregate has a row even without events.
-    total = per_viewer.agg(*[F.lit(True).alias(flag) for flag in DIMENSIONS.values()], *measures)
+    all_left_out = [F.lit(True).alias(flag) for flag in DIMENSIONS.values()]
+    total = cells.agg(*all_left_out, *measures(sum_or_zero(_first_in([]))))
     return subtotals.unionByName(total, allowMissingColumns=True)
 
 
+def _with_firsts(per_viewer: DataFrame) -> DataFrame:
+    """Mark one row of each viewer in each subtotal, which lets viewers be summed like the rest.
+
+    Even the busiest viewer has only one row for each date, genre and device.
+    """
+    rows = spread(per_viewer, "user_id")
+    for order in _ORDERS:
+        own = Window.partitionBy("user_id").orderBy(*order)
+        is_first = F.row_number().over(own) == 1
+        firsts = {_first_in([]): is_first}
+        for size, name in enumerate(order, 1):
+            is_first |= ~F.lag(name).over(own).eqNullSafe(F.col(name))
+            firsts[_first_in(order[:size])] = is_first
+        marks = {name: (known("user_id") & first).cast("int") for name, first in firsts.items()}
+        rows = rows.withColumns(marks)
+    return rows
+
+
+def _first_in(subset: Sequence[str]) -> str:
+    left_out = [bit for bit, name in enumerate(reversed(DIMENSIONS)) if name not in subset]
+    return _FIRSTS[sum(1 << bit for bit in left_out)]
+
+
 def active_users(silver: DataFrame) -> DataFrame:
     """Daily, 7-day and 28-day active users, with the new ones and those at risk of churning.
 
