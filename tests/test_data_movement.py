@@ -9,7 +9,7 @@ from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
 from watchlake.operators import matching
-from watchlake.plans import daily_run, erasure, repairs
+from watchlake.plans import daily_run, erasure, repairs, silver, views
 from watchlake.session import OPEN_FILES, OPEN_FILES_SETTING
 from watchlake.sources import tables
 from watchlake.sources.scratch import materialize
@@ -94,3 +94,12 @@ def test_removing_repeats_moves_only_the_repeated_events(spark, lake, events, mo
     assert repairs.remove_repeats(lake) == repairs.RepeatsRemoved(USERS + 1, 1, 1)
     assert rows_of(lake.silver().where("user_id = 'U1'"), "watch_seconds") == [(99,)]
     assert sum(moved) < FEW
+
+
+def test_the_view_follows_a_merge_that_leaves_most_rows_in_place(spark, lake, events, moved):
+    lake.adopt_silver(events, by_date=True)
+    assert views.create_lake_view(lake, "barely_changed").count() == USERS + 2
+    silver.merge_new(lake, rows.bronze(spark, {"watch_seconds": 99}))
+    seconds = spark.table("barely_changed").groupBy("total_watch_seconds").count()
+    assert rows_of(seconds) == [(10, USERS + 1), (99, 1)]
+    assert sum(moved) < FEW
