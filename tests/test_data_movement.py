@@ -103,3 +103,14 @@ def test_the_view_follows_a_merge_that_leaves_most_rows_in_place(spark, lake, ev
     seconds = spark.table("barely_changed").groupBy("total_watch_seconds").count()
     assert rows_of(seconds) == [(10, USERS + 1), (99, 1)]
     assert sum(moved) < FEW
+
+
+def test_repeated_merges_move_few_rows_and_pile_up_no_files(spark, lake, events, moved, configure):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    lake.adopt_silver(events, by_date=True)
+    for day in (3, 4, 5):
+        again = {"watch_seconds": day, "bronze_ingested_at": march(day)}
+        silver.merge_new(lake, rows.bronze(spark, again))
+    assert dict(rows_of(lake.silver().groupBy("watch_seconds").count())) == {5: 1, 10: USERS + 1}
+    assert len(list(Path(lake.silver_by_date.path).glob("event_date=2025-03-01/*.parquet"))) == 2
+    assert sum(moved) < FEW
