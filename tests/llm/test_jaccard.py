@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -78,6 +79,16 @@ def test_every_link_is_counted_once(spark, monkeypatch):
     assert found == [(doc_id, links[doc_id]) for doc_id in range(len(docs))]
 
 
+def test_grouping_and_counting_share_one_pruning_of_the_members(spark, monkeypatch):
+    prune = Mock(wraps=tiles.possibly_linked)
+    monkeypatch.setattr(tiles, "possibly_linked", prune)
+    docs = families()
+    links = Counter(itertools.chain(*all_links([shingles(text, 5) for text in docs], 80)))
+    found = rows_of(jaccard.groups_with_links(corpus.documents(spark, docs)))
+    assert found == [(*group, links[group[0]]) for group in brute_force(docs)]
+    assert prune.call_count == 1
+
+
 def test_the_threshold_is_inclusive_and_the_first_of_a_group_stays(spark):
     text = corpus.words(0, 105)
     docs = corpus.documents(spark, [" ".join(part) for part in (text[:104], text[:84], text[22:])])

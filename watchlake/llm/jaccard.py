@@ -34,7 +34,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent``. A text shorter than a shingle is one shingle. One without words has none and is a
     group of its own.
     """
-    return _groups(*_compared(texts(docs), shingle_words, percent), percent).drop("node")
+    classes, compared = _compared(texts(docs), shingle_words, percent)
+    undecided = materialize(tiles.possibly_linked(_undecided(compared, compared), percent))
+    return _groups(classes, compared, undecided, percent).drop("node")
 
 
 def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -44,16 +46,16 @@ def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     compare all different sets of a family with each other, which grouping does not.
     """
     classes, compared = _compared(texts(docs), shingle_words, percent)
-    return classes.join(_link_counts(classes, compared, percent), "node").selectExpr(
-        "doc_id", "node AS class_id", "n_links"
-    )
+    counts = _link_counts(*_linkable(classes, compared, percent), percent)
+    return classes.join(counts, "node").selectExpr("doc_id", "node AS class_id", "n_links")
 
 
 def groups_with_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """:func:`near_duplicate_groups` with the ``n_links`` of :func:`count_links`, from one join."""
     classes, compared = _compared(texts(docs), shingle_words, percent)
-    groups = _groups(classes, compared, percent)
-    return groups.join(_link_counts(classes, compared, percent), "node").drop("node")
+    nodes, members = _linkable(classes, compared, percent)
+    groups = _groups(classes, compared, _undecided(compared, members), percent)
+    return groups.join(_link_counts(nodes, members, percent), "node").drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -77,24 +79,32 @@ def shingle_sets(chunk: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
 
-def _groups(classes: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+def _groups(
+    classes: DataFrame, compared: DataFrame, undecided: DataFrame, percent: int
+) -> DataFrame:
     links = compared.where("linked").select("doc_id", "pivot").toDF("source", "target")
-    undecided = tiles.possibly_linked(_undecided(compared), percent)
     links = materialize(links.union(tiles.spanning_links(undecided, percent)))
     return classes.join(lookup_table(connected_components(links)), "node", "left").select(
         "doc_id", "node", "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
 
 
-def _link_counts(classes: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+def _linkable(classes: DataFrame, compared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The representatives with their ``copies``, and the members and pivots that may have links."""
     nodes = classes.groupBy("node", "n_shingles").agg(F.count_distinct("doc_id"))
     nodes = lookup_table(nodes.toDF("doc_id", "size", "copies"))
-    pivots = compared.select("pivot").distinct().select("pivot", "pivot", F.array())
-    members = compared.select("pivot", "doc_id", "delta").union(pivots)
-    members = materialize(members.dropDuplicates(["pivot", "doc_id"]).join(nodes, "doc_id"))
-    others = tiles.linked_copies(tiles.possibly_linked(members, percent), percent)
+    pivots = compared.select(F.col("pivot").alias("doc_id")).distinct().join(nodes, "doc_id")
+    members = compared.select(*tiles.MEMBER, "size", "delta").union(
+        materialize(pivots).select("doc_id", "doc_id", "size", F.array())
+    )
+    return nodes.drop("size"), materialize(tiles.possibly_linked(members, percent))
+
+
+def _link_counts(nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    members = members.join(nodes, "doc_id").dropDuplicates(tiles.MEMBER)
+    others = tiles.linked_copies(members, percent)
     n_links = (F.sum("copies") - 1).alias("n_links")
-    counts = nodes.drop("size").union(others).groupBy(F.col("doc_id").alias("node")).agg(n_links)
+    counts = nodes.union(others).groupBy(F.col("doc_id").alias("node")).agg(n_links)
     return lookup_table(counts)
 
 
@@ -191,15 +201,17 @@ def _compare_with_pivots(
     )
 
 
-def _undecided(compared: DataFrame) -> DataFrame:
-    """The members of the pivots that have more than one ``family`` around them.
+def _undecided(compared: DataFrame, members: DataFrame) -> DataFrame:
+    """Those of the ``members`` whose pivots have more than one ``family`` around them.
 
     A family is named after a pivot that all its members are linked to.
     """
     best_pivot = F.min_by("pivot", F.struct("oddness", "pivot")).alias("family")
     families = lookup_table(compared.where("linked").groupBy("doc_id").agg(best_pivot))
-    members = compared.join(families, "doc_id", "left").select(
-        "pivot", "doc_id", "size", "delta", F.coalesce("family", "doc_id").alias("family")
+    named = compared.join(families, "doc_id", "left").select(
+        *tiles.MEMBER, F.coalesce("family", "doc_id").alias("family")
     )
-    mixed = members.groupBy("pivot").agg((F.min("family") < F.max("family")).alias("mixed"))
-    return materialize(members.join(lookup_table(mixed.where("mixed")), "pivot", "left_semi"))
+    mixed = named.groupBy("pivot").agg((F.min("family") < F.max("family")).alias("mixed"))
+    choice = named.join(lookup_table(mixed.where("mixed")), "pivot", "left_semi").distinct()
+    members = members.select(*tiles.MEMBER, "size", "delta")
+    return materialize(tiles.picked(members, choice, "inner"))

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import join_on_equal
+from watchlake.operators.matching import join_on_equal, sifted
 from watchlake.operators.tasks import spread
 from watchlake.sources.scratch import materialize
 
+MEMBER = ["pivot", "doc_id"]
+
 # A tile compares two blocks, each of about 500 members or a million shingles, whichever is less.
 _BLOCK_WEIGHT = 1_000_000
 _MEMBER_WEIGHT = 2_000
@@ -27,7 +29,7 @@ def margin(sizes, difference, percent: int):
 
 
 def possibly_linked(members: DataFrame, percent: int) -> DataFrame:
-    """The members that may be linked to another. ``members`` is read twice.
+    """The members that may be linked to another. ``members`` is read three times.
 
     Two members differ at least in the elements that no other delta holds. That rules out documents
     which merely share a template, however many they are.
@@ -41,11 +43,18 @@ def possibly_linked(members: DataFrame, percent: int) -> DataFrame:
         .count()
     )
     slack = margin(F.col("size"), F.zeroifnull("count"), percent)
-    rated = members.join(private, ["pivot", "doc_id"], "left").withColumn("slack", slack)
-    rated = materialize(rated)
+    rated = members.select(*MEMBER, "size").join(private, MEMBER, "left")
+    rated = materialize(rated.select(*MEMBER, slack.alias("slack")))
     most = lookup_table(rated.groupBy("pivot").agg(F.max("slack").alias("most")))
     rated = join_on_equal(rated, most, ["pivot"], "inner")
-    return rated.where(F.col("slack") + F.col("most") >= 0).select(members.columns)
+    return picked(members, rated.where(F.col("slack") + F.col("most") >= 0).select(MEMBER), "semi")
+
+
+def picked(members: DataFrame, choice: DataFrame, how: str) -> DataFrame:
+    """Join the members with a ``choice`` of them, without shuffling the deltas of the others."""
+    choice = lookup_table(choice)
+    likely = sifted(members, MEMBER, choice).where("may_match").drop("may_match")
+    return likely.join(choice, MEMBER, how)
 
 
 def spanning_links(members: DataFrame, percent: int) -> DataFrame:
