@@ -74,6 +74,9 @@ def chain_scores(matches: Sequence[Match], gap_cost: float) -> list[tuple[float,
 def chains(matches: Sequence[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
     """Deal all matches into collinear chains, best first; a gap over ``max_gap`` ends a chain."""
     matches = sorted(matches)
+    if len(matches) == 1:
+        yield matches
+        return
     scores = chain_scores(matches, gap_cost)
     free = set(range(len(matches)))
     for index in sorted(free, key=lambda last: -scores[last][0]):
@@ -103,7 +106,7 @@ def align(chain: Sequence[Match], text: list[int], source: list[int], flank: int
     blocks: list[Match] = []
     for block in [*grown, Match(grown[-1].end + flank, grown[-1].source_end + flank, 0)]:
         gaps = text[edge.end : block.start], source[edge.source_end : block.source_start]
-        for at, source_at, length in SequenceMatcher(None, *gaps, False).get_matching_blocks()[:-1]:
+        for at, source_at, length in _common_blocks(*gaps):
             blocks.append(Match(edge.end + at, edge.source_end + source_at, length))
         blocks.append(edge := block)
     return blocks[:-1]
@@ -127,11 +130,21 @@ def similar_stretches(blocks: Sequence[Match], identity: float) -> Iterator[Sequ
         first = last + 1
 
 
+def _common_blocks(text: list[int], source: list[int]) -> Sequence[tuple[int, int, int]]:
+    """Most gaps have no word in common, which is far cheaper to see than to align them."""
+    if set(text).isdisjoint(source):
+        return []
+    return SequenceMatcher(None, text, source, False).get_matching_blocks()[:-1]
+
+
 def _grow(match: Match, text: list[int], source: list[int], after: Match) -> Match:
     """The equal words around the start of ``match``, on its diagonal and behind ``after``."""
     shift = match.source_start - match.start
     low, high = max(after.end, after.source_end - shift), min(len(text), len(source) - shift)
     start = end = max(match.start, low)
+    claimed = min(match.end, high)
+    if start < claimed and text[start:claimed] == source[start + shift : claimed + shift]:
+        end = claimed
     while end < high and text[end] == source[end + shift]:
         end += 1
     while low < start < end and text[start - 1] == source[start - 1 + shift]:

@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -61,6 +62,15 @@ class Passage(NamedTuple):
     identity: float
 
 
+class _Chain(NamedTuple):
+    """Matches with the ``words`` that a source has from its place ``low`` on."""
+
+    source_id: int
+    low: int
+    matches: list[Match]
+    words: np.ndarray
+
+
 Anchor = tuple[int, int, int, int]
 Span = TypeVar("Span", Match, Passage)
 
@@ -101,6 +111,10 @@ class PassageRule:
         """Whether the span has the words of a passage."""
         return span.end - span.start >= self.min_words
 
+    def could_agree(self, words: int) -> bool:
+        """Whether so many agreeing words are enough for the shortest passage."""
+        return words / self.min_words >= self.identity
+
     def accepts(self, passage: Passage) -> bool:
         """Whether the passage is long and similar enough."""
         return self.is_long(passage) and passage.identity >= self.identity
@@ -162,20 +176,21 @@ def _anchors(seeds: DataFrame, length: int) -> DataFrame:
 def _chain(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     """Each document's ``chains`` with earlier ones, and the places that they leave open."""
     found, unproven, unsettled = [], [], []
-    for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
-        anchors = _tuples(listed)
-        matches = _matches(_promising(_before(doc_id, anchors), rule))
+    for doc_id, anchors in zip(batch["doc_id"].to_pylist(), _tuples(batch["anchors"])):
+        earlier, promising = _before(doc_id, anchors), _promising(anchors, rule)
+        matches = _matches(promising if earlier == anchors else _promising(earlier, rule))
         found.append([row for item in matches.items() for row in _placed_chains(*item, rule)])
         unproven.append(_unproven(anchors, matches, rule))
-        unsettled.append(_unsettled(list(_promising(anchors, rule)), found[-1], rule))
+        unsettled.append(_unsettled(promising, found[-1], rule))
     return dict(doc_id=batch["doc_id"], chains=found, unproven=unproven, unsettled=unsettled)
 
 
 def _placed_chains(source_id: int, matches: list[Match], rule: PassageRule) -> Iterator[tuple]:
     """Each chain with the stretch of its source, ``low`` to ``high``, to align it with."""
     margin = rule.min_words + rule.max_gap
-    needed = {*_covering(matches), *_covering(filter(rule.is_long, matches))}
-    for chain in chains(list(needed), rule.gap_cost, rule.max_gap):
+    if len(matches) > 1:
+        matches = list({*_covering(matches), *_covering(filter(rule.is_long, matches))})
+    for chain in chains(matches, rule.gap_cost, rule.max_gap):
         low, high = max(chain[0].source_start - margin, 0), chain[-1].source_end + margin
         yield source_id, low, high, [[start, place - low, length] for start, place, length in chain]
 
@@ -184,48 +199,54 @@ def _unproven(
     anchors: Sequence[Anchor], matches: dict[int, list[Match]], rule: PassageRule
 ) -> list[tuple[int, int]]:
     """Runs of places from which a passage may be in another document, yet lies in no match."""
-    seeded = _marked(anchors, rule.seed_words - 1)
-    width = rule.min_words - rule.seed_words + 1
-    is_open = _window_sums(seeded, width) == width
-    for found in matches.values():
-        for match in filter(rule.is_long, found):
-            is_open[match.start : match.end - rule.min_words + 1] = False
-    return _runs(is_open)
+    reach = rule.min_words - rule.seed_words
+    starts = [(start, end - reach) for start, end in _seeded(anchors, rule) if end - start > reach]
+    long = (match for found in matches.values() for match in filter(rule.is_long, found))
+    return _runs(starts, ((match.start, match.end - rule.min_words + 1) for match in long))
 
 
 def _unsettled(
     anchors: Sequence[Anchor], placed: Iterable[tuple], rule: PassageRule
 ) -> list[tuple[int, int]]:
     """Runs of shared seeds outside the passages that the ``placed`` chains prove unaligned."""
-    if not anchors:
-        return []
-    is_open = _marked(anchors, rule.seed_words - 1)
-    for source_id, low, _, matches in placed:
-        for part in similar_stretches([Match(*match) for match in matches], rule.identity):
-            if rule.accepts(passage := _passage(part, source_id, low)):
-                is_open[passage.start : passage.end - rule.seed_words + 1] = False
-    return _runs(is_open)
+    passages = (
+        _passage(part, source_id, low)
+        for source_id, low, _, matches in placed
+        if len(matches) > 1 or matches[0][2] >= rule.min_words
+        for part in similar_stretches([Match(*match) for match in matches], rule.identity)
+    )
+    proven = ((one.start, one.end - rule.seed_words + 1) for one in filter(rule.accepts, passages))
+    return _runs(_seeded(anchors, rule), proven)
 
 
-def _marked(anchors: Sequence[Anchor], trim: int = 0) -> np.ndarray:
-    """Whether each word lies in an anchor, and not among its last ``trim``."""
-    marked = np.zeros(max(anchor[1] for anchor in anchors), bool)
+def _seeded(anchors: Sequence[Anchor], rule: PassageRule) -> list[list[int]]:
+    """The start and end of each run of places at which a seed of the ascending anchors begins."""
+    runs, trim = [], rule.seed_words - 1
     for start, end, _, _ in anchors:
-        marked[start : end - trim] = True
-    return marked
-
-
-def _window_sums(values: np.ndarray | list[bool], width: int) -> np.ndarray:
-    totals = offsets(values)
-    return totals[width:] - totals[:-width]
+        if not runs or start > runs[-1][1]:
+            runs.append([start, end - trim])
+        elif end - trim > runs[-1][1]:
+            runs[-1][1] = end - trim
+    return runs
 
 
-def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
-    """The start and length of each run of marked places."""
-    if not marked.any():
+def _runs(
+    spans: Sequence[Sequence[int]], closed: Iterable[tuple[int, int]]
+) -> list[tuple[int, int]]:
+    """The start and length of each run of places in the ascending ``spans`` but not ``closed``."""
+    if not spans:
         return []
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False)).tolist()
-    return [(start, end - start) for start, end in zip(edges[::2], edges[1::2])]
+    runs, waiting, reached = [], sorted(closed, reverse=True), 0
+    for start, end in spans:
+        reached = max(reached, start)
+        while waiting and waiting[-1][0] < end:
+            low, high = waiting.pop()
+            if reached < low:
+                runs.append((reached, low - reached))
+            reached = max(reached, high)
+        if reached < end:
+            runs.append((reached, end - reached))
+    return runs
 
 
 def _further_chains(chained: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -262,8 +283,8 @@ def _paired_seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
 
 def _chain_again(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     """Chain the anchors that are in none of the document's ``chains`` yet."""
-    found, ids = [], batch["doc_id"].to_pylist()
-    for doc_id, listed, placed in zip(ids, batch["anchors"], batch["chains"].to_pylist()):
+    found, ids, listed = [], batch["doc_id"].to_pylist(), _tuples(batch["anchors"])
+    for doc_id, anchors, placed in zip(ids, listed, batch["chains"].to_pylist()):
         known = defaultdict(list)
         for chain in placed:
             for start, place, length in chain["matches"]:
@@ -271,7 +292,7 @@ def _chain_again(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
                 known[diagonal].append((start, start + length))
         matches = _matches(
             (start, end, source_id, place)
-            for start, end, source_id, place in _before(doc_id, _tuples(listed))
+            for start, end, source_id, place in _before(doc_id, anchors)
             if not any(at <= start and end <= to for at, to in known[source_id, place - start])
         )
         found.append([row for item in matches.items() for row in _placed_chains(*item, rule)])
@@ -316,9 +337,29 @@ def _long_seeds(rule: PassageRule, chunk: pa.RecordBatch) -> Keys:
     return Keys(mix(keys), rows, places)
 
 
-def _tuples(listed: pa.ListScalar) -> list[Anchor]:
-    fields = listed.values.flatten() if listed.is_valid else []
-    return list(zip(*(field.to_numpy().tolist() for field in fields)))
+def _slices(listed: pa.ListArray) -> list[slice]:
+    """Where each list lies among the flattened ones. A null list is empty."""
+    lengths = listed.value_lengths().fill_null(0).to_numpy()
+    return [slice(*bounds) for bounds in pairwise(offsets(lengths).tolist())]
+
+
+def _tuples(listed: pa.ListArray) -> Iterator[list[Anchor]]:
+    """Each row's anchors."""
+    fields = np.stack([field.to_numpy() for field in listed.flatten().flatten()])
+    return (list(zip(*fields[:, row].tolist())) for row in _slices(listed))
+
+
+def _listed_chains(listed: pa.ListArray) -> Iterator[list[_Chain]]:
+    """Each row's chains, read by whole columns, as Arrow is slow to hand out single values."""
+    source_ids, lows, matches, words = listed.flatten().flatten()
+    blocks = list(map(Match._make, matches.flatten().flatten().to_numpy().reshape(-1, 3).tolist()))
+    hashes = words.flatten().to_numpy()
+    sources = source_ids.to_numpy().tolist(), lows.to_numpy().tolist()
+    found = [
+        _Chain(source_id, low, blocks[own], hashes[stretch])
+        for source_id, low, own, stretch in zip(*sources, _slices(matches), _slices(words))
+    ]
+    return (found[row] for row in _slices(listed))
 
 
 def _before(doc_id: int, anchors: Sequence[Anchor]) -> list[Anchor]:
@@ -326,16 +367,16 @@ def _before(doc_id: int, anchors: Sequence[Anchor]) -> list[Anchor]:
     return [anchor for anchor in anchors if anchor[2] < doc_id]
 
 
-def _promising(anchors: Sequence[Anchor], rule: PassageRule) -> Iterator[Anchor]:
+def _promising(anchors: Sequence[Anchor], rule: PassageRule) -> list[Anchor]:
     """The anchors that have the seeds of a passage, with their neighbours or with their source."""
     by_source = defaultdict(list)
     for anchor in anchors:
         by_source[anchor[2]].append(anchor)
     kept = set(_well_seeded(anchors, rule.seed_words, rule))
     for own in by_source.values():
-        if len(own) > 1:
+        if len(own) > 1 and not kept.issuperset(own):
             kept.update(_well_seeded(own, rule.min_words, rule))
-    yield from sorted(kept)
+    return sorted(kept)
 
 
 def _well_seeded(anchors: Sequence[Anchor], max_gap: int, rule: PassageRule) -> Iterator[Anchor]:
@@ -393,10 +434,16 @@ def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
     rows = np.flatnonzero(np.logical_or(chunk["chains"].is_valid(), chunk["anchors"].is_valid()))
     words = split_words(chunk["text"].take(rows), WHITESPACE)
     hashes = words.hashes().astype(np.int32)
-    for row, first, end in zip(rows, words.bounds, words.bounds[1:]):
-        found = list(_passages(hashes[first:end].tolist(), chunk["chains"][row].values or [], rule))
-        exact = _matches(_before(chunk["doc_id"][row].as_py(), _tuples(chunk["anchors"][row])))
+    placed = chunk.drop_columns("text").take(rows)
+    listed = placed["doc_id"].to_pylist(), _listed_chains(placed["chains"])
+    for row, (first, end), doc_id, own_chains, anchors in zip(
+        rows.tolist(), pairwise(words.bounds.tolist()), *listed, _tuples(placed["anchors"])
+    ):
+        found = list(_passages(hashes[first:end].tolist(), own_chains, rule))
+        exact = _matches(_before(doc_id, anchors))
         found += [_passage([one], source_id, 0) for source_id in exact for one in exact[source_id]]
+        if not found:
+            continue
         passages[row], repeated = _covering(found), np.zeros(end - first, bool)
         for passage in passages[row]:
             repeated[passage.start : passage.end] = True
@@ -405,28 +452,28 @@ def _cut(rule: PassageRule, chunk: pa.RecordBatch) -> Columns:
     return {"doc_id": chunk["doc_id"], "text": kept, "n_removed": removed, "passages": passages}
 
 
-def _passages(
-    text: list[int], found: Iterable[pa.StructScalar], rule: PassageRule
-) -> Iterator[Passage]:
+def _passages(text: list[int], found: Iterable[_Chain], rule: PassageRule) -> Iterator[Passage]:
     """The best stretches of each alignment, and what is a passage only with weaker parts added.
 
     A long match counts by itself too, as in a text that repeats itself the alignment may clip it.
     """
-    cut = np.zeros(len(text), bool)
+    cut = bytearray(len(text))
     for chain in sorted(found, key=_longest_first):
-        source = chain["source_id"].as_py(), chain["low"].as_py()
-        matches = [Match(*match) for match in chain["matches"].as_py()]
-        words = chain["words"].values.to_numpy().tolist()
+        source, matches, words = (chain.source_id, chain.low), chain.matches, chain.words.tolist()
         low = max(matches[0].start - matches[0].source_start - rule.min_words, 0)
         high = matches[-1].end + len(words) - matches[-1].source_end + rule.min_words
-        if cut[low:high].all() or not _has_the_words(text[low:high], words, rule):
+        if cut.find(0, low, high) < 0:
             continue
         passages = [
             _passage([match], *source)
             for match in filter(rule.is_long, matches)
             if text[match.start : match.end] == words[match.source_start : match.source_end]
         ]
+        if not passages and not _has_the_words(text[low:high], words, rule):
+            continue
         blocks = align(matches, text, words, max(rule.min_words, rule.max_gap))
+        if not rule.could_agree(sum(block.length for block in blocks)):
+            continue
         best, wider = (
             [_passage(part, *source) for part in similar_stretches(blocks, identity)]
             for identity in (rule.identity, rule.identity**2)
@@ -434,19 +481,20 @@ def _passages(
         passages += list(filter(rule.accepts, best)) or _accepted_spans(blocks, source, rule)
         passages += filter(rule.accepts, wider)
         for passage in passages:
-            cut[passage.start : passage.end] = True
+            cut[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
         yield from passages
 
 
-def _longest_first(chain: pa.StructScalar) -> tuple:
-    place = chain["source_id"].as_py(), chain["low"].as_py(), chain["matches"][0].as_py()
-    return -len(chain["words"]), place
+def _longest_first(chain: _Chain) -> tuple:
+    return -len(chain.words), chain.source_id, chain.low, chain.matches[0]
 
 
 def _has_the_words(text: list[int], source: list[int], rule: PassageRule) -> bool:
     """Whether a long enough stretch of the text has enough words of the source, in any order."""
-    known = set(source)
-    scores = offsets([word in known for word in text]) - rule.identity * np.arange(len(text) + 1)
+    known = bytes(map(set(source).__contains__, text))
+    if not rule.could_agree(known.count(1)):
+        return False
+    scores = offsets(np.frombuffer(known, np.uint8)) - rule.identity * np.arange(len(text) + 1)
     gains = scores[rule.min_words :] - np.minimum.accumulate(scores)[: -rule.min_words]
     return bool((gains > -1e-6).any())
 
@@ -459,7 +507,7 @@ def _accepted_spans(
     source_ends = np.array([block.source_end for block in blocks])
     agreed = offsets([block.length for block in blocks])
     for first, block in enumerate(blocks):
-        if (agreed[-1] - agreed[first]) / rule.min_words < rule.identity:
+        if not rule.could_agree(agreed[-1] - agreed[first]):
             return
         long = bisect_left(ends, block.start + rule.min_words)
         sizes = np.maximum(ends[long:] - block.start, source_ends[long:] - block.source_start)
