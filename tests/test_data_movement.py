@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.compare import rows_of
 from tests.rows import frame, march
-from watchlake.operators import matching
+from watchlake.operators import copies, matching
 from watchlake.plans import daily_run, erasure, repairs, silver, views
+from watchlake.schemas import EVENT_KEY
 from watchlake.session import OPEN_FILES, OPEN_FILES_SETTING
 from watchlake.sources import tables
 from watchlake.sources.scratch import materialize
@@ -114,3 +115,34 @@ def test_repeated_merges_move_few_rows_and_pile_up_no_files(spark, lake, events,
     assert dict(rows_of(lake.silver().groupBy("watch_seconds").count())) == {5: 1, 10: USERS + 1}
     assert len(list(Path(lake.silver_by_date.path).glob("event_date=2025-03-01/*.parquet"))) == 2
     assert sum(moved) < FEW
+
+
+def backlog_of(events, *others):
+    """One bronze file with the events, and a row for each set of changes to an ordinary one."""
+    sent = events.withColumn("event_ts", F.col("event_ts").cast("string"))
+    return materialize(sent.unionByName(rows.bronze(events.sparkSession, *others)).coalesce(1))
+
+
+def test_a_merge_below_the_view_sorts_only_events_with_copies(spark, lake, events, monkeypatch):
+    ranked, first_per_group = [], copies.first_per_group
+
+    def count_and_rank(rivals, *ranking):
+        ranked.append(rivals.count())
+        return first_per_group(rivals, *ranking)
+
+    monkeypatch.setattr(copies, "first_per_group", count_and_rank)
+    lake.adopt_silver(rows.silver(spark, {"watch_seconds": 50}), by_date=True)
+    assert views.create_lake_view(lake, "long_backlog").count() == 1
+    nameless = [{"user_id": None, "watch_seconds": seconds} for seconds in (6, 7, 7)]
+    run = silver.merge_new(lake, backlog_of(events, {"watch_seconds": 99}, *nameless))
+    assert (run.rows, run.quarantined) == (USERS + 2, 1)
+    seconds = spark.table("long_backlog").groupBy("total_watch_seconds").count()
+    assert dict(rows_of(seconds)) == {7: 1, 10: USERS, 99: 1}
+    assert sum(ranked) < FEW
+
+
+def test_different_events_with_one_fingerprint_are_both_merged(spark, lake):
+    twins = [{"user_id": "same", "content_id": None}, {"user_id": None, "content_id": "same"}]
+    assert matching.repeated(rows.silver(spark, *twins), EVENT_KEY).count() == 1
+    assert silver.merge_new(lake, rows.bronze(spark, *twins)).rows == 2
+    assert set(rows_of(lake.silver(), "user_id", "content_id")) == {("same", None), (None, "same")}

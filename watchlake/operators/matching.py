@@ -35,6 +35,11 @@ def fingerprint(key: Sequence[str]) -> Column:
     return F.xxhash64(*key).alias("fingerprint")
 
 
+def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fingerprints that several rows have, among them that of every key that repeats."""
+    return rows.groupBy(fingerprint(key)).count().where(F.col("count") > 1).drop("count")
+
+
 def sifted(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Add ``may_match``, true for all rows with a ``wanted`` key and a few more, moving no row.
 

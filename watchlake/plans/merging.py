@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import keys_found, matching, sifted, without
+from watchlake.operators.matching import keys_found, matching, repeated, sifted, without
 from watchlake.sources.scratch import cached, workspace
 from watchlake.sources.tables import Table, values_of, within
 
@@ -29,27 +29,57 @@ def merge(
     Stored rows that plainly have no rival are copied without a shuffle.
     """
     table.finish_rewrites()
-    partition = table.partition_by
     delivered = delivered.select(*table.schema.names)
     if not table.has_partitions():
         return table.append(delivered)
+    with workspace(table.spark), cached(delivered):
+        return _upsert(table, delivered, key, resolve)
+
+
+def merge_copies(
+    table: Table,
+    delivered: DataFrame,
+    key: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+) -> int:
+    """:func:`merge` rows among which a key may repeat, and count their different keys.
 
+    Repeats are sought by fingerprint, so that only the rows that may have a copy are sorted and
+    shuffled for ``resolve``. It must leave a row without a copy as it is.
+    """
+    table.finish_rewrites()
+    names = table.schema.names
+    delivered = delivered.select(names)
     with workspace(table.spark), cached(delivered):
-        sizes = dict(delivered.groupBy(F.col(partition).cast("string")).count().collect())
-        shared, contested = {*sizes} & {*table.partitions()}, []
-        if shared:
-            sought = delivered.where(within(partition, shared)).select(*key, partition)
-            likely = sifted(table.read(shared), key, sought).where("may_match")
-            rivalled = lookup_table(keys_found(likely, sought))
-            contested = values_of(rivalled, partition)
-        if contested:
-            keys = rivalled.select(*key)
-            staying, moving = _parted(table.read(contested), keys)
-            both = moving.unionByName(delivered.where(within(partition, contested)))
-            settled = without(both, keys).unionByName(resolve(matching(both, keys)))
-            table.rewrite(table.arrange(staying, settled), arranged=True)
-        if len(contested) < len(sizes):
-            table.append(delivered.where(~within(partition, contested)))
+        rows = sifted(delivered, key, repeated(delivered, key))
+        single = rows.where("NOT may_match").drop("may_match")
+        with cached(resolve(rows.where("may_match").select(names))) as chosen:
+            return _upsert(table, single.unionByName(chosen), key, resolve)
+
+
+def _upsert(
+    table: Table,
+    delivered: DataFrame,
+    key: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+) -> int:
+    """Merge rows that have each key once. They are read several times."""
+    partition = table.partition_by
+    sizes = dict(delivered.groupBy(F.col(partition).cast("string")).count().collect())
+    shared, contested = {*sizes} & {*table.partitions()}, []
+    if shared:
+        sought = delivered.where(within(partition, shared)).select(*key, partition)
+        likely = sifted(table.read(shared), key, sought).where("may_match")
+        rivalled = lookup_table(keys_found(likely, sought))
+        contested = values_of(rivalled, partition)
+    if contested:
+        keys = rivalled.select(*key)
+        staying, moving = _parted(table.read(contested), keys)
+        both = moving.unionByName(delivered.where(within(partition, contested)))
+        settled = without(both, keys).unionByName(resolve(matching(both, keys)))
+        table.rewrite(table.arrange(staying, settled), arranged=True)
+    if len(contested) < len(sizes) or not table.exists():
+        table.append(delivered.where(~within(partition, contested)))
     return sum(sizes.values())
 
 

@@ -12,7 +12,7 @@ from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
 from watchlake.operators.lookups import lookup_table
-from watchlake.operators.matching import fingerprint, keys_found, matching, sifted, without
+from watchlake.operators.matching import keys_found, matching, repeated, sifted, without
 from watchlake.plans import gold
 from watchlake.schemas import EVENT_KEY, SILVER
 from watchlake.sources.lake import SILVER_JOB, Lake
@@ -107,8 +107,7 @@ def roll_back(lake: Lake, runs: DataFrame) -> DataFrame:
 
 def _single_and_chosen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events that plainly have no copy, unshuffled, and the newest copy of each other one."""
-    repeated = events.groupBy(fingerprint(EVENT_KEY)).count().where(F.col("count") > 1)
-    events = sifted(events, EVENT_KEY, repeated.drop("count"))
+    events = sifted(events, EVENT_KEY, repeated(events, EVENT_KEY))
     return events.where("NOT may_match"), copies.one_copy(events.where("may_match"))
 
 

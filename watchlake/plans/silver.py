@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.events import event_date
 from watchlake.functions.times import at
 from watchlake.operators import copies
-from watchlake.plans.merging import merge
+from watchlake.plans.merging import merge_copies
 from watchlake.schemas import EVENT_KEY
 from watchlake.sources.lake import SILVER_JOB, Lake
 from watchlake.sources.marks import Mark
@@ -64,8 +64,8 @@ def merge_new(lake: Lake, bronze: DataFrame | None = None) -> SilverRun:
 
 def merge_events(lake: Lake, events: DataFrame) -> int:
     """Leave the newest copy of each of the cleaned events in silver, and count those events."""
-    delivered = copies.one_copy(events).select("*", event_date())
-    return merge(lake.silver_by_date, delivered, EVENT_KEY, copies.one_copy)
+    delivered = events.select("*", event_date())
+    return merge_copies(lake.silver_by_date, delivered, EVENT_KEY, copies.one_copy)
 
 
 def _run(lake: Lake, bronze: DataFrame | None, store: Callable[[DataFrame, int], int]) -> SilverRun:
