@@ -146,3 +146,16 @@ def test_different_events_with_one_fingerprint_are_both_merged(spark, lake):
     assert matching.repeated(rows.silver(spark, *twins), EVENT_KEY).count() == 1
     assert silver.merge_new(lake, rows.bronze(spark, *twins)).rows == 2
     assert set(rows_of(lake.silver(), "user_id", "content_id")) == {("same", None), (None, "same")}
+
+
+@pytest.mark.parametrize("stored", [[], ["bystander"], ["bystander", "U1", "U1"]])
+def test_a_merge_does_not_move_new_events_that_lie_together(spark, lake, events, moved, stored):
+    older = [{"user_id": user, "watch_seconds": 3} for user in stored]
+    lake.adopt_silver(rows.silver(spark, *older), by_date=True)
+    backlog = backlog_of(events, {"user_id": "U2", "watch_seconds": 99})
+    assert silver.merge_new(lake, backlog).rows == USERS + 1
+    unusual = rows_of(lake.silver().where("watch_seconds != 10"), "user_id", "watch_seconds")
+    assert unusual == [("U2", 99), *((user, 3) for user in stored if user != "U1")]
+    assert lake.silver().where("watch_seconds = 10").count() == USERS
+    assert len(list(Path(lake.silver_by_date.path).rglob("*.parquet"))) <= 4
+    assert sum(moved) < FEW

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchlake.operators.lookups import lookup_table
 from watchlake.operators.matching import keys_found, matching, repeated, sifted, without
 from watchlake.sources.scratch import cached, workspace
-from watchlake.sources.tables import Table, values_of, within
+from watchlake.sources.tables import STAYS, Table, values_of, with_pieces, with_stays, within
 
 # Files under this size are merged as their partition is rewritten, so that they do not pile up.
 _TINY_FILE_BYTES = 128 << 10
@@ -33,7 +33,7 @@ def merge(
     if not table.has_partitions():
         return table.append(delivered)
     with workspace(table.spark), cached(delivered):
-        return _upsert(table, delivered, key, resolve)
+        return _upsert(table, _loose(delivered), key, resolve)
 
 
 def merge_copies(
@@ -45,16 +45,17 @@ def merge_copies(
     """:func:`merge` rows among which a key may repeat, and count their different keys.
 
     Repeats are sought by fingerprint, so that only the rows that may have a copy are sorted and
-    shuffled for ``resolve``. It must leave a row without a copy as it is.
+    shuffled for ``resolve``. It must leave a row without a copy as it is. Where the other rows of
+    a partition lie together in their files, they are written by the tasks that read them.
     """
     table.finish_rewrites()
-    names = table.schema.names
-    delivered = delivered.select(names)
+    names, partition = table.schema.names, table.partition_by
+    delivered = with_pieces(delivered.select(names), partition)
     with workspace(table.spark), cached(delivered):
-        rows = sifted(delivered, key, repeated(delivered, key))
+        rows = sifted(with_stays(delivered, partition), key, repeated(delivered, key))
         single = rows.where("NOT may_match").drop("may_match")
         with cached(resolve(rows.where("may_match").select(names))) as chosen:
-            return _upsert(table, single.unionByName(chosen), key, resolve)
+            return _upsert(table, single.unionByName(_loose(chosen)), key, resolve)
 
 
 def _upsert(
@@ -63,7 +64,7 @@ def _upsert(
     key: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
 ) -> int:
-    """Merge rows that have each key once. They are read several times."""
+    """Merge rows that have each key once, and the column ``STAYS``. They are read several times."""
     partition = table.partition_by
     sizes = dict(delivered.groupBy(F.col(partition).cast("string")).count().collect())
     shared, contested = {*sizes} & {*table.partitions()}, []
@@ -73,18 +74,22 @@ def _upsert(
         rivalled = lookup_table(keys_found(likely, sought))
         contested = values_of(rivalled, partition)
     if contested:
-        keys = rivalled.select(*key)
-        staying, moving = _parted(table.read(contested), keys)
-        both = moving.unionByName(delivered.where(within(partition, contested)))
-        settled = without(both, keys).unionByName(resolve(matching(both, keys)))
-        table.rewrite(table.arrange(staying, settled), arranged=True)
+        keys, is_sizable = rivalled.select(*key), F.col("_metadata.file_size") >= _TINY_FILE_BYTES
+        stored = table.read(contested).withColumn(STAYS, is_sizable)
+        both = sifted(stored.unionByName(delivered.where(within(partition, contested))), key, keys)
+        rivals = both.where("may_match").select(table.schema.names)
+        settled = without(rivals, keys).unionByName(resolve(matching(rivals, keys)))
+        kept = both.where("NOT may_match").drop("may_match").unionByName(_loose(settled))
+        table.rewrite(_arranged(table, kept), arranged=True)
     if len(contested) < len(sizes) or not table.exists():
-        table.append(delivered.where(~within(partition, contested)))
+        new = delivered.where(~within(partition, contested))
+        table.append(_arranged(table, new), arranged=True)
     return sum(sizes.values())
 
 
-def _parted(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that can stay in their tasks, and those that may have a key or are in tiny files."""
-    rows = stored.withColumn("_is_tiny", F.col("_metadata.file_size") < _TINY_FILE_BYTES)
-    rows, moves = sifted(rows, keys.columns, keys), F.col("may_match") | F.col("_is_tiny")
-    return rows.where(~moves).select(stored.columns), rows.where(moves).select(stored.columns)
+def _loose(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(STAYS, F.lit(False))
+
+
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    return table.arrange(rows.where(F.col(STAYS)), rows.where(~F.col(STAYS)))

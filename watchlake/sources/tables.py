@@ -23,6 +23,7 @@ from watchlake.sources.catalog import quoted
 from watchlake.sources.scratch import materialize_measuring
 
 LOAD = "load_id"
+STAYS = "_stays"
 TRIGGER_BYTES = "spark.watchlake.maxBytesPerTrigger"
 
 # The values, as text, of a table's partition column and of its subpartition column, if it has one.
@@ -38,6 +39,7 @@ _REWRITES = ".rewrites"
 _PUBLISHED = "_PUBLISHED"
 _DAMAGED = "_DAMAGED"
 _WRITER = "_WRITER-"
+_PIECE = "_piece"
 _DEFAULT_TRIGGER_BYTES = 256 << 30
 _PARTS_PER_CORE = 4
 # Rows that lie together make a file if they are many, or at least a good share of their partition.
@@ -88,23 +90,47 @@ def gathered(rows: DataFrame, column: str) -> DataFrame:
 
     How they lie is measured, so ``rows`` are read several times and must be the same each time.
     """
-    if not rows.inputFiles():
+    placed = with_pieces(rows, column)
+    if (large := _large_pieces(placed, column)) is None:
         return rebalanced(rows, column)
+    staying, stray = (placed.join(large, _PIECE, how) for how in ("semi", "anti"))
+    return staying.drop(_PIECE).unionByName(rebalanced(stray.drop(_PIECE), column))
+
+
+def with_pieces(rows: DataFrame, column: str) -> DataFrame:
+    """Note which rows with one value lie together in a Parquet file, if they come from files.
+
+    Cached rows no longer know their file, so this comes first.
+    """
+    if not rows.inputFiles():
+        return rows
     try:
         source = rows.metadataColumn("_metadata")
         stretch = F.floor(source.row_index / _ROWS_PER_READ)
-        placed = rows.withColumn("_piece", F.xxhash64(source.file_path, stretch, column))
+        return rows.withColumn(_PIECE, F.xxhash64(source.file_path, stretch, column))
     except AnalysisException:
-        return rebalanced(rows, column)
+        return rows
+
+
+def with_stays(placed: DataFrame, column: str) -> DataFrame:
+    """Turn :func:`with_pieces` into ``STAYS``, true for rows that make a file without a shuffle."""
+    if (large := _large_pieces(placed, column)) is None:
+        return placed.drop(_PIECE).withColumn(STAYS, F.lit(False))
+    marked = placed.join(large.withColumn(STAYS, F.lit(True)), _PIECE, "left")
+    return marked.drop(_PIECE).fillna(False, STAYS)
+
+
+def _large_pieces(placed: DataFrame, column: str) -> DataFrame | None:
+    """The pieces that are worth a file, each once and ready to broadcast; None without any."""
+    if _PIECE not in placed.columns:
+        return None
     size = F.col("count")
     share = size / F.sum(size).over(Window.partitionBy(column))
     is_large = (size >= _MANY_ROWS) | (size >= _LEAST_ROWS) & (share >= _GOOD_SHARE)
-    pieces = placed.groupBy("_piece", column).count().withColumn("is_large", is_large)
-    large, seen = materialize_measuring(pieces.where("is_large").select("_piece"), n=F.count("*"))
-    if not seen["n"]:
-        return rebalanced(rows, column)
-    staying, stray = (placed.join(F.broadcast(large), "_piece", how) for how in ("semi", "anti"))
-    return staying.drop("_piece").unionByName(rebalanced(stray.drop("_piece"), column))
+    pieces = placed.groupBy(_PIECE, column).count().withColumn("is_large", is_large)
+    large = pieces.where("is_large").select(_PIECE).distinct()
+    large, seen = materialize_measuring(large, n=F.count("*"))
+    return F.broadcast(large) if seen["n"] else None
 
 
 @contextmanager
@@ -223,7 +249,7 @@ class Table(_Folder):
         return bool(self.partitions())
 
     def arrange(self, staying: DataFrame, moving: DataFrame) -> DataFrame:
-        """Rows to write as ``arranged``: some as read from this table, and others to shuffle."""
+        """Rows to write as ``arranged``: some that lie together already, and others to shuffle."""
         names = list(map(quoted, self.schema.names))
         return staying.select(names).union(rebalanced(moving.select(names), *self._levels))
 
